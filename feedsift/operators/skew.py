@@ -1,0 +1,43 @@
+"""Joins and group totals that stay parallel when one key holds a large share of the rows."""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks over which a shuffle spreads its rows."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def salt(spark: SparkSession, *columns: str) -> Column:
+    """A repeatable number that spreads rows over the width of a shuffle by their values."""
+    return F.pmod(F.xxhash64(*columns), F.lit(shuffle_width(spark)))
+
+
+def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Join many rows per key with a table that has few, keeping the rows that find a match.
+
+    Each group of ``rows`` is cut into slices by ``spread_by``, a column that varies within it, and
+    a row of ``table`` is copied only to the slices that exist. ``rows`` is read twice.
+    """
+    sliced = rows.withColumn("_slice", salt(rows.sparkSession, spread_by))
+    copies = sliced.select(key, "_slice").distinct().join(table, key)
+    return sliced.join(copies, [key, "_slice"]).drop("_slice")
+
+
+def with_group_total(
+    rows: DataFrame, key: str, spread_by: str, name: str, weight: str | None = None
+) -> DataFrame:
+    """Add to each row the number of rows that share its ``key``, or their summed ``weight``.
+
+    A window or a join on the key alone would put a hot key into one task. Here each group is cut
+    into slices by ``spread_by``, a column that varies within it; only one subtotal per slice meets
+    the others. Rows with a null key get null. ``rows`` is read twice.
+    """
+    sliced = rows.withColumn("_slice", salt(rows.sparkSession, spread_by))
+    totals = (
+        sliced.groupBy(key, "_slice")
+        .agg((F.sum(weight) if weight else F.count("*")).alias(name))
+        .withColumn(name, F.sum(name).over(Window.partitionBy(key)))
+    )
+    return sliced.join(totals, [key, "_slice"], "left").select(*rows.columns, name)
