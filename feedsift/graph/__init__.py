@@ -1 +1,5 @@
-"""Iterative jobs on the reply and mention networks."""
+"""Iterative jobs on the reply and mention networks.
+
+Every loop stores its state in the shared folder, so a lost executor costs one step at most. The
+joins are between stored tables, which lets adaptive execution split the partitions of a hub.
+"""

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -84,7 +85,8 @@ def checked_word_count(
     of_lines, of_words = Observation(), Observation()
     lines = read_lines(spark, input_path).observe(of_lines, *line_counters())
     kept = filter_regex(count_words(lines).observe(of_words, *match_counters(pattern)), pattern)
-    wanted = spark.createDataFrame(list(expected.items()), "word string, count bigint")
+    pairs = pa.table({"word": list(expected), "count": list(expected.values())})
+    wanted = spark.createDataFrame(pairs, "word string, count bigint")
     rows = materialize(compare_rows(wanted, kept).drop("copies"))
     counters = of_lines.get | of_words.get
     logger.info("checked word count of %s: %s", input_path, counters)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedsift.functions.routes import JOB_RULE, PhraseRule
 from feedsift.jobs.routing import quarantine_rejects, route_stored_tweets
-from feedsift.maintenance import compaction, deletes, merge, recovery, reroute, restore
+from feedsift.maintenance import deletes, merge, recovery, reroute, restore
 from feedsift.operators import reconcile
 from feedsift.operators.tweets import parse_tweets, tweet_rows
 from feedsift.plans.workspace import Workspace
@@ -67,15 +67,6 @@ def reroute_stored_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.read_tweets().select(*TWEET_COLUMNS, JOB_RULE.route().alias("old_route"), "route")
 
 
-def compact_tweet_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact the stored tweets, held in many small files, into few per day and route."""
-    work = Workspace(spark, data_dir)
-    appended = tweet_table(work.database, "appended_tweets")
-    stored = work.read("stored_tweets")
-    append_once(appended, stored.repartition(32 * max(1, stored.rdd.getNumPartitions())))
-    return compaction.compact_tweets(appended, compaction.compacted_table(work.database, "tweets"))
-
-
 def restore_exported_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the backup from CSV files into a typed table and a quarantine, and return both."""
     work = Workspace(spark, data_dir)

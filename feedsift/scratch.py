@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 from weakref import WeakKeyDictionary
@@ -10,6 +10,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from feedsift.files import Files, join
+from feedsift.session import SPLIT_SKEWED_JOINS, session_settings
 
 # The folder behind each result that this process has materialized.
 _own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -39,7 +40,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     every join, so in a loop they would soon be useless.
     """
     folder = new_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder)
+    with session_settings(rows.sparkSession, SPLIT_SKEWED_JOINS):
+        rows.write.parquet(folder)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     _own_folders[stored] = folder
     return stored
@@ -52,6 +54,12 @@ def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame
     return stored, observation.get["measure"]
 
 
+def read_together(results: Sequence[DataFrame]) -> DataFrame:
+    """The union of results of :func:`materialize` as a single scan, however many they are."""
+    reader = results[0].sparkSession.read.schema(results[0].schema)
+    return reader.parquet(*(_own_folders[rows] for rows in results))
+
+
 def discard(*results: DataFrame) -> None:
     """Free the storage of results of :func:`materialize`. Any other DataFrame is left alone."""
     for rows in results:

@@ -5,10 +5,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Adaptive execution splits the hot partitions of a join, even if that costs a further shuffle.
+SPLIT_SKEWED_JOINS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 # Applied only where the cluster's own configuration is silent.
 DEFAULT_SETTINGS = {
+    **SPLIT_SKEWED_JOINS,
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

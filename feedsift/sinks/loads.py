@@ -9,13 +9,13 @@ tables finishes what an interrupted one began.
 A rewrite never touches the files that it replaces: the catalog is pointed at a new folder.
 """
 
+import hashlib
 import json
 import uuid
 import zlib
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
@@ -52,7 +52,9 @@ class Load:
         self._database = tables[0].database
         self._files = self._database.files
         self._tables = {table.name: table for table in tables}
-        self._record = f"load-{quote(load_id or uuid.uuid4().hex, safe='')}.json"
+        self._id = load_id or uuid.uuid4().hex
+        identity = json.dumps([self._id, sorted(self._tables)])
+        self._record = f"{hashlib.sha256(identity.encode()).hexdigest()}.json"
         loads = join(self._database.location, "_loads")
         self._pending, self._published = join(loads, "pending"), join(loads, "published")
         self._staging = join(loads, "staging", uuid.uuid4().hex)
@@ -62,7 +64,7 @@ class Load:
 
     @property
     def done(self) -> bool:
-        """Whether a load with this id has been applied."""
+        """Whether a load with this id has been applied to these tables."""
         return self._files.exists(join(self._published, self._record))
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -127,7 +129,7 @@ class Load:
     def commit(self) -> None:
         """Make everything that was staged part of its table."""
         moves = [self._plan_move(*staged) for staged in self._staged]
-        record = {"tables": list(self._tables), "moves": moves}
+        record = {"id": self._id, "tables": list(self._tables), "moves": moves}
         self._files.write_text(join(self._pending, self._record), json.dumps(record))
         self._publish(self._record, moves)
         self._files.remove_own_folder(self._staging)

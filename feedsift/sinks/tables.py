@@ -46,7 +46,8 @@ class Database:
         Tables that earlier sessions left in its folder are registered again, so the jobs also work
         without a lasting metastore.
         """
-        place = f"LOCATION {_literal(location)}" if location else ""
+        folder = location and Files(spark, location).absolute(location)
+        place = f"LOCATION {_literal(folder)}" if folder else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)} {place}")
         database = cls(spark, name, spark.catalog.getDatabase(name).locationUri)
         database._register_stored_tables()
