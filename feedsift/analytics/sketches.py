@@ -93,9 +93,10 @@ def frequent_words(rows: DataFrame, text: str = "value", share: float = 0.001) -
     )
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), reported)
+    # Spark cannot merge zero sketches. With a constant key, an empty input has no group to merge.
     return (
-        partial.agg(merged.alias("sketch"), F.sum("words").alias("total_words"))
-        .where(F.col("total_words") > 0)
+        partial.groupBy(F.lit(ALL))
+        .agg(merged.alias("sketch"), F.sum("words").alias("total_words"))
         .select(F.inline(top).alias("word", "estimate"), "total_words")
         .where(F.col("estimate") >= F.col("total_words") * cutoff)
     )

@@ -10,18 +10,19 @@ from feedsift.maintenance import compaction, deletes, merge, recovery, reroute,
 from feedsift.operators.reconcile import require_same_rows
 from feedsift.operators.tweets import parse_tweets, tweet_rows
 from feedsift.sinks.backup import write_backup
-from feedsift.sinks.tweet_tables import reject_table, tweet_table
+from feedsift.sinks.tables import Database, Table
+from feedsift.sinks.tweet_tables import compacted_table, reject_table, tweet_table
 from feedsift.sources.backup import read_backup, with_typed_timestamp
 
 _TABLE = options.DATABASE | option("--table", "the tweet table", required=True)
 _BACKUP = option("--backup", "the folder of CSV files", required=True)
 
 
-@command(options.SOURCE, _TABLE, options.REJECTS, options.LOAD_ID)
+@command(options.SOURCE, _TABLE, options.REJECTS, options.LOAD_ID, options.RULE)
 def merge_tweets(spark: SparkSession, args: Namespace) -> None:
     """Merge a batch of messages into a table that has one current row per tweet."""
     messages, database = options.messages(spark, args, False), options.database(spark, args)
-    table = tweet_table(database, args.table, by_day=True)
+    table = _maintained_table(database, args)
     rejects = reject_table(database, args.reject_table)
     merge.merge_messages(messages, table, rejects, options.load_id(args, messages))
 
@@ -32,11 +33,12 @@ def merge_tweets(spark: SparkSession, args: Namespace) -> None:
     option("--notice-table", "the table of all notices so far", default=deletes.NOTICE_TABLE),
     option("--append", "also append the source's tweets that no notice names", action="store_true"),
     options.LOAD_ID,
+    options.RULE,
 )
 def apply_delete_notices(spark: SparkSession, args: Namespace) -> None:
     """Remove from a table the tweets that the delete notices among some messages name."""
     messages, database = options.messages(spark, args, False), options.database(spark, args)
-    table = tweet_table(database, args.table, by_day=True)
+    table = _maintained_table(database, args)
     notices = deletes.notice_table(database, args.notice_table)
     deletes.apply_delete_notices(messages, table, notices)
     if args.append:
@@ -66,8 +68,8 @@ def reroute_tweets(spark: SparkSession, args: Namespace) -> None:
 def compact_tweets(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a tweet table into few files per day and route, without rows written twice."""
     database = options.database(spark, args)
-    target = compaction.compacted_table(database, args.into or args.table, options.rule(args))
-    source = target if target.name == args.table.lower() else tweet_table(database, args.table)
+    target = compacted_table(database, args.into or args.table, options.rule(args))
+    source = _maintained_table(database, args)
     report = compaction.compact_tweets(source, target, args.file_mb << 20, args.day)
     report.orderBy("day", "route").show(1000)
 
@@ -98,3 +100,10 @@ def verify_backup(spark: SparkSession, args: Namespace) -> None:
     """Fail unless a CSV backup holds exactly the rows of a tweet table."""
     stored = tweet_rows(options.database(spark, args).read(args.table))
     require_same_rows(stored, with_typed_timestamp(read_backup(spark, args.backup)))
+
+
+def _maintained_table(database: Database, args: Namespace) -> Table:
+    """The table that ``--table`` names, in whichever layout it has. A new one is made by day."""
+    if database.has_table(args.table) and "route" in database.read(args.table).columns:
+        return compacted_table(database, args.table, options.rule(args))
+    return tweet_table(database, args.table, by_day=True)

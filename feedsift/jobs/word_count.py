@@ -22,6 +22,7 @@ from feedsift.operators.words import (
     parse_counts,
 )
 from feedsift.scratch import materialize
+from feedsift.session import session_settings
 from feedsift.sinks.text import write_lines, write_window_files
 from feedsift.sources.text import read_lines, read_window_files
 from feedsift.streaming.clock import EVENT_TIME, watermarked_tweets
@@ -37,6 +38,13 @@ CORPUS_OUTPUT = "wordcounts"
 DEFAULT_PATTERN = "Flourish|stomach"
 DEFAULT_EXPECTED = {"Flourish": 3, "stomach": 1}
 
+# If the input has no words, this rule would remove the finished stages and their counters.
+_KEEP_COUNTERS = {
+    "spark.sql.adaptive.optimizer.excludedRules": (
+        "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
+    )
+}
+
 
 def word_count(
     spark: SparkSession, input_path: str, output: str, shards: int | None = None
@@ -47,7 +55,8 @@ def word_count(
     """
     observation = Observation()
     lines = read_lines(spark, input_path).observe(observation, *line_counters())
-    write_lines(format_counts(count_words(lines)), output, shards)
+    with session_settings(spark, _KEEP_COUNTERS):
+        write_lines(format_counts(count_words(lines)), output, shards)
     logger.info("word count of %s: %s", input_path, observation.get)
     return observation.get
 
@@ -87,7 +96,8 @@ def checked_word_count(
     kept = filter_regex(count_words(lines).observe(of_words, *match_counters(pattern)), pattern)
     pairs = pa.table({"word": list(expected), "count": list(expected.values())})
     wanted = spark.createDataFrame(pairs, "word string, count bigint")
-    rows = materialize(compare_rows(wanted, kept).drop("copies"))
+    with session_settings(spark, _KEEP_COUNTERS):
+        rows = materialize(compare_rows(wanted, kept).drop("copies"))
     counters = of_lines.get | of_words.get
     logger.info("checked word count of %s: %s", input_path, counters)
     return WordCountCheck(rows, counters)

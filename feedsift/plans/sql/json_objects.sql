@@ -14,7 +14,7 @@ WITH payloads AS (
     FROM pieces
 ), up_to_closing_brace AS (
     SELECT * FROM depths
-    QUALIFY position <= min(position) FILTER (depth = 0) OVER (PARTITION BY payload)
+    QUALIFY position <= min(position) FILTER (depth = 0 AND piece = '}') OVER (PARTITION BY payload)
 ), candidates AS (
     SELECT payload, payload AS doc FROM payloads
     UNION ALL

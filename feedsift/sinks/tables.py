@@ -5,6 +5,7 @@ import re
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +50,7 @@ class Database:
         folder = location and Files(spark, location).absolute(location)
         place = f"LOCATION {_literal(folder)}" if folder else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)} {place}")
-        database = cls(spark, name, spark.catalog.getDatabase(name).locationUri)
+        database = cls(spark, name, unquote(spark.catalog.getDatabase(name).locationUri))
         database._register_stored_tables()
         return database
 

@@ -26,19 +26,18 @@ def write_lines(lines: DataFrame, folder: str, shards: int | None = None) -> Non
     lines = lines.select("value")
     if shards is not None:
         lines = lines.repartition(_checked(shards))
-    lines.write.mode("overwrite").text(folder)
+    # Readers skip one byte-order mark at the start of a file, so a line there needs a second one.
+    # The low 33 bits of the id are the row's number within its task, and each task writes a file.
+    opens_file = F.monotonically_increasing_id() % (1 << 33) == 0
+    spare_mark = F.when(opens_file & F.col("value").startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK)
+    lines.select(F.concat_ws("", spare_mark, "value")).write.mode("overwrite").text(folder)
 
 
 def write_texts(texts: DataFrame, column: str, folder: str) -> None:
     """Write whole texts one after another, so that reading the files gives exactly their lines."""
     # The writer ends every value with a line feed, so a text's own last one is taken off.
     text = F.regexp_replace(column, r"\n\z", "")
-    # Readers skip one byte-order mark at the start of a file, so a text there needs a second one.
-    # The low 33 bits of the id are the row's number within its task, and each task writes a file.
-    opens_file = F.monotonically_increasing_id() % (1 << 33) == 0
-    spare_mark = F.when(opens_file & F.col(column).startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK)
-    lines = texts.where(F.col(column) != "").select(F.concat_ws("", spare_mark, text))
-    write_lines(lines.toDF("value"), folder)
+    write_lines(texts.where(F.col(column) != "").select(text.alias("value")), folder)
 
 
 def write_window_files(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedsift import schemas
-from feedsift.functions.routes import CLASSIFIED, GENERAL, PhraseRule
+from feedsift.functions.routes import CLASSIFIED, GENERAL, JOB_RULE, PhraseRule
 from feedsift.functions.times import utc_day
 from feedsift.sinks.loads import DESTINATION, Load
 from feedsift.sinks.tables import Database, Table
@@ -27,6 +27,11 @@ def tweet_table(
     return _timed_table(database, name, schema, "timestamp", by_day)
 
 
+def compacted_table(database: Database, name: str, rule: PhraseRule = JOB_RULE) -> Table:
+    """Open a tweet table in which each ``day`` and ``route`` can be read alone."""
+    return database.table(name, schemas.TWEET, {"day": utc_day("timestamp"), "route": rule.route()})
+
+
 def reject_table(database: Database, name: str = REJECT_TABLE, by_day: bool = False) -> Table:
     """Open the quarantine for messages that are not tweets, creating it if it is missing."""
     return _timed_table(database, name, schemas.REJECT, "publish_ts", by_day)

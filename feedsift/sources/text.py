@@ -23,8 +23,10 @@ def read_lines(
 
 def read_window_files(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of per-window files, with ``window_start`` and ``window_end`` from their label."""
-    lines = spark.read.schema("value string, window string").text(folder)
-    bounds = F.split("window", "-")
+    lines = spark.read.text(folder)
+    # A folder without any window has no such column.
+    label = F.col("window") if "window" in lines.columns else F.lit(None)
+    bounds = F.split(label, "-")
     return lines.select(
         parse_time_label(bounds[0]).alias("window_start"),
         parse_time_label(bounds[1]).alias("window_end"),
