@@ -7,7 +7,7 @@ from feedsift.functions.text import WORD, split_lines, words
 from feedsift.operators.ranking import top_per_group
 from feedsift.operators.skew import lookup, with_group_total
 from feedsift.operators.words import count_per_element, extract_words
-from feedsift.scratch import materialize_and_measure
+from feedsift.scratch import materialize, materialize_and_measure
 
 
 def word_collocations(files: DataFrame, text: str = "file_text", min_count: int = 5) -> DataFrame:
@@ -35,12 +35,12 @@ def word_collocations(files: DataFrame, text: str = "file_text", min_count: int
 def file_keywords(files: DataFrame, text: str = "file_text", count: int = 5) -> DataFrame:
     """The words of each ``file_id`` with the highest TF-IDF ``score``."""
     files_with_words = files.agg(F.count_if(F.col(text).rlike(WORD))).scalar()
-    counts = count_per_element(extract_words(files, text, ["file_id"]))
+    counts = materialize(count_per_element(extract_words(files, text, ["file_id"])))
     scored = with_group_total(counts, "word", spread_by="file_id", name="files").withColumn(
         "score", F.col("count") * F.log(files_with_words / F.col("files"))
     )
-    # Scores that differ only by floating-point noise tie, and are ordered by word.
-    order = [F.round("score", 6).desc(), "word"]
+    # Scores that agree to six decimals tie, and are ordered by word.
+    order = [F.floor(F.col("score") * 1e6 + 0.5).desc(), "word"]
     return top_per_group(scored, ["file_id"], order, count).select(
         "file_id", "rank", "word", "count", "files", "score"
     )

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from feedsift.functions.json_values import is_object
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-# Each pattern goes on where its last match ended, and keeps in group 1 whatever lies before the
-# next value of its kind. So neither ever starts inside a string.
-_UP_TO_STRING_VALUE = rf'\G((?:[^"]++|{_STRING}\s*+:)*+){_STRING}'
-_UP_TO_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)[\d-][\d.eE+-]*+'
+_REST_OF_STRING = r'[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# The next string value or number. The match starts where the last one ended, and so never inside a
+# string. Group 1 is all that precedes the value, keys included; group 2 is its quote, if it has one.
+_UP_TO_VALUE = (
+    rf'\G((?:[^"\d-]++|"{_REST_OF_STRING}\s*+:)*+)(?:("){_REST_OF_STRING}|[\d-][\d.eE+-]*+)'
+)
 
 _JSON_TYPES = {dict: "object", list: "array", str: "string", int: "number", bool: "boolean"}
 _FIELDS = pa.list_(pa.struct([("path", pa.string()), ("json_type", pa.string())]))
@@ -50,9 +51,8 @@ def payload_field_profile(messages: DataFrame) -> DataFrame:
 
 
 def _shape(payload: Column) -> Column:
-    """A JSON text with every string value emptied and every number set to 0."""
-    without_strings = F.regexp_replace(payload, _UP_TO_STRING_VALUE, '$1""')
-    return F.regexp_replace(without_strings, _UP_TO_NUMBER, "$1 0")
+    """A JSON text in which all numbers are the same, and so are all string values."""
+    return F.regexp_replace(payload, _UP_TO_VALUE, "$1$2 0$2")
 
 
 def _fields_of(shape: str) -> list[tuple[str, str]]:

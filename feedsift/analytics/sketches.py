@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from feedsift.functions.routes import JOB_RULE, PhraseRule
 from feedsift.functions.times import HOUR, floor_time, utc_day
 from feedsift.operators.rules import active_rules, with_matching_rules
-from feedsift.operators.skew import shuffle_width
 from feedsift.operators.words import extract_words
+from feedsift.session import shuffle_width
 
 ALL = "all"
 

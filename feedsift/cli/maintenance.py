@@ -60,7 +60,7 @@ def reroute_tweets(spark: SparkSession, args: Namespace) -> None:
 
 @command(
     _TABLE,
-    option("--into", "the table partitioned by day and route; by default --table itself"),
+    option("--into", "a table, partitioned by day and route, to fill; by default in place"),
     option("--file-mb", "the size of a file", type=int, default=compaction.TARGET_FILE_BYTES >> 20),
     option("--day", "a day to compact, as yyyy-MM-dd; may be repeated", action="append"),
     options.RULE,
@@ -68,10 +68,10 @@ def reroute_tweets(spark: SparkSession, args: Namespace) -> None:
 def compact_tweets(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a tweet table into few files per day and route, without rows written twice."""
     database = options.database(spark, args)
-    target = compacted_table(database, args.into or args.table, options.rule(args))
     source = _maintained_table(database, args)
+    target = compacted_table(database, args.into, options.rule(args)) if args.into else source
     report = compaction.compact_tweets(source, target, args.file_mb << 20, args.day)
-    report.orderBy("day", "route").show(1000)
+    report.orderBy(*target.partition_by).show(1000)
 
 
 @command(_TABLE, _BACKUP)

@@ -24,6 +24,10 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def all_names(self, folder: str) -> list[str]:
         """Sorted names in a folder. A missing folder has none."""
         path = self._path(folder)

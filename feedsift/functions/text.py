@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 # A word is a maximal run of Unicode letters.
 WORD = r"\p{L}+"
 NON_LETTERS = r"[^\p{L}]+"
-LINE_END = r"\r\n|\r|\n"
+
+# A line, in group 1, with its end: CRLF, CR, LF or the end of the text.
+_LINE = r"(?!\z)([^\r\n]*+)(?:\r\n?|\n|\z)"
 
 
 def words(text: Column | str) -> Column:
@@ -22,8 +24,7 @@ def word_runs(word_list: Column, length: int) -> Column:
 
 def split_lines(text: Column | str) -> Column:
     """The lines of a text. What follows the last line end is a line only if it is not empty."""
-    pieces = F.split(text, LINE_END)
-    return F.slice(pieces, 1, F.size(pieces) - (F.element_at(pieces, -1) == "").cast("int"))
+    return F.regexp_extract_all(text, F.lit(_LINE), 1)
 
 
 def matches_whole(text: Column | str, pattern: str) -> Column:

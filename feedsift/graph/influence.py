@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedsift.operators.skew import salt, shuffle_width, with_group_total
-from feedsift.scratch import cached, discard, materialize, materialize_and_measure
-from feedsift.session import session_settings
+from feedsift.operators.skew import salt, with_group_total
+from feedsift.scratch import cached, discard, materialize_and_measure
+from feedsift.session import session_settings, shuffle_width
 
 # An account with more outgoing edges than this is a hub, and its edges are spread over all tasks.
 HUB_DEGREE = 100_000
 
 # Whichever hub is not among this many largest has under 0.1% of the edges.
 _MOST_HUBS = 1_000
-_STEPS_PER_SAVE = 8
+_MIN_EDGES_PER_TASK = 50_000
+_STEPS_PER_SAVE = 6
 
 
 def page_rank(
@@ -27,7 +28,10 @@ def page_rank(
     """
     if not 0 < damping < 1 or tolerance <= 0:
         raise ValueError("the damping must lie between 0 and 1, and the tolerance above 0")
-    edges = materialize(with_group_total(edges, "source", "target", "degree"))
+    spark = edges.sparkSession
+    edges, edge_count = materialize_and_measure(
+        with_group_total(edges, "source", "target", "degree"), F.count("*")
+    )
     lanes = _Lanes(edges, hub_degree)
     shares = edges.select("source", "target", (damping / F.col("degree")).alias("share"))
     scores = shares.groupBy(F.col("target").alias("source")).agg(
@@ -35,10 +39,9 @@ def page_rank(
     )
     # The edges are shuffled and sorted once; after that only scores move. Every step has the same
     # plan, so adaptive execution would have nothing to add but the time it takes to plan again.
-    with (
-        session_settings(edges.sparkSession, {"spark.sql.adaptive.enabled": "false"}),
-        cached(lanes.arrange(shares)) as arranged,
-    ):
+    width = min(shuffle_width(spark), edge_count // _MIN_EDGES_PER_TASK + 2)
+    fixed_plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(width)}
+    with session_settings(spark, fixed_plan), cached(lanes.arrange(shares)) as arranged:
         added = 1.0
         while added > tolerance / (1 + tolerance):
             previous = scores

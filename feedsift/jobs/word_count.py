@@ -139,8 +139,8 @@ def streaming_word_count(
     def write_closed_windows(lines: DataFrame, _batch_id: int) -> None:
         write_window_files(lines, output, size, "window_start", shards)
 
-    lines = format_counts(counts, keep=["window_start"])
-    return options.writer(lines).foreachBatch(write_closed_windows).start()
+    with options.writer(format_counts(counts, keep=["window_start"])) as writer:
+        return writer.foreachBatch(write_closed_windows).start()
 
 
 def read_window_counts(spark: SparkSession, folder: str) -> DataFrame:

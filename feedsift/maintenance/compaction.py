@@ -32,6 +32,8 @@ def compact_tweets(
     those. The new files are counted before any reader is switched to them. Returns, for each
     partition, its ``rows_before``, ``rows_after`` and ``files_after``.
     """
+    if "day" not in target.partition_by:
+        raise ValueError(f"{target.name} is not partitioned by day; compact it into another table")
     load = Load([source, target])
     stored = source.database.read(source.name)
     rows = stored.select(*schemas.TWEET_COLUMNS)

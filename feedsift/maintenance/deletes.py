@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from feedsift import schemas
 from feedsift.functions.json_values import string_at
-from feedsift.operators.tweets import inspect_messages
-from feedsift.scratch import materialize
+from feedsift.operators.tweets import with_tweet_fields
+from feedsift.scratch import discard, materialize
 from feedsift.sinks.loads import Load
 from feedsift.sinks.tables import Database, Table
 
@@ -26,7 +26,7 @@ def delete_notices(messages: DataFrame) -> DataFrame:
     # Few messages need parsing: the key is spelled out, or one of its letters is escaped.
     likely = payload.contains("delete") | payload.contains("\\u006") | payload.contains("\\u007")
     return (
-        inspect_messages(messages.where(likely))
+        with_tweet_fields(messages.where(likely))
         .select(
             string_at(document, "delete.status.id_str").alias("tweet_id"),
             string_at(document, "delete.status.user_id_str").alias("user_id"),
@@ -51,6 +51,7 @@ def apply_delete_notices(messages: DataFrame, tweets: Table, notices: Table) ->
         lambda rows: tweets.clustered(rows.join(named, _KEY, "left_anti")),
     )
     load.commit()
+    discard(new)
 
 
 def append_unless_deleted(

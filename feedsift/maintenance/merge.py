@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feedsift.operators.ranking import first_per_key
 from feedsift.operators.tweets import inspect_messages, tweet_rows
 from feedsift.schemas import TWEET_COLUMNS
-from feedsift.scratch import materialize
+from feedsift.scratch import discard, materialize
 from feedsift.sinks.loads import Load
 from feedsift.sinks.tables import Table
 from feedsift.sinks.tweet_tables import tweets_and_rejects
@@ -34,9 +34,14 @@ def merge_messages(
     inspected = materialize(tweets_and_rejects(inspect_messages(messages)))
     offered = tweet_rows(inspected.where(F.col("reason").isNull()))
     rivals = table.read().join(offered.select("tweet_id").distinct(), "tweet_id", "left_semi")
-    load.upsert(table, offered, current_versions, table.partitions_of(offered.unionByName(rivals)))
+    load.rewrite(
+        table,
+        table.partitions_of(offered.unionByName(rivals)),
+        lambda rows: table.clustered(current_versions(rows.unionByName(offered))),
+    )
     load.append(rejects, inspected.where(F.col("reason").isNotNull()))
     load.commit()
+    discard(inspected)
 
 
 def describe_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedsift.functions.json_values import integer_text_at, string_at
 from feedsift.functions.routes import JOB_RULE, PhraseRule
-from feedsift.operators.tweets import has_required_fields, inspect_messages, with_route
+from feedsift.operators.tweets import has_required_fields, with_route, with_tweet_fields
 from feedsift.schemas import TWEET_COLUMNS
 from feedsift.scratch import materialize
 from feedsift.sinks.loads import Load
@@ -20,7 +20,7 @@ def with_substitutes(rejects: DataFrame) -> DataFrame:
         "tweet_txt": string_at(document, "full_text"),
         "user_id": integer_text_at(document, payload, "user.id"),
     }
-    return inspect_messages(rejects).withColumns(
+    return with_tweet_fields(rejects).withColumns(
         {name: F.coalesce(name, substitute) for name, substitute in substitutes.items()}
     )
 

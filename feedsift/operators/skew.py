@@ -3,10 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-
-def shuffle_width(spark: SparkSession) -> int:
-    """The number of tasks over which a shuffle spreads its rows."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+from feedsift.session import shuffle_width
 
 
 def salt(spark: SparkSession, *columns: str) -> Column:

@@ -35,12 +35,28 @@ def has_required_fields() -> Column:
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_FIELDS))
 
 
-def inspect_messages(messages: DataFrame) -> DataFrame:
-    """Parse each message and add what was found, keeping every row and column.
+def with_tweet_fields(messages: DataFrame) -> DataFrame:
+    """Parse each message, keeping every row and column.
 
-    Adds the five tweet columns, the parsed ``document`` as a variant, and ``reason`` and ``field``,
-    which are null for a tweet and otherwise tell why the message is not one.
+    Adds the five tweet columns, null where the payload lacks them, and the parsed ``document`` as a
+    variant, null where the payload is not JSON.
     """
+    fields = [
+        as_string(F.col(f"_required.{path}")).alias(name) for name, path in REQUIRED_FIELDS.items()
+    ]
+    # The optimizer copies a projected expression into every filter that uses it, which would parse
+    # each payload many times. It cannot see through a generator, even one that yields a single row.
+    extracted = F.inline(F.array(F.struct(*fields, F.col("_parsed").alias("document"))))
+    return (
+        messages.withColumn("_parsed", F.try_parse_json("payload"))
+        .withColumn("_required", F.col("_parsed").try_cast(_REQUIRED_SHAPE))
+        .select(*messages.columns, extracted)
+        .withColumn("timestamp", cut_to_millis("publish_ts"))
+    )
+
+
+def inspect_messages(messages: DataFrame) -> DataFrame:
+    """Parse each message, and add the ``reason`` and ``field`` of those that are not tweets."""
     document = F.col("document")
     first_fault = (
         F.when(F.col("tweet_id").isNull(), "id_str")
@@ -50,7 +66,7 @@ def inspect_messages(messages: DataFrame) -> DataFrame:
         .otherwise("user.screen_name")
     )
     rejected = ~has_required_fields()
-    return _extract_fields(messages).withColumns(
+    return with_tweet_fields(messages).withColumns(
         {
             "reason": F.when(rejected, F.when(is_object(document), INVALID).otherwise(MALFORMED)),
             "field": F.when(rejected & is_object(document), first_fault),
@@ -60,7 +76,7 @@ def inspect_messages(messages: DataFrame) -> DataFrame:
 
 def parse_tweets(messages: DataFrame) -> DataFrame:
     """Keep the messages that are tweets, adding the five tweet columns and the ``document``."""
-    return _extract_fields(messages).where(has_required_fields())
+    return with_tweet_fields(messages).where(has_required_fields())
 
 
 def tweet_records(messages: DataFrame) -> DataFrame:
@@ -82,18 +98,3 @@ def tweet_rows(tweets: DataFrame) -> DataFrame:
 def with_route(tweets: DataFrame, rule: PhraseRule = JOB_RULE) -> DataFrame:
     """Add each tweet's ``route``."""
     return tweets.withColumn("route", rule.route())
-
-
-def _extract_fields(messages: DataFrame) -> DataFrame:
-    fields = [
-        as_string(F.col(f"_required.{path}")).alias(name) for name, path in REQUIRED_FIELDS.items()
-    ]
-    # The optimizer copies a projected expression into every filter that uses it, which would parse
-    # each payload many times. It cannot see through a generator, even one that yields a single row.
-    extracted = F.inline(F.array(F.struct(*fields, F.col("_parsed").alias("document"))))
-    return (
-        messages.withColumn("_parsed", F.try_parse_json("payload"))
-        .withColumn("_required", F.col("_parsed").try_cast(_REQUIRED_SHAPE))
-        .select(*messages.columns, extracted)
-        .withColumn("timestamp", cut_to_millis("publish_ts"))
-    )

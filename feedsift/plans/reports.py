@@ -13,7 +13,7 @@ from feedsift.analytics import (
     vocabulary,
 )
 from feedsift.plans.workspace import Workspace
-from feedsift.sources.datasets import read_table
+from feedsift.sources.datasets import read_table, read_texts
 
 
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,27 +91,27 @@ def distinctive_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_words_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent words of every ten minutes and route."""
-    return vocabulary.top_words_by_window(read_table(spark, data_dir, "stored_tweets"))
+    return vocabulary.top_words_by_window(read_texts(spark, data_dir, "stored_tweets"))
 
 
 def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten words that spread the fastest in each hour."""
-    return vocabulary.trending_words(read_table(spark, data_dir, "stored_tweets"))
+    return vocabulary.trending_words(read_texts(spark, data_dir, "stored_tweets"))
 
 
 def pattern_words_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily use of words about hiring and internships."""
-    return vocabulary.pattern_words_by_day(read_table(spark, data_dir, "stored_tweets"))
+    return vocabulary.pattern_words_by_day(read_texts(spark, data_dir, "stored_tweets"))
 
 
 def word_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that tend to follow each other in the uploaded texts."""
-    return corpus.word_collocations(read_table(spark, data_dir, "text_files"))
+    return corpus.word_collocations(read_texts(spark, data_dir, "text_files"))
 
 
 def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five words that best set each uploaded text apart."""
-    return corpus.file_keywords(read_table(spark, data_dir, "text_files"))
+    return corpus.file_keywords(read_texts(spark, data_dir, "text_files"))
 
 
 def tag_counts_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +146,7 @@ def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that make up at least 0.1% of the uploaded texts, with estimated counts."""
-    return sketches.frequent_words(read_table(spark, data_dir, "text_files"), "file_text")
+    return sketches.frequent_words(read_texts(spark, data_dir, "text_files"), "file_text")
 
 
 def approx_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:

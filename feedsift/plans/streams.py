@@ -9,7 +9,7 @@ from feedsift.plans.workspace import Workspace
 from feedsift.sources.datasets import read_table
 from feedsift.sources.replay import replay
 from feedsift.streaming import authors, panes, redeliveries, replies, totals, uploads, windows
-from feedsift.streaming.runner import wait_for
+from feedsift.streaming.runner import StreamOptions, wait_for
 
 
 def with_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,8 @@ def incremental_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the uploads and keep the word counts of each path's current version."""
     work, table = Workspace(spark, data_dir), "word_counts"
     stream = replay(work.read("text_files"), ["uploaded_ts", "file_id"], work.path("uploads"))
-    wait_for(uploads.incremental_word_counts(stream, work.database, table, work.stream_options))
+    options = StreamOptions(work.path("checkpoint"))
+    wait_for(uploads.incremental_word_counts(stream, work.database, table, options))
     return work.database.read(table).select("word", "count", "files")
 
 

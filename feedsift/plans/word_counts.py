@@ -12,7 +12,7 @@ from feedsift.operators import filters, windows, words
 from feedsift.plans.workspace import Workspace
 from feedsift.sinks import text as text_sink
 from feedsift.sources import text as text_source
-from feedsift.sources.datasets import read_table
+from feedsift.sources.datasets import read_table, read_texts
 from feedsift.streaming.runner import wait_for
 
 # The start of the hour over which untimed lines are spread.
@@ -34,7 +34,7 @@ def write_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every occurrence of a word in the uploaded texts, with its file."""
-    return words.extract_words(read_table(spark, data_dir, "text_files"), "file_text", ["file_id"])
+    return words.extract_words(read_texts(spark, data_dir, "text_files"), "file_text", ["file_id"])
 
 
 def count_per_element(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,12 +44,12 @@ def count_per_element(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count of each word in the documents."""
-    return words.count_words(read_table(spark, data_dir, "documents"), "text")
+    return words.count_words(read_texts(spark, data_dir, "documents"), "text")
 
 
 def count_words_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count of each word in every ten minutes of stored tweets."""
-    tweets = read_table(spark, data_dir, "stored_tweets")
+    tweets = read_texts(spark, data_dir, "stored_tweets")
     return words.count_words_by_window(tweets, text="tweet_txt")
 
 
@@ -76,7 +76,7 @@ def empty_line_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many distinct words of the uploaded texts each of three patterns keeps and drops."""
-    return words.match_stats(read_table(spark, data_dir, "text_files"), TRIAL_PATTERNS, "file_text")
+    return words.match_stats(read_texts(spark, data_dir, "text_files"), TRIAL_PATTERNS, "file_text")
 
 
 def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +116,7 @@ def streaming_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _upload_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return words.count_words(read_table(spark, data_dir, "text_files"), "file_text")
+    return words.count_words(read_texts(spark, data_dir, "text_files"), "file_text")
 
 
 def _numbered_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedsift.files import join
 from feedsift.scratch import new_folder
+from feedsift.session import shuffle_width
 from feedsift.sinks.tables import Database, append_table
 from feedsift.sinks.text import write_texts
-from feedsift.sources.datasets import read_table, table_path
+from feedsift.sources.datasets import SPLIT_BYTES, read_table, table_bytes, table_path
 from feedsift.sources.messages import MessageSource, read_messages
 from feedsift.sources.replay import end_of_input, replay
 from feedsift.streaming.runner import StreamOptions, append_stream, wait_for
@@ -32,8 +33,14 @@ class Workspace:
 
     @property
     def stream_options(self) -> StreamOptions:
-        """Options for a stream that works off its input and ends."""
-        return StreamOptions(self.path("checkpoint"))
+        """Options for a stream that works off its input and ends.
+
+        Every state partition writes files in every batch, so a small topic gets one for each core.
+        """
+        topic_bytes = table_bytes(self._spark, self._data_dir, "topic_messages")
+        needed = max(self._spark.sparkContext.defaultParallelism, topic_bytes // SPLIT_BYTES)
+        partitions = min(needed, shuffle_width(self._spark))
+        return StreamOptions(self.path("checkpoint"), partitions=partitions)
 
     def read(self, table: str) -> DataFrame:
         """A table of the data folder."""

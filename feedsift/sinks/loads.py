@@ -18,8 +18,11 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedsift.files import join
+from feedsift.scratch import discard, materialize_and_measure
+from feedsift.session import SPLIT_SKEWED_JOINS, session_settings
 from feedsift.sinks.tables import Table
 
 # The column that names each row's table in a fan-out.
@@ -67,9 +70,11 @@ class Load:
         """Whether a load with this id has been applied to these tables."""
         return self._files.exists(join(self._published, self._record))
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Stage rows to be added to a table."""
-        self._add_staged(table, table, self._write_rows_of(table, rows))
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Stage rows to be added to a table. Returns them as staged, for use until the commit."""
+        folder = self._write_rows_of(table, rows)
+        self._add_staged(table, table, folder)
+        return self._database.spark.read.schema(table.schema).parquet(folder)
 
     def fan_out(
         self, rows: DataFrame, layout: Table, open_table: Callable[[str], Table] | None = None
@@ -109,22 +114,21 @@ class Load:
         return folder
 
     def upsert(
-        self,
-        table: Table,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        partitions: Sequence[str] | None = None,
+        self, table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
     ) -> None:
         """Stage a merge, in which ``combine`` reduces old rows and changes to one row per key.
 
-        Only ``partitions`` are read and rewritten, by default those to which the changes belong.
+        The key must determine the partition. Only partitions with a change are read and rewritten.
         """
-        changes = changes.select(*table.schema.names)
+        changes, partitions = materialize_and_measure(
+            table.with_partition_columns(changes.select(*table.schema.names)),
+            F.collect_set(table.partition_name()),
+        )
+        new_rows = changes.drop(*table.partition_by)
         self.rewrite(
-            table,
-            table.partitions_of(changes) if partitions is None else partitions,
-            lambda rows: table.clustered(combine(rows.unionByName(changes))),
+            table, partitions, lambda rows: table.clustered(combine(rows.unionByName(new_rows)))
         )
+        discard(changes)
 
     def commit(self) -> None:
         """Make everything that was staged part of its table."""
@@ -139,7 +143,8 @@ class Load:
 
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
         folder = join(self._staging, uuid.uuid4().hex)
-        rows.write.parquet(folder, partitionBy=list(partition_by))
+        with session_settings(rows.sparkSession, SPLIT_SKEWED_JOINS):
+            rows.write.parquet(folder, partitionBy=list(partition_by))
         return folder
 
     def _write_rows_of(self, table: Table, rows: DataFrame) -> str:

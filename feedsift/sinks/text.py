@@ -30,7 +30,8 @@ def write_lines(lines: DataFrame, folder: str, shards: int | None = None) -> Non
     # The low 33 bits of the id are the row's number within its task, and each task writes a file.
     opens_file = F.monotonically_increasing_id() % (1 << 33) == 0
     spare_mark = F.when(opens_file & F.col("value").startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK)
-    lines.select(F.concat_ws("", spare_mark, "value")).write.mode("overwrite").text(folder)
+    marked = lines.select(F.concat_ws("", spare_mark, "value"))
+    marked.write.mode("overwrite").option("maxRecordsPerFile", 0).text(folder)
 
 
 def write_texts(texts: DataFrame, column: str, folder: str) -> None:

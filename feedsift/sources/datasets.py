@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedsift import schemas
-from feedsift.files import join
+from feedsift.files import Files, join
 
 TABLE_SCHEMAS = {
     "topic_messages": schemas.MESSAGE,
@@ -17,6 +17,11 @@ TABLE_SCHEMAS = {
     "watched_accounts": schemas.WATCHED_ACCOUNT,
 }
 
+# The usual size of a Parquet row group, which only one task can read.
+SPLIT_BYTES = 128 << 20
+# Less stored text than this is not worth a task of its own.
+_MIN_TASK_BYTES = 512 << 10
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in a data folder."""
@@ -26,3 +31,19 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a data folder with its declared schema."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table whose texts are to be split into words, which costs far more than reading them.
+
+    A table that is too small to have a row group for each core is dealt out among the cores first.
+    """
+    rows, size = read_table(spark, data_dir, name), table_bytes(spark, data_dir, name)
+    tasks = min(spark.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > max(1, size // SPLIT_BYTES) else rows
+
+
+def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The stored size of a table."""
+    path = table_path(data_dir, name)
+    return Files(spark, path).size(path)

@@ -109,7 +109,7 @@ def job_seeker_alerts(
         raise ValueError(f"the wait between alerts must be positive, not {wait}")
 
     def raise_alerts(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
-        times, _ = merge_instants(chunks)
+        times = merge_instants(chunks, ["user_id"])[tuple(key)].instants
         number, not_before = state.get if state.exists else (0, int(times[0]))
         alerts = []
         while (position := np.searchsorted(times, not_before)) < len(times):

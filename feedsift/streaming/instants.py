@@ -5,7 +5,9 @@ do not need rows, though. Each task packs its rows into one histogram of instant
 key reaches its state as a few arrays, whose merged length is bounded by the batch's span of time.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -13,6 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
+class Histogram(NamedTuple):
+    """Distinct instants in ascending order, and the number of rows at each."""
+
+    instants: np.ndarray = np.empty(0, dtype=np.int64)
+    counts: np.ndarray = np.empty(0, dtype=np.int64)
+
+
 def pack_instants(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Pack rows with a ``key`` and a bigint ``instant`` into ``instants`` and their ``counts``."""
     key = list(key)
@@ -30,15 +39,16 @@ def pack_instants(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.select(*key, "instant").mapInArrow(pack, schema)
 
 
-def merge_instants(chunks: Iterable[pd.DataFrame]) -> tuple[np.ndarray, np.ndarray]:
-    """Merge one key's packed rows into its sorted distinct instants and their counts."""
-    instants = counts = np.empty(0, dtype=np.int64)
+def merge_instants(chunks: Iterable[pd.DataFrame], key: Sequence[str]) -> dict[tuple, Histogram]:
+    """Merge packed rows, a chunk at a time, into one histogram for each key."""
+    histograms = {}
     for chunk in chunks:
-        if chunk.empty or chunk["instants"].iloc[0] is None:
-            continue
-        weights = np.concatenate([counts, *chunk["counts"]])
-        instants, slots = np.unique(
-            np.concatenate([instants, *chunk["instants"]]), return_inverse=True
-        )
-        counts = np.bincount(slots, weights).astype(np.int64)
-    return instants, counts
+        parts = defaultdict(list)
+        for *values, instants, counts in zip(*(chunk[name] for name in (*key, *Histogram._fields))):
+            parts[tuple(values)].append((instants, counts))
+        for values, packed in parts.items():
+            so_far = histograms.get(values, Histogram())
+            instants, counts = map(np.concatenate, zip(so_far, *packed))
+            distinct, slots = np.unique(instants, return_inverse=True)
+            histograms[values] = Histogram(distinct, np.bincount(slots, counts).astype(np.int64))
+    return histograms

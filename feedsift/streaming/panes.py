@@ -13,6 +13,7 @@ with all rows received strictly before then:
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
 from datetime import timedelta
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -21,46 +22,69 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from feedsift.functions.routes import JOB_RULE, PhraseRule
-from feedsift.functions.times import MILLISECOND, floor_time, interval, micros
-from feedsift.operators.tweets import has_required_fields, inspect_messages
+from feedsift.functions.times import MILLISECOND, interval, micros, period_index
+from feedsift.operators.tweets import has_required_fields, with_tweet_fields
 from feedsift.operators.windows import ALLOWED_LATENESS, FIRING_DELAY, TWEET_WINDOW
-from feedsift.streaming.instants import merge_instants, pack_instants
+from feedsift.streaming.instants import Histogram, merge_instants, pack_instants
 
-_PANE_COLUMNS = ["start_us", "route", "pane_index", "timing", "tweets"]
-_PANE_SCHEMA = "start_us bigint, route string, pane_index int, timing string, tweets bigint"
-_STATE_SCHEMA = "clock bigint, next_index int, held bigint, fire_at bigint"
+_PANE_COLUMNS = ["start", "route", "pane_index", "timing", "tweets"]
+_PANE_SCHEMA = "start bigint, route string, pane_index int, timing string, tweets bigint"
+_STATE_SCHEMA = (
+    "open array<struct<start: bigint, route: string, clock: bigint, "
+    "next_index: int, held: bigint, fire_at: bigint>>"
+)
+
+# Each call of a state function costs milliseconds, and a batch that catches up holds thousands of
+# windows. So windows are hashed to this many keys, each of which keeps a list of its open ones.
+_STATE_KEYS = 64
+
+
+class _Timing(NamedTuple):
+    """The window size, firing delay and allowed lateness, in microseconds."""
+
+    size: int
+    delay: int
+    lateness: int
 
 
 @dataclass
 class _OpenWindow:
     """All that is remembered of a window and route. Times are epoch microseconds."""
 
+    start: int
+    route: str
     clock: int = 0
     next_index: int = 0
     held: int = 0
     fire_at: int | None = None
 
-    def advance(
-        self, arrivals: np.ndarray, counts: np.ndarray, end: int, expiry: int, delay: int
-    ) -> Iterator[tuple[int, str, int]]:
-        """Take in sorted arrivals; yield the index, timing and size of each pane that is due."""
+    def expiry(self, timing: _Timing) -> int:
+        return self.start + timing.size + timing.lateness
+
+    def advance(self, received: Histogram, watermark: int, timing: _Timing) -> Iterator[tuple]:
+        """Take in the times at which rows were received, and yield each pane that is due."""
+        end, expiry = self.start + timing.size, self.expiry(timing)
+        # The clock never runs backwards: a row that is out of order counts as arriving now.
+        now = max(self.clock, watermark)
+        arrivals = np.maximum(received.instants, now)
+        self.clock = int(arrivals.max(initial=now))
         taken = 0
         while True:
             if not self.held and taken < len(arrivals):
                 first = int(arrivals[taken])
-                if self.fire_at is None or first < self.fire_at:
-                    self.fire_at = min(first + delay, end if first < end else expiry)
+                if first < (self.fire_at or expiry):
+                    self.fire_at = min(first + timing.delay, end if first < end else expiry)
             if self.fire_at is None:
                 return
-            before_firing = int(np.searchsorted(arrivals, self.fire_at))
-            self.held += int(counts[taken:before_firing].sum())
+            before_firing = int(arrivals.searchsorted(self.fire_at))
+            self.held += int(received.counts[taken:before_firing].sum())
             taken = before_firing
             if self.clock < self.fire_at:
                 return
-            timing = "EARLY" if self.fire_at < end else "ON_TIME" if self.fire_at == end else "LATE"
-            yield self.next_index, timing, self.held
+            kind = "EARLY" if self.fire_at < end else "ON_TIME" if self.fire_at == end else "LATE"
+            yield self.start, self.route, self.next_index, kind, self.held
             self.next_index, self.held = self.next_index + 1, 0
-            self.fire_at = end if timing == "EARLY" else None
+            self.fire_at = end if kind == "EARLY" else None
 
 
 def window_panes(
@@ -73,53 +97,62 @@ def window_panes(
     """The panes of a stream of messages whose batches are in ``received_ts`` order."""
     if delay <= timedelta(0) or lateness < timedelta(0):
         raise ValueError("the firing delay must be positive and the lateness not negative")
-    size_us, delay_us, lateness_us = micros(size), micros(delay), micros(lateness)
-
-    def fire(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
-        end = int(key[0]) + size_us
-        expiry = end + lateness_us
-        watermark_ms = state.getCurrentWatermarkMs()
-        window = _OpenWindow(*state.get) if state.exists else _OpenWindow()
-        window.clock = max(window.clock, watermark_ms * 1000)
-        arrivals, counts = merge_instants(chunks)
-        # The clock never runs backwards: a row that is out of order counts as arriving now.
-        arrivals = np.maximum(arrivals, window.clock)
-        window.clock = int(arrivals.max(initial=window.clock))
-        panes = list(window.advance(arrivals[arrivals < expiry], counts, end, expiry, delay_us))
-        if watermark_ms * 1000 < expiry:
-            state.update(astuple(window))
-            state.setTimeoutTimestamp(((window.fire_at or expiry) - 1) // 1000)
-        elif state.exists:
-            state.remove()
-        if panes:
-            yield pd.DataFrame([(*key, *pane) for pane in panes], columns=_PANE_COLUMNS)
-
+    timing = _Timing(micros(size), micros(delay), micros(lateness))
     return (
         _packed_arrivals(messages, size, lateness, rule)
-        .groupBy("start_us", "route")
+        .withColumn("state_key", F.pmod(F.hash("start", "route"), F.lit(_STATE_KEYS)))
+        .groupBy("state_key")
         .applyInPandasWithState(
-            fire, _PANE_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+            lambda _key, chunks, state: _fire_panes(chunks, state, timing),
+            _PANE_SCHEMA,
+            _STATE_SCHEMA,
+            "append",
+            GroupStateTimeout.EventTimeTimeout,
         )
-        .withColumn("window_start", F.timestamp_micros("start_us"))
-        .select("window_start", "route", "pane_index", "timing", "tweets")
+        .select(F.timestamp_micros("start").alias("window_start"), *_PANE_COLUMNS[1:])
     )
 
 
 def _packed_arrivals(
     messages: DataFrame, size: timedelta, lateness: timedelta, rule: PhraseRule
 ) -> DataFrame:
-    start, arrival = F.unix_micros(floor_time("publish_ts", size)), F.unix_micros("received_ts")
+    start, arrival = period_index("publish_ts", size) * micros(size), F.unix_micros("received_ts")
     counted = has_required_fields() & (arrival < start + micros(size + lateness))
-    arrivals = inspect_messages(messages).select(
-        F.when(counted, start).alias("start_us"),
+    arrivals = with_tweet_fields(messages).select(
+        F.when(counted, start).alias("start"),
         F.when(counted, rule.route()).alias("route"),
         arrival.alias("instant"),
     )
     # Messages that are not counted still move the clock. Naming the clock in the filter keeps the
     # optimizer from dropping them ahead of the watermark.
     return (
-        pack_instants(arrivals, ["start_us", "route"])
+        pack_instants(arrivals, ["start", "route"])
         .withColumn("clock", F.timestamp_micros(F.array_max("instants")))
         .withWatermark("clock", interval(MILLISECOND))
         .where(F.col("route").isNotNull() | F.col("clock").isNull())
     )
+
+
+def _fire_panes(
+    chunks: Iterator[pd.DataFrame], state: GroupState, timing: _Timing
+) -> Iterator[pd.DataFrame]:
+    watermark = state.getCurrentWatermarkMs() * 1000
+    received = {} if state.hasTimedOut else merge_instants(chunks, ["start", "route"])
+    windows = {key: _OpenWindow(*key) for key in received}
+    for stored in state.get[0] if state.exists else ():
+        windows[stored[0], stored[1]] = _OpenWindow(*stored)
+
+    panes = [
+        pane
+        for key, window in windows.items()
+        for pane in window.advance(received.get(key, Histogram()), watermark, timing)
+    ]
+    still_open = [window for window in windows.values() if watermark < window.expiry(timing)]
+    if still_open:
+        state.update(([astuple(window) for window in still_open],))
+        next_due = min(window.fire_at or window.expiry(timing) for window in still_open)
+        state.setTimeoutTimestamp((next_due - 1) // 1000)
+    elif state.exists:
+        state.remove()
+    if panes:
+        yield pd.DataFrame(panes, columns=_PANE_COLUMNS)

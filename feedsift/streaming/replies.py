@@ -15,8 +15,8 @@ from feedsift.functions.json_values import string_at
 from feedsift.functions.routes import JOB_RULE, PhraseRule
 from feedsift.functions.times import millis
 from feedsift.operators.skew import lookup
-from feedsift.operators.tweets import has_required_fields, inspect_messages
-from feedsift.scratch import cached
+from feedsift.operators.tweets import has_required_fields, with_tweet_fields
+from feedsift.scratch import discard, materialize, materialize_and_measure
 from feedsift.sinks.loads import Load
 from feedsift.sinks.tables import WHOLE_TABLE, Database
 from feedsift.streaming.redeliveries import first_sightings
@@ -49,22 +49,18 @@ def replies_to_job_seekers(
     waiting = database.table(f"{table}_waiting", _WAITING)
 
     def stage(load: Load, batch: DataFrame) -> None:
-        with (
-            cached(batch),
-            cached(first_sightings(batch.where("valid"), seen, "tweet_id", _PUBLISH_ORDER)) as new,
-        ):
-            (clock,) = batch.agg(F.max("time_ms")).first()
-            if clock is None:
-                return
-            relevant = new.where(F.col("classified") | F.col("parent_id").isNotNull())
-            tweets = waiting.read().unionByName(relevant.select(*waiting.schema.names))
-            expired = F.col("time_ms") < clock - millis(limit)
-            settled = tweets.where(F.col("classified") & expired)
-            load.append(results, _count_replies(settled, tweets, limit))
-            load.append(seen, new)
-            load.rewrite(waiting, WHOLE_TABLE, lambda _: tweets.where(~expired))
+        batch, clock = materialize_and_measure(batch, F.zeroifnull(F.max("time_ms")))
+        new = materialize(first_sightings(batch.where("valid"), seen, "tweet_id", _PUBLISH_ORDER))
+        relevant = new.where(F.col("classified") | F.col("parent_id").isNotNull())
+        tweets = waiting.read().unionByName(relevant.select(*waiting.schema.names))
+        expired = F.col("time_ms") < clock - millis(limit)
+        settled = tweets.where(F.col("classified") & expired)
+        load.append(results, _count_replies(settled, tweets, limit))
+        load.append(seen, new)
+        load.rewrite(waiting, WHOLE_TABLE, lambda _: tweets.where(~expired))
+        discard(batch, new)
 
-    sightings = inspect_messages(messages).select(
+    sightings = with_tweet_fields(messages).select(
         *_PUBLISH_ORDER,
         has_required_fields().alias("valid"),
         "tweet_id",

@@ -1,7 +1,8 @@
 """Start streams that write to tables exactly once, and wait for them."""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedsift.files import Files, join
 from feedsift.functions.times import interval
+from feedsift.session import session_settings
 from feedsift.sinks.loads import Load
 from feedsift.sinks.tables import Database, Table
 
@@ -20,18 +22,25 @@ class StreamOptions:
 
     ``checkpoint`` is a folder on shared storage that belongs to this stream alone; starting again
     with the same folder resumes it. With a ``trigger_interval`` the stream runs until it is
-    stopped. Without one it works off the input that is there and then ends.
+    stopped. Without one it works off the input that is there and then ends. ``partitions``
+    overrides the session's shuffle width; for a stream with state, the first start fixes it.
     """
 
     checkpoint: str
     trigger_interval: timedelta | None = None
+    partitions: int | None = None
 
-    def writer(self, rows: DataFrame) -> DataStreamWriter:
-        """An append-mode writer with this checkpoint and trigger."""
+    @contextmanager
+    def writer(self, rows: DataFrame) -> Iterator[DataStreamWriter]:
+        """An append-mode writer with these options, to be started within the block."""
         writer = rows.writeStream.option("checkpointLocation", self.checkpoint)
         if self.trigger_interval is None:
-            return writer.trigger(availableNow=True)
-        return writer.trigger(processingTime=interval(self.trigger_interval))
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=interval(self.trigger_interval))
+        width = {"spark.sql.shuffle.partitions": str(self.partitions)} if self.partitions else {}
+        with session_settings(rows.sparkSession, width):
+            yield writer
 
 
 def append_stream(
@@ -39,7 +48,8 @@ def append_stream(
 ) -> StreamingQuery:
     """Append a stream to a table, created if missing, that no one else writes to."""
     database.table(table, rows.schema)
-    return options.writer(rows).format("parquet").toTable(database.qualified(table))
+    with options.writer(rows) as writer:
+        return writer.format("parquet").toTable(database.qualified(table))
 
 
 def load_stream(
@@ -62,7 +72,8 @@ def load_stream(
             stage(load, batch)
             load.commit()
 
-    return options.writer(rows).foreachBatch(apply_batch).start()
+    with options.writer(rows) as writer:
+        return writer.foreachBatch(apply_batch).start()
 
 
 def wait_for(query: StreamingQuery) -> None:

@@ -18,7 +18,6 @@ from feedsift.functions.times import MINUTE, floor_time, interval, utc_day
 from feedsift.operators.tweets import parse_tweets, with_route
 from feedsift.operators.windows import REPORT_WINDOW, window_bounds
 from feedsift.operators.words import extract_words
-from feedsift.scratch import cached
 from feedsift.sinks.loads import Load
 from feedsift.sinks.tables import DEFAULT_BUCKETS, Database, hash_buckets
 from feedsift.streaming.runner import StreamOptions, load_stream
@@ -137,7 +136,6 @@ def _keep_totals(
     table = database.table(name, summarise(rows).schema, partition_by)
 
     def stage(load: Load, batch: DataFrame) -> None:
-        with cached(summarise(batch)) as changes:
-            load.upsert(table, changes, combine)
+        load.upsert(table, summarise(batch), combine)
 
     return load_stream(rows, [table], stage, options)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedsift.operators.ranking import first_per_key
 from feedsift.operators.words import count_per_element, extract_words
-from feedsift.scratch import cached
+from feedsift.scratch import discard, materialize
 from feedsift.sinks.loads import Load
 from feedsift.sinks.tables import DEFAULT_BUCKETS, Database, hash_buckets
 from feedsift.streaming.runner import StreamOptions, load_stream
@@ -37,14 +37,12 @@ def incremental_word_counts(
     postings = database.table(f"{table}_postings", _POSTING)
 
     def stage(load: Load, batch: DataFrame) -> None:
-        with (
-            cached(_newer_than_known(batch, versions.read())) as accepted,
-            cached(count_per_element(extract_words(accepted, "file_text", ["file_id"]))) as added,
-            cached(_count_changes(accepted, added, postings.read())) as changes,
-        ):
-            load.upsert(counts, changes, _add_up)
-            load.upsert(versions, accepted, _newest)
-            load.append(postings, added.hint("rebalance"))
+        accepted = materialize(_newer_than_known(batch, versions.read()))
+        new_postings = count_per_element(extract_words(accepted, "file_text", ["file_id"]))
+        added = load.append(postings, new_postings)
+        load.upsert(counts, _count_changes(accepted, added, postings.read()), _add_up)
+        load.upsert(versions, accepted, _newest)
+        discard(accepted)
 
     return load_stream(uploads, [counts, versions, postings], stage, options)
 

@@ -107,7 +107,7 @@ def test_a_stream_with_a_trigger_interval_keeps_running(database, inbox, tmp_pat
 def test_a_replay_keeps_its_batches_in_order(spark, tmp_path, stream_options):
     rows = spark.range(1000, numPartitions=3).selectExpr("id * 7 % 1000 AS position")
     stream, batches = replay(rows, ["position"], str(tmp_path / "replay"), min_batches=4), []
-    writer = stream_options.writer(stream)
-    wait_for(writer.foreachBatch(lambda batch, _: batches.append(sorted(tuples(batch)))).start())
+    with stream_options.writer(stream) as writer:
+        wait_for(writer.foreachBatch(lambda rows, _: batches.append(sorted(tuples(rows)))).start())
     assert len(batches) == 4
     assert [position for batch in batches for (position,) in batch] == list(range(1000))
