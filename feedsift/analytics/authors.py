@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from feedsift.functions.json_values import string_at
 from feedsift.functions.routes import JOB_RULE, PhraseRule, each_route, is_retweet_text
+from feedsift.functions.screening import may_have_key
 from feedsift.functions.text import is_blank
 from feedsift.functions.times import DAY, HOUR, day_date, floor_time, period_index
 from feedsift.operators.ranking import top_per_group
@@ -13,7 +14,12 @@ from feedsift.operators.tweets import parse_tweets, with_route
 
 
 def job_seeker_leads(tweets: DataFrame, rule: PhraseRule = JOB_RULE) -> DataFrame:
-    """The authors who wrote a classified tweet themselves, with their latest name and lead."""
+    """List the authors who wrote a classified tweet themselves, as leads for recruiters.
+
+    Retweets make no lead. Each author comes with their current name, the number of their lead
+    tweets and of all their tweets, and the text of the latest lead. Of rows that tie in time, the
+    greatest name or text counts.
+    """
     is_lead = rule.matches() & ~is_retweet_text()
     per_tweet = tweets.groupBy("user_id", "tweet_id").agg(
         F.max(F.struct("timestamp", "screen_name")).alias("latest"),
@@ -35,9 +41,10 @@ def job_seeker_leads(tweets: DataFrame, rule: PhraseRule = JOB_RULE) -> DataFram
 
 
 def screen_name_history(tweets: DataFrame) -> DataFrame:
-    """Each author's screen names in order, as numbered versions with the period of each.
+    """Tell which screen name each author used when, so that old mentions can be attributed.
 
-    A name that comes back is a new version; of several names at one instant the greatest counts.
+    Each ``version`` lasts from ``valid_from`` until the next begins. A name that comes back is a
+    new version, empty names are ignored, and of several names at one instant the greatest counts.
     Runs are found per author and hour and then stitched together, so that no task has to sort all
     the tweets of a busy author.
     """
@@ -108,7 +115,11 @@ def _stitch_hours(runs: DataFrame) -> DataFrame:
 
 
 def daily_route_report(tweets: DataFrame, rule: PhraseRule = JOB_RULE) -> DataFrame:
-    """Exact distinct tweets, authors, new authors and 7-day reach for every day and route."""
+    """Follow the size and the audience of each route from day to day.
+
+    Every UTC day, even a silent one, has its exact distinct ``tweets`` and ``authors``, the
+    ``new_authors`` who were not on the route before, and the authors of the seven days up to it.
+    """
     days = calendar(tweets.sparkSession, period_range(tweets, "timestamp", DAY), "day")
     dated = with_route(tweets, rule).withColumn("day", period_index("timestamp", DAY))
     tweet_counts = dated.groupBy("day", "route").agg(F.count_distinct("tweet_id").alias("tweets"))
@@ -141,7 +152,10 @@ def daily_route_report(tweets: DataFrame, rule: PhraseRule = JOB_RULE) -> DataFr
 
 
 def repeated_texts(tweets: DataFrame, rule: PhraseRule = JOB_RULE) -> DataFrame:
-    """The texts that several accounts posted word for word, apart from retweets and blank ones."""
+    """Find the texts that several accounts posted word for word, which exposes paste campaigns.
+
+    Retweets and blank texts are left out. Case and white space matter.
+    """
     counts = (
         tweets.where(~is_retweet_text() & ~is_blank("tweet_txt"))
         .groupBy("tweet_txt")
@@ -158,10 +172,14 @@ def repeated_texts(tweets: DataFrame, rule: PhraseRule = JOB_RULE) -> DataFrame:
 
 
 def most_retweeted(messages: DataFrame, count: int = 10) -> DataFrame:
-    """For each hour, the tweets that the most distinct accounts retweeted."""
+    """Rank each hour's tweets by the number of accounts that retweeted them.
+
+    Ties go to the tweet with more distinct retweets, then to the lesser id. The original need not
+    be among the messages.
+    """
     original_id = string_at(F.col("document"), "retweeted_status.id_str")
     counts = (
-        parse_tweets(messages)
+        parse_tweets(messages.where(may_have_key("retweeted_status")))
         .withColumns({"hour_start": floor_time("publish_ts", HOUR), "original_id": original_id})
         .where(F.col("original_id").isNotNull())
         .groupBy("hour_start", "original_id")

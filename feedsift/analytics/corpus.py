@@ -4,14 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedsift.functions.text import WORD, split_lines, words
+from feedsift.operators.joins import lookup, with_group_total
 from feedsift.operators.ranking import top_per_group
-from feedsift.operators.skew import lookup, with_group_total
 from feedsift.operators.words import count_per_element, extract_words
 from feedsift.scratch import materialize, materialize_and_measure
 
 
 def word_collocations(files: DataFrame, text: str = "file_text", min_count: int = 5) -> DataFrame:
-    """Pairs of neighbouring words in a line, with their ``count`` and ``lift`` over chance."""
+    """Find the words that follow each other more often than by chance, such as names and idioms.
+
+    A pair is two consecutive words of one line. Its ``lift`` is its ``count`` over the count that
+    its two words would reach if they were independent.
+    """
     line_words = F.col("words")
     pairs, total = materialize_and_measure(
         files.select(F.explode(split_lines(text)).alias("line"))
@@ -23,9 +27,9 @@ def word_collocations(files: DataFrame, text: str = "file_text", min_count: int
         F.sum("count"),
     )
     scored = pairs.where(F.col("count") >= min_count)
-    for word, other in (("first_word", "second_word"), ("second_word", "first_word")):
+    for word in ("first_word", "second_word"):
         margin = pairs.groupBy(word).agg(F.sum("count").cast("double").alias(f"{word}_pairs"))
-        scored = lookup(scored, margin, word, spread_by=other)
+        scored = lookup(scored, margin, word)
     by_chance = F.col("first_word_pairs") * F.col("second_word_pairs") / F.lit(total)
     return scored.select(
         "first_word", "second_word", "count", (F.col("count") / by_chance).alias("lift")
@@ -33,10 +37,14 @@ def word_collocations(files: DataFrame, text: str = "file_text", min_count: int
 
 
 def file_keywords(files: DataFrame, text: str = "file_text", count: int = 5) -> DataFrame:
-    """The words of each ``file_id`` with the highest TF-IDF ``score``."""
+    """Pick the words that best set each text file apart from the others, to label it.
+
+    The ``score`` is TF-IDF: a word's ``count`` in the file times the natural logarithm of all files
+    with a word over the ``files`` with this one.
+    """
     files_with_words = files.agg(F.count_if(F.col(text).rlike(WORD))).scalar()
     counts = materialize(count_per_element(extract_words(files, text, ["file_id"])))
-    scored = with_group_total(counts, "word", spread_by="file_id", name="files").withColumn(
+    scored = with_group_total(counts, "word", "files").withColumn(
         "score", F.col("count") * F.log(files_with_words / F.col("files"))
     )
     # Scores that agree to six decimals tie, and are ordered by word.

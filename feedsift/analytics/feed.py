@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedsift.functions.json_values import long_at
 from feedsift.functions.routes import JOB_RULE, ROUTES, PhraseRule
 from feedsift.functions.times import (
     DAY,
@@ -17,8 +18,15 @@ from feedsift.functions.times import (
     period_start,
 )
 from feedsift.operators.timeline import calendar, period_range, with_max_before
-from feedsift.operators.tweets import INVALID, MALFORMED, inspect_messages
+from feedsift.operators.tweets import (
+    INVALID,
+    MALFORMED,
+    has_required_fields,
+    inspect_messages,
+    with_tweet_fields,
+)
 from feedsift.operators.windows import REPORT_WINDOW, TWEET_WINDOW
+from feedsift.scratch import materialize
 
 LATENESS_SETTINGS_MS = (0, 500, 5_000, 60_000, 600_000, 3_600_000)
 
@@ -26,10 +34,10 @@ LATENESS_SETTINGS_MS = (0, 500, 5_000, 60_000, 600_000, 3_600_000)
 def feed_health(
     messages: DataFrame, size: timedelta = REPORT_WINDOW, rule: PhraseRule = JOB_RULE
 ) -> DataFrame:
-    """Account for every delivery in each window of ``received_ts``.
+    """Account for every delivery, window by window, so that a change in the feed shows at once.
 
-    Each is ``classified``, ``general``, ``invalid`` or ``malformed``. ``repeats`` counts those that
-    were not the first delivery of their message.
+    Windows are those of ``received_ts``. Each delivery is ``classified``, ``general``, ``invalid``
+    or ``malformed``. ``repeats`` counts those that were not the first delivery of their message.
     """
     window_start = floor_time("received_ts", size).alias("window_start")
     outcome = F.col("outcome")
@@ -56,7 +64,11 @@ def feed_health(
 
 
 def feed_gaps(messages: DataFrame, size: timedelta = TWEET_WINDOW) -> DataFrame:
-    """The silences between publications that last longer than a window, and so need a backfill."""
+    """Find the silences that last longer than a window, to know which periods need a backfill.
+
+    A gap lies between two neighbouring publish times of any kind of message. ``empty_windows``
+    counts the windows that fall wholly inside it.
+    """
     # Such a gap cannot lie inside a window, so each window's first and last time is enough.
     busy_windows = messages.groupBy(period_index("publish_ts", size).alias("period")).agg(
         F.min("publish_ts").alias("gap_end"), F.max("publish_ts").alias("last_ts")
@@ -74,12 +86,46 @@ def feed_gaps(messages: DataFrame, size: timedelta = TWEET_WINDOW) -> DataFrame:
     )
 
 
+def withheld_tweets(messages: DataFrame, size: timedelta = REPORT_WINDOW) -> DataFrame:
+    """Count the tweets that the rate limit held back, to know which windows are incomplete.
+
+    A limit notice states, in ``limit.track``, the total that was withheld since the connection
+    opened. A window's ``withheld`` is the rise of that total since the last window with a notice; a
+    fall means a new connection. ``coverage`` is the share of the window's tweets that did come.
+    """
+    period, highest, last = F.col("period"), F.col("highest"), F.col("last_notice.highest")
+    per_window = materialize(
+        with_tweet_fields(messages)
+        .withColumn("track", long_at(F.col("document"), "limit.track"))
+        .withColumn("total", F.when(F.col("track") >= 0, F.col("track")))
+        .groupBy(period_index("publish_ts", size).alias("period"))
+        .agg(
+            F.count_distinct(F.when(has_required_fields(), F.col("message_id"))).alias("tweets"),
+            F.min("total").alias("lowest"),
+            F.max("total").alias("highest"),
+        )
+        .withColumn("notice", F.when(highest.isNotNull(), F.struct(period, highest)))
+    )
+    before = F.when(last.isNull(), F.col("lowest")).when(last <= highest, last).otherwise(0)
+    offered = F.col("tweets").cast("double") + F.col("withheld")
+    return (
+        with_max_before(per_window, "period", "notice", "last_notice", [max(1, DAY // size)])
+        .withColumn("withheld", F.zeroifnull(highest - before))
+        .select(
+            period_start(period, size).alias("window_start"),
+            "tweets",
+            "withheld",
+            F.try_divide("tweets", offered).alias("coverage"),
+        )
+    )
+
+
 def lateness_tradeoff(
     messages: DataFrame,
     settings_ms: Sequence[int] = LATENESS_SETTINGS_MS,
     size: timedelta = TWEET_WINDOW,
 ) -> DataFrame:
-    """How many deliveries, from how many windows, each allowed lateness would drop.
+    """Show what each allowed lateness would drop, to choose one before a stream relies on it.
 
     A delivery's watermark is the greatest publish time among those received strictly before it. It
     is dropped if that is at or past the end of its window plus the lateness.
@@ -113,10 +159,11 @@ def lateness_tradeoff(
 
 
 def volume_spikes(messages: DataFrame, history: int = 30, deviations: int = 3) -> DataFrame:
-    """Compare each minute's distinct messages with the mean and spread of the minutes before it.
+    """Flag the minutes in which traffic jumps, as it does on news or after an outage.
 
-    A minute is a spike if it exceeds the mean of the last ``history`` minutes by more than
-    ``deviations`` standard deviations. Silent minutes count as 0.
+    A minute is a spike if its distinct messages exceed the mean (``baseline``) of the last
+    ``history`` minutes by more than ``deviations`` standard deviations (``spread``). Silent minutes
+    count as 0, and minutes without a full history are left out.
     """
     minutes = period_range(messages, "publish_ts", MINUTE)[history:]
     per_minute = messages.groupBy(period_index("publish_ts", MINUTE).alias("source")).agg(

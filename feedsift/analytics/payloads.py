@@ -8,39 +8,38 @@ from pyspark.sql import functions as F
 
 from feedsift.functions.json_values import is_object
 
-_REST_OF_STRING = r'[^"\\]*+(?:\\.[^"\\]*+)*+"'
-# The next string value or number. The match starts where the last one ended, and so never inside a
-# string. Group 1 is all that precedes the value, keys included; group 2 is its quote, if it has one.
-_UP_TO_VALUE = (
-    rf'\G((?:[^"\d-]++|"{_REST_OF_STRING}\s*+:)*+)(?:("){_REST_OF_STRING}|[\d-][\d.eE+-]*+)'
-)
+_REST_OF_STRING = r'[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u\p{XDigit}{4})[^"\\\x00-\x1f]*+)*+"'
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?![\d.eE])"
+# The next string value or number, if it is well formed. The match starts where the last one ended,
+# and so never inside a string. Group 1 is all that precedes the value, keys included; group 2 is
+# its quote, if it has one.
+_UP_TO_VALUE = rf'\G((?:[^"\d-]++|"{_REST_OF_STRING}\s*+:)*+)(?:("){_REST_OF_STRING}|{_NUMBER})'
 
 _JSON_TYPES = {dict: "object", list: "array", str: "string", int: "number", bool: "boolean"}
 _FIELDS = pa.list_(pa.struct([("path", pa.string()), ("json_type", pa.string())]))
 
 
 def payload_field_profile(messages: DataFrame) -> DataFrame:
-    """For each ``path`` and ``json_type``, how many JSON objects have it, and from and until when.
+    """List every JSON path and type in the feed, to notice when the publisher changes its format.
 
-    A path joins keys with dots and marks a list's elements with ``[]``. Payloads are first counted
-    by shape, so only one of each shape is taken apart.
+    Each ``path`` and ``json_type`` comes with the number of JSON objects that have it, tweets or
+    not, and its first and last sighting. A path joins keys with dots and marks a list's elements
+    with ``[]``. Payloads are first counted by shape, so only one of each shape is validated and
+    taken apart.
     """
-    shapes = (
-        messages.where(is_object(F.try_parse_json("payload")))
-        .groupBy(_shape(F.col("payload")).alias("shape"))
-        .agg(
-            F.count("*").alias("messages"),
-            F.min("publish_ts").alias("first_seen"),
-            F.max("publish_ts").alias("last_seen"),
-        )
+    shapes = messages.groupBy(_shape(F.col("payload")).alias("shape")).agg(
+        F.count("*").alias("messages"),
+        F.min("publish_ts").alias("first_seen"),
+        F.max("publish_ts").alias("last_seen"),
     )
+    as_object = F.when(is_object(F.try_parse_json("shape")), F.col("shape")).otherwise("{}")
 
     @F.arrow_udf("array<struct<path: string, json_type: string>>")
     def fields(batch: pa.Array) -> pa.Array:
         return pa.array([_fields_of(shape) for shape in batch.to_pylist()], _FIELDS)
 
     return (
-        shapes.select("*", F.inline(fields("shape")))
+        shapes.select("*", F.inline(fields(as_object)))
         .groupBy("path", "json_type")
         .agg(
             F.sum("messages").alias("messages"),
@@ -51,7 +50,7 @@ def payload_field_profile(messages: DataFrame) -> DataFrame:
 
 
 def _shape(payload: Column) -> Column:
-    """A JSON text in which all numbers are the same, and so are all string values."""
+    """A payload with all numbers made alike, and all string values. Its faults stay in it."""
     return F.regexp_replace(payload, _UP_TO_VALUE, "$1$2 0$2")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from feedsift.functions.json_values import string_at
 from feedsift.functions.routes import JOB_PHRASE, JOB_RULE, PhraseRule
+from feedsift.functions.screening import may_contain_words
 from feedsift.functions.text import NON_LETTERS, word_runs, words
 from feedsift.operators.filters import exclude_phrase
 from feedsift.operators.labels import majority_labels, tweet_texts
@@ -19,8 +20,9 @@ from feedsift.scratch import materialize, materialize_and_measure
 
 
 def rule_hit_report(tweets: DataFrame, rules: DataFrame) -> DataFrame:
-    """For every rule, on or off, the distinct ``tweets`` and ``authors`` that its phrase hits.
+    """Try every routing rule on stored tweets, to find dead, redundant and overly broad ones.
 
+    Each rule, on or off, gets the distinct ``tweets`` and ``authors`` that its phrase hits.
     ``sole_tweets`` counts those of its tweets that no other enabled rule hits. A rule without hits
     is dead, and one without sole hits is redundant.
     """
@@ -49,10 +51,11 @@ def rule_hit_report(tweets: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def phrase_near_misses(messages: DataFrame, phrase: str = JOB_PHRASE) -> DataFrame:
-    """The distinct tweets that lack the phrase only by a technicality, with that ``cause``.
+    """Find the tweets that miss the phrase only by a technicality, to see what a looser rule adds.
 
-    The causes, in order: the phrase is in the ``full_text`` of a shortened tweet or in the original
-    of a ``retweet``, or it is written in another ``case`` or with other ``separators``.
+    The ``cause`` is the first that applies: the phrase is in the ``full_text`` of a shortened tweet
+    or in the original of a ``retweet``, or it is written in another ``case`` or with other
+    ``separators``.
     """
     document, lowered = F.col("document"), F.col("lowered")
     cause = (
@@ -62,7 +65,7 @@ def phrase_near_misses(messages: DataFrame, phrase: str = JOB_PHRASE) -> DataFra
         .when(F.regexp_replace(lowered, NON_LETTERS, " ").contains(phrase), "separators")
     )
     return (
-        exclude_phrase(parse_tweets(messages), phrase)
+        exclude_phrase(parse_tweets(messages.where(may_contain_words(phrase))), phrase)
         .withColumn("lowered", F.translate("tweet_txt", ascii_uppercase, ascii_lowercase))
         .select("tweet_id", "tweet_txt", cause.alias("cause"))
         .dropna(subset="cause")
@@ -73,7 +76,11 @@ def phrase_near_misses(messages: DataFrame, phrase: str = JOB_PHRASE) -> DataFra
 def routing_accuracy(
     tweets: DataFrame, verdicts: DataFrame, rule: PhraseRule = JOB_RULE
 ) -> DataFrame:
-    """One row with the rule's confusion counts, precision and recall on the labelled tweets."""
+    """Measure the precision and the recall of the routing rule against people's verdicts.
+
+    Each stored tweet whose verdicts have a majority counts once. It is classified if any of its
+    rows is.
+    """
     routed = tweets.groupBy("tweet_id").agg(F.bool_or(rule.matches()).alias("classified"))
     classified, label = F.col("classified"), F.col("label")
     hits = F.count_if(classified & label)
@@ -96,8 +103,9 @@ def phrase_suggestions(
     min_odds: int = 4,
     min_coverage: Fraction = Fraction(1, 200),
 ) -> DataFrame:
-    """Runs of words that mark job seekers among the labelled tweets that the rule misses.
+    """Suggest phrases that would catch the job seekers whom the rule misses.
 
+    Candidates are the runs of consecutive words in labelled tweets that the rule does not classify.
     A phrase must occur in ``min_positives`` true tweets, in ``min_odds`` times as many true as
     false ones, and in ``min_coverage`` of all true tweets that the rule misses.
     """

@@ -21,7 +21,10 @@ _LAG_QUANTILES = {"p50_us": 0.5, "p95_us": 0.95, "p99_us": 0.99}
 
 
 def daily_author_summaries(tweets: DataFrame, rule: PhraseRule = JOB_RULE) -> DataFrame:
-    """For each ``day`` and ``route``, its ``row_count`` and a HyperLogLog sketch of its authors."""
+    """Summarise each day's authors per route, so that any period can be counted without its tweets.
+
+    A summary is an exact ``row_count`` and a HyperLogLog sketch of at most 16 KB.
+    """
     # Sketches skip empty strings, so they are given a hash of the id.
     sketch = F.hll_sketch_agg(F.xxhash64("user_id"), _SKETCH_BITS)
     return tweets.groupBy(utc_day("timestamp").alias("day"), rule.route().alias("route")).agg(
@@ -30,7 +33,10 @@ def daily_author_summaries(tweets: DataFrame, rule: PhraseRule = JOB_RULE) -> Da
 
 
 def distinct_authors(summaries: DataFrame) -> DataFrame:
-    """Estimated ``authors`` per ``period`` and ``route``, each also as ``all``, from summaries."""
+    """Estimate the distinct authors of each day and route, and overall, from daily summaries.
+
+    The rows whose ``period`` or ``route`` is ``all`` count each author once.
+    """
     authors = F.hll_sketch_estimate(F.hll_union_agg("author_sketch"))
     return (
         summaries.withColumn("period", F.col("day").cast("string"))
@@ -41,7 +47,11 @@ def distinct_authors(summaries: DataFrame) -> DataFrame:
 
 
 def audience_summaries(tweets: DataFrame, rules: DataFrame) -> DataFrame:
-    """For each ``category`` with an active rule, a theta sketch of the authors that it hits."""
+    """Summarise the authors that each routing category reaches, for comparing categories later.
+
+    Each ``category`` with an active rule gets a theta sketch of bounded size. Priorities play no
+    part, so an author may be in many audiences.
+    """
     rules = active_rules(rules)
     hits = with_matching_rules(tweets, rules, ["category"]).select(
         F.inline("rules"), F.xxhash64("user_id").alias("author")
@@ -54,7 +64,10 @@ def audience_summaries(tweets: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def audience_overlap(summaries: DataFrame) -> DataFrame:
-    """For each two categories, the estimated number of authors in either and in both."""
+    """Estimate how many authors each two categories share, to find those that could be merged.
+
+    The input has one summary per category, so the work depends on the rules, not on the tweets.
+    """
     categories = summaries.agg(F.sort_array(F.collect_list("category")).alias("categories"))
     later = F.slice("categories", F.col("position") + 2, F.size("categories"))
     either = F.theta_sketch_estimate(F.theta_union("audience_a", "audience_b", _SKETCH_BITS))
@@ -74,10 +87,11 @@ def audience_overlap(summaries: DataFrame) -> DataFrame:
 
 
 def frequent_words(rows: DataFrame, text: str = "value", share: float = 0.001) -> DataFrame:
-    """Every word with at least ``share`` of all occurrences, and none with under half of that.
+    """Find the most frequent words in bounded memory, without keeping a count for every word.
 
-    No count is kept for every word. An ``estimate`` is off by less than a quarter of ``share``
-    times ``total_words``, which is exact.
+    Every word with at least ``share`` of all occurrences is reported, and none with under half of
+    that. An ``estimate`` is off by less than a quarter of ``share`` times ``total_words``, which is
+    exact.
     """
     cutoff = 0.75 * share
     # A frequent-items sketch that tracks n items is off by at most 3 / n of the total.
@@ -103,7 +117,11 @@ def frequent_words(rows: DataFrame, text: str = "value", share: float = 0.001) -
 
 
 def delivery_lag(messages: DataFrame) -> DataFrame:
-    """For each hour of publication, estimated quantiles and the maximum of the delivery delay."""
+    """Estimate the median and the tail of each hour's delivery delay, to watch the feed's speed.
+
+    Hours are those of ``publish_ts``, and delays are in microseconds. The count and the maximum are
+    exact.
+    """
     lag = F.unix_micros("received_ts") - F.unix_micros("publish_ts")
     quantiles = F.percentile_approx(lag, list(_LAG_QUANTILES.values()), _QUANTILE_ACCURACY)
     return messages.groupBy(floor_time("publish_ts", HOUR).alias("hour_start")).agg(

@@ -6,32 +6,34 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedsift.functions.json_values import list_at, string_at
+from feedsift.functions.json_values import as_string, values_in_list
+from feedsift.functions.screening import may_have_entries
 from feedsift.functions.times import floor_time
 from feedsift.operators.cooccurrence import repeated_pairs
 from feedsift.operators.tweets import parse_tweets
 from feedsift.operators.windows import REPORT_WINDOW
 
-# The list that holds each kind of tag.
-TAG_LISTS = {"hashtag": "entities.hashtags", "symbol": "entities.symbols"}
+# The list of ``entities`` that holds each kind of tag.
+TAG_LISTS = {"hashtag": "hashtags", "symbol": "symbols"}
 
 
 def tweet_tags(messages: DataFrame, kinds: Sequence[str] = tuple(TAG_LISTS)) -> DataFrame:
     """One row for each tag of each tweet, with its ``kind`` and the lower-cased ``tag``."""
-    lists = F.array(*(list_at(F.col("document"), TAG_LISTS[kind]) for kind in kinds))
+    keys = [TAG_LISTS[kind] for kind in kinds]
+    lists = F.array(*(values_in_list(F.col("document"), f"entities.{key}", "text") for key in keys))
     by_kind = F.map_from_arrays(F.lit(list(kinds)), lists)
     keep = ["tweet_id", "user_id", "publish_ts"]
     return (
-        parse_tweets(messages)
-        .select(*keep, F.explode(by_kind).alias("kind", "list"))
-        .select(*keep, "kind", F.explode("list").alias("entry"))
-        .select(*keep, "kind", F.lower(string_at(F.col("entry"), "text")).alias("tag"))
+        parse_tweets(messages.where(may_have_entries(*keys)))
+        .select(*keep, F.explode(by_kind).alias("kind", "texts"))
+        .select(*keep, "kind", F.explode("texts").alias("text"))
+        .select(*keep, "kind", F.lower(as_string(F.col("text"))).alias("tag"))
         .where(F.col("tag") != "")
     )
 
 
 def tag_counts_by_window(messages: DataFrame, size: timedelta = REPORT_WINDOW) -> DataFrame:
-    """The distinct ``tweets`` and ``authors`` of each tag in each window."""
+    """Count the distinct tweets and authors of each hashtag and ticker symbol in each window."""
     return (
         tweet_tags(messages)
         .groupBy(floor_time("publish_ts", size).alias("window_start"), "kind", "tag")
@@ -43,6 +45,10 @@ def tag_counts_by_window(messages: DataFrame, size: timedelta = REPORT_WINDOW) -
 
 
 def hashtag_pairs(messages: DataFrame) -> DataFrame:
-    """The pairs of hashtags that at least two tweets share, with their Jaccard similarity."""
+    """Find the hashtags that appear together, which shows the tags that belong to one subject.
+
+    A pair needs two ``tweets``. Its ``jaccard`` is their number over that of tweets with either
+    tag.
+    """
     pairs = repeated_pairs(tweet_tags(messages, ["hashtag"]), basket="tweet_id", item="tag")
     return pairs.toDF("tag_a", "tag_b", "tweets", "jaccard")

@@ -19,9 +19,10 @@ HIRING_WORDS = "[Hh]ir(e|ed|ing)|[Ii]ntern(ship)?s?"
 def distinctive_words(
     tweets: DataFrame, rule: PhraseRule = JOB_RULE, min_count: int = 5
 ) -> DataFrame:
-    """Each word's count in classified and general tweets, and the ``lift`` of the first.
+    """Compare the words of classified and general tweets, to see what job seekers write about.
 
-    The lift is the ratio of the word's two frequencies, with one added to every count.
+    A word's ``lift`` is its frequency in classified tweets over that in general ones, with one
+    added to every count. Each distinct text of a tweet is used once.
     """
     texts = tweets.select("tweet_id", "tweet_txt").distinct()
     counts = (
@@ -56,10 +57,11 @@ def top_words_by_window(
 def trending_words(
     tweets: DataFrame, history: int = 24, min_authors: int = 2, count: int = 10
 ) -> DataFrame:
-    """For each hour with a full history, the words whose number of authors rose the most.
+    """Find the words that suddenly spread among authors in each hour.
 
-    ``earlier`` sums a word's hourly authors over the ``history`` hours before. The score is the
-    hour's authors over one plus the hourly mean before. Counting authors keeps floods out.
+    ``earlier`` sums a word's hourly authors over the ``history`` hours before; hours without a full
+    history are left out. The score is the hour's authors over one plus the hourly mean before.
+    Counting authors keeps floods out.
     """
     hour = period_index("timestamp", HOUR).alias("hour")
     first_hour = tweets.agg(period_index(F.min("timestamp"), HOUR)).scalar()
@@ -79,7 +81,10 @@ def trending_words(
 
 
 def pattern_words_by_day(tweets: DataFrame, pattern: str = HIRING_WORDS) -> DataFrame:
-    """The daily and the running count, for every day, of each word that matches a pattern."""
+    """Track the daily and the running count of the words that match a regular expression.
+
+    The pattern must match a word as a whole. Each such word has a row for every UTC day.
+    """
     occurrences = extract_words(tweets, "tweet_txt", [period_index("timestamp", DAY).alias("day")])
     counts = count_per_element(filter_regex(occurrences, pattern))
     days = period_range(tweets, "timestamp", DAY)

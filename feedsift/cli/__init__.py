@@ -7,8 +7,10 @@ from collections.abc import Sequence
 import feedsift
 from feedsift.cli import analysis, maintenance, routing, streams, word_counts
 from feedsift.cli.options import Command
+from feedsift.cli.reports import REPORTS
 from feedsift.operators.filters import InvalidPattern
 from feedsift.operators.reconcile import RowsDiffer
+from feedsift.scratch import temporary_results
 from feedsift.session import get_session
 from feedsift.sinks.tables import SchemaMismatch
 
@@ -22,6 +24,11 @@ def build_parser() -> argparse.ArgumentParser:
         for member in vars(module).values():
             if isinstance(member, Command):
                 member.add_to(commands)
+    summary = "Compute one of the reports on the feed, the routing, the authors and their words."
+    report = commands.add_parser("report", help=summary, description=summary)
+    reports = report.add_subparsers(required=True, metavar="REPORT")
+    for each in REPORTS:
+        each.command.add_to(reports)
     return parser
 
 
@@ -31,7 +38,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logger.setLevel(logging.INFO)
     try:
-        args.run(get_session(f"feedsift {args.command}"), args)
+        with temporary_results():
+            args.run(get_session(f"feedsift {args.command}"), args)
     except (InvalidPattern, RowsDiffer, SchemaMismatch) as error:
         logger.error("%s", error)
         return 1

@@ -1,51 +1,51 @@
-"""Commands that run plans and train models."""
+"""Commands that train and apply models, and the one that runs a plan."""
 
 from argparse import Namespace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from feedsift import schemas
+from feedsift.cli import options
+from feedsift.cli.inputs import ACCOUNT_LABELS, TWEET_LABELS, TWEETS
 from feedsift.cli.options import command, option
 from feedsift.files import join
 from feedsift.models import automation, job_seekers, topics
 from feedsift.plans.catalog import all_plans
+from feedsift.streaming.runner import append_stream, wait_for
 
 _TRAINING = (
-    option("--tweets", "the Parquet table of stored tweets", required=True)
+    TWEETS.options
     | option("--model", "a new folder for the model", required=True)
     | option("--output", "a new folder for the results", required=True)
 )
-_LABELS = option("--labels", "the Parquet table of labels", required=True)
 
 
-@command(
-    option("plan", "one of: %(choices)s", choices=sorted(all_plans()), metavar="PLAN"),
-    option("--data-dir", "the folder of input tables", required=True),
-    option("--output", "a new folder for the result as Parquet; without it, some rows are shown"),
-)
-def run(spark: SparkSession, args: Namespace) -> None:
-    """Run a report, or any other plan, over a data folder."""
-    result = all_plans()[args.plan](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=60)
-
-
-@command(_TRAINING, _LABELS)
+@command(_TRAINING, TWEET_LABELS.options)
 def classify_job_seekers(spark: SparkSession, args: Namespace) -> None:
     """Learn to recognise job seekers, save the model, and score every tweet."""
-    verdicts = spark.read.schema(schemas.TWEET_LABEL).parquet(args.labels)
-    scored = job_seekers.classify_job_seekers(_tweets(spark, args), verdicts, args.model)
-    scored.rows.write.parquet(args.output)
+    tweets, verdicts = TWEETS.value(spark, args), TWEET_LABELS.value(spark, args)
+    job_seekers.classify_job_seekers(tweets, verdicts, args.model).rows.write.parquet(args.output)
+
 
+@command(
+    options.SOURCE,
+    option("--model", "the folder of a model that classify-job-seekers saved", required=True),
+    options.DATABASE,
+    options.table_option("missed_job_seekers"),
+    options.RULE,
+    options.STREAM,
+)
+def missed_job_seekers(spark: SparkSession, args: Namespace) -> None:
+    """Append the streamed tweets that lack the phrase but look like a job seeker's to the model."""
+    messages = options.messages(spark, args)
+    missed = job_seekers.missed_job_seekers(messages, args.model, options.rule(args))
+    wait_for(append_stream(missed, *options.stream_target(spark, args)))
 
-@command(_TRAINING, _LABELS)
+
+@command(_TRAINING, ACCOUNT_LABELS.options)
 def classify_accounts(spark: SparkSession, args: Namespace) -> None:
     """Learn to spot automated accounts, save the model, and score every author."""
-    labels = spark.read.schema(schemas.ACCOUNT_LABEL).parquet(args.labels)
-    scored = automation.classify_accounts(_tweets(spark, args), labels, args.model)
-    scored.rows.write.parquet(args.output)
+    tweets, labels = TWEETS.value(spark, args), ACCOUNT_LABELS.value(spark, args)
+    automation.classify_accounts(tweets, labels, args.model).rows.write.parquet(args.output)
 
 
 @command(
@@ -55,10 +55,16 @@ def classify_accounts(spark: SparkSession, args: Namespace) -> None:
 )
 def discover_topics(spark: SparkSession, args: Namespace) -> None:
     """Find topics, save the model, and write each tweet's topic and each topic's words."""
-    found = topics.discover_topics(_tweets(spark, args), args.model, args.topics, args.seed)
+    found = topics.discover_topics(TWEETS.value(spark, args), args.model, args.topics, args.seed)
     found.tweets.write.parquet(join(args.output, "tweets"))
     found.telling_words.write.parquet(join(args.output, "words"))
 
 
-def _tweets(spark: SparkSession, args: Namespace) -> DataFrame:
-    return spark.read.schema(schemas.TWEET).parquet(args.tweets)
+@command(
+    option("plan", "one of: %(choices)s", choices=sorted(all_plans()), metavar="PLAN"),
+    option("--data-dir", "the folder of input tables", required=True),
+    options.RESULT,
+)
+def run(spark: SparkSession, args: Namespace) -> None:
+    """Try any job or report on a data folder, without touching a table that is in use."""
+    options.deliver(all_plans()[args.plan](spark, args.data_dir), args)

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from feedsift.cli import options
 from feedsift.cli.options import command, option
-from feedsift.maintenance import compaction, deletes, merge, recovery, reroute, restore
+from feedsift.maintenance import compaction, deletes, leftovers, merge, recovery, reroute, restore
 from feedsift.operators.reconcile import require_same_rows
 from feedsift.operators.tweets import parse_tweets, tweet_rows
 from feedsift.sinks.backup import write_backup
@@ -74,6 +74,13 @@ def compact_tweets(spark: SparkSession, args: Namespace) -> None:
     report.orderBy(*target.partition_by).show(1000)
 
 
+@command(options.DATABASE, option("--table", "the table that was rewritten", required=True))
+def superseded_files(spark: SparkSession, args: Namespace) -> None:
+    """List the files that a table no longer reads. Deleted tweets last until they are removed."""
+    for uri in leftovers.superseded_files(options.database(spark, args), args.table):
+        print(uri)
+
+
 @command(_TABLE, _BACKUP)
 def back_up_tweets(spark: SparkSession, args: Namespace) -> None:
     """Write a tweet table to a new folder of CSV files."""

@@ -25,23 +25,32 @@ Job = Callable[[SparkSession, Namespace], None]
 
 @dataclass(frozen=True)
 class Command:
-    """A job with its options. The job's name and docstring are the command's name and help."""
+    """A job with its options, under a name. The first line of its description is its summary."""
 
+    name: str
+    description: str
     run: Job
     options: Options
 
     def add_to(self, commands) -> None:
-        name, summary = self.run.__name__.replace("_", "-"), self.run.__doc__
-        parser = commands.add_parser(name, help=summary, description=summary)
+        parser = commands.add_parser(
+            self.name.replace("_", "-"),
+            help=self.description.splitlines()[0],
+            description=self.description,
+        )
         parser.set_defaults(run=self.run)
         for flag, settings in self.options.items():
             parser.add_argument(flag, **settings)
 
 
 def command(*groups: Options) -> Callable[[Job], Command]:
-    """Turn a job into a command that takes some groups of options."""
-    options = {flag: settings for group in groups for flag, settings in group.items()}
-    return lambda job: Command(job, options)
+    """Turn a job into a command that has its name and docstring, and some groups of options."""
+    return lambda job: Command(job.__name__, job.__doc__, job, combine(*groups))
+
+
+def combine(*groups: Options) -> Options:
+    """Some groups of options as one. An option that several share is taken once."""
+    return {flag: settings for group in groups for flag, settings in group.items()}
 
 
 def option(flag: str, meaning: str, **settings: Any) -> Options:
@@ -93,7 +102,8 @@ STREAM = (
     | duration_option("--trigger", "the time between micro-batches", FIRING_DELAY)
     | option("--until-idle", "work off the present input, then stop", action="store_true")
 )
-RULE = option("--phrase", "the phrase that classifies a tweet", default=JOB_PHRASE) | option(
+PHRASE = option("--phrase", "the phrase that classifies a tweet", default=JOB_PHRASE)
+RULE = PHRASE | option(
     "--unless", "a phrase that prevents this; may be repeated", action="append", default=[]
 )
 BY_DAY = option("--by-day", "partition new tweet tables by day", action="store_true")
@@ -107,6 +117,7 @@ ROUTE_TABLES = (
 LOAD_ID = option("--load-id", "a name under which a load is applied once; by default its files")
 SHARDS = option("--shards", "the most files to write, per window if there are windows", type=int)
 BUCKETS = option("--buckets", "the number of hash partitions", type=int, default=DEFAULT_BUCKETS)
+RESULT = option("--output", "a new folder for the result as Parquet; without it, rows are shown")
 
 
 def messages(spark: SparkSession, args: Namespace, streaming: bool = True) -> DataFrame:
@@ -131,6 +142,14 @@ def load_id(args: Namespace, rows: DataFrame) -> str:
     return args.load_id or input_fingerprint(rows)
 
 
+def deliver(result: DataFrame, args: Namespace) -> None:
+    """Write a result to ``--output``, or show its first rows."""
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=60)
+
+
 def stream(spark: SparkSession, args: Namespace) -> StreamOptions:
     """A stream's options. The same command from the same source to the same place resumes."""
     ends = ("source", "output", "database", "location", "table", "general_table", "table_prefix")

@@ -4,8 +4,8 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from feedsift import schemas
 from feedsift.cli import options
+from feedsift.cli.inputs import RULES
 from feedsift.cli.options import command, duration_option, option
 from feedsift.jobs import archive, field_tables, routing
 from feedsift.operators.fields import Field
@@ -47,8 +47,8 @@ def route_tweets(spark: SparkSession, args: Namespace) -> None:
 
 @command(
     options.SOURCE,
-    option("--rules", "the Parquet table of routing rules", required=True),
     options.DATABASE,
+    RULES.options,
     option("--table-prefix", "what precedes a category's name", default=rule_routing.TABLE_PREFIX),
     options.REJECTS,
     options.BY_DAY,
@@ -58,7 +58,7 @@ def route_by_rules(spark: SparkSession, args: Namespace) -> None:
     """Append each tweet to the table of the category whose rule matches it best."""
     query = rule_routing.route_by_rules(
         options.messages(spark, args),
-        spark.read.schema(schemas.ROUTING_RULE).parquet(args.rules),
+        RULES.value(spark, args),
         options.database(spark, args),
         options.stream(spark, args),
         args.table_prefix,

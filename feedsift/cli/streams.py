@@ -4,8 +4,8 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from feedsift import schemas
 from feedsift.cli import options
+from feedsift.cli.inputs import WATCH_LIST
 from feedsift.cli.options import command, duration_option, option, table_option
 from feedsift.functions.times import HOUR, MINUTE
 from feedsift.operators.windows import ALLOWED_LATENESS, FIRING_DELAY, REPORT_WINDOW, TWEET_WINDOW
@@ -110,14 +110,10 @@ def author_sessions(spark: SparkSession, args: Namespace) -> None:
     wait_for(authors.author_sessions(messages, *target, args.gap, args.lateness, rule))
 
 
-@command(
-    _COMMON,
-    table_option("watched_tweets"),
-    option("--watch-list", "the Parquet table of watched accounts", required=True),
-)
+@command(_COMMON, table_option("watched_tweets"), WATCH_LIST.options)
 def watched_account_tweets(spark: SparkSession, args: Namespace) -> None:
     """Append the tweets of accounts that were on the watch list when they posted."""
-    watch_list = spark.read.schema(schemas.WATCHED_ACCOUNT).parquet(args.watch_list)
+    watch_list = WATCH_LIST.value(spark, args)
     covered = authors.watched_account_tweets(options.messages(spark, args), watch_list)
     wait_for(append_stream(covered, *options.stream_target(spark, args)))
 

@@ -75,9 +75,9 @@ class Files:
         self._system.setTimes(self._path(path), epoch_ms, -1)
         return self._system.getFileStatus(self._path(path)).getModificationTime() == epoch_ms
 
-    def remove_own_folder(self, folder: str) -> None:
-        """Remove a folder that the caller itself created earlier in this run."""
-        self._system.delete(self._path(folder), True)
+    def remove_own(self, path: str) -> None:
+        """Remove a file or folder that the caller itself created earlier in this run."""
+        self._system.delete(self._path(path), True)
 
 
 def join(*parts: str) -> str:

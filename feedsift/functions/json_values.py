@@ -39,9 +39,9 @@ def boolean_at(document: Column, path: str) -> Column:
     return _scalar_at(document, path, "BOOLEAN")
 
 
-def list_at(document: Column, path: str) -> Column:
-    """The elements of the JSON list at a path, as variants."""
-    return F.try_variant_get(document, f"$.{path}", "array<variant>")
+def values_in_list(document: Column, path: str, key: str) -> Column:
+    """For each element of the JSON list at a path, its value under a key, as a variant or null."""
+    return F.try_variant_get(document, f"$.{path}", f"array<struct<{key}: variant>>")[key]
 
 
 def is_object(document: Column, path: str = "") -> Column:

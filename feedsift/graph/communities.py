@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedsift.graph.groups import between_groups, name_groups
-from feedsift.operators.skew import with_group_total
+from feedsift.operators.joins import with_group_total
 from feedsift.scratch import discard, materialize, materialize_and_measure
 
 
@@ -56,7 +56,7 @@ def _move(
 ) -> DataFrame:
     """One sweep: every node picks the best of its own group and those of its neighbours."""
     if sweep:
-        members = with_group_total(grouping, "group", "node", "volume", weight="degree")
+        members = with_group_total(grouping, "group", "volume", weight="degree")
     else:
         members = grouping.withColumn("volume", F.col("degree"))
     neighbours = links.where("source != target").join(members, F.col("target") == F.col("node"))

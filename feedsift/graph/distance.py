@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedsift.graph.mentions import MentionNetwork
 from feedsift.scratch import materialize, materialize_and_measure, read_together
 
 
@@ -27,10 +26,3 @@ def nearest_origin(links: DataFrame, origins: DataFrame) -> DataFrame:
         frontier, reached = materialize_and_measure(fresh, F.count("*"))
         layers.append(frontier)
     return read_together(layers)
-
-
-def recruiter_distance(network: MentionNetwork, watch_list: DataFrame) -> DataFrame:
-    """Each job seeker with the nearest watched recruiter; nulls if none can be reached."""
-    nearest = nearest_origin(network.links(), watch_list.where(F.col("segment") == "recruiter"))
-    seekers = network.job_seekers().join(nearest, "user_id", "left")
-    return seekers.withColumnRenamed("origin_id", "recruiter_id")

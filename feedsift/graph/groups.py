@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedsift.operators.skew import lookup
+from feedsift.operators.joins import lookup
 from feedsift.scratch import materialize
 
 
@@ -42,4 +42,4 @@ def name_groups(accounts: DataFrame, levels: Sequence[DataFrame], kind: str) ->
     summary = members.groupBy("last").agg(
         F.min("user_id").alias(f"{kind}_id"), F.count("*").alias(f"{kind}_size")
     )
-    return lookup(members, summary, "last", spread_by="user_id").drop("last")
+    return lookup(members, summary, "last").drop("last")

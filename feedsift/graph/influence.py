@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedsift.operators.skew import salt, with_group_total
+from feedsift.operators.joins import salt, with_group_total
 from feedsift.scratch import cached, discard, materialize_and_measure
 from feedsift.session import session_settings, shuffle_width
 
@@ -30,7 +30,7 @@ def page_rank(
         raise ValueError("the damping must lie between 0 and 1, and the tolerance above 0")
     spark = edges.sparkSession
     edges, edge_count = materialize_and_measure(
-        with_group_total(edges, "source", "target", "degree"), F.count("*")
+        with_group_total(edges, "source", "degree"), F.count("*")
     )
     lanes = _Lanes(edges, hub_degree)
     shares = edges.select("source", "target", (damping / F.col("degree")).alias("share"))
@@ -66,7 +66,7 @@ class _Lanes:
         """Partition and sort edges by the key."""
         if self._hubs:
             lane = F.when(self._is_hub, salt(self._spark, "target")).otherwise(0)
-            edges = edges.withColumn("lane", lane.cast("int"))
+            edges = edges.withColumn("lane", lane)
         return edges.repartition(*self.key).sortWithinPartitions(*self.key)
 
     def copy(self, scores: DataFrame) -> DataFrame:

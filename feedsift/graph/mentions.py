@@ -1,10 +1,14 @@
-"""The network of who mentions whom."""
+"""The network of who mentions whom, and what it tells about accounts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedsift.functions.json_values import list_at, string_at
+from feedsift.functions.json_values import as_string, values_in_list
 from feedsift.functions.routes import JOB_RULE, PhraseRule
+from feedsift.graph.communities import communities
+from feedsift.graph.components import connected_components
+from feedsift.graph.distance import nearest_origin
+from feedsift.graph.influence import page_rank
 from feedsift.operators.tweets import parse_tweets
 from feedsift.scratch import materialize
 
@@ -13,24 +17,25 @@ class MentionNetwork:
     """Accounts and their mentions of each other, from one pass over the messages."""
 
     def __init__(self, messages: DataFrame, rule: PhraseRule = JOB_RULE):
-        entries = F.explode_outer(list_at(F.col("document"), "entities.user_mentions"))
-        mentioned = F.nullif(string_at(F.col("entry"), "id_str"), F.col("user_id"))
+        ids = F.explode_outer(values_in_list(F.col("document"), "entities.user_mentions", "id_str"))
+        mentioned = F.nullif(as_string(F.col("id")), F.col("user_id"))
+        # A tweet that mentions no one else leaves a row with a null target.
         self._mentions = materialize(
             parse_tweets(messages)
-            .select("user_id", rule.matches().alias("classified"), entries.alias("entry"))
-            .select(F.col("user_id").alias("source"), mentioned.alias("target"), "classified")
-            .distinct()
+            .select("user_id", rule.matches().alias("classified"), ids.alias("id"))
+            .groupBy(F.col("user_id").alias("source"), mentioned.alias("target"))
+            .agg(F.bool_or("classified").alias("classified"))
         )
 
     def edges(self) -> DataFrame:
         """Each distinct ``source`` that mentions another account, its ``target``."""
-        return self._mentions.select("source", "target").dropna().distinct()
+        return self._mentions.select("source", "target").dropna()
 
     def links(self) -> DataFrame:
         """The edges without regard to direction: each appears once either way."""
         forth = F.struct("source", "target")
         back = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
-        return self._mentions.dropna().select(F.inline(F.array(forth, back))).distinct()
+        return self.edges().select(F.inline(F.array(forth, back))).distinct()
 
     def accounts(self) -> DataFrame:
         """The ``user_id`` of everyone who wrote a tweet or is mentioned in one."""
@@ -40,3 +45,32 @@ class MentionNetwork:
     def job_seekers(self) -> DataFrame:
         """The ``user_id`` of everyone who wrote a classified tweet."""
         return self._mentions.where("classified").select("source").toDF("user_id").distinct()
+
+
+def mention_influence(messages: DataFrame) -> DataFrame:
+    """Rank accounts by their PageRank in the network of mentions, to find those worth watching."""
+    return page_rank(MentionNetwork(messages).edges())
+
+
+def mention_components(messages: DataFrame) -> DataFrame:
+    """Group the accounts that mentions connect, to tell isolated rings from the main talk."""
+    network = MentionNetwork(messages)
+    return connected_components(network.accounts(), network.links())
+
+
+def mention_communities(messages: DataFrame, seed: int = 0) -> DataFrame:
+    """Divide accounts into communities that mostly mention each other."""
+    return communities(MentionNetwork(messages).links(), seed)
+
+
+def recruiter_distance(
+    messages: DataFrame, watch_list: DataFrame, rule: PhraseRule = JOB_RULE
+) -> DataFrame:
+    """Each job seeker's nearest watched recruiter, and the introductions that lie between them.
+
+    ``hops`` and ``recruiter_id`` are null if no recruiter can be reached.
+    """
+    network = MentionNetwork(messages, rule)
+    nearest = nearest_origin(network.links(), watch_list.where(F.col("segment") == "recruiter"))
+    seekers = network.job_seekers().join(nearest, "user_id", "left")
+    return seekers.withColumnRenamed("origin_id", "recruiter_id")

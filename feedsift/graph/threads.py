@@ -1,18 +1,19 @@
-"""Trace each tweet up its chain of replies to the root."""
+"""Conversations, as chains of replies of any length."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedsift.functions.json_values import string_at
-from feedsift.operators.skew import with_group_total
+from feedsift.operators.joins import lookup
 from feedsift.operators.tweets import parse_tweets
 from feedsift.scratch import discard, materialize, materialize_and_measure
 
 
 def reply_threads(messages: DataFrame) -> DataFrame:
-    """Each ``tweet_id`` with its ``root_id``, its ``depth`` below that, and the ``thread_size``.
+    """Rebuild conversations by tracing each tweet up its chain of replies to the root.
 
-    A tweet whose parent is not among the messages is a root. All three values are null for a tweet
+    Each ``tweet_id`` gets its ``root_id``, its ``depth`` below that, and the ``thread_size``. A
+    tweet whose parent is not among the messages is a root. All three values are null for a tweet
     whose chain runs into a cycle.
     """
     parent = string_at(F.col("document"), "in_reply_to_status_id_str")
@@ -22,22 +23,23 @@ def reply_threads(messages: DataFrame) -> DataFrame:
         .groupBy("tweet_id")
         .agg(F.min("ancestor").alias("ancestor"))
     )
-    replies = tweets.join(tweets.select("tweet_id").toDF("ancestor"), "ancestor", "left_semi")
-    is_root, rooted = F.col("rooted").isNull(), F.col("rooted")
-    placed = (
-        tweets.select("tweet_id")
-        .join(_climb(replies), "tweet_id", "left")
-        .select(
-            "tweet_id",
-            F.when(is_root, F.col("tweet_id")).when(rooted, F.col("ancestor")).alias("root_id"),
-            F.when(is_root, 0).when(rooted, F.col("depth")).cast("int").alias("depth"),
-        )
+    known_ids = tweets.select("tweet_id").toDF("ancestor")
+    replies = _climb(tweets.join(known_ids, "ancestor", "left_semi"))
+    rooted = replies.where("rooted").selectExpr(
+        "tweet_id", "ancestor AS root_id", "int(depth) AS depth"
+    )
+    sizes = materialize(rooted.groupBy("root_id").agg((F.count("*") + 1).alias("thread_size")))
+    roots = (
+        tweets.join(replies, "tweet_id", "left_anti")
+        .selectExpr("tweet_id", "tweet_id AS root_id", "0 AS depth")
+        .join(sizes, "root_id", "left")
+        .fillna({"thread_size": 1})
     )
-    # Tweets without a root form one group here, so that they are spread like any other.
-    grouped = placed.withColumn("thread", F.struct("root_id"))
-    size = F.when(F.col("root_id").isNotNull(), F.col("size"))
-    return with_group_total(grouped, "thread", "tweet_id", "size").select(
-        *placed.columns, size.alias("thread_size")
+    in_cycles = replies.where(~F.col("rooted")).select("tweet_id")
+    return (
+        roots.unionByName(lookup(rooted, sizes, "root_id"))
+        .unionByName(in_cycles, allowMissingColumns=True)
+        .select("tweet_id", "root_id", "depth", "thread_size")
     )
 
 

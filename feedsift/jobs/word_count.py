@@ -137,7 +137,9 @@ def streaming_word_count(
     )
 
     def write_closed_windows(lines: DataFrame, _batch_id: int) -> None:
-        write_window_files(lines, output, size, "window_start", shards)
+        # A stream with state turns adaptive execution off, but sizing the files needs it.
+        with session_settings(lines.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            write_window_files(lines, output, size, "window_start", shards)
 
     with options.writer(format_counts(counts, keep=["window_start"])) as writer:
         return writer.foreachBatch(write_closed_windows).start()

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from feedsift import schemas
 from feedsift.functions.json_values import string_at
+from feedsift.functions.screening import may_have_key
 from feedsift.operators.tweets import with_tweet_fields
-from feedsift.scratch import discard, materialize
 from feedsift.sinks.loads import Load
 from feedsift.sinks.tables import Database, Table
 
@@ -22,11 +22,9 @@ def notice_table(database: Database, name: str = NOTICE_TABLE) -> Table:
 
 def delete_notices(messages: DataFrame) -> DataFrame:
     """The distinct delete notices among some messages."""
-    payload, document = F.col("payload"), F.col("document")
-    # Few messages need parsing: the key is spelled out, or one of its letters is escaped.
-    likely = payload.contains("delete") | payload.contains("\\u006") | payload.contains("\\u007")
+    document = F.col("document")
     return (
-        with_tweet_fields(messages.where(likely))
+        with_tweet_fields(messages.where(may_have_key("delete")))
         .select(
             string_at(document, "delete.status.id_str").alias("tweet_id"),
             string_at(document, "delete.status.user_id_str").alias("user_id"),
@@ -42,16 +40,10 @@ def apply_delete_notices(messages: DataFrame, tweets: Table, notices: Table) ->
     Only the partitions that hold such a tweet are rewritten, so a second run changes nothing.
     """
     load = Load([tweets, notices])
-    new = materialize(delete_notices(messages).join(notices.read(), _KEY, "left_anti"))
-    named = notices.read().unionByName(new)
-    load.append(notices, new)
-    load.rewrite(
-        tweets,
-        tweets.partitions_of(tweets.read().join(named, _KEY, "left_semi")),
-        lambda rows: tweets.clustered(rows.join(named, _KEY, "left_anti")),
-    )
+    new = load.append(notices, delete_notices(messages).join(notices.read(), _KEY, "left_anti"))
+    named = tweets.read().join(notices.read().unionByName(new), _KEY, "left_semi")
+    load.delete(tweets, named, _KEY)
     load.commit()
-    discard(new)
 
 
 def append_unless_deleted(

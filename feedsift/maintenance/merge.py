@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedsift.operators.joins import rows_with_keys
 from feedsift.operators.ranking import first_per_key
 from feedsift.operators.tweets import inspect_messages, tweet_rows
 from feedsift.schemas import TWEET_COLUMNS
-from feedsift.scratch import discard, materialize
+from feedsift.scratch import materialize, temporary_results
 from feedsift.sinks.loads import Load
 from feedsift.sinks.tables import Table
 from feedsift.sinks.tweet_tables import tweets_and_rejects
@@ -26,31 +27,44 @@ def merge_messages(
 ) -> None:
     """Insert new tweets into a table, update superseded ones, and quarantine other messages.
 
-    Only the partitions that receive a tweet or hold an earlier version of one are rewritten.
+    The table must hold one row for each tweet. Only partitions that lose a row are rewritten, so
+    new tweets cost no more than an append, and tweets that are known already write nothing.
     """
     load = Load([table, rejects], load_id)
     if load.done:
         return
-    inspected = materialize(tweets_and_rejects(inspect_messages(messages)))
-    offered = tweet_rows(inspected.where(F.col("reason").isNull()))
-    rivals = table.read().join(offered.select("tweet_id").distinct(), "tweet_id", "left_semi")
-    load.rewrite(
-        table,
-        table.partitions_of(offered.unionByName(rivals)),
-        lambda rows: table.clustered(current_versions(rows.unionByName(offered))),
-    )
-    load.append(rejects, inspected.where(F.col("reason").isNotNull()))
+    with temporary_results():
+        inspected = materialize(tweets_and_rejects(inspect_messages(messages)))
+        offered = tweet_rows(inspected.where(F.col("reason").isNull()))
+        rivals = rows_with_keys(table.read(), offered, "tweet_id")
+        changes = materialize(_improvements(offered, rivals))
+        superseded = changes.where(F.col("old").isNotNull()).select("tweet_id", "old.*")
+        load.delete(table, superseded, ["tweet_id"])
+        load.append(table, table.clustered(changes.select("tweet_id", "new.*")))
+        load.append(rejects, inspected.where(F.col("reason").isNotNull()))
     load.commit()
-    discard(inspected)
+
+
+def _improvements(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each ``tweet_id`` whose best offered version, ``new``, beats the ``old`` one, if any."""
+    new, old = F.col("new"), F.col("old")
+    return (
+        _as_version(current_versions(offered), "new")
+        .join(_as_version(stored, "old"), "tweet_id", "left")
+        .where(old.isNull() | (new > old))
+    )
+
+
+def _as_version(tweets: DataFrame, name: str) -> DataFrame:
+    return tweets.select("tweet_id", F.struct(*_PRECEDENCE).alias(name))
 
 
 def describe_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The rows of a table after a merge, each with its ``change`` against the table before it."""
-    version = F.struct(*_PRECEDENCE)
     change = (
-        F.when(F.col("earlier").isNull(), "inserted")
-        .when(F.col("earlier") == version, "unchanged")
+        F.when(F.col("old").isNull(), "inserted")
+        .when(F.col("old") == F.struct(*_PRECEDENCE), "unchanged")
         .otherwise("updated")
     )
-    earlier = before.select("tweet_id", version.alias("earlier"))
-    return after.join(earlier, "tweet_id", "left").select(*TWEET_COLUMNS, change.alias("change"))
+    compared = after.join(_as_version(before, "old"), "tweet_id", "left")
+    return compared.select(*TWEET_COLUMNS, change.alias("change"))

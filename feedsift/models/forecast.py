@@ -1,4 +1,4 @@
-"""Forecast the hourly rows of each route, and compare with what came."""
+"""A seasonal model of traffic: by hour of day, and by weekday or weekend."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,10 +12,11 @@ _DAY_TYPE_PRIOR = 200
 
 
 def volume_forecast(tweets: DataFrame, horizon: int = 24, rule: PhraseRule = JOB_RULE) -> DataFrame:
-    """Forecast the table's last ``horizon`` hours from the hours before them.
+    """Forecast the hourly rows of each route, to size the cluster, and compare with what came.
 
-    The ``baseline`` is the mean for the route and hour of day. The ``forecast`` is that mean with
-    news bursts cut down, as they say little about other days, and scaled for weekday or weekend.
+    The table's last ``horizon`` hours are forecast from the hours before them. The ``baseline`` is
+    the mean for the route and hour of day. The ``forecast`` is that mean with news bursts cut down,
+    as they say little about other days, and scaled for weekday or weekend.
     """
     hours = period_range(tweets, "timestamp", HOUR)
     counts = tweets.groupBy(

@@ -4,9 +4,11 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedsift.functions.routes import JOB_RULE, PhraseRule
 from feedsift.functions.text import word_runs, words
 from feedsift.models import scoring
 from feedsift.operators.labels import majority_labels, tweet_texts
+from feedsift.operators.tweets import parse_tweets, tweet_rows
 from feedsift.scratch import materialize
 
 # Terms are hashed to this many features, so the model's size does not grow with the data.
@@ -39,6 +41,17 @@ def score_tweets(tweets: DataFrame, model_path: str) -> DataFrame:
     return scored.withColumn("predicted", F.col("score") >= scoring.THRESHOLD)
 
 
+def missed_job_seekers(
+    messages: DataFrame, model_path: str, rule: PhraseRule = JOB_RULE
+) -> DataFrame:
+    """The tweets that the rule routes as general, but a saved model takes for a job seeker's.
+
+    On a stream this needs no state and no shuffle. The model is read once, when the stream starts.
+    """
+    general = tweet_rows(parse_tweets(messages)).where(~rule.matches())
+    return score_tweets(general, model_path).where("predicted").drop("predicted")
+
+
 def _with_terms(tweets: DataFrame) -> DataFrame:
     single = tweets.withColumn("terms", words(F.lower("tweet_txt")))
     return single.withColumn("terms", F.concat("terms", word_runs(F.col("terms"), 2)))

@@ -59,7 +59,9 @@ def train(
 def score(rows: DataFrame, path: str) -> DataFrame:
     """Add the ``score``, from 0 to 1, that a saved model gives each row."""
     scored = PipelineModel.load(path).transform(rows)
-    return scored.select(*rows.columns, vector_to_array("probability")[1].alias("score"))
+    # Behind a generator, the model is applied once even if a filter on the score follows.
+    once = F.explode(F.array(vector_to_array("probability")[1]))
+    return scored.select(*rows.columns, once.alias("score"))
 
 
 def report_quality(scored: DataFrame, name: str) -> Quality:

@@ -31,9 +31,10 @@ _RESULT = "word string, rank int, related_word string, similarity double"
 def related_words(
     tweets: DataFrame, count: int = 10, min_count: int = 5, seed: int = 0
 ) -> DataFrame:
-    """For each frequent ``word``, the nearest others by the cosine ``similarity`` of their vectors.
+    """List the words that are used most like each frequent word, to widen phrases and patterns.
 
-    Case is kept, as it is in routing. Each distinct text is used once, without links and mentions.
+    They are ranked by the cosine ``similarity`` of their vectors. Case is kept, as it is in
+    routing. Each distinct text is used once, without links and mentions.
     """
     spark = tweets.sparkSession
     terms = words(F.regexp_replace("tweet_txt", _LINKS_AND_MENTIONS, " ")).alias("terms")

@@ -1,35 +1,37 @@
-"""Exact counts of the pairs of items that occur together more than once."""
+"""Exact counts of the pairs of items that occur together more than once.
+
+The method is size-aware (Deng, Tao and Li, 2018). Small baskets list their pairs, once for each
+distinct set of items. The few large baskets, whose pairs would be far too many, are instead asked
+only about pairs that could reach a count of two.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedsift.operators.skew import lookup, with_group_total
-from feedsift.scratch import materialize, materialize_and_measure
+from feedsift.operators.joins import broadcast_if_small, lookup, salt
+from feedsift.scratch import materialize
+from feedsift.session import shuffle_width
 
-# Only baskets with at most this many items have their pairs listed.
+# A basket with at most this many items is always small.
 SMALL_BASKET = 128
 
 
 def repeated_pairs(
     rows: DataFrame, basket: str, item: str, small_basket: int = SMALL_BASKET
 ) -> DataFrame:
-    """Each ``item_a`` < ``item_b`` that two or more ``baskets`` hold, with their ``jaccard``.
-
-    Items of a single basket are set aside first, since they cannot be in the result. Small baskets
-    list their pairs, once for each distinct set of items. A large basket, whose pairs would be far
-    too many, is only probed for pairs that some other basket holds too.
-    """
-    members = materialize(rows.select(basket, item).toDF("basket", "item").distinct())
-    shared = with_group_total(members, "item", "basket", "support").where(F.col("support") > 1)
-    members, largest = materialize_and_measure(
-        with_group_total(shared, "basket", "item", "size").select(
-            "basket", "size", F.struct("item", "support").alias("member")
-        ),
-        F.max("size"),
+    """Each ``item_a`` < ``item_b`` that two or more ``baskets`` hold, with their ``jaccard``."""
+    contents = materialize(rows.select(basket, item).toDF("basket", "item").distinct())
+    # An item of a single basket cannot be in the result.
+    support = contents.groupBy("item").agg(F.count("*").alias("support")).where("support > 1")
+    members = lookup(contents, support, "item").select(
+        "basket", F.struct("item", "support").alias("member")
     )
-    pairs = _listed_pairs(members.where(F.col("size") <= small_basket))
-    if largest is not None and largest > small_basket:
-        pairs = _add_large_baskets(pairs, members.where(F.col("size") > small_basket).drop("size"))
+    large = _large_baskets(contents, small_basket)
+    if large is None:
+        pairs = _listed_pairs(members)
+    else:
+        listed = _listed_pairs(members.join(large, "basket", "left_anti"))
+        pairs = _add_large_baskets(listed, members.join(large, "basket", "left_semi"))
     baskets = F.col("baskets")
     return pairs.where(baskets > 1).select(
         F.col("a.item").alias("item_a"),
@@ -39,11 +41,25 @@ def repeated_pairs(
     )
 
 
+def _large_baskets(contents: DataFrame, small_basket: int) -> DataFrame | None:
+    """The baskets above a size limit, which is doubled until they are no more than the limit.
+
+    So neither a small basket's items nor an item's large baskets can make a long list.
+    """
+    sizes = contents.groupBy("basket").count().where(F.col("count") > small_basket)
+    if sizes.isEmpty():
+        return None
+    sizes, limit = materialize(sizes), small_basket
+    while sizes.where(F.col("count") > limit).count() > limit:
+        limit *= 2
+    return broadcast_if_small(sizes.where(F.col("count") > limit).select("basket"))
+
+
 def _listed_pairs(small: DataFrame) -> DataFrame:
     item_sets = (
-        small.where(F.col("size") > 1)
-        .groupBy("basket")
+        small.groupBy("basket")
         .agg(F.sort_array(F.collect_list("member")).alias("members"))
+        .where(F.size("members") > 1)
         .groupBy("members")
         .count()
     )
@@ -57,25 +73,29 @@ def _listed_pairs(small: DataFrame) -> DataFrame:
 
 
 def _add_large_baskets(listed: DataFrame, large: DataFrame) -> DataFrame:
-    # A pair that no small basket holds matters only if it lies in the overlap of two large ones.
-    # Every pair within such an overlap is part of the result.
-    overlaps = materialize(
-        large.join(large.toDF("other", "member"), "member")
-        .where(F.col("basket") < F.col("other"))
-        .select(F.struct("basket", "other").alias("overlap"), "member")
+    """Raise the count of each candidate pair by the large baskets that hold both of its items."""
+    holders = materialize(large.groupBy("member").agg(F.collect_list("basket").alias("holders")))
+    pairs = materialize(
+        listed.unionByName(_unlisted_candidates(holders).withColumn("baskets", F.lit(0)))
+        .groupBy("a", "b")
+        .agg(F.sum("baskets").alias("baskets"))
     )
-    firsts, seconds = overlaps.toDF("overlap", "a"), overlaps.toDF("overlap", "b")
-    in_overlaps = lookup(firsts, seconds, "overlap", spread_by="a")
-    listed = materialize(listed)
-    candidates = materialize(
-        in_overlaps.where(F.col("a") < F.col("b"))
+    for end in ("a", "b"):
+        pairs = lookup(pairs, holders.toDF(end, f"{end}_holders"), end, "left")
+    in_large = F.zeroifnull(F.array_size(F.array_intersect("a_holders", "b_holders")))
+    return pairs.select("a", "b", (F.col("baskets") + in_large).alias("baskets"))
+
+
+def _unlisted_candidates(holders: DataFrame) -> DataFrame:
+    """A pair that no small basket holds needs two large ones, and so does each of its items."""
+    spark = holders.sparkSession
+    shared = holders.where(F.size("holders") > 1).select("member", F.explode("holders"))
+    every_lane = F.explode(F.sequence(F.lit(0), F.lit(shuffle_width(spark) - 1)))
+    firsts = shared.toDF("a", "basket").withColumn("lane", salt(spark, "a"))
+    seconds = shared.toDF("b", "basket").withColumn("lane", every_lane)
+    return (
+        firsts.repartition(shuffle_width(spark), "basket", "lane")
+        .join(seconds, ["basket", "lane"])
+        .where(F.col("a") < F.col("b"))
         .select("a", "b")
-        .unionByName(listed.select("a", "b"))
-        .distinct()
-    )
-    held = (
-        candidates.join(large.toDF("basket", "a"), "a")
-        .join(large.toDF("basket", "b"), ["basket", "b"], "left_semi")
-        .select("a", "b", F.lit(1).alias("baskets"))
     )
-    return listed.unionByName(held).groupBy("a", "b").agg(F.sum("baskets").alias("baskets"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from feedsift.functions.json_values import as_string, is_object, json_text
 from feedsift.functions.routes import JOB_RULE, PhraseRule
+from feedsift.functions.screening import may_contain
 from feedsift.functions.times import cut_to_millis
 from feedsift.schemas import REJECT_COLUMNS, TWEET_COLUMNS
 
@@ -79,6 +80,11 @@ def parse_tweets(messages: DataFrame) -> DataFrame:
     return with_tweet_fields(messages).where(has_required_fields())
 
 
+def classified_tweets(messages: DataFrame, rule: PhraseRule = JOB_RULE) -> DataFrame:
+    """The parsed tweets that a rule classifies. Payloads without a trace of it are not parsed."""
+    return parse_tweets(messages.where(may_contain(rule.phrase))).where(rule.matches())
+
+
 def tweet_records(messages: DataFrame) -> DataFrame:
     """Tweets with their message id and their whole document as JSON text."""
     document = json_text(F.col("document"), F.col("payload"))

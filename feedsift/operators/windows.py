@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from feedsift.functions.json_values import long_at, string_at
 from feedsift.functions.text import matches_whole
 from feedsift.functions.times import EPOCH, floor_time, interval, millis
+from feedsift.operators.tweets import parse_tweets
 
 # Default timing: the window for tweets, the wait before a pane fires, how long a window accepts
 # rows after its end, and the window for word counts and reports.
@@ -50,8 +51,8 @@ def window_bounds() -> list[Column]:
     return [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
 
 
-def restamp_tweets(tweets: DataFrame, size: timedelta = TWEET_WINDOW) -> DataFrame:
-    """Time parsed tweets by their payload's ``timestamp_ms``, and show how far that moves them.
+def restamp_tweets(messages: DataFrame, size: timedelta = TWEET_WINDOW) -> DataFrame:
+    """Time tweets by their payload's ``timestamp_ms``, and show how far that moves them.
 
     A tweet whose ``timestamp_ms`` is not 1 to 13 digits keeps the time of its message.
     """
@@ -60,9 +61,8 @@ def restamp_tweets(tweets: DataFrame, size: timedelta = TWEET_WINDOW) -> DataFra
         string_at(document, "timestamp_ms"), long_at(document, "timestamp_ms").cast("string")
     )
     payload_ms, message_ms = F.col("payload_ms"), F.unix_millis("timestamp")
-    timed = tweets.withColumn("stated", as_text).withColumn(
-        "payload_ms", F.when(matches_whole(stated, "[0-9]{1,13}"), stated.try_cast("bigint"))
-    )
+    as_number = F.when(matches_whole(stated, "[0-9]{1,13}"), stated.try_cast("bigint"))
+    timed = parse_tweets(messages).withColumn("stated", as_text).withColumn("payload_ms", as_number)
     return with_event_time(timed, F.coalesce(payload_ms, message_ms), "event_ts").select(
         "message_id",
         "tweet_id",

@@ -59,7 +59,7 @@ def line_counters(text: str = "value") -> list[Column]:
 
 
 def empty_line_stats(lines: DataFrame, text: str = "value") -> DataFrame:
-    """One row with the number of lines and the number of empty ones."""
+    """Count all lines, and the empty ones: those with no character above U+0020."""
     return lines.agg(*line_counters(text))
 
 

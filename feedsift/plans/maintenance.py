@@ -32,8 +32,9 @@ def merge_new_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     table, rejects = tweet_table(work.database, "tweets", by_day=True), reject_table(work.database)
     start = merge.current_versions(work.read("stored_tweets"))
     append_once(table, table.clustered(start))
-    messages, received = work.read("topic_messages"), F.unix_micros("received_ts")
-    (halfway,) = messages.agg(F.percentile_approx(received, 0.5, 100)).first()
+    messages, received = work.read("topic_messages"), F.col("received_ts")
+    (halfway_us,) = messages.agg(F.percentile_approx(F.unix_micros(received), 0.5, 100)).first()
+    halfway = F.timestamp_micros(F.lit(halfway_us).cast("bigint"))
     for load in (messages.where(received <= halfway), messages.where(received > halfway)):
         merge.merge_messages(load, table, rejects)
     return merge.describe_changes(start, table.read())

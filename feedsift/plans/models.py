@@ -14,6 +14,16 @@ def job_seeker_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return job_seekers.classify_job_seekers(tweets, verdicts, work.path("model")).rows
 
 
+def missed_job_seekers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the job seeker model, then stream the topic and store what only the model catches."""
+    work = Workspace(spark, data_dir)
+    tweets, verdicts = work.read("stored_tweets"), work.read("tweet_labels")
+    labelled = tweets.join(verdicts, "tweet_id", "left_semi")
+    job_seekers.classify_job_seekers(labelled, verdicts, work.path("model"))
+    missed = job_seekers.missed_job_seekers(work.message_stream(), work.path("model"))
+    return work.store(missed, "missed_job_seekers")
+
+
 def automated_account_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every author by how likely a program is to post for them."""
     work = Workspace(spark, data_dir)

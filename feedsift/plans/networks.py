@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedsift.graph import communities, components, distance, influence, threads
-from feedsift.graph.mentions import MentionNetwork
+from feedsift.graph import mentions, threads
 from feedsift.sources.datasets import read_table
 
 
@@ -14,25 +13,20 @@ def reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mention_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's PageRank in the network of mentions."""
-    return influence.page_rank(_network(spark, data_dir).edges())
+    return mentions.mention_influence(read_table(spark, data_dir, "topic_messages"))
 
 
 def mention_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of accounts that mentions connect, which sets isolated rings apart."""
-    network = _network(spark, data_dir)
-    return components.connected_components(network.accounts(), network.links())
+    return mentions.mention_components(read_table(spark, data_dir, "topic_messages"))
 
 
 def recruiter_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job seeker's nearest watched recruiter, and the number of links between them."""
-    watch_list = read_table(spark, data_dir, "watched_accounts")
-    return distance.recruiter_distance(_network(spark, data_dir), watch_list)
+    messages = read_table(spark, data_dir, "topic_messages")
+    return mentions.recruiter_distance(messages, read_table(spark, data_dir, "watched_accounts"))
 
 
 def mention_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The communities of accounts that mostly mention each other."""
-    return communities.communities(_network(spark, data_dir).links())
-
-
-def _network(spark: SparkSession, data_dir: str) -> MentionNetwork:
-    return MentionNetwork(read_table(spark, data_dir, "topic_messages"))
+    return mentions.mention_communities(read_table(spark, data_dir, "topic_messages"))

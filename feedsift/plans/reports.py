@@ -26,6 +26,11 @@ def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.feed_gaps(read_table(spark, data_dir, "topic_messages"))
 
 
+def withheld_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tweets the rate limit held back in every ten minutes."""
+    return feed.withheld_tweets(read_table(spark, data_dir, "topic_messages"))
+
+
 def lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of six settings for allowed lateness would drop."""
     return feed.lateness_tradeoff(read_table(spark, data_dir, "topic_messages"))

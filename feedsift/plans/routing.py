@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsift.functions.json_values import boolean_at, is_object, long_at, string_at
-from feedsift.functions.routes import JOB_RULE
+from feedsift.functions.routes import JOB_PHRASE, JOB_RULE
+from feedsift.functions.screening import may_contain
 from feedsift.functions.times import utc_day
 from feedsift.jobs import archive, field_tables, routing
 from feedsift.operators import fields, filters, tweets
@@ -35,12 +36,13 @@ def tweet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_phrase(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's tweets that contain the job-seeking phrase."""
-    return filters.filter_phrase(tweet_rows(spark, data_dir))
+    likely = read_table(spark, data_dir, "topic_messages").where(may_contain(JOB_PHRASE))
+    return filters.filter_phrase(tweets.tweet_rows(tweets.parse_tweets(likely)), JOB_PHRASE)
 
 
 def exclude_phrase(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's tweets that do not contain the job-seeking phrase."""
-    return filters.exclude_phrase(tweet_rows(spark, data_dir))
+    return filters.exclude_phrase(tweet_rows(spark, data_dir), JOB_PHRASE)
 
 
 def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:

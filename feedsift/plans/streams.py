@@ -1,20 +1,20 @@
 """Plans about event time, windows and state."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsift.operators import windows as event_time
-from feedsift.operators.tweets import parse_tweets
 from feedsift.plans.workspace import Workspace
-from feedsift.sources.datasets import read_table
-from feedsift.sources.replay import replay
+from feedsift.sources.datasets import read_table, stream_table
 from feedsift.streaming import authors, panes, redeliveries, replies, totals, uploads, windows
 from feedsift.streaming.runner import StreamOptions, wait_for
 
 
 def with_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's tweets, timed by their payload where it states a time."""
-    return event_time.restamp_tweets(parse_tweets(read_table(spark, data_dir, "topic_messages")))
+    return event_time.restamp_tweets(read_table(spark, data_dir, "topic_messages"))
 
 
 def assign_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,17 +58,17 @@ def drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def running_route_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic as it was received and keep running word totals for each route."""
+    """Stream the topic and keep running word totals for each route."""
     work, table = Workspace(spark, data_dir), "word_totals"
-    messages = work.ordered_messages("received_ts")
+    messages = work.message_stream()
     wait_for(totals.running_route_word_counts(messages, work.database, table, work.stream_options))
     return work.database.read(table).select("route", "word", "count", "last_seen")
 
 
 def sliding_route_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic as it was received and keep the job seekers' share of every ten minutes."""
+    """Stream the topic and keep the job seekers' share of every ten minutes."""
     work, table = Workspace(spark, data_dir), "rates"
-    messages = work.ordered_messages("received_ts")
+    messages = work.message_stream()
     wait_for(totals.sliding_route_rates(messages, work.database, table, work.stream_options))
     return work.database.read(table).drop("day")
 
@@ -86,17 +86,20 @@ def author_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the uploads and keep the word counts of each path's current version."""
     work, table = Workspace(spark, data_dir), "word_counts"
-    stream = replay(work.read("text_files"), ["uploaded_ts", "file_id"], work.path("uploads"))
+    stream = stream_table(spark, data_dir, "text_files")
     options = StreamOptions(work.path("checkpoint"))
     wait_for(uploads.incremental_word_counts(stream, work.database, table, options))
     return work.database.read(table).select("word", "count", "files")
 
 
 def author_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic as it was received and store each author's bursts of activity."""
+    """Stream the topic in publish order and store each author's bursts of activity as they end."""
     work, table = Workspace(spark, data_dir), "sessions"
-    messages = work.ordered_messages("received_ts", closed=True)
-    wait_for(authors.author_sessions(messages, work.database, table, work.stream_options))
+    messages = work.ordered_messages("publish_ts", closed=True)
+    query = authors.author_sessions(
+        messages, work.database, table, work.stream_options, lateness=timedelta(0)
+    )
+    wait_for(query)
     return work.database.read(table)
 
 

@@ -9,8 +9,7 @@ from feedsift.scratch import new_folder
 from feedsift.session import shuffle_width
 from feedsift.sinks.tables import Database, append_table
 from feedsift.sinks.text import write_texts
-from feedsift.sources.datasets import SPLIT_BYTES, read_table, table_bytes, table_path
-from feedsift.sources.messages import MessageSource, read_messages
+from feedsift.sources.datasets import SPLIT_BYTES, read_table, stream_table, table_bytes
 from feedsift.sources.replay import end_of_input, replay
 from feedsift.streaming.runner import StreamOptions, append_stream, wait_for
 
@@ -48,8 +47,7 @@ class Workspace:
 
     def message_stream(self) -> DataFrame:
         """The topic as a stream, straight from its files and in no particular order."""
-        source = MessageSource(table_path(self._data_dir, "topic_messages"))
-        return read_messages(self._spark, source, streaming=True)
+        return stream_table(self._spark, self._data_dir, "topic_messages")
 
     def ordered_messages(self, time: str, closed: bool = False) -> DataFrame:
         """The topic as a stream in the order of a time; if ``closed``, with its end marked."""

@@ -32,3 +32,7 @@ ACCOUNT_LABEL = "user_id string, automated boolean, holdout boolean"
 WATCHED_ACCOUNT = (
     "entry_id bigint, user_id string, segment string, added_ts timestamp, removed_ts timestamp"
 )
+
+# Stored sketches, from which distinct authors and shared audiences are estimated.
+AUTHOR_SUMMARY = "day date, route string, row_count bigint, author_sketch binary"
+AUDIENCE_SUMMARY = "category string, audience binary"

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -14,6 +15,8 @@ from feedsift.session import SPLIT_SKEWED_JOINS, session_settings
 
 # The folder behind each result that this process has materialized.
 _own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+# The results of the innermost block of temporary_results, if there is one.
+_temporary: ContextVar[list[DataFrame] | None] = ContextVar("temporary_results", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,13 +40,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a Parquet table in the shared folder, which cuts their lineage.
 
     Unlike ``checkpoint()``, this gives the optimizer their true size. Estimated sizes multiply with
-    every join, so in a loop they would soon be useless.
+    every join, so in a loop they would soon be useless. A materialized result is returned as it is.
     """
+    if rows in _own_folders:
+        return rows
     folder = new_folder(rows.sparkSession, "rows")
     with session_settings(rows.sparkSession, SPLIT_SKEWED_JOINS):
         rows.write.parquet(folder)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     _own_folders[stored] = folder
+    if (temporary := _temporary.get()) is not None:
+        temporary.append(stored)
     return stored
 
 
@@ -54,6 +61,12 @@ def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame
     return stored, observation.get["measure"]
 
 
+def stored_bytes(result: DataFrame) -> int:
+    """The size of the files behind a result of :func:`materialize`."""
+    folder = _own_folders[result]
+    return Files(result.sparkSession, folder).size(folder)
+
+
 def read_together(results: Sequence[DataFrame]) -> DataFrame:
     """The union of results of :func:`materialize` as a single scan, however many they are."""
     reader = results[0].sparkSession.read.schema(results[0].schema)
@@ -65,7 +78,19 @@ def discard(*results: DataFrame) -> None:
     for rows in results:
         folder = _own_folders.pop(rows, None)
         if folder is not None:
-            Files(rows.sparkSession, folder).remove_own_folder(folder)
+            Files(rows.sparkSession, folder).remove_own(folder)
+
+
+@contextmanager
+def temporary_results() -> Iterator[None]:
+    """Discard all that a block materializes when the block ends, whether it succeeds or fails."""
+    results: list[DataFrame] = []
+    token = _temporary.set(results)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        discard(*results)
 
 
 @contextmanager

@@ -1,28 +1,23 @@
 """Change several Parquet tables exactly once: write aside, record the decision, then publish.
 
-A plain append that is retried doubles its rows, and an overwrite that is interrupted loses some.
-A :class:`Load` first has Spark write all new rows to a staging folder. One small file then records
-where they belong, and from that moment the load counts as applied. Publishing moves the staged
-files into place and updates the catalog. It can be repeated, so the next load on any of the same
-tables finishes what an interrupted one began.
+A plain append that is retried doubles its rows, and an overwrite that is interrupted loses some. So
+a :class:`Load` first has Spark write all new rows to a staging folder, and only its commit makes
+them part of the tables.
 
 A rewrite never touches the files that it replaces: the catalog is pointed at a new folder.
 """
 
-import hashlib
-import json
 import uuid
-import zlib
-from collections import defaultdict
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedsift.files import join
+from feedsift.operators.joins import fits_broadcast
 from feedsift.scratch import discard, materialize_and_measure
 from feedsift.session import SPLIT_SKEWED_JOINS, session_settings
+from feedsift.sinks.journal import LOADS_FOLDER, Journal, Move
 from feedsift.sinks.tables import Table
 
 # The column that names each row's table in a fan-out.
@@ -37,14 +32,6 @@ class ConcurrentWrite(RuntimeError):
     """Another writer changed a partition while it was being rewritten."""
 
 
-class _Move(NamedTuple):
-    table: str
-    partition: str
-    staged: str
-    target: str
-    replaces: bool
-
-
 class Load:
     """Appends to and rewrites of tables of one database that take effect together, and once.
 
@@ -56,19 +43,16 @@ class Load:
         self._files = self._database.files
         self._tables = {table.name: table for table in tables}
         self._id = load_id or uuid.uuid4().hex
-        identity = json.dumps([self._id, sorted(self._tables)])
-        self._record = f"{hashlib.sha256(identity.encode()).hexdigest()}.json"
-        loads = join(self._database.location, "_loads")
-        self._pending, self._published = join(loads, "pending"), join(loads, "published")
-        self._staging = join(loads, "staging", uuid.uuid4().hex)
+        self._journal = Journal(self._database, self._tables)
+        self._staging = join(self._database.location, LOADS_FOLDER, "staging", uuid.uuid4().hex)
         self._staged: list[tuple[Table, str, str]] = []
         self._replaced_files: dict[tuple[str, str], list[str]] = {}
-        self._finish_interrupted_loads()
+        self._journal.finish_interrupted()
 
     @property
     def done(self) -> bool:
         """Whether a load with this id has been applied to these tables."""
-        return self._files.exists(join(self._published, self._record))
+        return self._journal.has(self._id)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Stage rows to be added to a table. Returns them as staged, for use until the commit."""
@@ -130,17 +114,37 @@ class Load:
         )
         discard(changes)
 
+    def delete(self, table: Table, rows: DataFrame, key: list[str]) -> None:
+        """Stage the removal, by their key, of some of a table's own rows.
+
+        Only the partitions that hold them are rewritten, and without a shuffle if they are few.
+        """
+        doomed, partitions = materialize_and_measure(
+            table.with_partition_columns(rows).select(*key, *table.partition_by).distinct(),
+            F.collect_set(table.partition_name()),
+        )
+
+        def without_doomed(stored: DataFrame) -> DataFrame:
+            if fits_broadcast(doomed):
+                return stored.join(F.broadcast(doomed), key, "left_anti")
+            return table.clustered(stored.join(doomed, key, "left_anti"))
+
+        self.rewrite(table, partitions, without_doomed)
+        discard(doomed)
+
     def commit(self) -> None:
         """Make everything that was staged part of its table."""
         moves = [self._plan_move(*staged) for staged in self._staged]
-        record = {"id": self._id, "tables": list(self._tables), "moves": moves}
-        self._files.write_text(join(self._pending, self._record), json.dumps(record))
-        self._publish(self._record, moves)
-        self._files.remove_own_folder(self._staging)
+        self._journal.apply(self._id, moves)
+        self._files.remove_own(self._staging)
         for (table, _, _), move in zip(self._staged, moves):
             if move.replaces:
                 self._expire_own_rewrites(table, move)
 
+    def forget(self) -> None:
+        """Drop the record that :meth:`commit` wrote, once its id can no longer be offered again."""
+        self._journal.forget(self._id)
+
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
         folder = join(self._staging, uuid.uuid4().hex)
         with session_settings(rows.sparkSession, SPLIT_SKEWED_JOINS):
@@ -155,52 +159,20 @@ class Load:
         for path in self._files.descend(folder, len(layout.partition_by)):
             self._staged.append((table, path if table.partition_by else "", join(folder, path)))
 
-    def _plan_move(self, table: Table, partition: str, staged: str) -> _Move:
+    def _plan_move(self, table: Table, partition: str, staged: str) -> Move:
         current = table.current_folder(partition)
         replaced = self._replaced_files.get((table.name, partition))
         if replaced is not None and replaced != self._files.names(current):
             raise ConcurrentWrite(f"{current} changed while it was rewritten; run the job again")
         target = table.next_folder(partition) if replaced else current
-        return _Move(table.name, partition, staged, target, bool(replaced))
-
-    def _finish_interrupted_loads(self) -> None:
-        for name in self._files.names(self._pending):
-            record = json.loads(self._files.read_text(join(self._pending, name)))
-            if set(record["tables"]) & set(self._tables):
-                self._publish(name, [_Move(*move) for move in record["moves"]])
-
-    def _publish(self, record: str, moves: Sequence[_Move]) -> None:
-        folders = defaultdict(dict)
-        for move in moves:
-            self._move_files(move)
-            folders[move.table][move.partition] = move.target
-        for table, partitions in folders.items():
-            self._database.add_partitions(table, partitions)
-        for move in moves:
-            if move.replaces:
-                self._database.set_location(move.table, move.partition, move.target)
-        for table in folders:
-            self._database.spark.catalog.refreshTable(self._database.qualified(table))
-        self._files.make_folder(self._published)
-        self._files.move(join(self._pending, record), join(self._published, record))
-
-    def _move_files(self, move: _Move) -> None:
-        if self._files.exists(move.staged) and not self._files.exists(move.target):
-            self._files.make_folder(move.target.rpartition("/")[0])
-            self._files.move(move.staged, move.target)
-            return
-        self._files.make_folder(move.target)
-        # Spark reuses file names across the folders of one write.
-        prefix = f"{zlib.crc32(move.staged.encode()):08x}"
-        for name in self._files.names(move.staged):
-            self._files.move(join(move.staged, name), join(move.target, f"{prefix}-{name}"))
-
-    def _expire_own_rewrites(self, table: Table, move: _Move) -> None:
+        return Move(table.name, partition, staged, target, bool(replaced))
+
+    def _expire_own_rewrites(self, table: Table, move: Move) -> None:
         own = table.own_rewrites.setdefault(move.partition, [])
         if move.target not in own:
             own.append(move.target)
         while len(own) > KEPT_REWRITES:
-            self._files.remove_own_folder(own.pop(0))
+            self._files.remove_own(own.pop(0))
 
 
 def append_once(table: Table, rows: DataFrame, load_id: str | None = None) -> None:

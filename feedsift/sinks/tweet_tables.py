@@ -1,8 +1,9 @@
 """The tables that hold tweets and rejected messages."""
 
+import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from feedsift import schemas
@@ -11,6 +12,8 @@ from feedsift.functions.times import utc_day
 from feedsift.sinks.loads import DESTINATION, Load
 from feedsift.sinks.tables import Database, Table
 
+logger = logging.getLogger(__name__)
+
 # Default table names.
 GENERAL_TABLE = "general_fintech_tweets"
 CLASSIFIED_TABLE = "classified_fintech_tweets"
@@ -44,10 +47,10 @@ def _timed_table(database: Database, name: str, schema: str, time: str, by_day:
 
 
 def tweets_and_rejects(inspected: DataFrame) -> DataFrame:
-    """The columns of a tweet table and of the quarantine. Only rejects keep their payload."""
-    payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
-    columns = (*schemas.TWEET_COLUMNS, *schemas.REJECT_COLUMNS)
-    return inspected.withColumn("payload", payload).select(*columns)
+    """The columns of a tweet table and of the quarantine. The latter are null for tweets."""
+    rejected = F.col("reason").isNotNull()
+    of_rejects = (F.when(rejected, F.col(name)).alias(name) for name in schemas.REJECT_COLUMNS)
+    return inspected.select(*schemas.TWEET_COLUMNS, *of_rejects)
 
 
 def address_messages(rows: DataFrame, tweet_destination: Column, rejects: Table) -> DataFrame:
@@ -97,8 +100,11 @@ class RouteTables:
         load.fan_out(rows, self.general)
 
     def stage_messages(self, load: Load, addressed: DataFrame) -> None:
-        """Stage the result of :meth:`address` for all three tables."""
-        load.fan_out(addressed, self.general)
+        """Stage the result of :meth:`address` for all three tables, and log each one's share."""
+        counts = [F.count_if(F.col(DESTINATION) == each.name).alias(each.name) for each in self.all]
+        observation = Observation()
+        load.fan_out(addressed.observe(observation, *counts), self.general)
+        logger.info("routed %s", observation.get)
 
     def address(self, inspected: DataFrame, rule: PhraseRule) -> DataFrame:
         """Name the table in which each inspected message belongs."""

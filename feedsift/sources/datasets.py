@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedsift import schemas
 from feedsift.files import Files, join
+from feedsift.sources.messages import read_files
+from feedsift.sources.replay import SPLITS_PER_CORE_AND_BATCH
 
 TABLE_SCHEMAS = {
     "topic_messages": schemas.MESSAGE,
@@ -36,11 +38,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table whose texts are to be split into words, which costs far more than reading them.
 
-    A table that is too small to have a row group for each core is dealt out among the cores first.
+    A table that fits one row group would keep a single core busy, so it is dealt out first.
     """
     rows, size = read_table(spark, data_dir, name), table_bytes(spark, data_dir, name)
     tasks = min(spark.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > max(1, size // SPLIT_BYTES) else rows
+    return rows.repartition(tasks) if tasks > 1 and size <= SPLIT_BYTES else rows
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table as a stream, straight from its files, in batches of a few splits for each core."""
+    batch_bytes = SPLIT_BYTES * SPLITS_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism
+    path, options = table_path(data_dir, name), {"maxBytesPerTrigger": str(batch_bytes)}
+    return read_files(spark, path, TABLE_SCHEMAS[name], streaming=True, options=options)
 
 
 def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:

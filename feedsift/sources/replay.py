@@ -11,7 +11,8 @@ from feedsift.files import Files, join
 
 END_OF_INPUT = datetime(9999, 1, 1, tzinfo=UTC)
 
-_FILES_PER_CORE_AND_BATCH = 4
+# A backlog is worked off in batches of this size, so that a failure repeats only minutes of work.
+SPLITS_PER_CORE_AND_BATCH = 4
 
 
 def end_of_input(spark: SparkSession) -> DataFrame:
@@ -40,7 +41,7 @@ def replay(
     """
     spark = rows.sparkSession
     splits = max(1, rows.rdd.getNumPartitions())
-    per_batch = min(splits, _FILES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism)
+    per_batch = min(splits, SPLITS_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism)
     rows.repartitionByRange(max(splits, min_batches * per_batch), *order_by).write.parquet(folder)
     reader = spark.readStream.schema(rows.schema)
     # Where the storage cannot date files, a single batch is the only order that is safe.

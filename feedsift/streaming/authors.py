@@ -12,7 +12,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from feedsift.functions.routes import JOB_RULE, PhraseRule
 from feedsift.functions.times import HOUR, interval, millis
-from feedsift.operators.tweets import parse_tweets, tweet_rows
+from feedsift.operators.tweets import classified_tweets, parse_tweets, tweet_rows
 from feedsift.schemas import TWEET_COLUMNS
 from feedsift.scratch import materialize
 from feedsift.session import session_settings
@@ -121,7 +121,7 @@ def job_seeker_alerts(
 
     seekers = stored_tweets.where(rule.matches()).select("user_id").distinct()
     known = materialize(seekers).withColumn("known", F.lit(True))
-    classified = parse_tweets(messages).where(rule.matches())
+    classified = classified_tweets(messages, rule)
     return (
         pack_instants(classified.withColumn("instant", F.unix_millis("timestamp")), ["user_id"])
         .groupBy("user_id")

@@ -14,6 +14,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+# A task packs this many rows at a time, which take some 30 MB.
+_ROWS_PER_PACK = 1_000_000
+
 
 class Histogram(NamedTuple):
     """Distinct instants in ascending order, and the number of rows at each."""
@@ -27,8 +30,8 @@ def pack_instants(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     key = list(key)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            by_instant = pa.table(batch).group_by([*key, "instant"], use_threads=False)
+        for table in _gather(batches):
+            by_instant = table.group_by([*key, "instant"], use_threads=False)
             by_key = by_instant.aggregate([([], "count_all")]).group_by(key, use_threads=False)
             packed = by_key.aggregate([("instant", "list"), ("count_all", "list")])
             packed = packed.select([*key, "instant_list", "count_all_list"])
@@ -39,6 +42,18 @@ def pack_instants(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.select(*key, "instant").mapInArrow(pack, schema)
 
 
+def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= _ROWS_PER_PACK:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def merge_instants(chunks: Iterable[pd.DataFrame], key: Sequence[str]) -> dict[tuple, Histogram]:
     """Merge packed rows, a chunk at a time, into one histogram for each key."""
     histograms = {}

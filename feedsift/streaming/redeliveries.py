@@ -1,9 +1,9 @@
 """Turn an at-least-once stream into a table that holds each message once."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedsift.operators.joins import rows_with_keys
 from feedsift.operators.ranking import first_per_key
 from feedsift.sinks.loads import Load
 from feedsift.sinks.tables import Database, Table
@@ -11,13 +11,8 @@ from feedsift.streaming.runner import StreamOptions, load_stream
 
 
 def first_sightings(batch: DataFrame, seen: Table, key: str, order_by: list[str]) -> DataFrame:
-    """The first row of each key in a batch, for the keys that a table does not hold yet.
-
-    Only the table's key column is read, and only within the batch's range of keys. Where keys grow
-    with time, Parquet statistics thus skip all but the newest files.
-    """
-    low, high = batch.agg(F.min(key), F.max(key)).first()
-    known = seen.read().select(key).where(F.col(key).between(low, high))
+    """The first row of each key in a batch, for the keys that a table does not hold yet."""
+    known = rows_with_keys(seen.read().select(key), batch, key)
     return first_per_key(batch, [key], order_by).join(known, key, "left_anti")
 
 

@@ -14,9 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from feedsift.functions.json_values import string_at
 from feedsift.functions.routes import JOB_RULE, PhraseRule
 from feedsift.functions.times import millis
-from feedsift.operators.skew import lookup
+from feedsift.operators.joins import lookup
 from feedsift.operators.tweets import has_required_fields, with_tweet_fields
-from feedsift.scratch import discard, materialize, materialize_and_measure
+from feedsift.scratch import materialize, materialize_and_measure
 from feedsift.sinks.loads import Load
 from feedsift.sinks.tables import WHOLE_TABLE, Database
 from feedsift.streaming.redeliveries import first_sightings
@@ -58,7 +58,6 @@ def replies_to_job_seekers(
         load.append(results, _count_replies(settled, tweets, limit))
         load.append(seen, new)
         load.rewrite(waiting, WHOLE_TABLE, lambda _: tweets.where(~expired))
-        discard(batch, new)
 
     sightings = with_tweet_fields(messages).select(
         *_PUBLISH_ORDER,
@@ -76,13 +75,12 @@ def _count_replies(parents: DataFrame, tweets: DataFrame, limit: timedelta) -> D
     parents = parents.select("tweet_id", "user_id", "time_ms")
     replies = tweets.where(F.col("parent_id").isNotNull()).select(
         F.col("parent_id").alias("tweet_id"),
-        F.col("tweet_id").alias("reply_id"),
         F.col("user_id").alias("replier_id"),
         F.col("time_ms").alias("reply_ms"),
     )
     delay = F.col("reply_ms") - F.col("time_ms")
     answered = (
-        lookup(replies, parents, "tweet_id", spread_by="reply_id")
+        lookup(replies, parents, "tweet_id")
         .where((F.col("replier_id") != F.col("user_id")) & delay.between(0, millis(limit)))
         .groupBy("tweet_id")
         .agg(F.count("*").alias("replies"), F.min(delay).alias("first_reply_ms"))

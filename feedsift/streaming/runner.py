@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedsift.files import Files, join
 from feedsift.functions.times import interval
+from feedsift.scratch import temporary_results
 from feedsift.session import session_settings
 from feedsift.sinks.loads import Load
 from feedsift.sinks.tables import Database, Table
@@ -61,16 +62,24 @@ def load_stream(
     """Apply each micro-batch to some tables as one load, which ``stage`` fills.
 
     Spark offers a batch again if it stopped before recording it. The load is named after the stream
-    and the batch, so the second offer is recognised and skipped.
+    and the batch, so the second offer is recognised and skipped. Whatever ``stage`` materializes
+    is discarded after the batch.
     """
     files = Files(rows.sparkSession, options.checkpoint)
+    committed: list[Load] = []
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         stream_id = json.loads(files.read_text(join(options.checkpoint, "metadata")))["id"]
         load = Load(tables, f"{stream_id}-{batch_id}")
-        if not load.done:
+        if load.done:
+            return
+        with temporary_results():
             stage(load, batch)
-            load.commit()
+        load.commit()
+        # Spark never goes back further than one batch.
+        if committed:
+            committed.pop().forget()
+        committed.append(load)
 
     with options.writer(rows) as writer:
         return writer.foreachBatch(apply_batch).start()

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedsift.operators.joins import rows_with_keys
 from feedsift.operators.ranking import first_per_key
 from feedsift.operators.words import count_per_element, extract_words
-from feedsift.scratch import discard, materialize
+from feedsift.scratch import materialize
 from feedsift.sinks.loads import Load
 from feedsift.sinks.tables import DEFAULT_BUCKETS, Database, hash_buckets
 from feedsift.streaming.runner import StreamOptions, load_stream
@@ -42,7 +43,6 @@ def incremental_word_counts(
         added = load.append(postings, new_postings)
         load.upsert(counts, _count_changes(accepted, added, postings.read()), _add_up)
         load.upsert(versions, accepted, _newest)
-        discard(accepted)
 
     return load_stream(uploads, [counts, versions, postings], stage, options)
 
@@ -63,7 +63,7 @@ def _newer_than_known(uploads: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def _count_changes(accepted: DataFrame, added: DataFrame, postings: DataFrame) -> DataFrame:
-    taken_back = postings.join(accepted.select("replaces.file_id"), "file_id", "left_semi")
+    taken_back = rows_with_keys(postings, accepted.select("replaces.file_id"), "file_id")
     plus, minus = (
         rows.select("word", (F.col("count") * sign).alias("count"), F.lit(sign).alias("files"))
         for rows, sign in ((added, 1), (taken_back, -1))

@@ -3,14 +3,18 @@
 import subprocess
 import sys
 from pathlib import Path
+from unittest.mock import create_autospec, patch
 
 import pytest
 
 import feedsift
-from feedsift.cli import main
+from feedsift import scratch
+from feedsift.cli import main, options
+from feedsift.cli.reports import REPORTS
+from feedsift.jobs.routing import route_stored_tweets
 from feedsift.jobs.word_count import read_window_counts
-from feedsift.sinks.tweet_tables import CLASSIFIED_TABLE, GENERAL_TABLE
-from feedsift.sources.datasets import table_path
+from feedsift.sinks.tweet_tables import CLASSIFIED_TABLE, GENERAL_TABLE, RouteTables
+from feedsift.sources.datasets import read_table, table_path
 from feedsift.sources.text import read_lines
 from tests.support.builders import us
 from tests.support.compare import assert_same, stated, tuples
@@ -89,6 +93,7 @@ def test_a_table_goes_from_archive_through_maintenance_to_backup(database, awkwa
     before_deletes = count("compact")
     assert run("apply-delete-notices", *archive, *where, "--table", "compact") == 0
     assert count("compact") < before_deletes
+    assert run("superseded-files", *where, "--table", "compact") == 0
 
     backup = ["--backup", tmp_path / "backup", *where, "--table"]
     assert run("back-up-tweets", *backup, "compact") == 0
@@ -100,6 +105,40 @@ def test_a_table_goes_from_archive_through_maintenance_to_backup(database, awkwa
     assert count("current") == len(set(stated("tweet_rows", awkward_data)["tweet_id"].to_pylist()))
 
 
+@pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.command.name)
+def test_the_options_of_a_report_fit_its_function(spark, small_data, report):
+    command, path = report.command, table_path(small_data, "stored_tweets")
+    needed = [flag for flag, details in command.options.items() if details.get("required")]
+    needed += ["--tweets"] if "--tweets" in command.options else []
+    name, compute = command.name.replace("_", "-"), create_autospec(report.compute)
+    with patch.object(report, "compute", compute), patch.object(options, "deliver"):
+        compute.__doc__ = command.description
+        assert run("report", name, *(f"{flag}={path}" for flag in needed)) == 0
+    compute.assert_called_once()
+
+
+def test_a_report_reads_the_route_tables_by_default(spark, database, small_data, tmp_path):
+    route_stored_tweets(read_table(spark, small_data, "stored_tweets"), RouteTables.open(database))
+    where = ["--database", database.name, "--output", tmp_path / "leads"]
+    assert run("report", "job-seeker-leads", *where) == 0
+    assert_same(spark.read.parquet(str(tmp_path / "leads")), stated("job_seeker_leads", small_data))
+
+
+def test_a_report_on_stored_summaries_is_shown(small_data, tmp_path, capsys):
+    tweets = ["--tweets", table_path(small_data, "stored_tweets")]
+    assert run("report", "daily-author-summaries", *tweets, "--output", tmp_path / "days") == 0
+    assert run("report", "distinct-authors", "--summaries", tmp_path / "days") == 0
+    assert "|row_count|authors|" in capsys.readouterr().out
+
+
+def test_a_report_leaves_nothing_in_the_shared_folder(spark, small_data, tmp_path):
+    source = ["--source", table_path(small_data, "topic_messages")]
+    with patch.object(scratch, "shared_folder", lambda _: str(tmp_path)):
+        assert run("report", "hashtag-pairs", *source, "--output", tmp_path / "pairs") == 0
+    assert [path.name for path in tmp_path.iterdir()] == ["pairs"]
+    assert_same(spark.read.parquet(str(tmp_path / "pairs")), stated("hashtag_pairs", small_data))
+
+
 def test_any_plan_can_be_run_by_name(spark, small_data, tmp_path):
     assert run("run", "feed_gaps", "--data-dir", small_data, "--output", tmp_path / "gaps") == 0
     assert_same(spark.read.parquet(str(tmp_path / "gaps")), stated("feed_gaps", small_data))

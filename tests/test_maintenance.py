@@ -12,6 +12,7 @@ from feedsift.files import Files
 from feedsift.functions.routes import JOB_PHRASE
 from feedsift.jobs.routing import quarantine_rejects, route_stored_tweets
 from feedsift.maintenance import compaction, deletes, merge, recovery, reroute, restore
+from feedsift.maintenance.leftovers import superseded_files
 from feedsift.operators.reconcile import RowsDiffer, diff_rows, require_same_rows
 from feedsift.plans.maintenance import ANY_JOB_RULE
 from feedsift.sinks.backup import write_backup
@@ -56,6 +57,29 @@ def test_a_merge_moves_a_tweet_to_its_new_day_and_spares_other_days(spark, datab
     assert rejects.read().count() == 1
 
 
+def test_a_merge_rewrites_nothing_for_new_or_known_tweets(spark, database, table):
+    before, rejects = set(table.read().inputFiles()), reject_table(database)
+    load = messages(spark, message(payload("0", "old")), message(payload("new")))
+    merge.merge_messages(load, table, rejects)
+    after = set(table.read().inputFiles())
+    merge.merge_messages(load, table, rejects)
+    assert before < after == set(table.read().inputFiles())
+    assert table.read().count() == 4
+
+
+@pytest.mark.parametrize("by_day", [False, True])
+def test_exactly_the_replaced_files_are_listed_as_superseded(spark, database, by_day):
+    table = tweet_table(database, "tweets", by_day)
+    append_once(table, tweets(spark, tweet("0"), tweet("1", seconds=DAY)))
+    before = set(table.read().inputFiles())
+    assert superseded_files(database, "tweets") == []
+    with interrupted_after(Files, "move", 2):
+        edit = messages(spark, message(payload("0", "edited"), 1))
+        merge.merge_messages(edit, table, reject_table(database))
+    superseded = superseded_files(database, "tweets")
+    assert superseded and set(superseded) == before - set(table.read().inputFiles())
+
+
 def test_notices_remove_only_their_authors_tweets_and_keep_them_out(spark, database, table):
     def notice(tweet_id: str, user_id: str) -> tuple:
         status = {"id_str": tweet_id, "user_id_str": user_id}

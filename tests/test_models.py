@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from feedsift import schemas
 from feedsift.models.automation import classify_accounts
 from feedsift.models.forecast import volume_forecast
-from feedsift.models.job_seekers import classify_job_seekers
+from feedsift.models.job_seekers import classify_job_seekers, missed_job_seekers, score_tweets
 from feedsift.models.topics import assign_topics, discover_topics
 from feedsift.models.word_vectors import nearest_neighbours, related_words
 from feedsift.operators.labels import tweet_texts
-from feedsift.sources.datasets import read_table
+from feedsift.sources.datasets import read_table, stream_table
+from feedsift.streaming.runner import append_stream, wait_for
 from tests.support.builders import frame, lines, tweet, tweets
-from tests.support.compare import stated, tuples
+from tests.support.compare import assert_same, stated, tuples
 
 HOUR_US = 3_600_000_000
 
@@ -76,6 +77,18 @@ def test_labels_are_majorities_and_one_class_is_enough_to_train(spark, tmp_path)
     assert quality.auc is None
 
 
+def test_a_stream_is_scored_like_a_batch(spark, medium_data, database, stream_options, tmp_path):
+    model, stored = str(tmp_path / "model"), read_table(spark, medium_data, "stored_tweets")
+    classify_job_seekers(stored, read_table(spark, medium_data, "tweet_labels"), model)
+    missed = missed_job_seekers(stream_table(spark, medium_data, "topic_messages"), model)
+    wait_for(append_stream(missed, database, "missed", stream_options))
+
+    general = spark.createDataFrame(stated("exclude_phrase", medium_data)).drop("timestamp")
+    expected = score_tweets(general, model).where("score >= 0.5").drop("predicted")
+    assert 0 < expected.count() < general.count() / 2
+    assert_same(database.read("missed").drop("timestamp"), expected)
+
+
 @pytest.mark.parametrize("data", ["small_data", "medium_data", "large_data"])
 def test_the_forecast_beats_the_hourly_mean_and_ignores_the_test_hours(spark, request, data):
     data_dir = request.getfixturevalue(data)

@@ -3,12 +3,13 @@
 import pytest
 
 from feedsift import schemas
-from feedsift.files import Files
+from feedsift.files import Files, join
 from feedsift.functions.routes import JOB_PHRASE
 from feedsift.jobs.routing import input_fingerprint, route_batch, route_stream
 from feedsift.operators.rules import with_matching_rules
+from feedsift.sinks.journal import LOADS_FOLDER
 from feedsift.sinks.loads import Load
-from feedsift.sinks.tweet_tables import CLASSIFIED_TABLE, GENERAL_TABLE, RouteTables
+from feedsift.sinks.tweet_tables import CLASSIFIED_TABLE, GENERAL_TABLE, REJECT_TABLE, RouteTables
 from feedsift.sources.datasets import read_table
 from feedsift.streaming.runner import wait_for
 from tests.support.builders import message, messages, payload, tweets
@@ -45,6 +46,16 @@ def test_a_failed_stream_stops_and_then_resumes_exactly(
     assert sizes(routes) == [3, 3, 3]
 
 
+def test_a_stream_logs_its_batches_and_keeps_one_record(database, inbox, stream_options, caplog):
+    for _ in range(3):
+        inbox.deliver(*BATCH, BATCH[1])
+    with caplog.at_level("INFO", "feedsift"):
+        wait_for(route_stream(inbox.stream(), RouteTables.open(database), stream_options))
+    counts = {CLASSIFIED_TABLE: 1, GENERAL_TABLE: 2, REJECT_TABLE: 1}
+    assert caplog.messages == [f"routed {counts}"] * 3
+    assert len(database.files.names(join(database.location, LOADS_FOLDER, "published"))) == 1
+
+
 def test_late_tweets_stay_and_a_backfill_shares_the_tables(spark, database, inbox, stream_options):
     routes = RouteTables.open(database, by_day=True)
     inbox.deliver(message(payload(), published=10**6))

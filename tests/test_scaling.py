@@ -11,14 +11,15 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedsift.operators import joins
 from feedsift.operators.cooccurrence import repeated_pairs
-from feedsift.operators.skew import lookup, with_group_total
+from feedsift.operators.joins import lookup, rows_with_keys, with_group_total
 from feedsift.operators.timeline import with_max_before
 from feedsift.plans.catalog import all_plans
-from feedsift.scratch import discard, materialize, shared_folder
+from feedsift.scratch import discard, materialize, shared_folder, temporary_results
 from feedsift.session import session_settings
 from tests.support.builders import frame
-from tests.support.compare import tuples
+from tests.support.compare import assert_same, stated, tuples
 
 PLAIN_SHUFFLES = {
     "spark.sql.adaptive.enabled": "false",
@@ -40,18 +41,63 @@ def largest_task_share(rows: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
-def test_a_hot_key_is_spread_over_tasks(spark):
-    rows = spark.range(9000).selectExpr("id", "if(id < 8000, 0, id) AS key")
+@pytest.fixture(params=["whole table", "hot keys"])
+def what_is_broadcast(request, monkeypatch) -> None:
+    if request.param == "hot keys":
+        monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 3000)
+        monkeypatch.setattr(joins, "HOT_KEY_RARITY", 100)
+
+
+def test_a_hot_key_is_spread_over_tasks(spark, what_is_broadcast):
+    rows = spark.range(9000, numPartitions=8).selectExpr("id", "if(id < 8000, 0, id) AS key")
     with session_settings(spark, PLAIN_SHUFFLES | {"spark.sql.shuffle.partitions": "16"}):
-        totals = with_group_total(rows, "key", "id", "size")
+        totals = with_group_total(rows, "key", "size")
         assert dict(tuples(totals.groupBy("size").count())) == {8000: 8000, 1: 1000}
         assert largest_task_share(totals.where("size > 0")) < 0.3
 
-        joined = lookup(rows, spark.range(8001).selectExpr("id AS key", "id AS value"), "key", "id")
+        joined = lookup(rows, spark.range(8001).selectExpr("id AS key", "id AS value"), "key")
         assert dict(tuples(joined.groupBy("value").count())) == {0: 8000, 8000: 1}
         assert largest_task_share(joined) < 0.3
 
 
+def test_a_hot_key_without_a_match_is_spread_too(spark, what_is_broadcast):
+    rows = spark.range(9000, numPartitions=8).selectExpr("if(id < 8000, -1, id) AS key")
+    table = spark.range(8001).selectExpr("id AS key", "id AS value")
+    with session_settings(spark, PLAIN_SHUFFLES):
+        joined = lookup(rows, table, "key", "left")
+        assert dict(tuples(joined.groupBy("value").count())) == {None: 8999, 8000: 1}
+        assert largest_task_share(joined) < 0.3
+
+
+def test_a_table_is_probed_for_few_keys_without_a_shuffle(spark, capsys):
+    table = materialize(spark.range(1000))
+    with session_settings(spark, PLAIN_SHUFFLES):
+        found = rows_with_keys(table, frame(spark, [(7,), (7,), (9,)], "id bigint"), "id")
+        assert sorted(tuples(found)) == [(7,), (9,)]
+        found.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "hashpartitioning" not in plan
+    assert "GreaterThanOrEqual(id,7), LessThanOrEqual(id,9)" in plan
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "apply_delete_notices",
+        "merge_new_tweets",
+        "file_keywords",
+        "word_collocations",
+        "hashtag_pairs",
+        "reply_threads",
+    ],
+)
+def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, awkward_data, monkeypatch, name):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    monkeypatch.setattr(joins, "HOT_KEY_RARITY", 10)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same(all_plans()[name](spark, awkward_data), stated(name, awkward_data))
+
+
 @pytest.mark.parametrize("block_sizes", [[], [7], [3, 4]])
 def test_the_running_maximum_does_not_depend_on_the_blocks(spark, block_sizes):
     random = Random(1)
@@ -85,6 +131,12 @@ def test_one_huge_basket_does_not_list_its_pairs(spark):
     assert repeated_pairs(couples.union(everything), "basket", "item").count() == 50_000
 
 
+def test_many_equal_large_baskets_list_their_pairs_once(spark):
+    copies = spark.range(2000 * 200).selectExpr("id div 200 AS basket", "id % 200 AS item")
+    counts = repeated_pairs(copies, "basket", "item").groupBy("baskets", "jaccard").count()
+    assert tuples(counts) == [(2000, 1.0, 200 * 199 // 2)]
+
+
 @pytest.mark.parametrize(
     "name",
     ["filter_phrase", "with_event_time", "feed_health", "most_retweeted", "tag_counts_by_window"],
@@ -123,6 +175,15 @@ def test_only_materialized_results_can_be_discarded(spark, tmp_path):
     assert not Path(file.removeprefix("file://")).exists()
 
 
+def test_temporary_results_are_discarded_even_after_a_failure(spark):
+    lasting = materialize(spark.range(3))
+    with pytest.raises(ZeroDivisionError), temporary_results():
+        (file, *_) = materialize(materialize(lasting).where("id > 0")).inputFiles()
+        raise ZeroDivisionError
+    assert lasting.count() == 3
+    assert not Path(file.removeprefix("file://")).exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock()
     cluster.conf.get.return_value = None
