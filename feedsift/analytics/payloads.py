@@ -56,7 +56,8 @@ def _shape(payload: Column) -> Column:
 
 def _fields_of(shape: str) -> list[tuple[str, str]]:
     root, _ = json.JSONDecoder().raw_decode(shape.lstrip())
-    found, unvisited = set(), list(root.items())
+    found = set()
+    unvisited = list(root.items())
     while unvisited:
         path, value = unvisited.pop()
         # A key may hold half of a surrogate pair, which UTF-8 cannot.

@@ -13,7 +13,7 @@ from feedsift.functions.routes import JOB_PHRASE, JOB_RULE, PhraseRule
 from feedsift.functions.screening import may_contain_words
 from feedsift.functions.text import NON_LETTERS, word_runs, words
 from feedsift.operators.filters import exclude_phrase
-from feedsift.operators.labels import majority_labels, tweet_texts
+from feedsift.operators.labels import labelled_tweets
 from feedsift.operators.rules import with_matching_rules
 from feedsift.operators.tweets import parse_tweets
 from feedsift.scratch import materialize, materialize_and_measure
@@ -81,10 +81,13 @@ def routing_accuracy(
     Each stored tweet whose verdicts have a majority counts once. It is classified if any of its
     rows is.
     """
-    routed = tweets.groupBy("tweet_id").agg(F.bool_or(rule.matches()).alias("classified"))
+
+    def routed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("tweet_id").agg(F.bool_or(rule.matches()).alias("classified"))
+
     classified, label = F.col("classified"), F.col("label")
     hits = F.count_if(classified & label)
-    return routed.join(majority_labels(verdicts), "tweet_id").agg(
+    return labelled_tweets(tweets, verdicts, routed).agg(
         hits.alias("true_positives"),
         F.count_if(classified & ~label).alias("false_positives"),
         F.count_if(~classified & label).alias("false_negatives"),
@@ -109,10 +112,9 @@ def phrase_suggestions(
     A phrase must occur in ``min_positives`` true tweets, in ``min_odds`` times as many true as
     false ones, and in ``min_coverage`` of all true tweets that the rule misses.
     """
-    labelled = tweet_texts(tweets.join(verdicts, "tweet_id", "left_semi"))
     missed, job_seekers = materialize_and_measure(
-        labelled.where(~rule.matches())
-        .join(majority_labels(verdicts), "tweet_id")
+        labelled_tweets(tweets, verdicts)
+        .where(~rule.matches())
         .select("label", words("tweet_txt").alias("words")),
         F.count_if("label"),
     )

@@ -95,7 +95,8 @@ def frequent_words(rows: DataFrame, text: str = "value", share: float = 0.001) -
     """
     cutoff = 0.75 * share
     # A frequent-items sketch that tracks n items is off by at most 3 / n of the total.
-    tracked, reported = F.lit(math.ceil(12 / share)), F.lit(math.ceil(2 / share))
+    tracked = F.lit(math.ceil(12 / share))
+    reported = F.lit(math.ceil(2 / share))
     # Merging in two steps keeps the sketches of all tasks from meeting in one.
     partial = (
         extract_words(rows, text)

@@ -22,7 +22,8 @@ _TRAINING = (
 @command(_TRAINING, TWEET_LABELS.options)
 def classify_job_seekers(spark: SparkSession, args: Namespace) -> None:
     """Learn to recognise job seekers, save the model, and score every tweet."""
-    tweets, verdicts = TWEETS.value(spark, args), TWEET_LABELS.value(spark, args)
+    tweets = TWEETS.value(spark, args)
+    verdicts = TWEET_LABELS.value(spark, args)
     job_seekers.classify_job_seekers(tweets, verdicts, args.model).rows.write.parquet(args.output)
 
 
@@ -44,7 +45,8 @@ def missed_job_seekers(spark: SparkSession, args: Namespace) -> None:
 @command(_TRAINING, ACCOUNT_LABELS.options)
 def classify_accounts(spark: SparkSession, args: Namespace) -> None:
     """Learn to spot automated accounts, save the model, and score every author."""
-    tweets, labels = TWEETS.value(spark, args), ACCOUNT_LABELS.value(spark, args)
+    tweets = TWEETS.value(spark, args)
+    labels = ACCOUNT_LABELS.value(spark, args)
     automation.classify_accounts(tweets, labels, args.model).rows.write.parquet(args.output)
 
 

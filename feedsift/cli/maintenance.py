@@ -21,7 +21,8 @@ _BACKUP = option("--backup", "the folder of CSV files", required=True)
 @command(options.SOURCE, _TABLE, options.REJECTS, options.LOAD_ID, options.RULE)
 def merge_tweets(spark: SparkSession, args: Namespace) -> None:
     """Merge a batch of messages into a table that has one current row per tweet."""
-    messages, database = options.messages(spark, args, False), options.database(spark, args)
+    messages = options.messages(spark, args, False)
+    database = options.database(spark, args)
     table = _maintained_table(database, args)
     rejects = reject_table(database, args.reject_table)
     merge.merge_messages(messages, table, rejects, options.load_id(args, messages))
@@ -37,7 +38,8 @@ def merge_tweets(spark: SparkSession, args: Namespace) -> None:
 )
 def apply_delete_notices(spark: SparkSession, args: Namespace) -> None:
     """Remove from a table the tweets that the delete notices among some messages name."""
-    messages, database = options.messages(spark, args, False), options.database(spark, args)
+    messages = options.messages(spark, args, False)
+    database = options.database(spark, args)
     table = _maintained_table(database, args)
     notices = deletes.notice_table(database, args.notice_table)
     deletes.apply_delete_notices(messages, table, notices)
@@ -96,7 +98,8 @@ def back_up_tweets(spark: SparkSession, args: Namespace) -> None:
 )
 def restore_tweets(spark: SparkSession, args: Namespace) -> None:
     """Append a CSV backup to a tweet table, and quarantine the rows that do not fit."""
-    exported, database = read_backup(spark, args.backup), options.database(spark, args)
+    exported = read_backup(spark, args.backup)
+    database = options.database(spark, args)
     table = tweet_table(database, args.table, args.by_day)
     quarantine = restore.unfit_row_table(database, args.unfit_table)
     restore.restore_tweets(exported, table, quarantine, options.load_id(args, exported))

@@ -49,7 +49,8 @@ class Report:
     def command(self) -> Command:
         """The command, which has the function's name and its docstring for help."""
         groups = (argument.options for argument in (*self._sources, *self._settings.values()))
-        name, description = self.compute.__name__, inspect.getdoc(self.compute).replace("``", "")
+        name = self.compute.__name__
+        description = inspect.getdoc(self.compute).replace("``", "")
         return Command(name, description, self._run, options.combine(*groups, options.RESULT))
 
     def _run(self, spark: SparkSession, args: Namespace) -> None:

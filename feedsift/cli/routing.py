@@ -38,7 +38,8 @@ _FIELD_TABLE = option("--table", "the table to append to", required=True) | opti
 def route_tweets(spark: SparkSession, args: Namespace) -> None:
     """Append each tweet to the classified or the general table, and quarantine other messages."""
     messages = options.messages(spark, args, streaming=not args.bounded)
-    routes, rule = options.route_tables(spark, args), options.rule(args)
+    routes = options.route_tables(spark, args)
+    rule = options.rule(args)
     if args.bounded:
         routing.route_batch(messages, routes, options.load_id(args, messages), rule)
     else:
@@ -86,7 +87,8 @@ def write_fields(spark: SparkSession, args: Namespace) -> None:
 def write_windowed_fields(spark: SparkSession, args: Namespace) -> None:
     """Append chosen fields of streamed tweets, which may read window.start and window.end."""
     tweets = parse_tweets(options.messages(spark, args))
-    fields, target = [Field(*field) for field in args.field], options.stream_target(spark, args)
+    fields = [Field(*field) for field in args.field]
+    target = options.stream_target(spark, args)
     wait_for(field_tables.write_windowed_fields(tweets, fields, *target, args.window))
 
 

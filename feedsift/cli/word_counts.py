@@ -76,7 +76,8 @@ def windowed_word_count(spark: SparkSession, args: Namespace) -> None:
 )
 def streaming_word_count(spark: SparkSession, args: Namespace) -> None:
     """Count the words of streamed tweets, and write each window's files when it closes."""
-    messages, stream = options.messages(spark, args), options.stream(spark, args)
+    messages = options.messages(spark, args)
+    stream = options.stream(spark, args)
     query = jobs.streaming_word_count(
         messages, args.output, stream, args.window, args.shards, args.lateness
     )

@@ -23,7 +23,8 @@ def communities(
     """
     links, total = materialize_and_measure(links.withColumn("weight", F.lit(1)), F.count("*"))
     nodes, modularity = _degrees(links, total)
-    accounts, levels = nodes.select("node").toDF("user_id"), []
+    accounts = nodes.select("node").toDF("user_id")
+    levels = []
     while total:
         grouping = nodes.selectExpr("node", "degree", "node AS group")
         for sweep in range(sweeps):

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedsift.operators.joins import salt, with_group_total
+from feedsift.operators.joins import with_group_total
 from feedsift.scratch import cached, discard, materialize_and_measure
 from feedsift.session import session_settings, shuffle_width
 
@@ -56,7 +56,7 @@ class _Lanes:
     """The join key of edges and scores: the source, and for the edges of a hub also a lane."""
 
     def __init__(self, edges: DataFrame, hub_degree: int):
-        self._spark = edges.sparkSession
+        self._lanes = shuffle_width(edges.sparkSession)
         hubs = edges.where(F.col("degree") > hub_degree).select("source", "degree").distinct()
         self._hubs = [hub.source for hub in hubs.orderBy(F.desc("degree")).take(_MOST_HUBS)]
         self._is_hub = F.col("source").isin(self._hubs)
@@ -65,7 +65,7 @@ class _Lanes:
     def arrange(self, edges: DataFrame) -> DataFrame:
         """Partition and sort edges by the key."""
         if self._hubs:
-            lane = F.when(self._is_hub, salt(self._spark, "target")).otherwise(0)
+            lane = F.when(self._is_hub, F.pmod(F.hash("target"), self._lanes)).otherwise(0)
             edges = edges.withColumn("lane", lane)
         return edges.repartition(*self.key).sortWithinPartitions(*self.key)
 
@@ -73,7 +73,7 @@ class _Lanes:
         """Repeat the score of a hub for each of its lanes."""
         if not self._hubs:
             return scores
-        last = self._is_hub.cast("int") * (shuffle_width(self._spark) - 1)
+        last = self._is_hub.cast("int") * (self._lanes - 1)
         return scores.withColumn("lane", F.explode(F.sequence(F.lit(0), last)))
 
 

@@ -65,7 +65,8 @@ def _climb(replies: DataFrame) -> DataFrame:
                 F.coalesce("next_rooted", F.lit(True)).alias("rooted"),
             )
         )
-        previous, left_before = state, left
+        previous = state
+        left_before = left
         state, left = materialize_and_measure(jumped.unionByName(state.where("rooted")), climbing)
         discard(previous)
     return state

@@ -84,7 +84,8 @@ def _bytes_per_row(stored: DataFrame) -> float:
 def _lay_out(target: Table, rows: DataFrame, files: Mapping[str, int]) -> DataFrame:
     """Give every output file a task of its own, with its rows in time order."""
     partition = target.partition_name()
-    names, counts = F.lit(list(files)), list(files.values())
+    names = F.lit(list(files))
+    counts = list(files.values())
     firsts = list(accumulate(counts[:-1], initial=0))
     first_file = F.map_from_arrays(names, F.lit(firsts))[partition]
     file_count = F.map_from_arrays(names, F.lit(counts))[partition]

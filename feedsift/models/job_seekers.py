@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from feedsift.functions.routes import JOB_RULE, PhraseRule
 from feedsift.functions.text import word_runs, words
 from feedsift.models import scoring
-from feedsift.operators.labels import majority_labels, tweet_texts
+from feedsift.operators.labels import labelled_tweets, majority_labels, tweet_texts
 from feedsift.operators.tweets import parse_tweets, tweet_rows
 from feedsift.scratch import materialize
 
@@ -15,13 +15,9 @@ from feedsift.scratch import materialize
 _FEATURES = 1 << 17
 
 
-def classify_job_seekers(tweets: DataFrame, verdicts: DataFrame, model_path: str) -> scoring.Scored:
-    """Train on the labels that are not held out, save the model, and score every tweet with it."""
-    labelled = materialize(
-        tweet_texts(tweets)
-        .join(majority_labels(verdicts), "tweet_id", "left")
-        .select("tweet_id", "tweet_txt", "label", scoring.split().alias("split"))
-    )
+def train_model(tweets: DataFrame, verdicts: DataFrame, model_path: str) -> scoring.Quality:
+    """Train on the labels that are not held out, save the model, and test it on the others."""
+    labelled = materialize(labelled_tweets(tweets, verdicts).withColumn("split", scoring.split()))
     scoring.train(
         _with_terms(labelled),
         HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True),
@@ -31,8 +27,19 @@ def classify_job_seekers(tweets: DataFrame, verdicts: DataFrame, model_path: str
         standardization=False,
         maxIter=15,
     )
-    scored = score_tweets(labelled, model_path).drop("tweet_txt")
-    return scoring.Scored(scored, scoring.report_quality(scored, "job seeker classifier"))
+    held_out = labelled.where(F.col("split") == scoring.TEST)
+    return scoring.report_quality(score_tweets(held_out, model_path), "job seeker classifier")
+
+
+def classify_job_seekers(tweets: DataFrame, verdicts: DataFrame, model_path: str) -> scoring.Scored:
+    """Train and save a model, and score every tweet with it, labelled or not."""
+    quality = train_model(tweets, verdicts, model_path)
+    texts = (
+        tweet_texts(tweets)
+        .join(majority_labels(verdicts), "tweet_id", "left")
+        .select("tweet_id", "tweet_txt", "label", scoring.split().alias("split"))
+    )
+    return scoring.Scored(score_tweets(texts, model_path).drop("tweet_txt"), quality)
 
 
 def score_tweets(tweets: DataFrame, model_path: str) -> DataFrame:

@@ -74,9 +74,11 @@ def report_quality(scored: DataFrame, name: str) -> Quality:
     positives = negatives = hits = flagged = won_pairs = 0
     for step, true, false in sorted(histogram.collect()):
         won_pairs += true * (negatives + false / 2)
-        positives, negatives = positives + true, negatives + false
+        positives = positives + true
+        negatives = negatives + false
         if step >= THRESHOLD * _SCORE_STEPS:
-            hits, flagged = hits + true, flagged + true + false
+            hits = hits + true
+            flagged = flagged + true + false
     quality = Quality(
         positives,
         negatives,

@@ -8,7 +8,7 @@ only about pairs that could reach a count of two.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedsift.operators.joins import broadcast_if_small, lookup, salt
+from feedsift.operators.joins import broadcast_if_small, lookup, salted_join
 from feedsift.scratch import materialize
 from feedsift.session import shuffle_width
 
@@ -49,7 +49,8 @@ def _large_baskets(contents: DataFrame, small_basket: int) -> DataFrame | None:
     sizes = contents.groupBy("basket").count().where(F.col("count") > small_basket)
     if sizes.isEmpty():
         return None
-    sizes, limit = materialize(sizes), small_basket
+    sizes = materialize(sizes)
+    limit = small_basket
     while sizes.where(F.col("count") > limit).count() > limit:
         limit *= 2
     return broadcast_if_small(sizes.where(F.col("count") > limit).select("basket"))
@@ -88,14 +89,8 @@ def _add_large_baskets(listed: DataFrame, large: DataFrame) -> DataFrame:
 
 def _unlisted_candidates(holders: DataFrame) -> DataFrame:
     """A pair that no small basket holds needs two large ones, and so does each of its items."""
-    spark = holders.sparkSession
     shared = holders.where(F.size("holders") > 1).select("member", F.explode("holders"))
-    every_lane = F.explode(F.sequence(F.lit(0), F.lit(shuffle_width(spark) - 1)))
-    firsts = shared.toDF("a", "basket").withColumn("lane", salt(spark, "a"))
-    seconds = shared.toDF("b", "basket").withColumn("lane", every_lane)
-    return (
-        firsts.repartition(shuffle_width(spark), "basket", "lane")
-        .join(seconds, ["basket", "lane"])
-        .where(F.col("a") < F.col("b"))
-        .select("a", "b")
-    )
+    # Few rows make many pairs here, so they are dealt out among all tasks however small they are.
+    firsts = shared.toDF("a", "basket").repartition(shuffle_width(holders.sparkSession), "a")
+    pairs = salted_join(firsts, shared.toDF("b", "basket"), "basket")
+    return pairs.where(F.col("a") < F.col("b")).select("a", "b")

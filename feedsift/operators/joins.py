@@ -3,7 +3,7 @@
 Nothing here is broadcast on an estimate: a side is first stored, and then its files are measured.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedsift.scratch import materialize, materialize_and_measure, stored_bytes
@@ -15,6 +15,8 @@ BROADCAST_LIMIT_BYTES = 10 << 20
 # A key is hot if it holds at least one in this many rows. So at most this many keys are hot.
 HOT_KEY_RARITY = 100_000
 
+_MOST_LANES = 128
+
 
 def fits_broadcast(stored: DataFrame) -> bool:
     """Whether a materialized result is small enough to be sent to every executor."""
@@ -27,9 +29,19 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
-def salt(spark: SparkSession, *columns: str) -> Column:
-    """A repeatable number that spreads rows over the width of a shuffle by their values."""
-    return F.pmod(F.xxhash64(*columns), F.lit(shuffle_width(spark))).cast("int")
+def salted_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """An inner join that reads ``rows`` only once, so that they may be a stream.
+
+    A small table is broadcast. A large one is copied into several lanes, and the rows of each input
+    task take one of them, so that no key gathers in a single task.
+    """
+    table = materialize(table)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key)
+    lanes = min(_MOST_LANES, shuffle_width(rows.sparkSession))
+    salted = rows.withColumn("_lane", F.spark_partition_id() % lanes)
+    copied = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    return salted.join(copied.hint("merge"), [key, "_lane"]).drop("_lane")
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:

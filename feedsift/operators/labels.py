@@ -1,8 +1,13 @@
 """One text and one label for each tweet, from stored rows and from people's verdicts."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedsift.operators.joins import fits_broadcast
+from feedsift.scratch import materialize
+
 
 def tweet_texts(tweets: DataFrame) -> DataFrame:
     """Each ``tweet_id`` with one ``tweet_txt``: the greatest, where it was stored with several."""
@@ -21,3 +26,20 @@ def majority_labels(verdicts: DataFrame) -> DataFrame:
         .where(F.col("balance") != 0)
         .select("tweet_id", (F.col("balance") > 0).alias("label"), "holdout")
     )
+
+
+def labelled_tweets(
+    tweets: DataFrame,
+    verdicts: DataFrame,
+    per_tweet: Callable[[DataFrame], DataFrame] = tweet_texts,
+) -> DataFrame:
+    """The stored tweets that have a ``label``, reduced by ``per_tweet`` to one row for each id.
+
+    Few labels pick their rows out before any shuffle. Many are joined only after the reduction,
+    when no id can be hot any more.
+    """
+    labels = materialize(majority_labels(verdicts))
+    if fits_broadcast(labels):
+        labels = F.broadcast(labels)
+        tweets = tweets.join(labels, "tweet_id", "left_semi")
+    return per_tweet(tweets).join(labels, "tweet_id")

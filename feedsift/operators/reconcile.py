@@ -21,7 +21,8 @@ def compare_rows(expected: DataFrame, actual: DataFrame) -> DataFrame:
     """
     if dict(expected.dtypes) != dict(actual.dtypes):
         raise ValueError(f"cannot compare rows of {expected.dtypes} with rows of {actual.dtypes}")
-    columns, surplus = expected.columns, F.col("_surplus")
+    columns = expected.columns
+    surplus = F.col("_surplus")
     signed = expected.withColumn("_surplus", F.lit(-1)).unionByName(
         actual.withColumn("_surplus", F.lit(1))
     )

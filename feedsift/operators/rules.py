@@ -65,7 +65,8 @@ def _scan_for_phrases(phrases: DataFrame, text: str) -> Column:
             automaton.add_word(phrase, rule_positions)
         automaton.make_automaton()
         for texts in batches:
-            found, offsets = [], [0]
+            found = []
+            offsets = [0]
             for each in texts.to_pylist():
                 found.extend({hit for _, hits in automaton.iter(each or "") for hit in hits})
                 offsets.append(len(found))

@@ -32,7 +32,8 @@ def with_max_before(
     earlier = Window.orderBy(position).rangeBetween(Window.unboundedPreceding, -1)
     if not block_sizes:
         return rows.withColumn(name, F.max(value).over(earlier))
-    block, carried = f"_block_{len(block_sizes)}", f"_carried_{len(block_sizes)}"
+    block = f"_block_{len(block_sizes)}"
+    carried = f"_carried_{len(block_sizes)}"
     blocked = rows.withColumn(block, floor_divide(F.col(position), block_sizes[0]))
     summary = blocked.groupBy(block).agg(F.max(value).alias(value))
     before_block = with_max_before(summary, block, value, carried, block_sizes[1:]).drop(value)

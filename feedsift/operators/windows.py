@@ -60,7 +60,8 @@ def restamp_tweets(messages: DataFrame, size: timedelta = TWEET_WINDOW) -> DataF
     as_text = F.coalesce(
         string_at(document, "timestamp_ms"), long_at(document, "timestamp_ms").cast("string")
     )
-    payload_ms, message_ms = F.col("payload_ms"), F.unix_millis("timestamp")
+    payload_ms = F.col("payload_ms")
+    message_ms = F.unix_millis("timestamp")
     as_number = F.when(matches_whole(stated, "[0-9]{1,13}"), stated.try_cast("bigint"))
     timed = parse_tweets(messages).withColumn("stated", as_text).withColumn("payload_ms", as_number)
     return with_event_time(timed, F.coalesce(payload_ms, message_ms), "event_ts").select(

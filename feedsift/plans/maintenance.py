@@ -29,10 +29,12 @@ def diff_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_new_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the topic, in two loads, into a table of current tweets, and show what changed."""
     work = Workspace(spark, data_dir)
-    table, rejects = tweet_table(work.database, "tweets", by_day=True), reject_table(work.database)
+    table = tweet_table(work.database, "tweets", by_day=True)
+    rejects = reject_table(work.database)
     start = merge.current_versions(work.read("stored_tweets"))
     append_once(table, table.clustered(start))
-    messages, received = work.read("topic_messages"), F.col("received_ts")
+    messages = work.read("topic_messages")
+    received = F.col("received_ts")
     (halfway_us,) = messages.agg(F.percentile_approx(F.unix_micros(received), 0.5, 100)).first()
     halfway = F.timestamp_micros(F.lit(halfway_us).cast("bigint"))
     for load in (messages.where(received <= halfway), messages.where(received > halfway)):
@@ -45,7 +47,8 @@ def apply_delete_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     table = tweet_table(work.database, "tweets", by_day=True)
     append_once(table, table.clustered(work.read("stored_tweets")))
-    messages, notices = work.read("topic_messages"), deletes.notice_table(work.database)
+    messages = work.read("topic_messages")
+    notices = deletes.notice_table(work.database)
     deletes.apply_delete_notices(messages, table, notices)
     deletes.append_unless_deleted(tweet_rows(parse_tweets(messages)), table, notices)
     return table.read()

@@ -10,16 +10,17 @@ from feedsift.sources.datasets import read_table
 def job_seeker_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every stored tweet by how likely its author is to want a job."""
     work = Workspace(spark, data_dir)
-    tweets, verdicts = work.read("stored_tweets"), work.read("tweet_labels")
+    tweets = work.read("stored_tweets")
+    verdicts = work.read("tweet_labels")
     return job_seekers.classify_job_seekers(tweets, verdicts, work.path("model")).rows
 
 
 def missed_job_seekers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the job seeker model, then stream the topic and store what only the model catches."""
     work = Workspace(spark, data_dir)
-    tweets, verdicts = work.read("stored_tweets"), work.read("tweet_labels")
-    labelled = tweets.join(verdicts, "tweet_id", "left_semi")
-    job_seekers.classify_job_seekers(labelled, verdicts, work.path("model"))
+    tweets = work.read("stored_tweets")
+    verdicts = work.read("tweet_labels")
+    job_seekers.train_model(tweets, verdicts, work.path("model"))
     missed = job_seekers.missed_job_seekers(work.message_stream(), work.path("model"))
     return work.store(missed, "missed_job_seekers")
 
@@ -27,7 +28,8 @@ def missed_job_seekers(spark: SparkSession, data_dir: str) -> DataFrame:
 def automated_account_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every author by how likely a program is to post for them."""
     work = Workspace(spark, data_dir)
-    tweets, labels = work.read("stored_tweets"), work.read("account_labels")
+    tweets = work.read("stored_tweets")
+    labels = work.read("account_labels")
     return automation.classify_accounts(tweets, labels, work.path("model")).rows
 
 

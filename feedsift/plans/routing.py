@@ -74,7 +74,8 @@ def route_tweets_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into one table for each category of the routing rules, and return all."""
     work = Workspace(spark, data_dir)
-    messages, rules = work.message_stream(), work.read("routing_rules")
+    messages = work.message_stream()
+    rules = work.read("routing_rules")
     wait_for(rule_routing.route_by_rules(messages, rules, work.database, work.stream_options))
     return rule_routing.read_routed_tweets(work.database)
 
@@ -101,7 +102,8 @@ def project_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write details of each of the topic's tweets to a table that a list of fields defines."""
-    work, document = Workspace(spark, data_dir), F.col("document")
+    work = Workspace(spark, data_dir)
+    document = F.col("document")
     details = [
         Field("tweet_id", "string", "tweet_id"),
         Field("timestamp", "timestamp", "timestamp"),
@@ -119,7 +121,8 @@ def write_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_windowed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic's tweets, each with its place in its 20-second window, into a table."""
-    work, table = Workspace(spark, data_dir), "windowed_tweets"
+    work = Workspace(spark, data_dir)
+    table = "windowed_tweets"
     placement = [
         Field("tweet_id", "string", "tweet_id"),
         Field("user_id", "string", "user_id"),
@@ -128,7 +131,8 @@ def write_windowed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
         Field("window_end", "timestamp", "window.end"),
         Field("offset_ms", "bigint", "unix_millis(timestamp) - unix_millis(window.start)"),
     ]
-    parsed, options = tweets.parse_tweets(work.message_stream()), work.stream_options
+    parsed = tweets.parse_tweets(work.message_stream())
+    options = work.stream_options
     wait_for(field_tables.write_windowed_fields(parsed, placement, work.database, table, options))
     return work.database.read(table)
 

@@ -39,7 +39,8 @@ def window_panes(spark: SparkSession, data_dir: str) -> DataFrame:
 def allow_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic, set aside tweets that are too late, and list all that came late."""
     work = Workspace(spark, data_dir)
-    messages, database = work.message_stream(), work.database
+    messages = work.message_stream()
+    database = work.database
     wait_for(windows.allow_lateness(messages, database, "tweets", "dropped", work.stream_options))
     return (
         database.read("tweets")
@@ -51,7 +52,8 @@ def allow_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic as it was received and store the first delivery of each message."""
-    work, table = Workspace(spark, data_dir), "messages"
+    work = Workspace(spark, data_dir)
+    table = "messages"
     messages = work.ordered_messages("received_ts")
     wait_for(redeliveries.drop_redeliveries(messages, work.database, table, work.stream_options))
     return work.database.read(table).drop("ordering_key")
@@ -59,7 +61,8 @@ def drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_route_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic and keep running word totals for each route."""
-    work, table = Workspace(spark, data_dir), "word_totals"
+    work = Workspace(spark, data_dir)
+    table = "word_totals"
     messages = work.message_stream()
     wait_for(totals.running_route_word_counts(messages, work.database, table, work.stream_options))
     return work.database.read(table).select("route", "word", "count", "last_seen")
@@ -67,7 +70,8 @@ def running_route_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliding_route_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic and keep the job seekers' share of every ten minutes."""
-    work, table = Workspace(spark, data_dir), "rates"
+    work = Workspace(spark, data_dir)
+    table = "rates"
     messages = work.message_stream()
     wait_for(totals.sliding_route_rates(messages, work.database, table, work.stream_options))
     return work.database.read(table).drop("day")
@@ -75,7 +79,8 @@ def sliding_route_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def author_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic as it was received and keep each author's latest profile."""
-    work, table = Workspace(spark, data_dir), "profiles"
+    work = Workspace(spark, data_dir)
+    table = "profiles"
     messages = work.ordered_messages("received_ts")
     wait_for(totals.author_profiles(messages, work.database, table, work.stream_options))
     return work.database.read(table).select(
@@ -85,7 +90,8 @@ def author_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the uploads and keep the word counts of each path's current version."""
-    work, table = Workspace(spark, data_dir), "word_counts"
+    work = Workspace(spark, data_dir)
+    table = "word_counts"
     stream = stream_table(spark, data_dir, "text_files")
     options = StreamOptions(work.path("checkpoint"))
     wait_for(uploads.incremental_word_counts(stream, work.database, table, options))
@@ -94,7 +100,8 @@ def incremental_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def author_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic in publish order and store each author's bursts of activity as they end."""
-    work, table = Workspace(spark, data_dir), "sessions"
+    work = Workspace(spark, data_dir)
+    table = "sessions"
     messages = work.ordered_messages("publish_ts", closed=True)
     query = authors.author_sessions(
         messages, work.database, table, work.stream_options, lateness=timedelta(0)
@@ -119,7 +126,8 @@ def new_job_seeker_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replies_to_job_seekers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic in publish order and store how each classified tweet was answered."""
-    work, table = Workspace(spark, data_dir), "answers"
+    work = Workspace(spark, data_dir)
+    table = "answers"
     messages = work.ordered_messages("publish_ts", closed=True)
     wait_for(replies.replies_to_job_seekers(messages, work.database, table, work.stream_options))
     return work.database.read(table)

@@ -65,7 +65,8 @@ def filter_regex(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spread_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the uploaded texts with a repeatable random time within one hour."""
-    lines, end = _numbered_lines(spark, data_dir), SPREAD_START + HOUR
+    lines = _numbered_lines(spark, data_dir)
+    end = SPREAD_START + HOUR
     return windows.spread_event_time(lines, SPREAD_START, end, key=["file_id", "line_number"])
 
 

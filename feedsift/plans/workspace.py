@@ -54,7 +54,7 @@ class Workspace:
         messages = self.read("topic_messages")
         if closed:
             messages = messages.unionByName(end_of_input(self._spark))
-        return replay(messages, [time, "message_id"], self.path("topic"))
+        return replay(messages, [time, "message_id", "received_ts"], self.path("topic"))
 
     def text_files(self, table: str = "text_files", column: str = "file_text") -> str:
         """A glob of text files that hold the texts of a table, line for line."""

@@ -84,7 +84,8 @@ class Database:
         ``partition_by`` derives further, trailing columns from the schema's. Their values must be
         dates, numbers or plain words.
         """
-        name, partition_by = name.lower(), dict(partition_by or {})
+        name = name.lower()
+        partition_by = dict(partition_by or {})
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         columns = [(column.name, column.dataType.simpleString()) for column in schema]
         if partition_by:
@@ -139,7 +140,8 @@ class Database:
             definition = json.loads(self.files.read_text(path))
             self._create(table, **definition)
             depth = len(definition["partition_by"])
-            home, rewrites = join(self.location, table), self.rewrites_folder(table)
+            home = join(self.location, table)
+            rewrites = self.rewrites_folder(table)
             folders = {part: join(home, part) for part in self.files.descend(home, depth)}
             for rewrite in self.files.descend(rewrites, depth + 1):
                 folders[rewrite.rpartition("/")[0]] = join(rewrites, rewrite)

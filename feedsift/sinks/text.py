@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from feedsift.files import Files
 from feedsift.functions.times import period_index, period_start, time_label
+from feedsift.session import shuffle_width
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -61,8 +62,7 @@ def write_window_files(
     if shards is None:
         by_window = by_window.hint("rebalance", "period")
     else:
-        shard = F.pmod(F.xxhash64("value"), F.lit(_checked(shards)))
-        by_window = by_window.repartition("period", shard)
+        by_window = _deal_to_shards(by_window, _checked(shards))
     bounds = [time_label(period_start(F.col("period") + step, size)) for step in (0, 1)]
     (
         by_window.select("value", F.concat_ws("-", *bounds).alias("window"))
@@ -74,6 +74,14 @@ def write_window_files(
     )
 
 
+def _deal_to_shards(lines: DataFrame, shards: int) -> DataFrame:
+    """Send the lines of each ``period`` to so many different tasks, even if they are all equal."""
+    tasks = shuffle_width(lines.sparkSession)
+    shard = F.pmod(F.xxhash64("value", F.spark_partition_id()), F.lit(shards))
+    task = F.pmod(F.col("period") * shards + shard, F.lit(tasks)).cast("int")
+    return lines.withColumn("task", task).repartitionById(tasks, "task")
+
+
 def _require_only_text_output(spark: SparkSession, folder: str) -> None:
     for name in Files(spark, folder).all_names(folder):
         if not _TEXT_OUTPUT.fullmatch(name):

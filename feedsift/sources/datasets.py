@@ -40,7 +40,8 @@ def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     A table that fits one row group would keep a single core busy, so it is dealt out first.
     """
-    rows, size = read_table(spark, data_dir, name), table_bytes(spark, data_dir, name)
+    rows = read_table(spark, data_dir, name)
+    size = table_bytes(spark, data_dir, name)
     tasks = min(spark.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
     return rows.repartition(tasks) if tasks > 1 and size <= SPLIT_BYTES else rows
 
@@ -48,7 +49,8 @@ def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream, straight from its files, in batches of a few splits for each core."""
     batch_bytes = SPLIT_BYTES * SPLITS_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism
-    path, options = table_path(data_dir, name), {"maxBytesPerTrigger": str(batch_bytes)}
+    path = table_path(data_dir, name)
+    options = {"maxBytesPerTrigger": str(batch_bytes)}
     return read_files(spark, path, TABLE_SCHEMAS[name], streaming=True, options=options)
 
 

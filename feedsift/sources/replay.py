@@ -42,7 +42,13 @@ def replay(
     spark = rows.sparkSession
     splits = max(1, rows.rdd.getNumPartitions())
     per_batch = min(splits, SPLITS_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism)
-    rows.repartitionByRange(max(splits, min_batches * per_batch), *order_by).write.parquet(folder)
+    # The number of its input split breaks a row's ties, so that copies need not share one range.
+    (
+        rows.withColumn("_split", F.spark_partition_id())
+        .repartitionByRange(max(splits, min_batches * per_batch), *order_by, "_split")
+        .drop("_split")
+        .write.parquet(folder)
+    )
     reader = spark.readStream.schema(rows.schema)
     # Where the storage cannot date files, a single batch is the only order that is safe.
     if _date_files_in_order(Files(spark, folder), folder):

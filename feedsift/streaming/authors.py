@@ -12,9 +12,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from feedsift.functions.routes import JOB_RULE, PhraseRule
 from feedsift.functions.times import HOUR, interval, millis
+from feedsift.operators.joins import broadcast_if_small, salted_join
 from feedsift.operators.tweets import classified_tweets, parse_tweets, tweet_rows
 from feedsift.schemas import TWEET_COLUMNS
-from feedsift.scratch import materialize
 from feedsift.session import session_settings
 from feedsift.sinks.tables import Database
 from feedsift.streaming.clock import EVENT_TIME, watermarked_tweets
@@ -65,11 +65,14 @@ def author_sessions(
 
 
 def watched_account_tweets(messages: DataFrame, watch_list: DataFrame) -> DataFrame:
-    """The tweets of accounts that were watched when they posted, once for each ``segment``."""
+    """The tweets of accounts that were watched when they posted, once for each ``segment``.
+
+    An entry counts from ``added_ts`` until before ``removed_ts``. The list is read once, so a
+    stream must be started again to see changes to it.
+    """
     posted = F.unix_micros("timestamp")
     return (
-        tweet_rows(parse_tweets(messages))
-        .join(_watch_periods(watch_list), "user_id")
+        salted_join(tweet_rows(parse_tweets(messages)), _watch_periods(watch_list), "user_id")
         .where((posted >= F.col("from_us")) & (posted < F.col("until_us")))
         .select(*TWEET_COLUMNS, "segment")
     )
@@ -108,35 +111,35 @@ def job_seeker_alerts(
     if wait_ms < 1:
         raise ValueError(f"the wait between alerts must be positive, not {wait}")
 
-    def raise_alerts(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
-        times = merge_instants(chunks, ["user_id"])[tuple(key)].instants
-        number, not_before = state.get if state.exists else (0, int(times[0]))
-        alerts = []
-        while (position := np.searchsorted(times, not_before)) < len(times):
-            number, not_before = number + 1, int(times[position]) + wait_ms
-            alerts.append((*key, number, times[position]))
-        if alerts:
-            state.update((number, not_before))
-            yield pd.DataFrame(alerts, columns=["user_id", "alert_number", "alert_ms"])
-
-    seekers = stored_tweets.where(rule.matches()).select("user_id").distinct()
-    known = materialize(seekers).withColumn("known", F.lit(True))
-    classified = classified_tweets(messages, rule)
-    return (
-        pack_instants(classified.withColumn("instant", F.unix_millis("timestamp")), ["user_id"])
+    times = classified_tweets(messages, rule).withColumn("instant", F.unix_millis("timestamp"))
+    alerts = (
+        pack_instants(times, ["user_id"])
         .groupBy("user_id")
         .applyInPandasWithState(
-            raise_alerts,
+            lambda key, chunks, state: _raise_alerts(key, chunks, state, wait_ms),
             "user_id string, alert_number int, alert_ms bigint",
             "alert_number int, not_before_ms bigint",
             "append",
             GroupStateTimeout.NoTimeout,
         )
-        .join(known, "user_id", "left")
-        .select(
-            "user_id",
-            "alert_number",
-            F.timestamp_millis("alert_ms").alias("alert_ts"),
-            F.col("known").isNotNull().alias("known"),
-        )
+        # This must precede the join: Spark 4.1 cannot shuffle a state function's rows unprojected.
+        .select("user_id", "alert_number", F.timestamp_millis("alert_ms").alias("alert_ts"))
     )
+    seekers = stored_tweets.where(rule.matches()).select("user_id").distinct()
+    known = broadcast_if_small(seekers.withColumn("known", F.lit(True)))
+    return alerts.join(known, "user_id", "left").fillna({"known": False})
+
+
+def _raise_alerts(
+    key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState, wait_ms: int
+) -> Iterator[pd.DataFrame]:
+    times = merge_instants(chunks, key=[])[()].instants
+    number, not_before = state.get if state.exists else (0, int(times[0]))
+    alerts = []
+    while (position := np.searchsorted(times, not_before)) < len(times):
+        number += 1
+        not_before = int(times[position]) + wait_ms
+        alerts.append((*key, number, times[position]))
+    if alerts:
+        state.update((number, not_before))
+        yield pd.DataFrame(alerts, columns=["user_id", "alert_number", "alert_ms"])

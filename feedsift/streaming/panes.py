@@ -63,7 +63,8 @@ class _OpenWindow:
 
     def advance(self, received: Histogram, watermark: int, timing: _Timing) -> Iterator[tuple]:
         """Take in the times at which rows were received, and yield each pane that is due."""
-        end, expiry = self.start + timing.size, self.expiry(timing)
+        end = self.start + timing.size
+        expiry = self.expiry(timing)
         # The clock never runs backwards: a row that is out of order counts as arriving now.
         now = max(self.clock, watermark)
         arrivals = np.maximum(received.instants, now)
@@ -83,7 +84,8 @@ class _OpenWindow:
                 return
             kind = "EARLY" if self.fire_at < end else "ON_TIME" if self.fire_at == end else "LATE"
             yield self.start, self.route, self.next_index, kind, self.held
-            self.next_index, self.held = self.next_index + 1, 0
+            self.next_index = self.next_index + 1
+            self.held = 0
             self.fire_at = end if kind == "EARLY" else None
 
 
@@ -116,7 +118,8 @@ def window_panes(
 def _packed_arrivals(
     messages: DataFrame, size: timedelta, lateness: timedelta, rule: PhraseRule
 ) -> DataFrame:
-    start, arrival = period_index("publish_ts", size) * micros(size), F.unix_micros("received_ts")
+    start = period_index("publish_ts", size) * micros(size)
+    arrival = F.unix_micros("received_ts")
     counted = has_required_fields() & (arrival < start + micros(size + lateness))
     arrivals = with_tweet_fields(messages).select(
         F.when(counted, start).alias("start"),

@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from feedsift import schemas
 from feedsift.models.automation import classify_accounts
 from feedsift.models.forecast import volume_forecast
-from feedsift.models.job_seekers import classify_job_seekers, missed_job_seekers, score_tweets
+from feedsift.models.job_seekers import (
+    classify_job_seekers,
+    missed_job_seekers,
+    score_tweets,
+    train_model,
+)
 from feedsift.models.topics import assign_topics, discover_topics
 from feedsift.models.word_vectors import nearest_neighbours, related_words
 from feedsift.operators.labels import tweet_texts
@@ -79,7 +84,7 @@ def test_labels_are_majorities_and_one_class_is_enough_to_train(spark, tmp_path)
 
 def test_a_stream_is_scored_like_a_batch(spark, medium_data, database, stream_options, tmp_path):
     model, stored = str(tmp_path / "model"), read_table(spark, medium_data, "stored_tweets")
-    classify_job_seekers(stored, read_table(spark, medium_data, "tweet_labels"), model)
+    train_model(stored, read_table(spark, medium_data, "tweet_labels"), model)
     missed = missed_job_seekers(stream_table(spark, medium_data, "topic_messages"), model)
     wait_for(append_stream(missed, database, "missed", stream_options))
 

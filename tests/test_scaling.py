@@ -11,13 +11,16 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedsift.functions.times import MINUTE
 from feedsift.operators import joins
 from feedsift.operators.cooccurrence import repeated_pairs
-from feedsift.operators.joins import lookup, rows_with_keys, with_group_total
+from feedsift.operators.joins import lookup, rows_with_keys, salted_join, with_group_total
 from feedsift.operators.timeline import with_max_before
 from feedsift.plans.catalog import all_plans
 from feedsift.scratch import discard, materialize, shared_folder, temporary_results
 from feedsift.session import session_settings
+from feedsift.sinks.text import write_window_files
+from feedsift.sources.replay import replay
 from tests.support.builders import frame
 from tests.support.compare import assert_same, stated, tuples
 
@@ -49,15 +52,16 @@ def what_is_broadcast(request, monkeypatch) -> None:
 
 
 def test_a_hot_key_is_spread_over_tasks(spark, what_is_broadcast):
-    rows = spark.range(9000, numPartitions=8).selectExpr("id", "if(id < 8000, 0, id) AS key")
+    rows = spark.range(9000, numPartitions=16).selectExpr("id", "if(id < 8000, 0, id) AS key")
     with session_settings(spark, PLAIN_SHUFFLES | {"spark.sql.shuffle.partitions": "16"}):
         totals = with_group_total(rows, "key", "size")
         assert dict(tuples(totals.groupBy("size").count())) == {8000: 8000, 1: 1000}
         assert largest_task_share(totals.where("size > 0")) < 0.3
 
-        joined = lookup(rows, spark.range(8001).selectExpr("id AS key", "id AS value"), "key")
-        assert dict(tuples(joined.groupBy("value").count())) == {0: 8000, 8000: 1}
-        assert largest_task_share(joined) < 0.3
+        for join in (lookup, salted_join):
+            joined = join(rows, spark.range(8001).selectExpr("id AS key", "id AS value"), "key")
+            assert dict(tuples(joined.groupBy("value").count())) == {0: 8000, 8000: 1}
+            assert largest_task_share(joined) < 0.3
 
 
 def test_a_hot_key_without_a_match_is_spread_too(spark, what_is_broadcast):
@@ -69,6 +73,14 @@ def test_a_hot_key_without_a_match_is_spread_too(spark, what_is_broadcast):
         assert largest_task_share(joined) < 0.3
 
 
+def test_copies_of_one_row_are_spread_over_shards_and_replay_files(spark, tmp_path):
+    copies = spark.range(0, 6400, 1, 64).selectExpr("'x' AS value", "timestamp_seconds(0) AS at")
+    write_window_files(copies, str(tmp_path / "archive"), MINUTE, "at", shards=4)
+    assert len(list(tmp_path.glob("archive/*/part-*"))) == 4
+    replay(copies, ["at"], str(tmp_path / "replay"))
+    assert len(list(tmp_path.glob("replay/part-*"))) >= 32
+
+
 def test_a_table_is_probed_for_few_keys_without_a_shuffle(spark, capsys):
     table = materialize(spark.range(1000))
     with session_settings(spark, PLAIN_SHUFFLES):
@@ -89,6 +101,10 @@ def test_a_table_is_probed_for_few_keys_without_a_shuffle(spark, capsys):
         "word_collocations",
         "hashtag_pairs",
         "reply_threads",
+        "routing_accuracy",
+        "phrase_suggestions",
+        "new_job_seeker_alerts",
+        "watched_account_tweets",
     ],
 )
 def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, awkward_data, monkeypatch, name):
