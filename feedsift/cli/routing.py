@@ -12,7 +12,7 @@ from feedsift.operators.fields import Field
 from feedsift.operators.tweets import parse_tweets
 from feedsift.operators.windows import REPORT_WINDOW, TWEET_WINDOW
 from feedsift.sinks import tables
-from feedsift.sources.replay import end_of_input
+from feedsift.sources.messages import end_of_input
 from feedsift.streaming import rule_routing
 from feedsift.streaming.runner import wait_for
 

@@ -10,7 +10,8 @@ from feedsift.session import shuffle_width
 from feedsift.sinks.tables import Database, append_table
 from feedsift.sinks.text import write_texts
 from feedsift.sources.datasets import SPLIT_BYTES, read_table, stream_table, table_bytes
-from feedsift.sources.replay import end_of_input, replay
+from feedsift.sources.messages import end_of_input
+from feedsift.sources.replay import replay
 from feedsift.streaming.runner import StreamOptions, append_stream, wait_for
 
 

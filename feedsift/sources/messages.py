@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from feedsift import schemas
 from feedsift.files import Files
 
+END_OF_INPUT = datetime(9999, 1, 1, tzinfo=UTC)
+
 _KAFKA_OFFSET_BITS = 48
 
 
@@ -27,14 +30,33 @@ class MessageSource:
 
 
 def read_messages(spark: SparkSession, source: MessageSource, streaming: bool = False) -> DataFrame:
-    """One row for each delivery, with the columns of ``schemas.MESSAGE``."""
-    if source.format != "kafka":
-        return read_files(
-            spark, source.location, schemas.MESSAGE, streaming, source.format, source.options
-        )
-    reader = spark.readStream if streaming else spark.read
-    records = reader.format("kafka").options(subscribe=source.location, **source.options).load()
-    return from_kafka_records(records)
+    """One row for each delivery, with the columns of ``schemas.MESSAGE``.
+
+    A batch leaves out the end-of-input message, which means something only to streams.
+    """
+    if source.format == "kafka":
+        reader = (spark.readStream if streaming else spark.read).format("kafka")
+        return from_kafka_records(reader.load(subscribe=source.location, **source.options))
+    messages = read_files(
+        spark, source.location, schemas.MESSAGE, streaming, source.format, source.options
+    )
+    return messages if streaming else messages.where(~F.col("publish_ts").eqNullSafe(END_OF_INPUT))
+
+
+def end_of_input(spark: SparkSession) -> DataFrame:
+    """The control message that ends a finite stream.
+
+    Spark's watermark only follows the data, so the last windows of a stream never close by
+    themselves. This message has no payload and lies in the far future: it is no tweet, but it
+    carries the watermark past everything that is still open. Nothing may follow it.
+    """
+    return spark.range(1, numPartitions=1).select(
+        F.lit(-1).cast("bigint").alias("message_id"),
+        F.lit(END_OF_INPUT).alias("publish_ts"),
+        F.lit(END_OF_INPUT).alias("received_ts"),
+        F.lit(None).cast("string").alias("ordering_key"),
+        F.lit(None).cast("string").alias("payload"),
+    )
 
 
 def read_files(

@@ -1,6 +1,7 @@
 """Start streams that write to tables exactly once, and wait for them."""
 
 import json
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -8,6 +9,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from feedsift.files import Files, join
 from feedsift.functions.times import interval
@@ -16,6 +18,10 @@ from feedsift.session import session_settings
 from feedsift.sinks.loads import Load
 from feedsift.sinks.tables import Database, Table
 
+logger = logging.getLogger(__name__)
+
+_LOG_INTERVAL_SECONDS = 30
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -86,8 +92,22 @@ def load_stream(
 
 
 def wait_for(query: StreamingQuery) -> None:
-    """Block until a stream ends. On a failure or an interrupt, stop it and raise the error."""
+    """Log a stream's batches until it ends. On a failure or an interrupt, stop it and raise."""
+    ended, last_logged = False, -1
     try:
-        query.awaitTermination()
+        while not ended:
+            ended = query.awaitTermination(_LOG_INTERVAL_SECONDS)
+            for batch in query.recentProgress:
+                # An idle stream reports too, under the number of the batch that it is waiting for.
+                if batch.batchId > last_logged and "addBatch" in batch.durationMs:
+                    _log_batch(batch)
+                    last_logged = batch.batchId
     finally:
         query.stop()
+
+
+def _log_batch(batch: StreamingQueryProgress) -> None:
+    number = batch.batchId
+    logger.info("batch %d: %d rows read in %d ms", number, batch.numInputRows, batch.batchDuration)
+    if late := sum(state.numRowsDroppedByWatermark for state in batch.stateOperators):
+        logger.warning("batch %d: %d rows or partial counts were dropped as late", number, late)

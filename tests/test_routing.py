@@ -11,10 +11,11 @@ from feedsift.sinks.journal import LOADS_FOLDER
 from feedsift.sinks.loads import Load
 from feedsift.sinks.tweet_tables import CLASSIFIED_TABLE, GENERAL_TABLE, REJECT_TABLE, RouteTables
 from feedsift.sources.datasets import read_table
+from feedsift.sources.messages import MessageSource, read_messages
 from feedsift.streaming.runner import wait_for
 from tests.support.builders import message, messages, payload, tweets
 from tests.support.compare import assert_same, stated, tuples
-from tests.support.failures import interrupted_after
+from tests.support.failures import in_new_catalog, interrupted_after
 
 BATCH = [message(payload("1", JOB_PHRASE)), message(payload("2")), message("not JSON")]
 
@@ -49,10 +50,10 @@ def test_a_failed_stream_stops_and_then_resumes_exactly(
 def test_a_stream_logs_its_batches_and_keeps_one_record(database, inbox, stream_options, caplog):
     for _ in range(3):
         inbox.deliver(*BATCH, BATCH[1])
-    with caplog.at_level("INFO", "feedsift"):
+    with caplog.at_level("INFO", "feedsift.sinks"):
         wait_for(route_stream(inbox.stream(), RouteTables.open(database), stream_options))
     counts = {CLASSIFIED_TABLE: 1, GENERAL_TABLE: 2, REJECT_TABLE: 1}
-    assert caplog.messages == [f"routed {counts}"] * 3
+    assert [line for line in caplog.messages if "routed" in line] == [f"routed {counts}"] * 3
     assert len(database.files.names(join(database.location, LOADS_FOLDER, "published"))) == 1
 
 
@@ -66,6 +67,16 @@ def test_late_tweets_stay_and_a_backfill_shares_the_tables(spark, database, inbo
     assert database.read(GENERAL_TABLE).where("day = '2024-03-09'").count() == 2
 
 
+def test_a_damaged_line_of_an_archive_is_quarantined(spark, database, tmp_path):
+    # The file is made up: its only line is cut off.
+    (tmp_path / "archive.json").write_text('{"message_id": 1, "publ')
+    damaged = read_messages(spark, MessageSource(str(tmp_path / "archive.json"), "json"))
+    routes = RouteTables.open(database, by_day=True)
+    for _ in range(2):
+        route_batch(damaged, routes)
+    assert sizes(routes) == sizes(RouteTables.open(in_new_catalog(database))) == [0, 0, 2]
+
+
 def test_a_retried_backfill_adds_no_row_twice(spark, database, awkward_data):
     routes, topic = RouteTables.open(database), read_table(spark, awkward_data, "topic_messages")
     with interrupted_after(Files, "move", 2):

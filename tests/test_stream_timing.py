@@ -3,7 +3,8 @@
 from datetime import timedelta
 
 from feedsift.functions.routes import JOB_PHRASE
-from feedsift.sources.replay import END_OF_INPUT, replay
+from feedsift.sources.messages import END_OF_INPUT, MessageSource, read_messages
+from feedsift.sources.replay import replay
 from feedsift.streaming.authors import author_sessions
 from feedsift.streaming.panes import window_panes
 from feedsift.streaming.replies import replies_to_job_seekers
@@ -104,6 +105,21 @@ def test_a_stream_with_a_trigger_interval_keeps_running(database, inbox, tmp_pat
         query.stop()
 
 
+def test_rows_that_the_watermark_drops_are_logged(database, inbox, stream_options, caplog):
+    for published in (100, 101, 102, 1):
+        inbox.deliver(message(payload(), published))
+    with caplog.at_level("INFO", "feedsift"):
+        run(closed_window_counts(inbox.stream()), database, stream_options)
+    assert caplog.messages[0].startswith("batch 0: 1 rows read in ")
+    assert caplog.messages[-1] == "batch 3: 1 rows or partial counts were dropped as late"
+
+
+def test_only_streams_see_the_end_of_input(spark, inbox):
+    inbox.deliver(message("x"), END)
+    batch = read_messages(spark, MessageSource(str(inbox.folder)))
+    assert tuples(batch.select("payload")) == [("x",)]
+
+
 def test_a_replay_keeps_its_batches_in_order(spark, tmp_path, stream_options):
     rows = spark.range(1000, numPartitions=3).selectExpr("id * 7 % 1000 AS position")
     stream, batches = replay(rows, ["position"], str(tmp_path / "replay"), min_batches=4), []
