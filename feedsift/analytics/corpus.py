@@ -16,16 +16,7 @@ def word_collocations(files: DataFrame, text: str = "file_text", min_count: int
     A pair is two consecutive words of one line. Its ``lift`` is its ``count`` over the count that
     its two words would reach if they were independent.
     """
-    line_words = F.col("words")
-    pairs, total = materialize_and_measure(
-        files.select(F.explode(split_lines(text)).alias("line"))
-        .select(words("line").alias("words"))
-        .select("words", F.posexplode(line_words).alias("position", "second_word"))
-        .where(F.col("position") > 0)
-        .groupBy(line_words[F.col("position") - 1].alias("first_word"), "second_word")
-        .count(),
-        F.sum("count"),
-    )
+    pairs, total = materialize_and_measure(count_neighbours(files, text), F.sum("count"))
     scored = pairs.where(F.col("count") >= min_count)
     for word in ("first_word", "second_word"):
         margin = pairs.groupBy(word).agg(F.sum("count").cast("double").alias(f"{word}_pairs"))
@@ -36,6 +27,20 @@ def word_collocations(files: DataFrame, text: str = "file_text", min_count: int
     )
 
 
+def count_neighbours(files: DataFrame, text: str = "file_text") -> DataFrame:
+    """The ``count`` of each ``first_word`` that a ``second_word`` follows within a line."""
+    # For an inner explode, the optimizer would add a filter that splits each line twice more.
+    each_word = F.posexplode_outer("words").alias("position", "second_word")
+    return (
+        files.select(F.explode(split_lines(text)).alias("line"))
+        .select(words("line").alias("words"))
+        .select("words", each_word)
+        .where(F.col("position") > 0)
+        .groupBy(F.col("words")[F.col("position") - 1].alias("first_word"), "second_word")
+        .count()
+    )
+
+
 def file_keywords(files: DataFrame, text: str = "file_text", count: int = 5) -> DataFrame:
     """Pick the words that best set each text file apart from the others, to label it.
 

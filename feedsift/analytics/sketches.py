@@ -74,6 +74,7 @@ def audience_overlap(summaries: DataFrame) -> DataFrame:
     both = F.theta_sketch_estimate(F.theta_intersection("audience_a", "audience_b"))
     return (
         categories.select("*", F.posexplode("categories").alias("position", "category_a"))
+        .repartition(shuffle_width(summaries.sparkSession), "category_a")
         .select("category_a", F.explode(later).alias("category_b"))
         .join(summaries.toDF("category_a", "audience_a"), "category_a")
         .join(summaries.toDF("category_b", "audience_b"), "category_b")

@@ -10,7 +10,7 @@ from feedsift.cli import options
 from feedsift.cli.options import command, duration_option, option
 from feedsift.jobs import word_count as jobs
 from feedsift.operators.windows import REPORT_WINDOW
-from feedsift.sources.messages import read_files
+from feedsift.sources.paths import read_files
 from feedsift.streaming import uploads
 from feedsift.streaming.runner import wait_for
 

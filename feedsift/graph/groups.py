@@ -5,7 +5,7 @@ A grouping has the columns ``node`` and ``group``. One level's groups are the no
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedsift.operators.joins import lookup
@@ -25,13 +25,10 @@ def name_groups(accounts: DataFrame, levels: Sequence[DataFrame], kind: str) ->
 
     Adds that group's least user id as ``<kind>_id`` and its number of accounts as ``<kind>_size``.
     """
-    # A name may be used again on a higher level, so a group is known by its level and its name.
-    def at_level(level: int, name: str):
-        return F.struct(F.lit(level).alias("level"), F.col(name).alias("name")).alias("own")
-
-    steps = [accounts.select(F.col("user_id").alias("node"), at_level(0, "user_id"))]
-    steps += [rows.select("node", at_level(level, "group")) for level, rows in enumerate(levels, 1)]
-    # From the top down, because the levels shrink on the way up.
+    steps = [accounts.select(F.col("user_id").alias("node"), _own(0, "user_id"))]
+    steps += [rows.select("node", _own(level, "group")) for level, rows in enumerate(levels, 1)]
+    # From the top down, because the levels shrink on the way up. A node's last group is that of its
+    # own group, or the own group itself if that is no node on the level above.
     final = steps.pop().toDF("node", "last")
     for step in reversed(steps):
         above = step.withColumn("group", F.col("own.name")).join(
@@ -43,3 +40,8 @@ def name_groups(accounts: DataFrame, levels: Sequence[DataFrame], kind: str) ->
         F.min("user_id").alias(f"{kind}_id"), F.count("*").alias(f"{kind}_size")
     )
     return lookup(members, summary, "last").drop("last")
+
+
+def _own(level: int, name: str) -> Column:
+    """A node's own group. Names come back on higher levels, so the level is part of it."""
+    return F.struct(F.lit(level).alias("level"), F.col(name).alias("name")).alias("own")

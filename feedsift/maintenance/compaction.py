@@ -4,6 +4,7 @@ import math
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,15 +84,17 @@ def _bytes_per_row(stored: DataFrame) -> float:
 
 def _lay_out(target: Table, rows: DataFrame, files: Mapping[str, int]) -> DataFrame:
     """Give every output file a task of its own, with its rows in time order."""
-    partition = target.partition_name()
-    names = F.lit(list(files))
     counts = list(files.values())
     firsts = list(accumulate(counts[:-1], initial=0))
-    first_file = F.map_from_arrays(names, F.lit(firsts))[partition]
-    file_count = F.map_from_arrays(names, F.lit(counts))[partition]
-    file_number = first_file + F.pmod(F.hash(*schemas.TWEET_COLUMNS), file_count)
+    layout = rows.sparkSession.createDataFrame(
+        pa.table({"partition": list(files), "first_file": firsts, "files": counts})
+    )
+    file_number = F.col("first_file") + F.pmod(F.hash(*schemas.TWEET_COLUMNS), "files")
     return (
         target.with_partition_columns(rows)
-        .repartitionById(sum(counts), file_number)
+        .withColumn("partition", target.partition_name())
+        # The layout has one row for each day and route.
+        .join(F.broadcast(layout), "partition")
+        .repartitionById(sum(counts), file_number.cast("int"))
         .sortWithinPartitions(*target.partition_by, "timestamp")
     )

@@ -36,19 +36,21 @@ def discover_topics(tweets: DataFrame, model_path: str, count: int = 8, seed: in
     texts, total = materialize_and_measure(worded, F.count("*"))
     if total:
         _fit(texts, total, count, seed).save(model_path)
-        assigned = materialize(assign_topics(texts, model_path))
+        assigned = _apply(texts, model_path)
     else:
-        assigned = texts.withColumn("topic", F.lit(0))
-    return Topics(
-        assigned.select("tweet_id", F.size(words("tweet_txt")).alias("words"), "topic"),
-        _telling_words(assigned),
-    )
+        assigned = _model_inputs(texts).withColumn("topic", F.lit(0))
+    word_count = F.size("terms").alias("words")
+    assigned = materialize(assigned.select("tweet_id", word_count, "topic", "terms"))
+    return Topics(assigned.drop("terms"), _telling_words(assigned))
 
 
 def assign_topics(tweets: DataFrame, model_path: str) -> DataFrame:
     """Add the ``topic`` that a saved model gives each tweet. Works on streams."""
-    assigned = PipelineModel.load(model_path).transform(_model_inputs(tweets))
-    return assigned.select(*tweets.columns, "topic")
+    return _apply(tweets, model_path).select(*tweets.columns, "topic")
+
+
+def _apply(tweets: DataFrame, model_path: str) -> DataFrame:
+    return PipelineModel.load(model_path).transform(_model_inputs(tweets))
 
 
 def _model_inputs(tweets: DataFrame) -> DataFrame:
@@ -96,7 +98,7 @@ def _balanced_clusters(vectors: DataFrame, total: int, count: int, seed: int) ->
 def _telling_words(assigned: DataFrame, count: int = 10) -> DataFrame:
     """The words that a topic uses often and the others rarely."""
     scored = (
-        assigned.select("topic", F.explode(F.array_distinct(words("tweet_txt"))).alias("word"))
+        assigned.select("topic", F.explode(F.array_distinct("terms")).alias("word"))
         .groupBy("topic", "word")
         .agg(F.count("*").alias("tweets"))
         .withColumn("share", F.col("tweets") / F.sum("tweets").over(Window.partitionBy("word")))

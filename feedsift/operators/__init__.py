@@ -1 +1 @@
-"""DataFrame-to-DataFrame building blocks. None of them writes a result anywhere."""
+"""DataFrame-to-DataFrame building blocks. They write nothing but intermediate results."""

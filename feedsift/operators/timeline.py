@@ -27,7 +27,8 @@ def with_max_before(
 
     Positions are cut into blocks of ``block_sizes[0]``. Each block is scanned by itself, and what
     came before it is found by the same method from one row per block, with the next block size.
-    Choose the sizes so that the last level, the only one in a single task, has few rows.
+    Choose the sizes so that the last level has few rows, such as one for each day: it is the only
+    one in a single task, and the one for which Spark warns of a window without partitions.
     """
     earlier = Window.orderBy(position).rangeBetween(Window.unboundedPreceding, -1)
     if not block_sizes:

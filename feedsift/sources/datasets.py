@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedsift import schemas
 from feedsift.files import Files, join
-from feedsift.sources.messages import read_files
+from feedsift.sources.paths import read_files
 from feedsift.sources.replay import SPLITS_PER_CORE_AND_BATCH
 
 TABLE_SCHEMAS = {

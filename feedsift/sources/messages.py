@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsift import schemas
-from feedsift.files import Files
+from feedsift.sources.paths import read_files
 
 END_OF_INPUT = datetime(9999, 1, 1, tzinfo=UTC)
 
@@ -59,22 +59,6 @@ def end_of_input(spark: SparkSession) -> DataFrame:
     )
 
 
-def read_files(
-    spark: SparkSession,
-    path: str,
-    schema: str,
-    streaming: bool = False,
-    file_format: str = "parquet",
-    options: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Rows with a declared schema from a file, or from all files under a folder or glob."""
-    if streaming and Files(spark, path).is_file(path):
-        # A file stream refuses a single file, but takes a glob that matches only that file.
-        path = f"{path[:-1]}[{path[-1]}]"
-    reader = (spark.readStream if streaming else spark.read).format(file_format).schema(schema)
-    return reader.option("recursiveFileLookup", True).options(**(options or {})).load(path)
-
-
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Map the rows of Spark's Kafka source to messages. Partition and offset make the id."""
     partition = F.shiftleft(F.col("partition").cast("bigint"), _KAFKA_OFFSET_BITS)

@@ -5,20 +5,22 @@ from pyspark.sql import functions as F
 
 from feedsift.functions.text import split_lines
 from feedsift.functions.times import parse_time_label
+from feedsift.sources.paths import read_files
 
 
 def read_lines(
     spark: SparkSession, path: str, streaming: bool = False, keep_byte_order_mark: bool = False
 ) -> DataFrame:
-    """One row for each line, empty ones included, of a file, a folder or a glob.
+    """One row for each line, empty ones included, of a file, or of all under a folder or glob.
 
     Lines end at LF, CRLF or CR. A byte-order mark that opens a file is skipped. To keep it as text,
     each file has to be read whole instead of being split among tasks.
     """
-    reader = spark.readStream if streaming else spark.read
-    if not keep_byte_order_mark:
-        return reader.text(path)
-    return reader.text(path, wholetext=True).select(F.explode(split_lines("value")).alias("value"))
+    options = {"wholetext": str(keep_byte_order_mark)}
+    texts = read_files(spark, path, "value string", streaming, "text", options)
+    if keep_byte_order_mark:
+        return texts.select(F.explode(split_lines("value")).alias("value"))
+    return texts
 
 
 def read_window_files(spark: SparkSession, folder: str) -> DataFrame:

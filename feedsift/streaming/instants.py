@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 # A task packs this many rows at a time, which take some 30 MB.
-_ROWS_PER_PACK = 1_000_000
+ROWS_PER_PACK = 1_000_000
 
 
 class Histogram(NamedTuple):
@@ -47,7 +47,7 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     for batch in batches:
         held.append(batch)
         size += len(batch)
-        if size >= _ROWS_PER_PACK:
+        if size >= ROWS_PER_PACK:
             yield pa.Table.from_batches(held)
             held, size = [], 0
     if held:

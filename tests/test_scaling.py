@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedsift.analytics import corpus
 from feedsift.functions.times import MINUTE
 from feedsift.operators import joins
 from feedsift.operators.cooccurrence import repeated_pairs
@@ -21,6 +22,7 @@ from feedsift.scratch import discard, materialize, shared_folder, temporary_resu
 from feedsift.session import session_settings
 from feedsift.sinks.text import write_window_files
 from feedsift.sources.replay import replay
+from feedsift.streaming import instants
 from tests.support.builders import frame
 from tests.support.compare import assert_same, stated, tuples
 
@@ -81,6 +83,15 @@ def test_copies_of_one_row_are_spread_over_shards_and_replay_files(spark, tmp_pa
     assert len(list(tmp_path.glob("replay/part-*"))) >= 32
 
 
+def test_a_hot_key_reaches_its_state_as_a_few_histograms(spark, monkeypatch):
+    monkeypatch.setattr(instants, "ROWS_PER_PACK", 20_000)
+    rows = spark.range(0, 100_000, 1, 2).selectExpr("'hot' AS key", "id % 1000 AS instant")
+    packed = instants.pack_instants(rows, ["key"]).toPandas()
+    assert len(packed) == 6
+    histogram = instants.merge_instants([packed[:2], packed[2:]], ["key"])[("hot",)]
+    assert dict(zip(*histogram)) == dict.fromkeys(range(1000), 100)
+
+
 def test_a_table_is_probed_for_few_keys_without_a_shuffle(spark, capsys):
     table = materialize(spark.range(1000))
     with session_settings(spark, PLAIN_SHUFFLES):
@@ -170,6 +181,12 @@ def test_words_are_counted_before_the_only_shuffle(plan_text):
     assert "ReadSchema: struct<text:string>" in plan
 
 
+def test_neighbouring_words_come_from_one_split_into_lines_and_one_into_words(spark, capsys):
+    files = spark.range(1).selectExpr("string(id) AS file_text")
+    corpus.count_neighbours(files, "file_text").explain()
+    assert capsys.readouterr().out.count("regexp_extract_all") == 2
+
+
 @pytest.mark.parametrize("name", ["feed_gaps", "lateness_tradeoff", "volume_spikes"])
 def test_timing_reports_read_no_payload_and_join_on_keys(plan_text, name):
     plan = plan_text(name)

@@ -136,6 +136,11 @@ def test_a_leading_byte_order_mark_is_kept_on_request(spark, tmp_path):
     assert tuples(kept) == [(BYTE_ORDER_MARK,), ("x",)]
 
 
+def test_the_lines_of_a_folder_include_those_of_its_subfolders(spark, corpus, tmp_path):
+    (tmp_path / "top.txt").write_text("top")
+    assert read_lines(spark, str(tmp_path)).count() == read_lines(spark, corpus).count() + 2
+
+
 def test_lines_can_be_streamed(spark, corpus, database, stream_options):
     stream = read_lines(spark, corpus, streaming=True)
     wait_for(append_stream(stream, database, "lines", stream_options))
