@@ -75,7 +75,8 @@ def key_and_value(text: str) -> tuple[str, str]:
 
 
 def duration_option(flag: str, meaning: str, default: timedelta) -> Options:
-    return option(flag, meaning, type=seconds, default=default, metavar="SECONDS")
+    in_seconds = f"{default.total_seconds():.15g}"
+    return option(flag, meaning, type=seconds, default=in_seconds, metavar="SECONDS")
 
 
 def table_option(default: str) -> Options:

@@ -1,4 +1,8 @@
-"""Conversations, as chains of replies of any length."""
+"""Conversations, as chains of replies of any length.
+
+While a tweet climbs its chain, ``top_id`` is the highest tweet that it has reached, ``depth`` the
+number of steps to that, and ``next_id`` the parent of that, which is null once it is the root.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,54 +23,52 @@ def reply_threads(messages: DataFrame) -> DataFrame:
     parent = string_at(F.col("document"), "in_reply_to_status_id_str")
     tweets = materialize(
         parse_tweets(messages)
-        .select("tweet_id", parent.alias("ancestor"))
+        .select("tweet_id", parent.alias("next_id"))
         .groupBy("tweet_id")
-        .agg(F.min("ancestor").alias("ancestor"))
-    )
-    known_ids = tweets.select("tweet_id").toDF("ancestor")
-    replies = _climb(tweets.join(known_ids, "ancestor", "left_semi"))
-    rooted = replies.where("rooted").selectExpr(
-        "tweet_id", "ancestor AS root_id", "int(depth) AS depth"
-    )
-    sizes = materialize(rooted.groupBy("root_id").agg((F.count("*") + 1).alias("thread_size")))
-    roots = (
-        tweets.join(replies, "tweet_id", "left_anti")
-        .selectExpr("tweet_id", "tweet_id AS root_id", "0 AS depth")
-        .join(sizes, "root_id", "left")
-        .fillna({"thread_size": 1})
-    )
-    in_cycles = replies.where(~F.col("rooted")).select("tweet_id")
-    return (
-        roots.unionByName(lookup(rooted, sizes, "root_id"))
-        .unionByName(in_cycles, allowMissingColumns=True)
-        .select("tweet_id", "root_id", "depth", "thread_size")
-    )
+        .agg(F.min("next_id").alias("next_id"))
+    ).selectExpr("tweet_id", "tweet_id AS top_id", "0L AS depth", "next_id")
+    # Only the tweets that have replies need to climb. All others then take a single step.
+    answered = tweets.join(tweets.selectExpr("next_id AS tweet_id").distinct(), "tweet_id")
+    return _describe_threads(materialize(_jump(tweets, _climb(answered))))
 
 
-def _climb(replies: DataFrame) -> DataFrame:
-    """Let each reply jump to its ancestor's ancestor until that is a root (pointer doubling).
+def _climb(tweets: DataFrame) -> DataFrame:
+    """Let tweets jump by each other's progress until they reach their roots (pointer doubling).
 
-    The steps grow with the logarithm of the longest chain. Each step brings some reply of every
+    The steps grow with the logarithm of the longest chain. Each step brings some tweet of every
     unfinished chain to its root, so once none arrives, the rest lead into cycles.
     """
-    climbing = F.count_if(~F.col("rooted"))
-    start = replies.selectExpr("tweet_id", "ancestor", "1L AS depth", "false AS rooted")
-    state, left = materialize_and_measure(start, climbing)
-    left_before = None
-    while left not in (0, left_before):
-        above = state.toDF("ancestor", "next_ancestor", "further", "next_rooted")
-        jumped = (
-            state.where(~F.col("rooted"))
-            .join(above, "ancestor", "left")
-            .select(
-                "tweet_id",
-                F.coalesce("next_ancestor", "ancestor").alias("ancestor"),
-                (F.col("depth") + F.zeroifnull("further")).alias("depth"),
-                F.coalesce("next_rooted", F.lit(True)).alias("rooted"),
-            )
-        )
-        previous = state
-        left_before = left
-        state, left = materialize_and_measure(jumped.unionByName(state.where("rooted")), climbing)
+    tweets, climbing = materialize_and_measure(tweets, F.count("next_id"))
+    climbing_before = None
+    while climbing not in (0, climbing_before):
+        previous, climbing_before = tweets, climbing
+        tweets, climbing = materialize_and_measure(_jump(tweets, tweets), F.count("next_id"))
         discard(previous)
-    return state
+    return tweets
+
+
+def _jump(tweets: DataFrame, progress: DataFrame) -> DataFrame:
+    """Move each climbing tweet to where its next tweet has got. If that is unknown, it is done."""
+    climbers = tweets.where(F.col("next_id").isNotNull()).selectExpr(
+        "tweet_id AS own_id", "top_id AS own_top", "depth AS own_depth", "next_id AS tweet_id"
+    )
+    jumped = lookup(climbers, progress, "tweet_id", "left").select(
+        F.col("own_id").alias("tweet_id"),
+        F.coalesce("top_id", "own_top").alias("top_id"),
+        (F.col("own_depth") + F.zeroifnull(F.col("depth") + 1)).alias("depth"),
+        "next_id",
+    )
+    return jumped.unionByName(tweets.where(F.col("next_id").isNull()))
+
+
+def _describe_threads(tweets: DataFrame) -> DataFrame:
+    rooted = tweets.where(F.col("next_id").isNull()).selectExpr(
+        "tweet_id", "top_id AS root_id", "int(depth) AS depth"
+    )
+    in_cycles = tweets.where(F.col("next_id").isNotNull()).select("tweet_id")
+    replies = rooted.where("depth > 0").groupBy("root_id").agg(F.count("*").alias("replies"))
+    return (
+        lookup(rooted, replies, "root_id", "left")
+        .select("tweet_id", "root_id", "depth", (F.zeroifnull("replies") + 1).alias("thread_size"))
+        .unionByName(in_cycles, allowMissingColumns=True)
+    )

@@ -13,6 +13,7 @@ from feedsift.cli import main, options
 from feedsift.cli.reports import REPORTS
 from feedsift.jobs.routing import route_stored_tweets
 from feedsift.jobs.word_count import read_window_counts
+from feedsift.models.job_seekers import train_model
 from feedsift.sinks.tweet_tables import CLASSIFIED_TABLE, GENERAL_TABLE, RouteTables
 from feedsift.sources.datasets import read_table, table_path
 from feedsift.sources.text import read_lines
@@ -160,3 +161,12 @@ def test_training_saves_the_model_and_the_results(
     assert run(command, *inputs, "--model", tmp_path / "model", "--output", tmp_path / "out") == 0
     assert (tmp_path / "model" / "stages").is_dir()
     assert not spark.read.parquet(str(tmp_path / "out" / result)).isEmpty()
+
+
+def test_a_saved_model_is_applied_to_a_stream(spark, database, medium_data, tmp_path):
+    tables = (read_table(spark, medium_data, name) for name in ("stored_tweets", "tweet_labels"))
+    train_model(*tables, str(tmp_path / "model"))
+    source = ["--source", table_path(medium_data, "topic_messages"), "--model", tmp_path / "model"]
+    stream = ["--database", database.name, "--checkpoint", tmp_path / "checkpoint", "--until-idle"]
+    assert run("missed-job-seekers", *source, *stream) == 0
+    assert not database.read("missed_job_seekers").isEmpty()

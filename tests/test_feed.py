@@ -1,6 +1,8 @@
 """Reports on the feed, in cases that the larger tables lack. The broken payloads are made up."""
 
 import json
+from collections import Counter
+from random import Random
 
 from feedsift.analytics.feed import withheld_tweets
 from feedsift.analytics.payloads import payload_field_profile
@@ -33,3 +35,31 @@ def test_the_field_profile_takes_the_same_payloads_for_objects_as_routing_does(s
     assert sorted(objects) == [(number,) for number in range(8)]
     profiled = {path for path, *_ in tuples(payload_field_profile(rows))}
     assert profiled == {f"k{number}" for number in range(8)} | {"k6[]"}
+
+
+def typed_paths(value, path: str) -> set[tuple[str, str]]:
+    if isinstance(value, dict):
+        children = [typed_paths(child, f"{path}.{key}") for key, child in value.items()]
+        return {(path, "object")}.union(*children)
+    if isinstance(value, list):
+        return {(path, "array")}.union(*(typed_paths(child, f"{path}[]") for child in value))
+    names = {str: "string", bool: "boolean", int: "number", float: "number", type(None): "null"}
+    return {(path, names[type(value)])}
+
+
+def test_the_field_profile_of_randomly_damaged_payloads(spark):
+    random = Random(0)
+    intact = r'{"a1": [1, -2.5e3, {"b": "x\"y\\", "c": null}], "-": "é:", "a": true} 7'
+    bodies = []
+    for _ in range(5000):
+        at, replacement = random.randrange(len(intact)), random.choice(["", *'"\\:,{}[]01-.e \n'])
+        bodies.append(intact[:at] + replacement + intact[at + random.randrange(3) :])
+    rows = messages(spark, *(message(body) for body in bodies))
+
+    expected = Counter()
+    for (body,) in tuples(rejected_messages(rows).where("reason = 'invalid'").select("payload")):
+        document, _ = json.JSONDecoder().raw_decode(body.lstrip())
+        expected.update(set().union(*(typed_paths(child, key) for key, child in document.items())))
+    assert 500 < expected["a1", "array"] < 4500
+    profile = tuples(payload_field_profile(rows))
+    assert {(path, json_type): count for path, json_type, count, *_ in profile} == expected
