@@ -18,6 +18,9 @@ _own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 # The results of the innermost block of temporary_results, if there is one.
 _temporary: ContextVar[list[DataFrame] | None] = ContextVar("temporary_results", default=None)
 
+# Once a result is stored, the shuffle files behind it can go without waiting for garbage collection.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared working folder. Only a single-machine session may go without one."""
@@ -45,7 +48,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     if rows in _own_folders:
         return rows
     folder = new_folder(rows.sparkSession, "rows")
-    with session_settings(rows.sparkSession, SPLIT_SKEWED_JOINS):
+    with session_settings(rows.sparkSession, SPLIT_SKEWED_JOINS | _FREE_SHUFFLE_FILES):
         rows.write.parquet(folder)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     _own_folders[stored] = folder
