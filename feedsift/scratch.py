@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -18,7 +18,7 @@ _own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 # The results of the innermost block of temporary_results, if there is one.
 _temporary: ContextVar[list[DataFrame] | None] = ContextVar("temporary_results", default=None)
 
-# Once a result is stored, the shuffle files behind it can go without waiting for garbage collection.
+# Once a result is stored, its shuffle files can go without waiting for garbage collection.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -96,6 +96,16 @@ def temporary_results() -> Iterator[None]:
         discard(*results)
 
 
+def materialize_only(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the rows that ``build`` returns, and discard what it materialized on the way."""
+    with temporary_results():
+        stored = materialize(build())
+        _temporary.get()[:] = [rows for rows in _temporary.get() if rows is not stored]
+    if (temporary := _temporary.get()) is not None:
+        temporary.append(stored)
+    return stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Lost blocks are recomputed from their lineage."""
