@@ -104,7 +104,7 @@ def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Memo:
-    """Apply a costly function once to each distinct string, and remember ``limit_bytes`` of results.
+    """Apply a costly function once to each distinct string, and keep ``limit_bytes`` of results.
 
     The strings seen first are remembered, and the frequent ones are soon among them.
     """

@@ -1,20 +1,29 @@
 """Each corpus operator with its production settings, over a whole table of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedsift.llm.html_extraction import extract_main_text
+from feedsift.llm.language_id import LanguageModel, identify_languages, train_language_model
+from feedsift.llm.markov import bootstrap_samples, train_randomness_model
+from feedsift.llm.mixing import Recipe, plan_mix, repeating_weights
+from feedsift.llm.piece_encoding import encode_pieces
 from feedsift.llm.quality import judge_documents
+from feedsift.llm.secret_scan import ACCESS, ASSIGN, HEX, RANDOM, SecretScanner, scan_secrets
+from feedsift.llm.simhash import SimHash, near_duplicate_groups
 from feedsift.llm.substring_dedup import remove_repeated_passages
 from feedsift.llm.tables import read_corpus_table
 from feedsift.llm.token_counts import count_tokens
 from feedsift.llm.top_k import quantize, top_k
-from feedsift.llm.vocabularies import WORD_BPE, tokenizer_path
+from feedsift.llm.vocabularies import PIECE_BPE, WORD_BPE, tokenizer_path
 
 CONTEXT_TOKENS = 2048
 VECTOR_SCALE = 64
 QUERY_SPACING = 20
 NEIGHBOURS = 20
 PASSAGE_WORDS = 13
+RECIPE = Recipe(repeating_weights([5, 2, 1]), volume=1.5, max_epochs=2)
+SIMHASH = SimHash(shingle_words=4, max_distance=4)
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,3 +51,73 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics of each document, and whether it and its source are good enough to keep it."""
     return judge_documents(read_corpus_table(spark, data_dir, "documents"), host="source")
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article on each web page."""
+    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "n_template_chars")
+
+
+def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SentencePiece ids of each document, and whether they decode to its text."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    encoded = encode_pieces(docs, tokenizer_path(PIECE_BPE))
+    return encoded.select("doc_id", "n_tokens", "token_ids", "lossless")
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets in each document: counts and a digest of the patterns' matches, and all spans."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def count(kind: str) -> Column:
+        return F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column | str) -> Column:
+        fields = "kind", "start", "end"
+        parts = F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields)))
+        return F.array_join(parts, ",")
+
+    return scan_secrets(docs, fit_scanner(docs)).select(
+        "doc_id",
+        *map(count, (ASSIGN, ACCESS, HEX)),
+        F.sha2(listed(of_kinds(ASSIGN, ACCESS, HEX)), 256).alias("base_sha256"),
+        listed("secrets").alias("spans"),
+        count(RANDOM),
+    )
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of each document, and whether its label was held out of training."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    identified = identify_languages(docs, fit_languages(docs))
+    return identified.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document the training mix takes."""
+    return plan_mix(read_corpus_table(spark, data_dir, "documents"), RECIPE).drop("row")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of each document in hexadecimal, and its group of near duplicates."""
+    groups = near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), SIMHASH)
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def fit_languages(docs: DataFrame) -> LanguageModel:
+    """Learn the languages of a corpus from its own labels, of which a quarter is held out."""
+    return train_language_model(docs.where(~_held_out()), tokenizer_path(PIECE_BPE))
+
+
+def fit_scanner(docs: DataFrame) -> SecretScanner:
+    """A scanner that knows the ordinary words of a corpus."""
+    return SecretScanner(train_randomness_model(bootstrap_samples(docs)))
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)

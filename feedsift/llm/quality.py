@@ -54,8 +54,8 @@ def judge_documents(
 ) -> DataFrame:
     """Judge each document by its own text and by the record of its host.
 
-    ``host`` is a column of domains or sources; ``expressions.host`` takes it from a URL. Returns the
-    key, the columns of :func:`text_statistics`, and ``base_failed``, ``kept``, ``host`` and
+    ``host`` is a column of domains or sources; ``expressions.host`` takes it from a URL. Returns
+    the key, the columns of :func:`text_statistics`, and ``base_failed``, ``kept``, ``host`` and
     ``host_failure_rate``. A document is kept if it breaks no rule and the shrunk failure rate of
     its host is within the limit. Texts are read once and never shuffled.
 

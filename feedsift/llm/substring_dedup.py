@@ -6,8 +6,9 @@ twice the length, which are compared in turn, until the wanted length is reached
 
 Texts take no part in these levels. The corpus is cut into *chunks* of a few megabytes, and a window
 is its *place* in a chunk and a 64-bit *name* made from the names of its halves. Windows travel in
-packed *parcels*, at about nine bytes each. A chunk first settles the repeats within itself and sends
-only the first occurrence to the *bucket* of that name, so a passage in every document is no hot key.
+packed *parcels*, at about nine bytes each. A chunk first settles the repeats within itself and
+sends only the first occurrence to the *bucket* of that name, so a passage in every document is no
+hot key.
 """
 
 import math
@@ -41,7 +42,7 @@ _PARCEL = pa.schema(
         ("owners", pa.binary()),
     ]
 )
-# Kinds of parcels: windows to look up, windows known to repeat, and where a chunk's documents start.
+# Kinds of parcels: windows to look up, windows known to repeat, and the starts of documents.
 _PROBES, _REPEATS, _DOCUMENTS = "probes", "repeats", "documents"
 
 _CUTS = pa.schema([("id", pa.int64()), ("digest", pa.int64()), ("edges", pa.list_(pa.int32()))])
@@ -59,14 +60,15 @@ def remove_repeated_passages(
     """Remove each word within ``window`` consecutive words that a document with a smaller key has.
 
     Windows are judged on the input, not on what is left. Returns for each row its key, ``n_words``,
-    ``n_removed``, ``removed`` (half-open ranges of word numbers) and ``kept_text``: the other words,
-    joined by one space. Windows under ``first_length`` words nearly all repeat, so they are doubled
-    without being compared. Neither it nor ``chunk_bytes`` affects the result. Windows are compared
-    by hash, with a chance under 1e-12 that one is taken for another, at any size of the corpus.
-
-    A null text has no words, and one shorter than the window stays whole. Rows with equal keys do not
-    cut each other, nor does a document cut itself; each row is returned. A row with a null key neither
-    cuts nor is cut. Other columns are ignored, and an empty table gives no rows.
+    ``n_removed``, ``removed`` (half-open ranges of word numbers) and ``kept_text``: the other
+    words, joined by one space. Windows under ``first_length`` words nearly all repeat, so they are
+    doubled without being compared. Neither it nor ``chunk_bytes`` affects the result. Words and
+    windows are compared by 64-bit hashes, and a window only with the few million in its chunk and
+    its bucket.
+
+    A null text has no words, and one shorter than the window stays whole. Rows with equal keys do
+    not cut each other, nor does a document cut itself; each row is returned. A row with a null key
+    neither cuts nor is cut. Other columns are ignored, and an empty table gives no rows.
     """
     if min(window, first_length) < 1:
         raise ValueError("a window has at least one word")
@@ -80,7 +82,7 @@ def remove_repeated_passages(
 
 
 def _find_cuts(rows: DataFrame, lengths: list[int], chunk_bytes: int) -> DataFrame:
-    """For each document that loses words, the ``edges`` at which removal starts and stops in turn."""
+    """For each document that loses words, the ``edges`` at which removal starts and stops."""
     width = shuffle_width(rows.sparkSession)
     text_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(width, math.ceil(text_bytes / chunk_bytes))
@@ -160,7 +162,7 @@ def _next_level(repeats: DataFrame, step: int, buckets: int, last: bool) -> Data
 
 
 def _compare(parcels: DataFrame, buckets: int) -> tuple[DataFrame, int]:
-    """Answer the probes of each bucket. Returns the stored repeats, and how many windows they are."""
+    """Answer the probes of each bucket. Returns the stored repeats and their number."""
     by_bucket = parcels.repartitionById(buckets, "bucket").groupBy("bucket")
     answered = by_bucket.applyInArrow(_answer_probes, from_arrow_schema(_PARCEL))
     survivors = F.sum(F.when(F.col("kind") == _REPEATS, F.col("count")))
@@ -168,7 +170,7 @@ def _compare(parcels: DataFrame, buckets: int) -> tuple[DataFrame, int]:
 
 
 def _single_words(members: pa.RecordBatch) -> tuple[_Windows, _Windows]:
-    """A chunk's documents and words. An unused place after each document keeps windows inside it."""
+    """A chunk's documents and words. An unused place after each document ends its windows."""
     all_words, offsets = split_words(members["text"])
     coded = all_words.cast(pa.large_binary()).dictionary_encode()
     names = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64)
@@ -198,7 +200,7 @@ def _extend(windows: _Windows, step: int) -> tuple[_Windows, np.ndarray]:
 def _dispatch(
     chunk: int, documents: _Windows, windows: _Windows, routes: np.ndarray, buckets: int, last: bool
 ) -> pa.Table:
-    """Parcels of the repeats that a chunk sees by itself, and of probes for its first occurrences."""
+    """Parcels of the repeats within a chunk, and of probes for its first occurrences."""
     if last:
         members = documents.places.searchsorted(windows.places, "right") - 1
         windows = windows._replace(owners=documents.owners[members])
@@ -271,7 +273,8 @@ def _covered_ranges(documents: _Windows, repeats: _Windows, length: int) -> pa.T
     edges = np.column_stack([starts, ends]) - documents.places[members, None]
     cut, ranges = np.unique(members, return_counts=True)
     lists = pa.ListArray.from_arrays(offsets_of(2 * ranges), edges.ravel().astype(np.int32))
-    return pa.table([documents.owners[cut], documents.names[cut].view(np.int64), lists], schema=_CUTS)
+    _, digests, keys = documents.pick(cut)
+    return pa.table([keys, digests.view(np.int64), lists], schema=_CUTS)
 
 
 def _apply_cuts(all_words: Column, edges: Column) -> Column:

@@ -45,9 +45,9 @@ def top_k(
     ``block_rows``. A task searches one shard for one block, and the shards' winners are merged.
 
     Rows with a null key, vector or component take no part, and other columns are ignored. A short
-    vector counts as padded with zeros. A repeated candidate takes a rank for each of its rows, while
-    queries with one key share one ranking. Scores beyond 64 bits are clamped. With fewer than ``k``
-    candidates all are returned, so an empty table gives no rows.
+    vector counts as padded with zeros. A repeated candidate takes a rank for each of its rows,
+    while queries with one key share one ranking. Scores beyond 64 bits are clamped. With fewer than
+    ``k`` candidates all are returned, so an empty table gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -87,7 +87,7 @@ class SortedLists:
         self.depth = 0
 
     def read_on(self) -> None:
-        """Read the next stretch of every list: short ones near both ends, where bounds move most."""
+        """Read the next stretch of every list: short ones at the ends, where bounds move most."""
         unread = self.length - self.depth
         step = min(3 * self.depth or math.ceil(self.length / 8), math.ceil(0.75 * unread))
         stretch = slice(self.depth, self.depth + step)
