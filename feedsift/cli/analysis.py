@@ -9,13 +9,17 @@ from feedsift.cli.inputs import ACCOUNT_LABELS, TWEET_LABELS, TWEETS
 from feedsift.cli.options import command, option
 from feedsift.files import join
 from feedsift.models import automation, job_seekers, topics
+from feedsift.models.convergence import Convergence
 from feedsift.plans.catalog import all_plans
 from feedsift.streaming.runner import append_stream, wait_for
 
+_USUAL = Convergence()
 _TRAINING = (
     TWEETS.options
     | option("--model", "a new folder for the model", required=True)
     | option("--output", "a new folder for the results", required=True)
+    | option("--tolerance", "the change at which a fit ends", type=float, default=_USUAL.tolerance)
+    | option("--max-steps", "the steps after which it gives up", type=int, default=_USUAL.max_steps)
 )
 
 
@@ -24,7 +28,8 @@ def classify_job_seekers(spark: SparkSession, args: Namespace) -> None:
     """Learn to recognise job seekers, save the model, and score every tweet."""
     tweets = TWEETS.value(spark, args)
     verdicts = TWEET_LABELS.value(spark, args)
-    job_seekers.classify_job_seekers(tweets, verdicts, args.model).rows.write.parquet(args.output)
+    scored = job_seekers.classify_job_seekers(tweets, verdicts, args.model, _until(args))
+    scored.rows.write.parquet(args.output)
 
 
 @command(
@@ -47,7 +52,8 @@ def classify_accounts(spark: SparkSession, args: Namespace) -> None:
     """Learn to spot automated accounts, save the model, and score every author."""
     tweets = TWEETS.value(spark, args)
     labels = ACCOUNT_LABELS.value(spark, args)
-    automation.classify_accounts(tweets, labels, args.model).rows.write.parquet(args.output)
+    scored = automation.classify_accounts(tweets, labels, args.model, _until(args))
+    scored.rows.write.parquet(args.output)
 
 
 @command(
@@ -57,7 +63,8 @@ def classify_accounts(spark: SparkSession, args: Namespace) -> None:
 )
 def discover_topics(spark: SparkSession, args: Namespace) -> None:
     """Find topics, save the model, and write each tweet's topic and each topic's words."""
-    found = topics.discover_topics(TWEETS.value(spark, args), args.model, args.topics, args.seed)
+    tweets = TWEETS.value(spark, args)
+    found = topics.discover_topics(tweets, args.model, args.topics, args.seed, _until(args))
     found.tweets.write.parquet(join(args.output, "tweets"))
     found.telling_words.write.parquet(join(args.output, "words"))
 
@@ -70,3 +77,7 @@ def discover_topics(spark: SparkSession, args: Namespace) -> None:
 def run(spark: SparkSession, args: Namespace) -> None:
     """Try any job or report on a data folder, without touching a table that is in use."""
     options.deliver(all_plans()[args.plan](spark, args.data_dir), args)
+
+
+def _until(args: Namespace) -> Convergence:
+    return Convergence(args.tolerance, args.max_steps)

@@ -1,6 +1,6 @@
 """Communities by a synchronous form of the Louvain method (Blondel et al., 2008).
 
-On each level, all nodes move at once, for a few sweeps, to the neighbouring group that raises
+On each level, all nodes move at once, sweep after sweep, to the neighbouring group that raises
 modularity most. The groups then become the nodes of the next level. Gains are exact integers and
 ties are broken by a seeded hash, so the result does not depend on how the data is partitioned.
 """
@@ -9,28 +9,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedsift.graph.groups import between_groups, name_groups
+from feedsift.models.convergence import Convergence
 from feedsift.operators.joins import with_group_total
 from feedsift.scratch import discard, materialize, materialize_and_measure
 
+MIN_GAIN = 0.001
+SETTLED = Convergence(tolerance=0.05, max_steps=50)
+
 
 def communities(
-    links: DataFrame, seed: int = 0, sweeps: int = 4, min_gain: float = 0.05
+    links: DataFrame, seed: int = 0, min_gain: float = MIN_GAIN, until: Convergence = SETTLED
 ) -> DataFrame:
     """Each linked ``user_id`` with its ``community_id`` (the least id) and ``community_size``.
 
     ``links`` holds every link in both directions. The search ends with the first level that adds
-    less than ``min_gain`` to the modularity; a level that lowers it is not used.
+    less than ``min_gain`` to the modularity; a level that lowers it is not used. A level ends
+    when, in a sweep each way, no more than the share ``until.tolerance`` of its nodes have moved.
     """
     links, total = materialize_and_measure(links.withColumn("weight", F.lit(1)), F.count("*"))
     nodes, modularity = _degrees(links, total)
     accounts = nodes.select("node").toDF("user_id")
     levels = []
     while total:
-        grouping = nodes.selectExpr("node", "degree", "node AS group")
-        for sweep in range(sweeps):
-            previous = grouping
-            grouping = materialize(_move(links, grouping, total, seed, len(levels), sweep))
-            discard(previous)
+        grouping = _settle(links, nodes, total, seed, len(levels), until)
         merged = between_groups(links, grouping).groupBy("source", "target")
         links = materialize(merged.agg(F.sum("weight").alias("weight")))
         nodes, reached = _degrees(links, total)
@@ -42,6 +43,23 @@ def communities(
     return name_groups(accounts, levels, "community")
 
 
+def _settle(
+    links: DataFrame, nodes: DataFrame, total: int, seed: int, level: int, until: Convergence
+) -> DataFrame:
+    grouping, moved = nodes.selectExpr("node", "degree", "node AS group"), [1.0]
+    for sweep in range(until.max_steps):
+        previous = grouping
+        grouping, share = materialize_and_measure(
+            _move(links, grouping.drop("moved"), total, seed, level, sweep), F.avg("moved")
+        )
+        discard(previous)
+        moved.append(share)
+        if sum(moved[-2:]) <= until.tolerance:
+            return grouping
+    until.check(f"level {level} of the communities", until.max_steps)
+    return grouping
+
+
 def _degrees(links: DataFrame, total: int) -> tuple[DataFrame, float]:
     """Each node's degree, and the modularity if every node is a community of its own."""
     nodes = links.groupBy(F.col("source").alias("node")).agg(
@@ -80,6 +98,7 @@ def _move(
     return (
         offers.join(grouping, "node")
         .where(stays | ((offer_place > own_place) == bool(sweep % 2)))
-        .groupBy("node", "degree")
+        .groupBy("node", "degree", F.col("group").alias("former"))
         .agg(F.max_by("offer", F.struct(gain, stays, offer_place)).alias("group"))
+        .selectExpr("node", "degree", "group", "int(group != former) AS moved")
     )

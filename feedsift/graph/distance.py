@@ -3,26 +3,42 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedsift.scratch import materialize, materialize_and_measure, read_together
+from feedsift.scratch import cached, materialize, materialize_and_measure, read_together
+from feedsift.session import shuffle_width
 
+# The links of one account are spread over this many partitions, so that a hub fills none.
+_LANES = 16
 
-def nearest_origin(links: DataFrame, origins: DataFrame) -> DataFrame:
-    """Each reachable ``user_id`` with its ``hops`` to the nearest origin and that ``origin_id``.
 
-    ``links`` holds every link in both directions. Of equally near origins, the least id is taken.
+def nearest_origin(links: DataFrame, origins: DataFrame, goals: DataFrame) -> DataFrame:
+    """Each ``user_id`` of ``goals`` with its ``hops`` to the nearest origin and that ``origin_id``.
+
+    ``links`` holds every link in both directions. Of equally near origins, the least id is taken,
+    and both values are null if none can be reached. The links are partitioned once, so a hop
+    shuffles only its frontier, and the search ends as soon as the last goal is reached.
     """
-    links = materialize(links)
-    start = origins.selectExpr("user_id", "0 AS hops", "user_id AS origin_id").distinct()
-    frontier, reached = materialize_and_measure(start, F.count("*"))
-    layers = [frontier]
-    while reached:
-        neighbours = (
-            links.join(frontier.withColumnRenamed("user_id", "source"), "source")
-            .groupBy(F.col("target").alias("user_id"))
-            .agg(F.lit(len(layers)).alias("hops"), F.min("origin_id").alias("origin_id"))
-        )
-        # Links go both ways, so a neighbour that was reached before is in the last two layers.
-        fresh = neighbours.join(read_together(layers[-2:]), "user_id", "left_anti")
-        frontier, reached = materialize_and_measure(fresh, F.count("*"))
-        layers.append(frontier)
-    return read_together(layers)
+    goals = goals.selectExpr("user_id", "true AS goal").distinct()
+    goals, missing = materialize_and_measure(goals, F.count("*"))
+    laned = materialize(links).withColumn("lane", F.pmod(F.hash("target"), F.lit(_LANES)))
+    by_source = laned.repartition(shuffle_width(links.sparkSession), "source", "lane")
+    fresh = origins.selectExpr("user_id", "0 AS hops", "user_id AS origin_id").distinct()
+    layers = []
+    with cached(by_source.sortWithinPartitions("source", "lane")) as links:
+        while True:
+            frontier, (reached, found) = materialize_and_measure(
+                fresh.join(goals, "user_id", "left"), F.array(F.count("*"), F.count("goal"))
+            )
+            layers.append(frontier)
+            missing -= found
+            if not reached or not missing:
+                break
+            every_lane = F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1))).alias("lane")
+            starts = frontier.select(F.col("user_id").alias("source"), every_lane, "origin_id")
+            neighbours = (
+                links.join(starts, ["source", "lane"])
+                .groupBy(F.col("target").alias("user_id"))
+                .agg(F.lit(len(layers)).alias("hops"), F.min("origin_id").alias("origin_id"))
+            )
+            # Links go both ways, so a neighbour that was reached before is in the last two layers.
+            fresh = neighbours.join(read_together(layers[-2:]), "user_id", "left_anti")
+    return goals.join(read_together(layers), ["user_id", "goal"], "left").drop("goal")

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from feedsift.functions.json_values import as_string, values_in_list
 from feedsift.functions.routes import JOB_RULE, PhraseRule
-from feedsift.graph.communities import communities
+from feedsift.graph.communities import MIN_GAIN, SETTLED, communities
 from feedsift.graph.components import connected_components
 from feedsift.graph.distance import nearest_origin
 from feedsift.graph.influence import page_rank
+from feedsift.models.convergence import Convergence
 from feedsift.operators.tweets import parse_tweets
 from feedsift.scratch import materialize
 
@@ -58,9 +59,11 @@ def mention_components(messages: DataFrame) -> DataFrame:
     return connected_components(network.accounts(), network.links())
 
 
-def mention_communities(messages: DataFrame, seed: int = 0) -> DataFrame:
+def mention_communities(
+    messages: DataFrame, seed: int = 0, min_gain: float = MIN_GAIN, until: Convergence = SETTLED
+) -> DataFrame:
     """Divide accounts into communities that mostly mention each other."""
-    return communities(MentionNetwork(messages).links(), seed)
+    return communities(MentionNetwork(messages).links(), seed, min_gain, until)
 
 
 def recruiter_distance(
@@ -71,6 +74,6 @@ def recruiter_distance(
     ``hops`` and ``recruiter_id`` are null if no recruiter can be reached.
     """
     network = MentionNetwork(messages, rule)
-    nearest = nearest_origin(network.links(), watch_list.where(F.col("segment") == "recruiter"))
-    seekers = network.job_seekers().join(nearest, "user_id", "left")
+    recruiters = watch_list.where(F.col("segment") == "recruiter")
+    seekers = nearest_origin(network.links(), recruiters, network.job_seekers())
     return seekers.withColumnRenamed("origin_id", "recruiter_id")

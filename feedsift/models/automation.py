@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from feedsift.functions.text import words
 from feedsift.functions.times import DAY, HOUR, MINUTE, micros
 from feedsift.models import scoring
+from feedsift.models.convergence import Convergence
 from feedsift.operators.ranking import first_per_key
 from feedsift.scratch import materialize
 
@@ -35,7 +36,9 @@ _FEATURES = [
 ]
 
 
-def classify_accounts(tweets: DataFrame, labels: DataFrame, model_path: str) -> scoring.Scored:
+def classify_accounts(
+    tweets: DataFrame, labels: DataFrame, model_path: str, until: Convergence = Convergence()
+) -> scoring.Scored:
     """Train on the labels that are not held out, save the model, and score every author with it."""
     accounts = materialize(
         account_features(tweets)
@@ -47,8 +50,8 @@ def classify_accounts(tweets: DataFrame, labels: DataFrame, model_path: str) ->
         VectorAssembler(inputCols=_FEATURES, outputCol="features"),
         blank=dict.fromkeys(_FEATURES, F.lit(0.0)),
         path=model_path,
+        until=until,
         regParam=0.03,
-        maxIter=15,
     )
     scored = scoring.score(accounts, model_path).select(
         "user_id", "label", "split", "tweets", "score"

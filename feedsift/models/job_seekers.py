@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from feedsift.functions.routes import JOB_RULE, PhraseRule
 from feedsift.functions.text import word_runs, words
 from feedsift.models import scoring
+from feedsift.models.convergence import Convergence
 from feedsift.operators.labels import labelled_tweets, majority_labels, tweet_texts
 from feedsift.operators.tweets import parse_tweets, tweet_rows
 from feedsift.scratch import materialize
@@ -15,7 +16,9 @@ from feedsift.scratch import materialize
 _FEATURES = 1 << 17
 
 
-def train_model(tweets: DataFrame, verdicts: DataFrame, model_path: str) -> scoring.Quality:
+def train_model(
+    tweets: DataFrame, verdicts: DataFrame, model_path: str, until: Convergence = Convergence()
+) -> scoring.Quality:
     """Train on the labels that are not held out, save the model, and test it on the others."""
     labelled = materialize(labelled_tweets(tweets, verdicts).withColumn("split", scoring.split()))
     scoring.train(
@@ -23,17 +26,19 @@ def train_model(tweets: DataFrame, verdicts: DataFrame, model_path: str) -> scor
         HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True),
         blank={"terms": F.array().cast("array<string>")},
         path=model_path,
+        until=until,
         regParam=0.01,
         standardization=False,
-        maxIter=15,
     )
     held_out = labelled.where(F.col("split") == scoring.TEST)
     return scoring.report_quality(score_tweets(held_out, model_path), "job seeker classifier")
 
 
-def classify_job_seekers(tweets: DataFrame, verdicts: DataFrame, model_path: str) -> scoring.Scored:
+def classify_job_seekers(
+    tweets: DataFrame, verdicts: DataFrame, model_path: str, until: Convergence = Convergence()
+) -> scoring.Scored:
     """Train and save a model, and score every tweet with it, labelled or not."""
-    quality = train_model(tweets, verdicts, model_path)
+    quality = train_model(tweets, verdicts, model_path, until)
     texts = (
         tweet_texts(tweets)
         .join(majority_labels(verdicts), "tweet_id", "left")

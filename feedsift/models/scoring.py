@@ -9,6 +9,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedsift.models.convergence import Convergence
+
 logger = logging.getLogger(__name__)
 
 TRAIN = "train"
@@ -43,7 +45,12 @@ def split() -> Column:
 
 
 def train(
-    rows: DataFrame, features: Transformer, blank: dict[str, Column], path: str, **settings
+    rows: DataFrame,
+    features: Transformer,
+    blank: dict[str, Column],
+    path: str,
+    until: Convergence,
+    **settings,
 ) -> None:
     """Fit a logistic regression to the rows of the ``train`` split and save it in a new folder.
 
@@ -52,8 +59,11 @@ def train(
     """
     prior = rows.sparkSession.range(2, numPartitions=1).toDF("label").withColumns(blank)
     examples = rows.where(F.col("split") == TRAIN).select(F.col("label").cast("bigint"), *blank)
-    pipeline = Pipeline(stages=[features, LogisticRegression(family="binomial", **settings)])
-    pipeline.fit(examples.unionByName(prior).hint("rebalance")).save(path)
+    regression = LogisticRegression(family="binomial", **until.settings, **settings)
+    examples = examples.unionByName(prior).hint("rebalance")
+    model = Pipeline(stages=[features, regression]).fit(examples)
+    until.check("the classifier", model.stages[-1].summary.totalIterations)
+    model.save(path)
 
 
 def score(rows: DataFrame, path: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Discover themes without labels, by k-means on the cosine of TF-IDF vectors."""
 
+import logging
 from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -9,10 +10,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedsift.functions.text import WORD, words
+from feedsift.models.convergence import Convergence
 from feedsift.operators.labels import tweet_texts
 from feedsift.operators.ranking import top_per_group
 from feedsift.scratch import cached, materialize, materialize_and_measure
 
+logger = logging.getLogger(__name__)
+
 # Words are hashed to this many features, so the model's size does not grow with the data.
 _FEATURES = 1 << 15
 # A small constant feature, because the cosine is undefined for a text without a telling word.
@@ -30,12 +34,18 @@ class Topics(NamedTuple):
     telling_words: DataFrame
 
 
-def discover_topics(tweets: DataFrame, model_path: str, count: int = 8, seed: int = 0) -> Topics:
+def discover_topics(
+    tweets: DataFrame,
+    model_path: str,
+    count: int = 8,
+    seed: int = 0,
+    until: Convergence = Convergence(),
+) -> Topics:
     """Learn topics from the tweets that have a word, save the model, and assign them with it."""
     worded = tweet_texts(tweets).where(F.col("tweet_txt").rlike(WORD))
     texts, total = materialize_and_measure(worded, F.count("*"))
     if total:
-        _fit(texts, total, count, seed).save(model_path)
+        _fit(texts, total, count, seed, until).save(model_path)
         assigned = _apply(texts, model_path)
     else:
         assigned = _model_inputs(texts).withColumn("topic", F.lit(0))
@@ -57,7 +67,7 @@ def _model_inputs(tweets: DataFrame) -> DataFrame:
     return tweets.withColumns({"terms": words("tweet_txt"), "bias": F.lit(_BIAS)})
 
 
-def _fit(texts: DataFrame, total: int, count: int, seed: int) -> PipelineModel:
+def _fit(texts: DataFrame, total: int, count: int, seed: int, until: Convergence) -> PipelineModel:
     # The starting centres depend on the order of rows, so that is made a function of the data.
     distinct = _model_inputs(
         texts.groupBy("tweet_txt")
@@ -72,10 +82,13 @@ def _fit(texts: DataFrame, total: int, count: int, seed: int) -> PipelineModel:
     ]
     vectoriser = Pipeline(stages=stages).fit(distinct)
     with cached(vectoriser.transform(distinct).select("features", "copies")) as vectors:
-        return PipelineModel([*vectoriser.stages, _balanced_clusters(vectors, total, count, seed)])
+        clusters = _balanced_clusters(vectors, total, count, seed, until)
+    return PipelineModel([*vectoriser.stages, clusters])
 
 
-def _balanced_clusters(vectors: DataFrame, total: int, count: int, seed: int) -> KMeansModel:
+def _balanced_clusters(
+    vectors: DataFrame, total: int, count: int, seed: int, until: Convergence
+) -> KMeansModel:
     """Start again while a topic is empty or holds most tweets, and keep the most even attempt."""
     attempts = []
     for attempt in range(_ATTEMPTS):
@@ -84,14 +97,17 @@ def _balanced_clusters(vectors: DataFrame, total: int, count: int, seed: int) ->
             distanceMeasure="cosine",
             weightCol="copies",
             predictionCol="topic",
-            maxIter=12,
             seed=seed * _ATTEMPTS + attempt,
+            **until.settings,
         ).fit(vectors)
+        until.check("the clustering", model.summary.numIter)
         sizes = dict(model.transform(vectors).groupBy("topic").sum("copies").collect())
         attempts.append((-len(sizes), max(sizes.values()), attempt, model))
         is_even = len(sizes) == count and max(sizes.values()) <= total / 2
         if is_even or model.summary.trainingCost < 1e-9:
             break
+    if not is_even:
+        logger.warning("no attempt gave %d topics of which none holds most tweets", count)
     return min(attempts)[-1]
 
 

@@ -1,88 +1,138 @@
-"""Find related words through word vectors, to widen routing phrases and filter patterns."""
+"""Find related words through word vectors, to widen routing phrases and filter patterns.
+
+A word's vector holds its positive pointwise mutual information with each word that occurs near it,
+which serves as well as a neural embedding (Levy, Goldberg and Dagan, 2015). It takes only counts
+and joins, so unlike in Spark's Word2Vec, no process ever holds the whole vocabulary.
+"""
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from feedsift.functions.text import words
-from feedsift.scratch import materialize_and_measure
-
-# A word is frequent if it makes up one in this many occurrences. So at most this many words are,
-# which bounds the model and the table of vectors that every task receives (38 MB).
-MAX_VOCABULARY = 200_000
-_DIMENSIONS = 48
+from feedsift.operators.joins import lookup
+from feedsift.operators.ranking import top_per_group
+from feedsift.scratch import materialize, materialize_and_measure
 
 _LINKS_AND_MENTIONS = r"https?://\S+|@\w+"
-_WORDS_PER_TASK = 50_000_000
-_MIN_TASKS = 8
-# A small corpus is read up to five times, until this many words have been seen.
-_ENOUGH_WORDS = 1_000_000
-_WORDS_PER_BLOCK = 128
+# Contexts are hashed, with random signs, to this many dimensions. Cosines stay nearly the same.
+_DIMENSIONS = 512
+# Raising the counts of contexts to this power keeps the rare ones from seeming too telling.
+_CONTEXT_POWER = 0.75
 
-_RESULT = "word string, rank int, related_word string, similarity double"
+_MATCH = pa.schema({"word": pa.string(), "related_word": pa.string(), "similarity": pa.float64()})
 
 
 def related_words(
-    tweets: DataFrame, count: int = 10, min_count: int = 5, seed: int = 0
+    tweets: DataFrame, count: int = 10, min_count: int = 5, reach: int = 3, seed: int = 0
 ) -> DataFrame:
     """List the words that are used most like each frequent word, to widen phrases and patterns.
 
-    They are ranked by the cosine ``similarity`` of their vectors. Case is kept, as it is in
-    routing. Each distinct text is used once, without links and mentions.
+    A word is frequent if it occurs ``min_count`` times, however large the table is. It is known by
+    the frequent words up to ``reach`` places away, and its neighbours are ranked by the cosine
+    ``similarity`` of their vectors. Case is kept, as it is in routing. Each distinct text is used
+    once, without links and mentions.
     """
-    spark = tweets.sparkSession
     terms = words(F.regexp_replace("tweet_txt", _LINKS_AND_MENTIONS, " ")).alias("terms")
-    sentences, total = materialize_and_measure(
-        tweets.select("tweet_txt").distinct().select(terms), F.zeroifnull(F.sum(F.size("terms")))
-    )
-    min_count = max(min_count, math.ceil(total / MAX_VOCABULARY))
+    sentences = materialize(tweets.select("tweet_txt").distinct().select(terms))
+    return nearest_neighbours(word_vectors(sentences, min_count, reach, seed), count)
+
+
+def word_vectors(sentences: DataFrame, min_count: int, reach: int, seed: int = 0) -> DataFrame:
+    """From arrays of ``terms``, each frequent ``word`` and its ``vector``, less final zeros."""
     counts = sentences.select(F.explode("terms").alias("word")).groupBy("word").count()
-    if counts.where(F.col("count") >= min_count).isEmpty():
-        return spark.createDataFrame([], _RESULT)
-    model = Word2Vec(
-        inputCol="terms",
-        vectorSize=_DIMENSIONS,
-        minCount=min_count,
-        numPartitions=max(_MIN_TASKS, total // _WORDS_PER_TASK),
-        maxIter=min(5, math.ceil(_ENOUGH_WORDS / total)),
-        seed=seed,
-    ).fit(sentences)
-    return nearest_neighbours(model.getVectors().select("word", vector_to_array("vector")), count)
-
-
-def nearest_neighbours(vectors: DataFrame, count: int) -> DataFrame:
-    """The exact nearest neighbours among rows of a word and its vector, an array of numbers."""
-    spark = vectors.sparkSession
-    table = vectors.toDF("word", "vector").limit(MAX_VOCABULARY + 1).toArrow().sort_by("word")
-    if len(table) > MAX_VOCABULARY:
-        raise ValueError(f"cannot compare the vectors of more than {MAX_VOCABULARY} words")
-    matrix = np.stack(table["vector"].to_numpy()).astype(np.float32)
-    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-    shared = spark.sparkContext.broadcast((table["word"].combine_chunks(), matrix))
-    count = min(count, len(table) - 1)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, unit = shared.value
-        for first in (first for batch in batches for first in batch["id"].to_pylist()):
-            own = np.arange(first, min(first + _WORDS_PER_BLOCK, len(unit)))
-            similarity = unit[own] @ unit.T
-            similarity[own - first, own] = -np.inf
-            best = np.argpartition(-similarity, count, axis=1)[:, :count]
-            order = np.argsort(-np.take_along_axis(similarity, best, axis=1), axis=1)
-            best = np.take_along_axis(best, order, axis=1)
-            yield pa.record_batch(
-                {
-                    "word": names.take(own.repeat(count)),
-                    "rank": np.tile(np.arange(1, count + 1, dtype=np.int32), len(own)),
-                    "related_word": names.take(best.ravel()),
-                    "similarity": np.take_along_axis(similarity, best, 1).ravel().astype(float),
-                }
-            )
-
-    return spark.range(0, len(table), _WORDS_PER_BLOCK).mapInArrow(search, _RESULT)
+    vocabulary, context_mass = materialize_and_measure(
+        counts.where(F.col("count") >= min_count), F.sum(F.pow("count", _CONTEXT_POWER))
+    )
+    gaps = [gap for gap in range(-reach, reach + 1) if gap]
+    around = F.transform(
+        "terms",
+        lambda word, at: F.struct(word, F.array(*(F.get("terms", at + gap) for gap in gaps))),
+    )
+    pairs = materialize(
+        sentences.select(F.inline(around).alias("word", "contexts"))
+        .select("word", F.explode(F.array_compact("contexts")).alias("context"))
+        .groupBy("word", "context")
+        .agg(F.count("*").alias("together"))
+    )
+    pairs = lookup(pairs, vocabulary.toDF("context", "context_count"), "context")
+    expected = F.col("count") * len(gaps) * F.pow("context_count", _CONTEXT_POWER) / context_mass
+    hashed = F.xxhash64(F.lit(seed), "context")
+    weight = F.greatest(F.log(F.col("together") / expected), F.lit(0.0)) * F.signum(hashed)
+    sparse = (
+        lookup(pairs, vocabulary, "word")
+        .groupBy("word", F.pmod(hashed, F.lit(_DIMENSIONS)).cast("int").alias("dimension"))
+        .agg(F.sum(weight).cast("float").alias("value"))
+        .groupBy("word")
+        .agg(F.sort_array(F.collect_list(F.struct("dimension", "value"))).alias("entries"))
+    )
+    return vocabulary.join(sparse, "word", "left").select("word", _dense(F.col("entries")))
+
+
+def nearest_neighbours(vectors: DataFrame, count: int, block_rows: int = 2048) -> DataFrame:
+    """The exact nearest neighbours among rows of a word and its vector, an array of numbers.
+
+    The words are dealt into blocks of about ``block_rows``. A task compares one block with another,
+    and only each word's best in that block are passed on. Short vectors are padded with zeros.
+    """
+    vectors, total = materialize_and_measure(vectors.toDF("word", "vector"), F.count("*"))
+    blocks = max(1, math.ceil(total / block_rows))
+
+    def dealt(own: str, other: str) -> GroupedData:
+        return (
+            vectors.withColumn(own, F.pmod(F.hash("word"), F.lit(blocks)))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+            .groupBy("asking", "answering")
+        )
+
+    matches = (
+        dealt("asking", "answering")
+        .cogroup(dealt("answering", "asking"))
+        .applyInArrow(
+            lambda asking, answering: _best_in_block(asking, answering, count),
+            "word string, related_word string, similarity double",
+        )
+    )
+    best = top_per_group(matches, ["word"], [F.desc("similarity"), "related_word"], count)
+    return best.select("word", "rank", "related_word", "similarity")
+
+
+def _dense(entries: Column) -> Column:
+    """A vector from its entries in the order of their dimensions, up to the last of them."""
+
+    def with_zeros_before(entry: Column, at: Column) -> Column:
+        zeros = entry["dimension"] - F.coalesce(F.get(entries, at - 1)["dimension"] + 1, F.lit(0))
+        return F.array_append(F.array_repeat(F.lit(0).cast("float"), zeros), entry["value"])
+
+    vector = F.flatten(F.transform(entries, with_zeros_before))
+    return F.coalesce(vector, F.array().cast("array<float>")).alias("vector")
+
+
+def _best_in_block(asking: pa.Table, answering: pa.Table, count: int) -> pa.Table:
+    if not asking.num_rows or not answering.num_rows:
+        return _MATCH.empty_table()
+    answering = answering.sort_by("word")
+    left, right = _unit_vectors(asking), _unit_vectors(answering)
+    shared = min(left.shape[1], right.shape[1])
+    similarity = left[:, :shared] @ right[:, :shared].T
+    # One more than is wanted, since a word may find itself.
+    best = np.argsort(-similarity, axis=1, kind="stable")[:, : count + 1]
+    columns = [
+        asking["word"].take(np.arange(asking.num_rows).repeat(best.shape[1])),
+        answering["word"].take(best.ravel()),
+        np.take_along_axis(similarity, best, axis=1).ravel(),
+    ]
+    return pa.table(columns, schema=_MATCH).filter(pc.field("word") != pc.field("related_word"))
+
+
+def _unit_vectors(rows: pa.Table) -> np.ndarray:
+    lists = rows["vector"].combine_chunks()
+    lengths = lists.value_lengths().to_numpy()
+    matrix = np.zeros((len(lists), lengths.max()))
+    matrix[np.arange(lengths.max()) < lengths[:, None]] = lists.flatten().to_numpy()
+    norms = np.linalg.norm(matrix, axis=1, keepdims=True)
+    return matrix / np.where(norms > 0, norms, 1)

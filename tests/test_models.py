@@ -5,12 +5,14 @@ from collections import Counter, defaultdict
 from random import Random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import regex
 from pyspark.sql import functions as F
 
 from feedsift import schemas
 from feedsift.models.automation import classify_accounts
+from feedsift.models.convergence import Convergence
 from feedsift.models.forecast import volume_forecast
 from feedsift.models.job_seekers import (
     classify_job_seekers,
@@ -21,7 +23,8 @@ from feedsift.models.job_seekers import (
 from feedsift.models.topics import assign_topics, discover_topics
 from feedsift.models.word_vectors import nearest_neighbours, related_words
 from feedsift.operators.labels import tweet_texts
-from feedsift.sources.datasets import read_table, stream_table
+from feedsift.plans import models as plans
+from feedsift.sources.datasets import read_table, stream_table, table_path
 from feedsift.streaming.runner import append_stream, wait_for
 from tests.support.builders import frame, lines, tweet, tweets
 from tests.support.compare import assert_same, stated, tuples
@@ -94,6 +97,26 @@ def test_a_stream_is_scored_like_a_batch(spark, medium_data, database, stream_op
     assert_same(database.read("missed").drop("timestamp"), expected)
 
 
+def test_the_tweets_that_only_the_model_catches_are_mostly_those_of_job_seekers(spark, large_data):
+    votes = Counter()
+    for verdict in pq.read_table(table_path(large_data, "topic_labels")).to_pylist():
+        votes[verdict["tweet_id"]] += {True: 1, False: -1, None: 0}[verdict["seeks_job"]]
+    general = stated("exclude_phrase", large_data)["tweet_id"].to_pylist()
+    judged = {tweet_id for tweet_id in general if votes[tweet_id]}
+    seekers = {tweet_id for tweet_id in judged if votes[tweet_id] > 0}
+    caught = judged & {row[0] for row in tuples(plans.missed_job_seekers(spark, large_data))}
+    assert len(caught & seekers) >= 0.6 * len(caught)
+    assert len(caught & seekers) >= 0.5 * len(seekers) >= 50
+
+
+def test_a_fit_that_does_not_settle_is_reported(spark, small_data, tmp_path, caplog):
+    tables = [read_table(spark, small_data, name) for name in ("stored_tweets", "tweet_labels")]
+    train_model(*tables, str(tmp_path / "settled"))
+    assert "did not settle" not in caplog.text
+    train_model(*tables, str(tmp_path / "cut short"), Convergence(max_steps=2))
+    assert "did not settle" in caplog.text
+
+
 @pytest.mark.parametrize("data", ["small_data", "medium_data", "large_data"])
 def test_the_forecast_beats_the_hourly_mean_and_ignores_the_test_hours(spark, request, data):
     data_dir = request.getfixturevalue(data)
@@ -161,6 +184,16 @@ def test_words_of_one_theme_are_related(spark):
     assert all(word[:4] == related[:4] and word != related for word, _, related, _ in rows)
 
 
+def test_a_word_that_occurs_five_times_in_over_a_million_is_still_found(spark):
+    letters = "translate(string(pmod(xxhash64(id, place), 300)), '0123456789', 'abcdefghij')"
+    common = f"concat_ws(' ', transform(sequence(1, 12), place -> {letters}))"
+    texts = spark.range(100_000).selectExpr(
+        f"{common} || if(id < 5, ' five', '') || if(id < 4, ' four', '') AS tweet_txt"
+    )
+    found = {word for (word,) in tuples(related_words(texts).select("word"))}
+    assert len(found) == 301 and "five" in found and "four" not in found
+
+
 @pytest.mark.parametrize("size", [1, 3, 300])
 def test_nearest_neighbours_are_exact(spark, size):
     matrix = np.random.default_rng(0).normal(size=(size, 6))
@@ -172,4 +205,4 @@ def test_nearest_neighbours_are_exact(spark, size):
         for word in range(size)
         for rank, other in enumerate(np.argsort(-unit @ unit[word])[1:5], 1)
     }
-    assert {row[:3] for row in tuples(nearest_neighbours(vectors, 4))} == expected
+    assert {row[:3] for row in tuples(nearest_neighbours(vectors, 4, block_rows=70))} == expected

@@ -2,10 +2,12 @@
 
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
+from feedsift.graph import distance
 from feedsift.graph.communities import communities
 from feedsift.graph.components import connected_components
 from feedsift.graph.distance import nearest_origin
@@ -67,14 +69,25 @@ def test_components_of_a_long_chain_a_star_and_a_loner(spark):
 def test_the_nearest_origin_wins_and_then_the_least(spark):
     links = both_ways(spark, [*pairwise(["r2", "a", "b", "c", "r1"]), ("x", "y")])
     origins = frame(spark, [("r1",), ("r2",), ("r2",), ("r0",)], "user_id string")
-    assert sorted(tuples(nearest_origin(links, origins))) == [
+    goals = origins.union(links.select("source"))
+    assert sorted(tuples(nearest_origin(links, origins, goals))) == [
         ("a", 1, "r2"),
         ("b", 2, "r1"),
         ("c", 1, "r1"),
         *((origin, 0, origin) for origin in ("r0", "r1", "r2")),
+        ("x", None, None),
+        ("y", None, None),
     ]
 
 
+def test_the_search_stops_at_the_last_goal(spark):
+    links = both_ways(spark, list(pairwise(map(str, range(500)))))
+    origin, goal = (frame(spark, [(user,)], "user_id string") for user in "02")
+    with patch.object(distance, "read_together", wraps=distance.read_together) as read:
+        assert tuples(nearest_origin(links, origin, goal)) == [("2", 2, "0")]
+    assert read.call_count == 3
+
+
 def test_threads_follow_deep_chains_and_give_up_on_cycles(spark):
     parents = {str(n): str(n - 1) for n in range(300)}
     looping = {"self": "self", "x": "y", "y": "z", "z": "x", "tail": "z"}
