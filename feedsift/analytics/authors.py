@@ -8,6 +8,7 @@ from feedsift.functions.routes import JOB_RULE, PhraseRule, each_route, is_retwe
 from feedsift.functions.screening import may_have_key
 from feedsift.functions.text import is_blank
 from feedsift.functions.times import DAY, HOUR, day_date, floor_time, period_index
+from feedsift.operators.joins import lookup
 from feedsift.operators.ranking import top_per_group
 from feedsift.operators.timeline import calendar, period_range
 from feedsift.operators.tweets import parse_tweets, with_route
@@ -21,22 +22,20 @@ def job_seeker_leads(tweets: DataFrame, rule: PhraseRule = JOB_RULE) -> DataFram
     greatest name or text counts.
     """
     is_lead = rule.matches() & ~is_retweet_text()
-    per_tweet = tweets.groupBy("user_id", "tweet_id").agg(
+    leads = tweets.where(is_lead).select("user_id").distinct()
+    of_leads = lookup(tweets, leads, "user_id", "left_semi")
+    per_tweet = of_leads.groupBy("user_id", "tweet_id").agg(
         F.max(F.struct("timestamp", "screen_name")).alias("latest"),
         F.min(F.when(is_lead, F.col("timestamp"))).alias("first_lead_ts"),
         F.max(F.when(is_lead, F.struct("timestamp", "tweet_txt"))).alias("latest_lead"),
     )
-    return (
-        per_tweet.groupBy("user_id")
-        .agg(
-            F.max("latest")["screen_name"].alias("screen_name"),
-            F.count("first_lead_ts").alias("lead_tweets"),
-            F.count("*").alias("all_tweets"),
-            F.min("first_lead_ts").alias("first_lead_ts"),
-            F.max("latest_lead")["timestamp"].alias("last_lead_ts"),
-            F.max("latest_lead")["tweet_txt"].alias("latest_txt"),
-        )
-        .where(F.col("lead_tweets") > 0)
+    return per_tweet.groupBy("user_id").agg(
+        F.max("latest")["screen_name"].alias("screen_name"),
+        F.count("first_lead_ts").alias("lead_tweets"),
+        F.count("*").alias("all_tweets"),
+        F.min("first_lead_ts").alias("first_lead_ts"),
+        F.max("latest_lead")["timestamp"].alias("last_lead_ts"),
+        F.max("latest_lead")["tweet_txt"].alias("latest_txt"),
     )
 
 

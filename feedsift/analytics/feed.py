@@ -8,16 +8,24 @@ from pyspark.sql import functions as F
 
 from feedsift.functions.json_values import long_at
 from feedsift.functions.routes import JOB_RULE, ROUTES, PhraseRule
+from feedsift.functions.screening import may_have_key
 from feedsift.functions.times import (
     DAY,
     MINUTE,
     SECOND,
+    floor_divide,
     floor_time,
     micros,
     period_index,
     period_start,
 )
-from feedsift.operators.timeline import calendar, period_range, with_max_before
+from feedsift.operators.timeline import (
+    calendar,
+    period_range,
+    with_max_after,
+    with_max_before,
+    with_sum_before,
+)
 from feedsift.operators.tweets import (
     INVALID,
     MALFORMED,
@@ -26,7 +34,8 @@ from feedsift.operators.tweets import (
     with_tweet_fields,
 )
 from feedsift.operators.windows import REPORT_WINDOW, TWEET_WINDOW
-from feedsift.scratch import materialize
+from feedsift.scratch import materialize, materialize_and_measure
+from feedsift.sources.messages import require_receipt_times
 
 LATENESS_SETTINGS_MS = (0, 500, 5_000, 60_000, 600_000, 3_600_000)
 
@@ -42,7 +51,7 @@ def feed_health(
     window_start = floor_time("received_ts", size).alias("window_start")
     outcome = F.col("outcome")
     outcomes = (
-        inspect_messages(messages)
+        inspect_messages(require_receipt_times(messages))
         .select(window_start, F.coalesce("reason", rule.route()).alias("outcome"))
         .groupBy("window_start")
         .agg(
@@ -90,29 +99,28 @@ def withheld_tweets(messages: DataFrame, size: timedelta = REPORT_WINDOW) -> Dat
     """Count the tweets that the rate limit held back, to know which windows are incomplete.
 
     A limit notice states, in ``limit.track``, the total that was withheld since the connection
-    opened. A window's ``withheld`` is the rise of that total since the last window with a notice; a
-    fall means a new connection. ``coverage`` is the share of the window's tweets that did come.
+    opened, so each notice adds its rise over those before it. A total that falls below half starts
+    a new connection, unless the next notice carries on from the old total. Any other fall is a
+    notice out of order and adds nothing. ``coverage`` is the share of the window's tweets that did
+    come.
     """
-    period, highest, last = F.col("period"), F.col("highest"), F.col("last_notice.highest")
-    per_window = materialize(
+    tweets = F.count_distinct(F.when(has_required_fields(), F.col("message_id")))
+    delivered = (
         with_tweet_fields(messages)
-        .withColumn("track", long_at(F.col("document"), "limit.track"))
-        .withColumn("total", F.when(F.col("track") >= 0, F.col("track")))
         .groupBy(period_index("publish_ts", size).alias("period"))
-        .agg(
-            F.count_distinct(F.when(has_required_fields(), F.col("message_id"))).alias("tweets"),
-            F.min("total").alias("lowest"),
-            F.max("total").alias("highest"),
-        )
-        .withColumn("notice", F.when(highest.isNotNull(), F.struct(period, highest)))
+        .agg(tweets.alias("tweets"))
+    )
+    withheld = (
+        _rises_of_total(messages)
+        .groupBy(floor_divide(F.col("instant"), micros(size)).alias("period"))
+        .agg(F.sum("rise").alias("withheld"))
     )
-    before = F.when(last.isNull(), F.col("lowest")).when(last <= highest, last).otherwise(0)
     offered = F.col("tweets").cast("double") + F.col("withheld")
     return (
-        with_max_before(per_window, "period", "notice", "last_notice", [max(1, DAY // size)])
-        .withColumn("withheld", F.zeroifnull(highest - before))
+        delivered.join(withheld, "period", "left")
+        .fillna({"withheld": 0})
         .select(
-            period_start(period, size).alias("window_start"),
+            period_start(F.col("period"), size).alias("window_start"),
             "tweets",
             "withheld",
             F.try_divide("tweets", offered).alias("coverage"),
@@ -120,6 +128,75 @@ def withheld_tweets(messages: DataFrame, size: timedelta = REPORT_WINDOW) -> Dat
     )
 
 
+def _rises_of_total(messages: DataFrame) -> DataFrame:
+    """Each ``instant`` with a limit notice, and the ``rise`` in withheld tweets that it reports."""
+    blocks = [micros(MINUTE), DAY // MINUTE]
+    instant, total, previous = F.col("instant"), F.col("total"), F.col("previous.total")
+    notices = materialize(
+        with_tweet_fields(messages.where(may_have_key("limit")))
+        .groupBy(F.unix_micros("publish_ts").alias("instant"))
+        .agg(F.max(long_at(F.col("document"), "limit.track")).alias("total"))
+        .where(total >= 0)
+    )
+    latest = notices.withColumn("notice", F.struct(instant, total))
+    earliest = notices.withColumn("notice", F.struct(-instant, total))
+    neighbours = with_max_before(latest, "instant", "notice", "previous", blocks).join(
+        with_max_after(earliest, "instant", "notice", "next", blocks), ["instant", "total"]
+    )
+    reconnects = (total < previous / 2) & (F.zeroifnull("next.total") < previous)
+    judged = neighbours.select(instant, total, F.when(reconnects, instant).alias("new"))
+    connected = with_max_before(materialize(judged), "instant", "new", "opened", blocks).withColumn(
+        "reading", F.struct(F.coalesce("new", "opened"), total)
+    )
+    rise = F.when(F.col("new").isNull(), F.greatest(total - F.col("peak.total"), F.lit(0)))
+    compared = with_max_before(materialize(connected), "instant", "reading", "peak", blocks)
+    return compared.select(instant, rise.otherwise(total).alias("rise"))
+
+
+def topic_backlog(messages: DataFrame) -> DataFrame:
+    """Show minute by minute how many messages waited for the reader, to see when it fell behind.
+
+    A message is ``published`` at its least publish time and ``taken`` at its first receipt, but not
+    before that. The ``backlog`` is what still waits at the minute's end, and ``oldest_age_us`` is
+    how long the earliest of it has waited by then.
+    """
+    published, minute = F.col("published_ts"), F.col("minute")
+    deliveries = require_receipt_times(messages).groupBy("message_id")
+    spans = deliveries.agg(
+        F.min("publish_ts").alias("published_ts"),
+        F.greatest(F.min("publish_ts"), F.min("received_ts")).alias("taken_ts"),
+    )
+    events = [
+        F.struct(period_index(time, MINUTE).alias("minute"), F.lit(is_taking).alias("is_taking"))
+        for time, is_taking in (("published_ts", False), ("taken_ts", True))
+    ]
+    busy, (first, last) = materialize_and_measure(
+        spans.select(published, F.inline(F.array(*events)))
+        .groupBy(minute)
+        .agg(
+            F.count_if(~F.col("is_taking")).alias("published"),
+            F.count_if("is_taking").alias("taken"),
+            F.max(F.when(F.col("is_taking"), -F.unix_micros(published))).alias("seniority"),
+        ),
+        F.array(F.min(minute), F.max(minute)),
+    )
+    minutes = range(0) if first is None else range(first, last + 1)
+    counts = calendar(messages.sparkSession, minutes, "minute").join(busy, "minute", "left")
+    counts = counts.fillna(0, ["published", "taken"])
+    counts = counts.withColumn("growth", F.col("published") - F.col("taken"))
+    counts = materialize(with_sum_before(counts, "minute", "growth", "carried", [DAY // MINUTE]))
+    # The oldest of all messages that are taken later is waiting already, if any is.
+    backlog = F.col("carried") + F.col("growth")
+    age = F.when(backlog > 0, (minute + 1) * micros(MINUTE) + F.col("oldest"))
+    return with_max_after(counts, "minute", "seniority", "oldest", [DAY // MINUTE]).select(
+        period_start(minute, MINUTE).alias("minute_start"),
+        "published",
+        "taken",
+        backlog.alias("backlog"),
+        age.alias("oldest_age_us"),
+    )
+
+
 def lateness_tradeoff(
     messages: DataFrame,
     settings_ms: Sequence[int] = LATENESS_SETTINGS_MS,
@@ -130,7 +207,7 @@ def lateness_tradeoff(
     A delivery's watermark is the greatest publish time among those received strictly before it. It
     is dropped if that is at or past the end of its window plus the lateness.
     """
-    arrivals = messages.groupBy(
+    arrivals = require_receipt_times(messages).groupBy(
         F.unix_micros("received_ts").alias("received_us"),
         ((period_index("publish_ts", size) + 1) * micros(size)).alias("window_end_us"),
     ).agg(F.count("*").alias("rows"), F.max(F.unix_micros("publish_ts")).alias("publish_us"))

@@ -12,7 +12,9 @@ from feedsift.operators.filters import InvalidPattern
 from feedsift.operators.reconcile import RowsDiffer
 from feedsift.scratch import temporary_results
 from feedsift.session import get_session
+from feedsift.sinks.manifest import ChangedInput
 from feedsift.sinks.tables import SchemaMismatch
+from feedsift.sources.messages import NoReceiptTimes
 
 logger = logging.getLogger("feedsift")
 
@@ -40,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with temporary_results():
             args.run(get_session(f"feedsift {args.command}"), args)
-    except (InvalidPattern, RowsDiffer, SchemaMismatch) as error:
+    except (ChangedInput, InvalidPattern, NoReceiptTimes, RowsDiffer, SchemaMismatch) as error:
         logger.error("%s", error)
         return 1
     return 0

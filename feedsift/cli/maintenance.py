@@ -1,17 +1,34 @@
 """Commands that maintain tweet tables."""
 
 from argparse import Namespace
+from datetime import date
 
 from pyspark.sql import SparkSession
 
 from feedsift.cli import options
 from feedsift.cli.options import command, option
-from feedsift.maintenance import compaction, deletes, leftovers, merge, recovery, reroute, restore
+from feedsift.maintenance import (
+    compaction,
+    deletes,
+    expiry,
+    leftovers,
+    merge,
+    recovery,
+    reroute,
+    restore,
+    widen,
+)
+from feedsift.operators.fields import Field
 from feedsift.operators.reconcile import require_same_rows
-from feedsift.operators.tweets import parse_tweets, tweet_rows
+from feedsift.operators.tweets import tweet_rows
 from feedsift.sinks.backup import write_backup
 from feedsift.sinks.tables import Database, Table
-from feedsift.sinks.tweet_tables import compacted_table, reject_table, tweet_table
+from feedsift.sinks.tweet_tables import (
+    compacted_table,
+    existing_tweet_table,
+    reject_table,
+    tweet_table,
+)
 from feedsift.sources.backup import read_backup, with_typed_timestamp
 
 _TABLE = options.DATABASE | option("--table", "the tweet table", required=True)
@@ -25,7 +42,7 @@ def merge_tweets(spark: SparkSession, args: Namespace) -> None:
     database = options.database(spark, args)
     table = _maintained_table(database, args)
     rejects = reject_table(database, args.reject_table)
-    merge.merge_messages(messages, table, rejects, options.load_id(args, messages))
+    merge.merge_messages(messages, table, rejects, args.load_id)
 
 
 @command(
@@ -44,8 +61,7 @@ def apply_delete_notices(spark: SparkSession, args: Namespace) -> None:
     notices = deletes.notice_table(database, args.notice_table)
     deletes.apply_delete_notices(messages, table, notices)
     if args.append:
-        tweets = tweet_rows(parse_tweets(messages))
-        deletes.append_unless_deleted(tweets, table, notices, options.load_id(args, messages))
+        deletes.append_unless_deleted(messages, table, notices, args.load_id)
 
 
 @command(options.DATABASE, options.ROUTE_TABLES, options.RULE)
@@ -70,10 +86,33 @@ def reroute_tweets(spark: SparkSession, args: Namespace) -> None:
 def compact_tweets(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a tweet table into few files per day and route, without rows written twice."""
     database = options.database(spark, args)
-    source = _maintained_table(database, args)
-    target = compacted_table(database, args.into, options.rule(args)) if args.into else source
-    report = compaction.compact_tweets(source, target, args.file_mb << 20, args.day)
-    report.orderBy(*target.partition_by).show(1000)
+    rule = options.rule(args)
+    source = existing_tweet_table(database, args.table, rule)
+    target = compacted_table(database, args.into, rule) if args.into else None
+    report = compaction.compact_tweets(source, target, args.file_mb << 20, args.day, rule)
+    report.orderBy("day", "route").show(1000)
+
+
+@command(
+    options.DATABASE,
+    options.ROUTE_TABLES,
+    option("--first-day", "the first UTC day to keep", type=date.fromisoformat, required=True),
+    option("--summary-table", "the table of expired days", default=expiry.SUMMARY_TABLE),
+    options.RULE,
+)
+def expire_tweets(spark: SparkSession, args: Namespace) -> None:
+    """Summarise the days that are past retention, and remove their rows from both route tables."""
+    routes = options.route_tables(spark, args)
+    summary = expiry.summary_table(routes.general.database, args.summary_table)
+    expiry.expire_tweets(routes, summary, args.first_day)
+
+
+@command(options.SOURCE, _TABLE, options.FIELDS, options.RULE)
+def widen_tweets(spark: SparkSession, args: Namespace) -> None:
+    """Add columns to a tweet table, and fill them for its rows from archived messages."""
+    table = existing_tweet_table(options.database(spark, args), args.table, options.rule(args))
+    fields = [Field(*field) for field in args.field]
+    widen.widen_tweets(table, options.messages(spark, args, False), fields)
 
 
 @command(options.DATABASE, option("--table", "the table that was rewritten", required=True))
@@ -102,7 +141,7 @@ def restore_tweets(spark: SparkSession, args: Namespace) -> None:
     database = options.database(spark, args)
     table = tweet_table(database, args.table, args.by_day)
     quarantine = restore.unfit_row_table(database, args.unfit_table)
-    restore.restore_tweets(exported, table, quarantine, options.load_id(args, exported))
+    restore.restore_tweets(exported, table, quarantine, args.load_id)
 
 
 @command(_TABLE, _BACKUP)
@@ -114,6 +153,4 @@ def verify_backup(spark: SparkSession, args: Namespace) -> None:
 
 def _maintained_table(database: Database, args: Namespace) -> Table:
     """The table that ``--table`` names, in whichever layout it has. A new one is made by day."""
-    if database.has_table(args.table) and "route" in database.read(args.table).columns:
-        return compacted_table(database, args.table, options.rule(args))
-    return tweet_table(database, args.table, by_day=True)
+    return tweet_table(database, args.table, by_day=True, rule=options.rule(args))

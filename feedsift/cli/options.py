@@ -9,12 +9,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedsift.files import join
+from feedsift.files import Files, join
 from feedsift.functions.routes import JOB_PHRASE, PhraseRule
-from feedsift.jobs.routing import input_fingerprint
 from feedsift.operators.windows import FIRING_DELAY
-from feedsift.scratch import shared_folder
-from feedsift.sinks.tables import DEFAULT_BUCKETS, Database
+from feedsift.sinks.loads import EACH_FILE_ONCE
+from feedsift.sinks.tables import Database
 from feedsift.sinks.tweet_tables import CLASSIFIED_TABLE, GENERAL_TABLE, REJECT_TABLE, RouteTables
 from feedsift.sources.messages import MessageSource, read_messages
 from feedsift.streaming.runner import StreamOptions
@@ -94,12 +93,14 @@ SOURCE = (
         default=[],
         metavar="KEY=VALUE",
     )
+    | option("--receipt-header", "the Kafka header with the receipt time, in epoch microseconds")
+    | option("--id-header", "the Kafka header with the message id; by default its position")
 )
 DATABASE = option("--database", "the database of the tables", default="feedsift") | option(
     "--location", "the folder of the database, if it is not in the catalog yet"
 )
 STREAM = (
-    option("--checkpoint", "the stream's checkpoint folder; by default under spark.checkpoint.dir")
+    option("--checkpoint", "the stream's checkpoint folder; by default beside what it writes")
     | duration_option("--trigger", "the time between micro-batches", FIRING_DELAY)
     | option("--until-idle", "work off the present input, then stop", action="store_true")
 )
@@ -115,14 +116,22 @@ ROUTE_TABLES = (
     | REJECTS
     | BY_DAY
 )
-LOAD_ID = option("--load-id", "a name under which a load is applied once; by default its files")
+LOAD_ID = option("--load-id", "a name under which to apply a load once", default=EACH_FILE_ONCE)
 SHARDS = option("--shards", "the most files to write, per window if there are windows", type=int)
-BUCKETS = option("--buckets", "the number of hash partitions", type=int, default=DEFAULT_BUCKETS)
+FIELDS = option(
+    "--field",
+    "a column, as SQL over the message, the tweet and its variant `document`; may be repeated",
+    nargs=3,
+    action="append",
+    required=True,
+    metavar=("NAME", "TYPE", "EXPRESSION"),
+)
 RESULT = option("--output", "a new folder for the result as Parquet; without it, rows are shown")
 
 
 def messages(spark: SparkSession, args: Namespace, streaming: bool = True) -> DataFrame:
-    source = MessageSource(args.source, args.format, dict(args.source_option))
+    headers = args.receipt_header, args.id_header
+    source = MessageSource(args.source, args.format, dict(args.source_option), *headers)
     return read_messages(spark, source, streaming)
 
 
@@ -132,17 +141,13 @@ def database(spark: SparkSession, args: Namespace) -> Database:
 
 def route_tables(spark: SparkSession, args: Namespace) -> RouteTables:
     names = (args.classified_table, args.general_table, args.reject_table)
-    return RouteTables.open(database(spark, args), *names, args.by_day)
+    return RouteTables.open(database(spark, args), *names, args.by_day, rule(args))
 
 
 def rule(args: Namespace) -> PhraseRule:
     return PhraseRule(args.phrase, tuple(args.unless))
 
 
-def load_id(args: Namespace, rows: DataFrame) -> str:
-    return args.load_id or input_fingerprint(rows)
-
-
 def deliver(result: DataFrame, args: Namespace) -> None:
     """Write a result to ``--output``, or show its first rows."""
     if args.output:
@@ -153,12 +158,24 @@ def deliver(result: DataFrame, args: Namespace) -> None:
 
 def stream(spark: SparkSession, args: Namespace) -> StreamOptions:
     """A stream's options. The same command from the same source to the same place resumes."""
-    ends = ("source", "output", "database", "location", "table", "general_table", "table_prefix")
-    identity = hashlib.sha256(repr([vars(args).get(end) for end in ends]).encode()).hexdigest()
-    checkpoint = args.checkpoint or join(shared_folder(spark), f"{args.command}-{identity[:16]}")
+    checkpoint = args.checkpoint or _default_checkpoint(spark, args)
     return StreamOptions(checkpoint, None if args.until_idle else args.trigger)
 
 
+def _default_checkpoint(spark: SparkSession, args: Namespace) -> str:
+    """A folder that lasts as long as the stream's output does, because it lies beside that."""
+    given = vars(args)
+    if "database" in given:
+        home = join(database(spark, args).location, "_checkpoints")
+    else:
+        home = f"{args.output.rstrip('/')}.checkpoints"
+    from_files = given.get("format") != "kafka"
+    source = Files(spark, args.source).absolute(args.source) if from_files else args.source
+    tables = [given.get(name, "").lower() for name in ("table", "general_table", "table_prefix")]
+    identity = hashlib.sha256(repr([source, *tables]).encode()).hexdigest()
+    return join(home, f"{args.command}-{identity[:16]}")
+
+
 def stream_target(spark: SparkSession, args: Namespace) -> tuple[Database, str, StreamOptions]:
     """The database, the table and the options of a stream that keeps one table."""
     return database(spark, args), args.table, stream(spark, args)

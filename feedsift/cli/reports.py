@@ -22,6 +22,7 @@ from feedsift.cli import inputs, options
 from feedsift.cli.inputs import RULES, TWEET_LABELS, TWEETS, UPLOADS, WATCH_LIST, TableInput
 from feedsift.cli.options import Command, Options, duration_option, option
 from feedsift.graph import mentions, threads
+from feedsift.graph.communities import MIN_GAIN
 from feedsift.models import forecast, word_vectors
 from feedsift.operators import windows, words
 from feedsift.operators.windows import REPORT_WINDOW, TWEET_WINDOW
@@ -82,6 +83,9 @@ _RULE = Setting(options.RULE, lambda _, args: options.rule(args))
 _PHRASE = Setting(options.PHRASE, lambda _, args: args.phrase)
 _SEED = _plain("seed", "the seed of all random choices", type=int, default=0)
 _MIN_COUNT = _plain("min_count", "the fewest occurrences to report", type=int, default=5)
+_MIN_GAIN = _plain(
+    "min_gain", "the least gain in modularity to go on for", type=float, default=MIN_GAIN
+)
 _PATTERN = _plain("pattern", "the regular expression of words", default=vocabulary.HIRING_WORDS)
 _PATTERNS = _plain("patterns", "the regular expressions to try", nargs="+", required=True)
 _LATENESS_SETTINGS = _plain(
@@ -92,6 +96,7 @@ REPORTS = (
     Report(feed.feed_health, _MESSAGES, size=_window(REPORT_WINDOW), rule=_RULE),
     Report(feed.feed_gaps, _MESSAGES, size=_window(TWEET_WINDOW)),
     Report(feed.withheld_tweets, _MESSAGES, size=_window(REPORT_WINDOW)),
+    Report(feed.topic_backlog, _MESSAGES),
     Report(feed.volume_spikes, _MESSAGES),
     Report(feed.lateness_tradeoff, _MESSAGES, settings_ms=_LATENESS_SETTINGS),
     Report(sketches.delivery_lag, _MESSAGES),
@@ -126,6 +131,6 @@ REPORTS = (
     Report(threads.reply_threads, _MESSAGES),
     Report(mentions.mention_influence, _MESSAGES),
     Report(mentions.mention_components, _MESSAGES),
-    Report(mentions.mention_communities, _MESSAGES, seed=_SEED),
+    Report(mentions.mention_communities, _MESSAGES, seed=_SEED, min_gain=_MIN_GAIN),
     Report(mentions.recruiter_distance, _MESSAGES, WATCH_LIST, rule=_RULE),
 )

@@ -16,14 +16,7 @@ from feedsift.sources.messages import end_of_input
 from feedsift.streaming import rule_routing
 from feedsift.streaming.runner import wait_for
 
-_FIELD_TABLE = option("--table", "the table to append to", required=True) | option(
-    "--field",
-    "a column, as SQL over the message, the tweet and its variant `document`; may be repeated",
-    nargs=3,
-    action="append",
-    required=True,
-    metavar=("NAME", "TYPE", "EXPRESSION"),
-)
+_FIELD_TABLE = option("--table", "the table to append to", required=True) | options.FIELDS
 
 
 @command(
@@ -41,7 +34,7 @@ def route_tweets(spark: SparkSession, args: Namespace) -> None:
     routes = options.route_tables(spark, args)
     rule = options.rule(args)
     if args.bounded:
-        routing.route_batch(messages, routes, options.load_id(args, messages), rule)
+        routing.route_batch(messages, routes, args.load_id, rule)
     else:
         wait_for(routing.route_stream(messages, routes, options.stream(spark, args), rule))
 

@@ -22,9 +22,8 @@ _TIMING = duration_option("--window", "the size of the window", TWEET_WINDOW) |
 @command(_COMMON, table_option("window_counts"), _TIMING, options.RULE)
 def closed_window_counts(spark: SparkSession, args: Namespace) -> None:
     """Append each window's tweet count per route, once the watermark has passed it."""
-    messages = options.messages(spark, args)
-    rule = options.rule(args)
-    counts = windows.closed_window_counts(messages, args.window, args.lateness, rule)
+    tweets = windows.routed_times(options.messages(spark, args), options.rule(args))
+    counts = windows.closed_window_counts(tweets, args.window, args.lateness)
     wait_for(append_stream(counts, *options.stream_target(spark, args)))
 
 
@@ -37,10 +36,16 @@ def closed_window_counts(spark: SparkSession, args: Namespace) -> None:
 )
 def window_panes(spark: SparkSession, args: Namespace) -> None:
     """Append each window's early, on-time and late panes."""
-    messages = options.messages(spark, args)
-    rule = options.rule(args)
-    fired = panes.window_panes(messages, args.window, args.delay, args.lateness, rule)
-    wait_for(append_stream(fired, *options.stream_target(spark, args)))
+    arrivals = panes.tweet_arrivals(options.messages(spark, args), options.rule(args))
+    target = options.stream_target(spark, args)
+    wait_for(panes.window_panes(arrivals, *target, args.window, args.delay, args.lateness))
+
+
+@command(_COMMON, table_option("timed_messages"), _TIMING)
+def ingest_messages(spark: SparkSession, args: Namespace) -> None:
+    """Append every message, with whether it reached its window on time, late or after expiry."""
+    timed = windows.with_timing(options.messages(spark, args), args.window, args.lateness)
+    wait_for(append_stream(timed, *options.stream_target(spark, args)))
 
 
 @command(
@@ -66,12 +71,12 @@ def drop_redeliveries(spark: SparkSession, args: Namespace) -> None:
     wait_for(redeliveries.drop_redeliveries(options.messages(spark, args), *target))
 
 
-@command(_COMMON, table_option("route_word_counts"), options.RULE, options.BUCKETS)
+@command(_COMMON, table_option("route_word_counts"), options.RULE)
 def running_word_counts(spark: SparkSession, args: Namespace) -> None:
     """Keep running word totals for each route."""
     messages = options.messages(spark, args)
     target = options.stream_target(spark, args)
-    wait_for(totals.running_route_word_counts(messages, *target, options.rule(args), args.buckets))
+    wait_for(totals.running_route_word_counts(messages, *target, options.rule(args)))
 
 
 @command(
@@ -89,12 +94,11 @@ def sliding_route_rates(spark: SparkSession, args: Namespace) -> None:
     wait_for(totals.sliding_route_rates(messages, *target, args.window, args.slide, rule))
 
 
-@command(_COMMON, table_option("author_profiles"), options.BUCKETS)
+@command(_COMMON, table_option("author_profiles"))
 def author_profiles(spark: SparkSession, args: Namespace) -> None:
     """Keep each author's latest profile."""
-    messages = options.messages(spark, args)
-    target = options.stream_target(spark, args)
-    wait_for(totals.author_profiles(messages, *target, args.buckets))
+    sightings = totals.profile_sightings(options.messages(spark, args))
+    wait_for(totals.author_profiles(sightings, *options.stream_target(spark, args)))
 
 
 @command(
@@ -110,10 +114,9 @@ def author_profiles(spark: SparkSession, args: Namespace) -> None:
 )
 def author_sessions(spark: SparkSession, args: Namespace) -> None:
     """Append each author's finished bursts of activity."""
-    messages = options.messages(spark, args)
+    activity = authors.author_activity(options.messages(spark, args), options.rule(args))
     target = options.stream_target(spark, args)
-    rule = options.rule(args)
-    wait_for(authors.author_sessions(messages, *target, args.gap, args.lateness, rule))
+    wait_for(authors.author_sessions(activity, *target, args.gap, args.lateness))
 
 
 @command(_COMMON, table_option("watched_tweets"), WATCH_LIST.options)
@@ -134,10 +137,9 @@ def watched_account_tweets(spark: SparkSession, args: Namespace) -> None:
 def job_seeker_alerts(spark: SparkSession, args: Namespace) -> None:
     """Append an alert when an author posts a classified tweet, but not too often."""
     database, table, stream = options.stream_target(spark, args)
-    messages = options.messages(spark, args)
-    known = database.read(args.known_table)
-    alerts = authors.job_seeker_alerts(messages, known, args.wait, options.rule(args))
-    wait_for(append_stream(alerts, database, table, stream))
+    times = authors.job_seeker_times(options.messages(spark, args), options.rule(args))
+    known = authors.known_job_seekers(database.read(args.known_table), options.rule(args))
+    wait_for(authors.job_seeker_alerts(times, known, database, table, stream, args.wait))
 
 
 @command(
@@ -148,6 +150,6 @@ def job_seeker_alerts(spark: SparkSession, args: Namespace) -> None:
 )
 def job_seeker_replies(spark: SparkSession, args: Namespace) -> None:
     """Append each classified tweet with the number of replies that it got in time."""
-    messages = options.messages(spark, args)
+    sightings = replies.reply_sightings(options.messages(spark, args), options.rule(args))
     target = options.stream_target(spark, args)
-    wait_for(replies.replies_to_job_seekers(messages, *target, args.limit, options.rule(args)))
+    wait_for(replies.replies_to_job_seekers(sightings, *target, args.limit))

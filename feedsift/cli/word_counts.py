@@ -76,10 +76,10 @@ def windowed_word_count(spark: SparkSession, args: Namespace) -> None:
 )
 def streaming_word_count(spark: SparkSession, args: Namespace) -> None:
     """Count the words of streamed tweets, and write each window's files when it closes."""
-    messages = options.messages(spark, args)
+    texts = jobs.timed_texts(options.messages(spark, args))
     stream = options.stream(spark, args)
     query = jobs.streaming_word_count(
-        messages, args.output, stream, args.window, args.shards, args.lateness
+        texts, args.output, stream, args.window, args.shards, args.lateness
     )
     wait_for(query)
 
@@ -88,11 +88,10 @@ def streaming_word_count(spark: SparkSession, args: Namespace) -> None:
     option("--source", "the folder of Parquet files of uploads", required=True),
     options.DATABASE,
     options.table_option("word_counts"),
-    options.BUCKETS,
     options.STREAM,
 )
 def incremental_word_counts(spark: SparkSession, args: Namespace) -> None:
     """Keep word counts current while files are added, replaced and removed."""
     source = read_files(spark, args.source, schemas.UPLOAD, streaming=True)
     target = options.stream_target(spark, args)
-    wait_for(uploads.incremental_word_counts(source, *target, args.buckets))
+    wait_for(uploads.incremental_word_counts(source, *target))

@@ -70,11 +70,6 @@ class Files:
             stream.close()
         self.move(draft, path)
 
-    def set_modified(self, path: str, epoch_ms: int) -> bool:
-        """Set a file's modification time and tell whether the storage took it."""
-        self._system.setTimes(self._path(path), epoch_ms, -1)
-        return self._system.getFileStatus(self._path(path)).getModificationTime() == epoch_ms
-
     def remove_own(self, path: str) -> None:
         """Remove a file or folder that the caller itself created earlier in this run."""
         self._system.delete(self._path(path), True)

@@ -4,14 +4,12 @@ Each message is parsed once and written once, with no shuffle. Nothing is merged
 delivery becomes exactly one row in the classified table, the general table or the quarantine.
 """
 
-import hashlib
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from feedsift.functions.routes import JOB_RULE, PhraseRule
 from feedsift.operators.tweets import inspect_messages, rejected_messages
-from feedsift.sinks.loads import Load, append_once
+from feedsift.sinks.loads import Load
 from feedsift.sinks.tables import Table
 from feedsift.sinks.tweet_tables import RouteTables
 from feedsift.streaming.runner import StreamOptions, load_stream
@@ -21,8 +19,11 @@ def route_stream(
     messages: DataFrame, tables: RouteTables, options: StreamOptions, rule: PhraseRule = JOB_RULE
 ) -> StreamingQuery:
     """Start routing a stream of messages."""
-    addressed = tables.address(inspect_messages(messages), rule)
-    return load_stream(addressed, tables.all, tables.stage_messages, options)
+
+    def stage(load: Load, batch: DataFrame, _batch_id: int) -> None:
+        tables.stage_messages(load, batch)
+
+    return load_stream(tables.address(inspect_messages(messages), rule), tables.all, stage, options)
 
 
 def route_batch(
@@ -31,9 +32,12 @@ def route_batch(
     load_id: str | None = None,
     rule: PhraseRule = JOB_RULE,
 ) -> bool:
-    """Route a bounded set of messages. Returns False if this ``load_id`` was applied before."""
+    """Route a bounded set of messages. Returns False if ``load_id`` leaves nothing to do.
+
+    With ``EACH_FILE_ONCE`` for an id, a folder can be offered again and again as files land in it.
+    """
     load = Load(tables.all, load_id)
-    if load.done:
+    if (messages := load.outstanding(messages)) is None:
         return False
     tables.stage_messages(load, tables.address(inspect_messages(messages), rule))
     load.commit()
@@ -45,19 +49,14 @@ def route_stored_tweets(
 ) -> None:
     """Add rows that are tweets already to the table of their route."""
     load = Load(tables.all, load_id)
-    if not load.done:
+    if (tweets := load.outstanding(tweets)) is not None:
         tables.stage_tweets(load, tweets, rule)
         load.commit()
 
 
 def quarantine_rejects(messages: DataFrame, rejects: Table, load_id: str | None = None) -> None:
     """Append only the messages that are not tweets to a quarantine table."""
-    append_once(rejects, rejected_messages(messages), load_id)
-
-
-def input_fingerprint(rows: DataFrame) -> str:
-    """A load id that stands for the files behind some rows, so that they are loaded only once."""
-    paths = sorted(rows.inputFiles())
-    if not paths:
-        raise ValueError("the input has no files to identify it by; give a load id")
-    return hashlib.sha256("\n".join(paths).encode()).hexdigest()
+    load = Load([rejects], load_id)
+    if (messages := load.outstanding(messages)) is not None:
+        load.append(rejects, rejected_messages(messages))
+        load.commit()

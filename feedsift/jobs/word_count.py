@@ -25,7 +25,7 @@ from feedsift.scratch import materialize
 from feedsift.session import session_settings
 from feedsift.sinks.text import write_lines, write_window_files
 from feedsift.sources.text import read_lines, read_window_files
-from feedsift.streaming.clock import EVENT_TIME, watermarked_tweets
+from feedsift.streaming.clock import EVENT_TIME, timed_fields, watermarked_tweets
 from feedsift.streaming.runner import StreamOptions
 
 logger = logging.getLogger(__name__)
@@ -119,8 +119,13 @@ def windowed_word_count(
     write_window_files(counts, output, size, "window_start", shards, keep_other_windows=False)
 
 
+def timed_texts(messages: DataFrame) -> DataFrame:
+    """All that :func:`streaming_word_count` needs to know of each message."""
+    return timed_fields(messages, "tweet_txt")
+
+
 def streaming_word_count(
-    messages: DataFrame,
+    texts: DataFrame,
     output: str,
     options: StreamOptions,
     size: timedelta = REPORT_WINDOW,
@@ -133,7 +138,7 @@ def streaming_word_count(
     offered again writes the same windows again, which replaces them.
     """
     counts = count_words_by_window(
-        watermarked_tweets(messages, lateness), size, "tweet_txt", EVENT_TIME
+        watermarked_tweets(texts, lateness), size, "tweet_txt", EVENT_TIME
     )
 
     def write_closed_windows(lines: DataFrame, _batch_id: int) -> None:

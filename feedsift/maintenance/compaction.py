@@ -1,5 +1,6 @@
 """Rewrite a tweet table into few files per day and route, dropping rows that were written twice."""
 
+import dataclasses
 import math
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
@@ -9,10 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedsift import schemas
+from feedsift.functions.routes import JOB_RULE, PhraseRule
 from feedsift.functions.times import utc_day
 from feedsift.scratch import materialize
 from feedsift.sinks.loads import Load
 from feedsift.sinks.tables import Table
+from feedsift.sinks.tweet_tables import by_day_and_route
 
 TARGET_FILE_BYTES = 256 << 20
 
@@ -23,31 +26,41 @@ class CompactionMismatch(RuntimeError):
 
 def compact_tweets(
     source: Table,
-    target: Table,
+    target: Table | None = None,
     target_file_bytes: int = TARGET_FILE_BYTES,
     days: Sequence[str] | None = None,
+    rule: PhraseRule = JOB_RULE,
 ) -> DataFrame:
-    """Replace the partitions of ``target`` by the distinct rows of ``source``.
+    """Rewrite a table, whatever its layout, into its distinct rows by day and route.
 
-    Give the same table twice to compact it in place, and ``days`` as ``yyyy-MM-dd`` to do only
-    those. The new files are counted before any reader is switched to them. Returns, for each
-    partition, its ``rows_before``, ``rows_after`` and ``files_after``.
+    The new files are counted before the table's name is switched to them. Give a ``target`` to
+    replace its partitions and leave the source as it is, and ``days`` as ``yyyy-MM-dd`` to do only
+    those. Returns, for each partition, its ``rows_before``, ``rows_after`` and ``files_after``.
     """
-    if "day" not in target.partition_by:
-        raise ValueError(f"{target.name} is not partitioned by day; compact it into another table")
+    target = target or dataclasses.replace(source, partition_by=by_day_and_route(rule))
+    changes_layout = target.name == source.name and target.columns != source.columns
+    if "day" not in target.partition_by or changes_layout and days is not None:
+        raise ValueError(f"{target.name} is not by day and route yet; compact all of it once")
     load = Load([source, target])
-    stored = source.database.read(source.name)
-    rows = stored.select(*schemas.TWEET_COLUMNS)
+    stored = rows = source.database.read(source.name)
     if days is not None:
         day = F.col("day") if "day" in source.partition_by else utc_day("timestamp")
-        rows = stored.where(day.cast("string").isin(list(days))).select(*schemas.TWEET_COLUMNS)
+        rows = stored.where(day.cast("string").isin(list(days)))
+    rows = rows.select(*source.schema.names)
     census = _census(target, rows)
     expected = dict(census.select(target.partition_name(), "distinct_rows").collect())
     rows_per_file = max(1, int(target_file_bytes / _bytes_per_row(stored)))
     files = {partition: math.ceil(count / rows_per_file) for partition, count in expected.items()}
 
-    staged = load.rewrite(target, list(files), lambda _: _lay_out(target, rows.distinct(), files))
-    if staged is not None:
+    compacted = _lay_out(target, rows.distinct(), files) if files else rows
+    if changes_layout:
+        staged = load.replace(target, compacted)
+    else:
+        # Under a new rule, a day's rows may all leave the partition of their old route.
+        touched = {partition.split("/")[0] for partition in files}
+        former = [each for each in target.partitions() if each.split("/")[0] in touched]
+        staged = load.rewrite(target, sorted({*files, *former}), lambda _: compacted)
+    if files:
         written = target.rows_by_partition(rows.sparkSession.read.parquet(staged))
         if written != expected:
             raise CompactionMismatch(f"expected the row counts {expected} but wrote {written}")
@@ -65,7 +78,7 @@ def compact_tweets(
 
 def _census(target: Table, rows: DataFrame) -> DataFrame:
     """Count each partition's rows and distinct rows, shuffling a hash in place of the texts."""
-    content = F.xxhash64("tweet_txt", "user_id", "screen_name")
+    content = F.xxhash64(F.to_json(F.struct(*rows.drop("tweet_id", "timestamp").columns)))
     counts = (
         target.with_partition_columns(rows)
         .groupBy(*target.partition_by)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from feedsift import schemas
 from feedsift.functions.json_values import string_at
 from feedsift.functions.screening import may_have_key
-from feedsift.operators.tweets import with_tweet_fields
+from feedsift.operators.joins import broadcast_if_small
+from feedsift.operators.tweets import parse_tweets, tweet_rows, with_tweet_fields
 from feedsift.sinks.loads import Load
 from feedsift.sinks.tables import Database, Table
 
@@ -47,10 +48,11 @@ def apply_delete_notices(messages: DataFrame, tweets: Table, notices: Table) ->
 
 
 def append_unless_deleted(
-    rows: DataFrame, tweets: Table, notices: Table, load_id: str | None = None
+    messages: DataFrame, tweets: Table, notices: Table, load_id: str | None = None
 ) -> None:
-    """Append tweets, leaving out those that a recorded notice names."""
+    """Append the tweets among some messages, leaving out those that a recorded notice names."""
     load = Load([tweets, notices], load_id)
-    if not load.done:
-        load.append(tweets, rows.join(notices.read(), _KEY, "left_anti"))
+    if (messages := load.outstanding(messages)) is not None:
+        rows = tweet_rows(parse_tweets(messages))
+        load.append(tweets, rows.join(broadcast_if_small(notices.read()), _KEY, "left_anti"))
         load.commit()

@@ -1,7 +1,5 @@
 """Find the files that rewrites have left behind."""
 
-from feedsift.files import join
-from feedsift.sinks.journal import Journal
 from feedsift.sinks.tables import Database
 
 
@@ -12,9 +10,9 @@ def superseded_files(database: Database, table: str) -> list[str]:
     an earlier run wrote, so it is for the table's owner to do that once no query can be using them.
     """
     table = table.lower()
-    Journal(database, [table]).finish_interrupted()
-    rows = database.read(table)
-    folders = (join(database.location, table), database.rewrites_folder(table))
+    database.finish_loads(table)
+    rows, folder = database.read(table), database.data_folder(table)
+    if not database.files.exists(folder):
+        return []
     reader = database.spark.read.schema(rows.schema).option("recursiveFileLookup", True)
-    on_storage = reader.parquet(*filter(database.files.exists, folders)).inputFiles()
-    return sorted(set(on_storage) - set(rows.inputFiles()))
+    return sorted(set(reader.parquet(folder).inputFiles()) - set(rows.inputFiles()))

@@ -31,7 +31,7 @@ def merge_messages(
     new tweets cost no more than an append, and tweets that are known already write nothing.
     """
     load = Load([table, rejects], load_id)
-    if load.done:
+    if (messages := load.outstanding(messages)) is None:
         return
     with temporary_results():
         inspected = materialize(tweets_and_rejects(inspect_messages(messages)))

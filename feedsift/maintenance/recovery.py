@@ -32,12 +32,8 @@ def replay_rejects(tables: RouteTables, rule: PhraseRule = JOB_RULE) -> DataFram
     """
     load = Load(tables.all)
     complete = with_substitutes(tables.rejects.read()).where(has_required_fields())
-    recovered = materialize(complete.select("message_id", "publish_ts", *TWEET_COLUMNS))
+    recovered = materialize(complete.select("message_id", "publish_ts", "payload", *TWEET_COLUMNS))
     tables.stage_tweets(load, recovered, rule)
-    load.rewrite(
-        tables.rejects,
-        tables.rejects.partitions_of(recovered),
-        lambda rows: with_substitutes(rows).where(~has_required_fields()),
-    )
+    load.delete(tables.rejects, recovered, ["payload"])
     load.commit()
-    return with_route(recovered.drop("publish_ts"), rule)
+    return with_route(recovered.drop("publish_ts", "payload"), rule)

@@ -28,7 +28,7 @@ def restore_tweets(
 ) -> None:
     """Append each row of a backup to either the tweet table or the quarantine, in one pass."""
     load = Load([tweets, quarantine], load_id)
-    if load.done:
+    if (exported := load.outstanding(exported)) is None:
         return
     incomplete = F.expr(" OR ".join(f"{name} IS NULL" for name in TWEET_COLUMNS))
     instant = parse_instant(F.col("timestamp"))

@@ -45,7 +45,7 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join rows, ``inner`` or ``left``, with a table that has at most one row for each key.
+    """Join rows, ``inner``, ``left`` or ``left_semi``, with a table of at most one row per key.
 
     A small table is broadcast whole. Of a large one, only the rows of the hot keys are, and the
     other keys, none of which can fill a task, are shuffled. ``rows`` is read up to three times.
@@ -71,12 +71,15 @@ def with_group_total(rows: DataFrame, key: str, name: str, weight: str | None =
 def rows_with_keys(table: DataFrame, probes: DataFrame, key: str) -> DataFrame:
     """The rows of a large table whose key occurs in ``probes``, such as a micro-batch.
 
-    The table is not shuffled if the keys are few. It is read only within their range, so where keys
-    grow with time, Parquet statistics skip all but the newest files.
+    The table is not shuffled if the keys are few. If they are many, its keys alone are, to find the
+    few that it has. It is read only within their range, so where keys grow with time, Parquet
+    statistics skip all but the newest files.
     """
-    keys, (low, high) = materialize_and_measure(
-        probes.select(key).distinct(), F.array(F.min(key), F.max(key))
-    )
+    bounds = F.array(F.min(key), F.max(key))
+    keys, (low, high) = materialize_and_measure(probes.select(key).distinct(), bounds)
+    if not fits_broadcast(keys):
+        present = table.where(F.col(key).between(low, high)).select(key).distinct()
+        keys, (low, high) = materialize_and_measure(keys.join(present, key, "left_semi"), bounds)
     in_range = table.where(F.col(key).between(low, high))
     return in_range.join(broadcast_if_small(keys), key, "left_semi")
 

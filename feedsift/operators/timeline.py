@@ -1,9 +1,9 @@
 """Operations along a table's whole time axis that never sort the table in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedsift.functions.times import floor_divide, period_index
@@ -30,16 +30,48 @@ def with_max_before(
     Choose the sizes so that the last level has few rows, such as one for each day: it is the only
     one in a single task, and the one for which Spark warns of a window without partitions.
     """
+    return _with_fold_before(rows, position, value, name, block_sizes, F.max, F.greatest)
+
+
+def with_sum_before(
+    rows: DataFrame, position: str, value: str, name: str, block_sizes: Sequence[int]
+) -> DataFrame:
+    """Like :func:`with_max_before`, but add the sum, which is 0 where no row comes before."""
+
+    def add(left: str, right: str) -> Column:
+        return F.zeroifnull(left) + F.zeroifnull(right)
+
+    summed = _with_fold_before(rows, position, value, name, block_sizes, F.sum, add)
+    return summed.withColumn(name, F.zeroifnull(name))
+
+
+def with_max_after(
+    rows: DataFrame, position: str, value: str, name: str, block_sizes: Sequence[int]
+) -> DataFrame:
+    """Like :func:`with_max_before`, but over the rows with a strictly greater ``position``."""
+    mirrored = rows.withColumn("_mirrored", -F.col(position))
+    return with_max_before(mirrored, "_mirrored", value, name, block_sizes).drop("_mirrored")
+
+
+def _with_fold_before(
+    rows: DataFrame,
+    position: str,
+    value: str,
+    name: str,
+    block_sizes: Sequence[int],
+    fold: Callable[[str], Column],
+    merge: Callable[[str, str], Column],
+) -> DataFrame:
     earlier = Window.orderBy(position).rangeBetween(Window.unboundedPreceding, -1)
     if not block_sizes:
-        return rows.withColumn(name, F.max(value).over(earlier))
+        return rows.withColumn(name, fold(value).over(earlier))
     block = f"_block_{len(block_sizes)}"
     carried = f"_carried_{len(block_sizes)}"
     blocked = rows.withColumn(block, floor_divide(F.col(position), block_sizes[0]))
-    summary = blocked.groupBy(block).agg(F.max(value).alias(value))
-    before_block = with_max_before(summary, block, value, carried, block_sizes[1:]).drop(value)
+    summary = blocked.groupBy(block).agg(fold(value).alias(value))
+    before_block = _with_fold_before(summary, block, value, carried, block_sizes[1:], fold, merge)
     return (
-        blocked.withColumn(name, F.max(value).over(earlier.partitionBy(block)))
-        .join(before_block, block, "left")
-        .select(*rows.columns, F.greatest(name, carried).alias(name))
+        blocked.withColumn(name, fold(value).over(earlier.partitionBy(block)))
+        .join(before_block.drop(value), block, "left")
+        .select(*rows.columns, merge(name, carried).alias(name))
     )

@@ -57,8 +57,11 @@ def restamp_tweets(messages: DataFrame, size: timedelta = TWEET_WINDOW) -> DataF
     A tweet whose ``timestamp_ms`` is not 1 to 13 digits keeps the time of its message.
     """
     document, stated = F.col("document"), F.col("stated")
+    number = long_at(document, "timestamp_ms")
+    # Parsing turns -0 into 0, so only the payload shows the sign.
+    signed_zero = (number == 0) & F.col("payload").rlike(r'"timestamp_ms"\s*:\s*-0')
     as_text = F.coalesce(
-        string_at(document, "timestamp_ms"), long_at(document, "timestamp_ms").cast("string")
+        string_at(document, "timestamp_ms"), F.when(~signed_zero, number.cast("string"))
     )
     payload_ms = F.col("payload_ms")
     message_ms = F.unix_millis("timestamp")

@@ -1,12 +1,16 @@
 """Plans that build a tweet table from the stored tweets and then maintain it."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedsift.functions.json_values import string_at
 from feedsift.functions.routes import JOB_RULE, PhraseRule
 from feedsift.jobs.routing import quarantine_rejects, route_stored_tweets
-from feedsift.maintenance import deletes, merge, recovery, reroute, restore
+from feedsift.maintenance import deletes, expiry, merge, recovery, reroute, restore, widen
 from feedsift.operators import reconcile
+from feedsift.operators.fields import Field
 from feedsift.operators.tweets import parse_tweets, tweet_rows
 from feedsift.plans.workspace import Workspace
 from feedsift.schemas import TWEET_COLUMNS
@@ -19,6 +23,8 @@ from feedsift.sources.datasets import read_table
 # Job seekers in any field, without the adverts that address them.
 ANY_JOB_RULE = PhraseRule("looking for a job", unless=("are you looking",))
 
+FIRST_KEPT_DAY = date(2024, 2, 27)
+
 
 def diff_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the backup lacks or has in excess, compared with the stored tweets."""
@@ -50,14 +56,14 @@ def apply_delete_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = work.read("topic_messages")
     notices = deletes.notice_table(work.database)
     deletes.apply_delete_notices(messages, table, notices)
-    deletes.append_unless_deleted(tweet_rows(parse_tweets(messages)), table, notices)
+    deletes.append_unless_deleted(messages, table, notices)
     return table.read()
 
 
 def replay_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the topic's rejects, then route those that can be repaired, and return them."""
     work = Workspace(spark, data_dir)
-    routes = RouteTables.open(work.database)
+    routes = RouteTables.open(work.database, by_day=True)
     quarantine_rejects(work.read("topic_messages"), routes.rejects)
     return recovery.replay_rejects(routes)
 
@@ -65,8 +71,8 @@ def replay_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def reroute_stored_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the stored tweets, then move them according to a wider rule."""
     work = Workspace(spark, data_dir)
-    routes = RouteTables.open(work.database)
-    route_stored_tweets(work.read("stored_tweets"), routes)
+    routes = RouteTables.open(work.database, by_day=True)
+    route_stored_tweets(routes.general.clustered(work.read("stored_tweets")), routes)
     reroute.reroute_tweets(routes, ANY_JOB_RULE)
     return routes.read_tweets().select(*TWEET_COLUMNS, JOB_RULE.route().alias("old_route"), "route")
 
@@ -79,3 +85,26 @@ def restore_exported_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine = restore.unfit_row_table(work.database, "unfit_rows")
     restore.restore_tweets(read_backup(spark, work.path("backup")), table, quarantine)
     return restore.restore_report(table, quarantine)
+
+
+def expire_old_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route the stored tweets, expire the old ones, and give the figures of every day and route."""
+    work = Workspace(spark, data_dir)
+    routes = RouteTables.open(work.database, by_day=True)
+    summary = expiry.summary_table(work.database)
+    route_stored_tweets(routes.general.clustered(work.read("stored_tweets")), routes)
+    expiry.expire_tweets(routes, summary, FIRST_KEPT_DAY)
+    held = expiry.summarise_days(routes.read_tweets()).withColumn("rows_left", F.col("row_count"))
+    return held.unionByName(summary.read().withColumn("rows_left", F.lit(0)))
+
+
+def widen_tweet_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all tweets in five columns, then add their language and parent from the topic."""
+    work = Workspace(spark, data_dir)
+    table, archive = tweet_table(work.database, "tweets"), work.read("topic_messages")
+    append_once(table, work.read("stored_tweets").unionByName(tweet_rows(parse_tweets(archive))))
+    fields = [
+        Field("lang", "string", string_at(F.col("document"), "lang")),
+        Field("reply_to_id", "string", string_at(F.col("document"), "in_reply_to_status_id_str")),
+    ]
+    return widen.widen_tweets(table, archive, fields).read()

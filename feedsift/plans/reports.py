@@ -36,6 +36,11 @@ def lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.lateness_tradeoff(read_table(spark, data_dir, "topic_messages"))
 
 
+def topic_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each minute, how many published messages still waited for the reader, and how long."""
+    return feed.topic_backlog(read_table(spark, data_dir, "topic_messages"))
+
+
 def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each minute's traffic against that of the half hour before."""
     return feed.volume_spikes(read_table(spark, data_dir, "topic_messages"))

@@ -12,6 +12,7 @@ from feedsift.operators import fields, filters, tweets
 from feedsift.operators.fields import Field
 from feedsift.plans.workspace import Workspace
 from feedsift.sinks import tables
+from feedsift.sinks.loads import EACH_FILE_ONCE
 from feedsift.sinks.tweet_tables import RouteTables, reject_table
 from feedsift.sources.datasets import read_table
 from feedsift.streaming import rule_routing
@@ -66,8 +67,7 @@ def route_tweets_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     routes = RouteTables.open(work.database)
     routing.route_stored_tweets(work.read("stored_tweets"), routes)
-    messages = work.read("topic_messages")
-    routing.route_batch(messages, routes, routing.input_fingerprint(messages))
+    routing.route_batch(work.read("topic_messages"), routes, EACH_FILE_ONCE)
     return routes.read_tweets()
 
 

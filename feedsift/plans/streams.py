@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from feedsift.operators import windows as event_time
 from feedsift.plans.workspace import Workspace
+from feedsift.scratch import materialize
 from feedsift.sources.datasets import read_table, stream_table
 from feedsift.streaming import authors, panes, redeliveries, replies, totals, uploads, windows
-from feedsift.streaming.runner import StreamOptions, wait_for
+from feedsift.streaming.clock import EVENT_TIME
+from feedsift.streaming.runner import StreamOptions, append_stream, wait_for
 
 
 def with_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,14 +28,25 @@ def assign_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def closed_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic in publish order and store each window's counts once it has closed."""
     work = Workspace(spark, data_dir)
-    return work.store(windows.closed_window_counts(work.ordered_messages("publish_ts")), "counts")
+    work.replay_topic(
+        "publish_ts",
+        windows.routed_times,
+        lambda rows: append_stream(windows.closed_window_counts(rows), *work.target("counts")),
+        time="timestamp",
+    )
+    return work.database.read("counts")
 
 
 def window_panes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic as it was received and store each window's panes as they fire."""
     work = Workspace(spark, data_dir)
-    messages = work.ordered_messages("received_ts", closed=True)
-    return work.store(panes.window_panes(messages), "panes")
+    work.replay_topic(
+        "received_ts",
+        panes.tweet_arrivals,
+        lambda rows: panes.window_panes(rows, *work.target("panes")),
+        closed=True,
+    )
+    return work.database.read("panes")
 
 
 def allow_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,10 +66,12 @@ def allow_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic as it was received and store the first delivery of each message."""
     work = Workspace(spark, data_dir)
-    table = "messages"
-    messages = work.ordered_messages("received_ts")
-    wait_for(redeliveries.drop_redeliveries(messages, work.database, table, work.stream_options))
-    return work.database.read(table).drop("ordering_key")
+    work.replay_topic(
+        "received_ts",
+        lambda messages: messages.drop("ordering_key"),
+        lambda rows: redeliveries.drop_redeliveries(rows, *work.target("messages")),
+    )
+    return work.database.read("messages")
 
 
 def running_route_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +80,7 @@ def running_route_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     table = "word_totals"
     messages = work.message_stream()
     wait_for(totals.running_route_word_counts(messages, work.database, table, work.stream_options))
-    return work.database.read(table).select("route", "word", "count", "last_seen")
+    return work.database.read(table)
 
 
 def sliding_route_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,18 +89,19 @@ def sliding_route_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     table = "rates"
     messages = work.message_stream()
     wait_for(totals.sliding_route_rates(messages, work.database, table, work.stream_options))
-    return work.database.read(table).drop("day")
+    return work.database.read(table)
 
 
 def author_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic as it was received and keep each author's latest profile."""
     work = Workspace(spark, data_dir)
-    table = "profiles"
-    messages = work.ordered_messages("received_ts")
-    wait_for(totals.author_profiles(messages, work.database, table, work.stream_options))
-    return work.database.read(table).select(
-        "user_id", "screen_name", "location", "followers", "first_seen", "last_seen", "deliveries"
+    work.replay_topic(
+        "received_ts",
+        totals.profile_sightings,
+        lambda rows: totals.author_profiles(rows, *work.target("profiles")),
+        time="as_of.received_ts",
     )
+    return work.database.read("profiles").drop("as_of")
 
 
 def incremental_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,19 +111,20 @@ def incremental_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = stream_table(spark, data_dir, "text_files")
     options = StreamOptions(work.path("checkpoint"))
     wait_for(uploads.incremental_word_counts(stream, work.database, table, options))
-    return work.database.read(table).select("word", "count", "files")
+    return work.database.read(table)
 
 
 def author_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic in publish order and store each author's bursts of activity as they end."""
     work = Workspace(spark, data_dir)
-    table = "sessions"
-    messages = work.ordered_messages("publish_ts", closed=True)
-    query = authors.author_sessions(
-        messages, work.database, table, work.stream_options, lateness=timedelta(0)
+    work.replay_topic(
+        "publish_ts",
+        authors.author_activity,
+        lambda rows: authors.author_sessions(rows, *work.target("sessions"), lateness=timedelta(0)),
+        time=EVENT_TIME,
+        closed=True,
     )
-    wait_for(query)
-    return work.database.read(table)
+    return work.database.read("sessions")
 
 
 def watched_account_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,14 +137,23 @@ def watched_account_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_job_seeker_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic in publish order and store at most one alert per job seeker and hour."""
     work = Workspace(spark, data_dir)
-    messages = work.ordered_messages("publish_ts")
-    return work.store(authors.job_seeker_alerts(messages, work.read("stored_tweets")), "alerts")
+    known = materialize(authors.known_job_seekers(work.read("stored_tweets")))
+    work.replay_topic(
+        "publish_ts",
+        authors.job_seeker_times,
+        lambda rows: authors.job_seeker_alerts(rows, known, *work.target("alerts")),
+        time="timestamp",
+    )
+    return work.database.read("alerts")
 
 
 def replies_to_job_seekers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic in publish order and store how each classified tweet was answered."""
     work = Workspace(spark, data_dir)
-    table = "answers"
-    messages = work.ordered_messages("publish_ts", closed=True)
-    wait_for(replies.replies_to_job_seekers(messages, work.database, table, work.stream_options))
-    return work.database.read(table)
+    work.replay_topic(
+        "publish_ts",
+        replies.reply_sightings,
+        lambda rows: replies.replies_to_job_seekers(rows, *work.target("answers")),
+        closed=True,
+    )
+    return work.database.read("answers")

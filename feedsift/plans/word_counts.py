@@ -13,7 +13,7 @@ from feedsift.plans.workspace import Workspace
 from feedsift.sinks import text as text_sink
 from feedsift.sources import text as text_source
 from feedsift.sources.datasets import read_table, read_texts
-from feedsift.streaming.runner import wait_for
+from feedsift.streaming.clock import EVENT_TIME
 
 # The start of the hour over which untimed lines are spread.
 SPREAD_START = datetime(2024, 1, 1, tzinfo=UTC)
@@ -111,9 +111,15 @@ def windowed_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic, write its word counts as each window closes, and read them back."""
     work = Workspace(spark, data_dir)
-    messages = work.ordered_messages("publish_ts", closed=True)
-    wait_for(word_count.streaming_word_count(messages, work.path("counts"), work.stream_options))
-    return word_count.read_window_counts(spark, work.path("counts"))
+    output = work.path("counts")
+    work.replay_topic(
+        "publish_ts",
+        word_count.timed_texts,
+        lambda rows: word_count.streaming_word_count(rows, output, work.stream_options),
+        time=EVENT_TIME,
+        closed=True,
+    )
+    return word_count.read_window_counts(spark, output)
 
 
 def _upload_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:

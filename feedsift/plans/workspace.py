@@ -1,8 +1,10 @@
 """The inputs and the private outputs of one run of a plan."""
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from feedsift.files import join
 from feedsift.scratch import new_folder
@@ -11,7 +13,7 @@ from feedsift.sinks.tables import Database, append_table
 from feedsift.sinks.text import write_texts
 from feedsift.sources.datasets import SPLIT_BYTES, read_table, stream_table, table_bytes
 from feedsift.sources.messages import end_of_input
-from feedsift.sources.replay import replay
+from feedsift.sources.replay import batch_starts, replay
 from feedsift.streaming.runner import StreamOptions, append_stream, wait_for
 
 
@@ -31,7 +33,7 @@ class Workspace:
         name = self._folder.rpartition("/")[2].replace("-", "_")
         return Database.open(self._spark, name, self.path("tables"))
 
-    @property
+    @cached_property
     def stream_options(self) -> StreamOptions:
         """Options for a stream that works off its input and ends.
 
@@ -50,12 +52,28 @@ class Workspace:
         """The topic as a stream, straight from its files and in no particular order."""
         return stream_table(self._spark, self._data_dir, "topic_messages")
 
-    def ordered_messages(self, time: str, closed: bool = False) -> DataFrame:
-        """The topic as a stream in the order of a time; if ``closed``, with its end marked."""
+    def target(self, table: str) -> tuple[Database, str, StreamOptions]:
+        """The database, the table and the options for a stream that keeps one table."""
+        return self.database, table, self.stream_options
+
+    def replay_topic(
+        self,
+        order: str,
+        narrow: Callable[[DataFrame], DataFrame],
+        job: Callable[[DataFrame], StreamingQuery],
+        time: str | None = None,
+        closed: bool = False,
+    ) -> None:
+        """Run a streaming job over the topic in the ``order`` of one of its times.
+
+        ``narrow`` reduces the messages to what the job needs before they are put in order. ``time``
+        is the name under which it returns that time. If ``closed``, the end of the input is marked.
+        """
         messages = self.read("topic_messages")
+        starts = batch_starts(messages, order)
         if closed:
             messages = messages.unionByName(end_of_input(self._spark))
-        return replay(messages, [time, "message_id", "received_ts"], self.path("topic"))
+        replay(narrow(messages), time or order, starts, self.path("topic"), job)
 
     def text_files(self, table: str = "text_files", column: str = "file_text") -> str:
         """A glob of text files that hold the texts of a table, line for line."""

@@ -1,90 +1,81 @@
-"""The record of which loads a database has applied, and the step that makes a load visible.
+"""The commit record of a load, and the step that makes the load visible.
 
-A load is decided by writing one small file that lists where its staged folders belong. Publishing
-moves them there and updates the catalog. That step can be repeated from any point, so whoever finds
-a decided load unpublished can finish it.
+A load is decided by writing one small file, which lists the staged folders to move and the catalog
+statements to run. Publishing does both and can be repeated from any point, so whoever finds a
+decided load unpublished can finish it.
 """
 
 import hashlib
 import json
 import zlib
-from collections import defaultdict
-from collections.abc import Collection, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Collection, Sequence
+from typing import TYPE_CHECKING
 
 from feedsift.files import join
-from feedsift.sinks.tables import Database
-
-LOADS_FOLDER = "_loads"
 
+if TYPE_CHECKING:
+    from feedsift.sinks.tables import Database
 
-class Move(NamedTuple):
-    """Staged files that join a partition in the folder ``target``, or replace it from there."""
-
-    table: str
-    partition: str
-    staged: str
-    target: str
-    replaces: bool
+LOADS_FOLDER = "_loads"
 
 
 class Journal:
-    """The loads on one set of tables."""
+    """The loads of one database. A load is known by its id and the tables that it works on."""
 
-    def __init__(self, database: Database, tables: Collection[str]):
+    def __init__(self, database: "Database"):
         self._database = database
         self._files = database.files
-        self._tables = sorted(set(tables))
         self._pending = join(database.location, LOADS_FOLDER, "pending")
         self._published = join(database.location, LOADS_FOLDER, "published")
 
-    def has(self, load_id: str) -> bool:
+    def has(self, load_id: str, tables: Collection[str]) -> bool:
         """Whether a load has been applied."""
-        return self._files.exists(join(self._published, self._entry(load_id)))
-
-    def apply(self, load_id: str, moves: Sequence[Move]) -> None:
-        """Decide a load and publish it."""
-        entry = self._entry(load_id)
-        decision = {"id": load_id, "tables": self._tables, "moves": moves}
-        self._files.write_text(join(self._pending, entry), json.dumps(decision))
-        self._publish(entry, moves)
-
-    def finish_interrupted(self) -> None:
-        """Publish the loads on any of the tables that were decided but not finished."""
+        return self._files.exists(join(self._published, _entry(load_id, tables)))
+
+    def apply(
+        self,
+        load_id: str,
+        tables: Collection[str],
+        moves: Sequence[tuple[str, str]],
+        statements: Sequence[str],
+    ) -> None:
+        """Decide a load and publish it. Each move is from a staged folder to a table's folder."""
+        entry = _entry(load_id, tables)
+        record = {"id": load_id, "tables": sorted(tables), "moves": moves, "statements": statements}
+        self._files.write_text(join(self._pending, entry), json.dumps(record))
+        self._publish(entry, record)
+
+    def finish_interrupted(self, concerns: Callable[[str], bool]) -> None:
+        """Publish the loads that were decided but not finished, on the tables of concern."""
         for entry in self._files.names(self._pending):
-            decision = json.loads(self._files.read_text(join(self._pending, entry)))
-            if set(decision["tables"]) & set(self._tables):
-                self._publish(entry, [Move(*move) for move in decision["moves"]])
-
-    def forget(self, load_id: str) -> None:
-        """Drop the entry of a load that this run applied and that cannot be offered again."""
-        self._files.remove_own(join(self._published, self._entry(load_id)))
-
-    def _entry(self, load_id: str) -> str:
-        identity = json.dumps([load_id, self._tables])
-        return f"{hashlib.sha256(identity.encode()).hexdigest()}.json"
-
-    def _publish(self, entry: str, moves: Sequence[Move]) -> None:
-        folders = defaultdict(dict)
-        for move in moves:
-            self._move_files(move)
-            folders[move.table][move.partition] = move.target
-        for table, partitions in folders.items():
-            self._database.add_partitions(table, partitions)
-        for table, partition in {(move.table, move.partition) for move in moves if move.replaces}:
-            self._database.set_location(table, partition, folders[table][partition])
-        for table in folders:
+            record = json.loads(self._files.read_text(join(self._pending, entry)))
+            if any(map(concerns, record["tables"])):
+                self._publish(entry, record)
+
+    def forget(self, load_id: str, tables: Collection[str]) -> None:
+        """Drop the record of a load that this run applied and that cannot be offered again."""
+        self._files.remove_own(join(self._published, _entry(load_id, tables)))
+
+    def _publish(self, entry: str, record: dict) -> None:
+        for staged, target in record["moves"]:
+            self._move_files(staged, target)
+        self._database.alter(*record["statements"])
+        for table in record["tables"]:
             self._database.spark.catalog.refreshTable(self._database.qualified(table))
         self._files.make_folder(self._published)
         self._files.move(join(self._pending, entry), join(self._published, entry))
 
-    def _move_files(self, move: Move) -> None:
-        if self._files.exists(move.staged) and not self._files.exists(move.target):
-            self._files.make_folder(move.target.rpartition("/")[0])
-            self._files.move(move.staged, move.target)
+    def _move_files(self, staged: str, target: str) -> None:
+        if self._files.exists(staged) and not self._files.exists(target):
+            self._files.make_folder(target.rpartition("/")[0])
+            self._files.move(staged, target)
             return
-        self._files.make_folder(move.target)
         # Spark reuses file names across the folders of one write.
-        prefix = f"{zlib.crc32(move.staged.encode()):08x}"
-        for name in self._files.names(move.staged):
-            self._files.move(join(move.staged, name), join(move.target, f"{prefix}-{name}"))
+        prefix = f"{zlib.crc32(staged.encode()):08x}"
+        for name in self._files.names(staged):
+            self._files.move(join(staged, name), join(target, f"{prefix}-{name}"))
+
+
+def _entry(load_id: str, tables: Collection[str]) -> str:
+    identity = json.dumps([load_id, sorted(tables)])
+    return f"{hashlib.sha256(identity.encode()).hexdigest()}.json"

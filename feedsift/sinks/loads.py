@@ -7,7 +7,10 @@ them part of the tables.
 A rewrite never touches the files that it replaces: the catalog is pointed at a new folder.
 """
 
+import dataclasses
+import logging
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -17,42 +20,61 @@ from feedsift.files import join
 from feedsift.operators.joins import fits_broadcast
 from feedsift.scratch import discard, materialize_and_measure
 from feedsift.session import SPLIT_SKEWED_JOINS, session_settings
-from feedsift.sinks.journal import LOADS_FOLDER, Journal, Move
-from feedsift.sinks.tables import Table
+from feedsift.sinks.journal import LOADS_FOLDER, Journal
+from feedsift.sinks.manifest import manifest_table, new_files
+from feedsift.sinks.tables import Table, reference
+
+logger = logging.getLogger(__name__)
 
 # The column that names each row's table in a fan-out.
 DESTINATION = "destination"
 
-# A job that rewrites a partition again and again keeps this many of its own copies, so that
-# queries that began before a switch can finish.
-KEPT_REWRITES = 3
-
+# In place of a load id: every input file is loaded once, with whichever others it is offered.
+EACH_FILE_ONCE = "each file once"
 
-class ConcurrentWrite(RuntimeError):
-    """Another writer changed a partition while it was being rewritten."""
+# The folder for each staged partition of a table, and the statements that tell the catalog.
+_Placement = tuple[dict[str, str], list[str]]
 
 
 class Load:
     """Appends to and rewrites of tables of one database that take effect together, and once.
 
-    Give a ``load_id`` where the same rows may be offered again, and skip the work if :attr:`done`.
+    Give a ``load_id`` where the same rows may be offered again, and stage only what is
+    :meth:`outstanding`. While a table is rewritten, no one else may write to it.
     """
 
     def __init__(self, tables: Sequence[Table], load_id: str | None = None):
         self._database = tables[0].database
         self._files = self._database.files
         self._tables = {table.name: table for table in tables}
-        self._id = load_id or uuid.uuid4().hex
-        self._journal = Journal(self._database, self._tables)
+        self._names = sorted(self._tables)
+        self._by_file = load_id == EACH_FILE_ONCE
+        self._id = uuid.uuid4().hex if load_id is None or self._by_file else load_id
+        self._journal = Journal(self._database)
         self._staging = join(self._database.location, LOADS_FOLDER, "staging", uuid.uuid4().hex)
-        self._staged: list[tuple[Table, str, str]] = []
-        self._replaced_files: dict[tuple[str, str], list[str]] = {}
-        self._journal.finish_interrupted()
+        # For each table and partition, the staged folders.
+        self._staged: dict[str, dict[str, list[str]]] = defaultdict(dict)
+        self._rewritten: set[tuple[str, str]] = set()
+        self._replaced: set[str] = set()
+        self._journal.finish_interrupted(lambda table: table in self._tables)
 
     @property
     def done(self) -> bool:
         """Whether a load with this id has been applied to these tables."""
-        return self._journal.has(self._id)
+        return self._journal.has(self._id, self._names)
+
+    def outstanding(self, rows: DataFrame) -> DataFrame | None:
+        """The part of an input that the tables have not received yet, or None if there is none."""
+        if self.done:
+            logger.info("the load %r was applied before", self._id)
+            return None
+        if not self._by_file:
+            return rows
+        manifest = manifest_table(self._database)
+        if not (entries := new_files(rows, manifest, self._names)):
+            return None
+        self.append(manifest, rows.sparkSession.createDataFrame(entries).coalesce(1))
+        return rows.where(F.col("_metadata.file_path").isin(entries["path"].to_pylist()))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Stage rows to be added to a table. Returns them as staged, for use until the commit."""
@@ -66,14 +88,14 @@ class Load:
         """Stage, in one pass, each row for the table that its ``destination`` column names.
 
         The rows hold the columns of all destinations, and each table reads its own. Each is
-        partitioned like ``layout`` or not at all. ``open_table`` supplies the destinations that
-        were not known when the load began.
+        partitioned by the first few partition columns of ``layout``, or by none. ``open_table``
+        supplies the destinations that were not known when the load began.
         """
         folder = self._write(layout.with_partition_columns(rows), DESTINATION, *layout.partition_by)
         for entry in self._files.names(folder):
             name = entry.removeprefix(f"{DESTINATION}=")
             table = self._tables.get(name) or open_table(name)
-            if table.partition_by and list(table.partition_by) != list(layout.partition_by):
+            if list(table.partition_by) != list(layout.partition_by)[: len(table.partition_by)]:
                 raise ValueError(f"tables {table.name} and {layout.name} differ in partitioning")
             self._add_staged(table, layout, join(folder, entry))
 
@@ -87,32 +109,28 @@ class Load:
         """
         if not partitions:
             return None
-        for partition in partitions:
-            current = self._files.names(table.current_folder(partition))
-            self._replaced_files[table.name, partition] = current
         folder = self._write_rows_of(table, change(table.read(partitions)))
         strays = set(self._files.descend(folder, len(table.partition_by))) - set(partitions)
         if strays:
             raise ValueError(f"the rewrite of {table.name} has rows for {sorted(strays)} too")
-        self._staged += [(table, partition, join(folder, partition)) for partition in partitions]
+        for partition in partitions:
+            self._files.make_folder(join(folder, partition))
+            self._rewritten.add((table.name, partition))
+        self._add_staged(table, table, folder)
         return folder
 
-    def upsert(
-        self, table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Stage a merge, in which ``combine`` reduces old rows and changes to one row per key.
+    def replace(self, table: Table, rows: DataFrame) -> str:
+        """Stage a table with other columns or partitions to take the place of the one so named.
 
-        The key must determine the partition. Only partitions with a change are read and rewritten.
+        Returns the staging folder, as :meth:`rewrite` does.
         """
-        changes, partitions = materialize_and_measure(
-            table.with_partition_columns(changes.select(*table.schema.names)),
-            F.collect_set(table.partition_name()),
-        )
-        new_rows = changes.drop(*table.partition_by)
-        self.rewrite(
-            table, partitions, lambda rows: table.clustered(combine(rows.unionByName(new_rows)))
-        )
-        discard(changes)
+        if self._database.kind_of(table.name) != "EXTERNAL":
+            raise ValueError(f"{table.name} is no external table, so replacing it would erase it")
+        folder = self._write_rows_of(table, rows)
+        self._staged[table.name] = {}
+        self._add_staged(table, table, folder)
+        self._replaced.add(table.name)
+        return folder
 
     def delete(self, table: Table, rows: DataFrame, key: list[str]) -> None:
         """Stage the removal, by their key, of some of a table's own rows.
@@ -134,16 +152,18 @@ class Load:
 
     def commit(self) -> None:
         """Make everything that was staged part of its table."""
-        moves = [self._plan_move(*staged) for staged in self._staged]
-        self._journal.apply(self._id, moves)
+        moves, statements = [], []
+        for name, staged in self._staged.items():
+            place = self._place_table if name in self._replaced else self._place_partitions
+            targets, changes = place(self._tables[name], list(staged))
+            moves += [(folder, targets[each]) for each in staged for folder in staged[each]]
+            statements += changes
+        self._journal.apply(self._id, self._names, moves, statements)
         self._files.remove_own(self._staging)
-        for (table, _, _), move in zip(self._staged, moves):
-            if move.replaces:
-                self._expire_own_rewrites(table, move)
 
     def forget(self) -> None:
         """Drop the record that :meth:`commit` wrote, once its id can no longer be offered again."""
-        self._journal.forget(self._id)
+        self._journal.forget(self._id, self._names)
 
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
         folder = join(self._staging, uuid.uuid4().hex)
@@ -156,28 +176,37 @@ class Load:
         return self._write(rows, *table.partition_by)
 
     def _add_staged(self, table: Table, layout: Table, folder: str) -> None:
+        self._tables[table.name] = table
         for path in self._files.descend(folder, len(layout.partition_by)):
-            self._staged.append((table, path if table.partition_by else "", join(folder, path)))
-
-    def _plan_move(self, table: Table, partition: str, staged: str) -> Move:
-        current = table.current_folder(partition)
-        replaced = self._replaced_files.get((table.name, partition))
-        if replaced is not None and replaced != self._files.names(current):
-            raise ConcurrentWrite(f"{current} changed while it was rewritten; run the job again")
-        target = table.next_folder(partition) if replaced else current
-        return Move(table.name, partition, staged, target, bool(replaced))
-
-    def _expire_own_rewrites(self, table: Table, move: Move) -> None:
-        own = table.own_rewrites.setdefault(move.partition, [])
-        if move.target not in own:
-            own.append(move.target)
-        while len(own) > KEPT_REWRITES:
-            self._files.remove_own(own.pop(0))
+            partition = "/".join(path.split("/")[: len(table.partition_by)])
+            self._staged[table.name].setdefault(partition, []).append(join(folder, path))
+
+    def _place_partitions(self, table: Table, partitions: list[str]) -> _Placement:
+        """Rows join the folder of their partition, unless that is new or is being rewritten."""
+        known = table.folders(partitions)
+        fresh = {
+            partition: self._database.new_folder(table.name)
+            for partition in partitions
+            if partition not in known or (table.name, partition) in self._rewritten
+        }
+        return known | fresh, table.relocation(fresh, known)
+
+    def _place_table(self, table: Table, partitions: list[str]) -> _Placement:
+        """The successor is made complete under another name, and then takes over this one."""
+        draft = dataclasses.replace(table, name=f"draft_{uuid.uuid4().hex}")
+        home = self._database.new_folder(table.name)
+        fresh = {each: self._database.new_folder(table.name) for each in partitions if each}
+        return fresh | {"": home}, [
+            draft.definition(home),
+            *draft.relocation(fresh, ()),
+            f"DROP TABLE IF EXISTS {reference(table.name)}",
+            f"ALTER TABLE {reference(draft.name)} RENAME TO {reference(table.name)}",
+        ]
 
 
 def append_once(table: Table, rows: DataFrame, load_id: str | None = None) -> None:
     """Append rows to a table, all or none, unless a load with this id was applied before."""
     load = Load([table], load_id)
-    if not load.done:
+    if (rows := load.outstanding(rows)) is not None:
         load.append(table, rows)
         load.commit()

@@ -1,10 +1,16 @@
-"""Parquet tables in Spark's catalog: create them if missing, check their schema, append to them."""
+"""Parquet tables in Spark's catalog: create them if missing, check their schema, append to them.
+
+Only the catalog knows where the rows of a table are. Each partition lies in a folder with a random
+name, and a rewrite gets a new one, so tables must be read by name and never by path.
+"""
 
 import json
 import re
-from collections.abc import Collection, Mapping, Sequence
+import uuid
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import dropwhile
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedsift.files import Files, join
+from feedsift.sinks.journal import Journal
 
 # Column names with their types, in order, as in ``DataFrame.dtypes``. Nullability is left out.
 Columns = list[tuple[str, str]]
@@ -19,10 +26,8 @@ Columns = list[tuple[str, str]]
 # The partitions of an unpartitioned table.
 WHOLE_TABLE = ("",)
 
-DEFAULT_BUCKETS = 8
-
-_DEFINITION_FILE = "_definition.json"
-_REWRITES_FOLDER = "_rewrites"
+# Stands for the database in a statement that is stored, since its folder may get another name.
+_THIS_DATABASE = "`:database`"
 
 
 class SchemaMismatch(ValueError):
@@ -39,19 +44,20 @@ class Database:
     spark: SparkSession
     name: str
     location: str
+    # The table folders that were made through this object.
+    own_folders: set[str] = field(default_factory=set)
 
     @classmethod
     def open(cls, spark: SparkSession, name: str, location: str | None = None) -> "Database":
-        """Open a database, creating it at ``location`` or in Spark's warehouse if it is missing.
-
-        Tables that earlier sessions left in its folder are registered again, so the jobs also work
-        without a lasting metastore.
-        """
+        """Open a database, creating it at ``location`` or in Spark's warehouse if it is missing."""
+        is_known = spark.catalog.databaseExists(_identifier(name))
         folder = location and Files(spark, location).absolute(location)
         place = f"LOCATION {_literal(folder)}" if folder else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)} {place}")
         database = cls(spark, name, unquote(spark.catalog.getDatabase(name).locationUri))
-        database._register_stored_tables()
+        if not is_known:
+            database._restore_catalog()
+        Journal(database).finish_interrupted(lambda table: not database.has_table(table))
         return database
 
     @cached_property
@@ -65,6 +71,10 @@ class Database:
     def has_table(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.qualified(table))
 
+    def kind_of(self, table: str) -> str:
+        """``VIEW``, ``EXTERNAL``, or ``MANAGED`` for a table whose files go when it is dropped."""
+        return self.spark.catalog.getTable(self.qualified(table)).tableType
+
     def table_names(self, prefix: str = "") -> list[str]:
         """The sorted names of the tables that start with a prefix."""
         tables = self.spark.sql(f"SHOW TABLES IN {_identifier(self.name)}").collect()
@@ -84,71 +94,51 @@ class Database:
         ``partition_by`` derives further, trailing columns from the schema's. Their values must be
         dates, numbers or plain words.
         """
-        name = name.lower()
-        partition_by = dict(partition_by or {})
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        columns = [(column.name, column.dataType.simpleString()) for column in schema]
-        if partition_by:
-            empty = self.spark.range(0).select(F.lit(None).cast(schema).alias("row"))
-            columns = empty.select("row.*").withColumns(partition_by).dtypes
-        if self.has_table(name):
-            existing = self.spark.table(self.qualified(name)).dtypes
-            if existing != columns:
-                raise SchemaMismatch(self.qualified(name), existing, columns)
-        else:
-            definition = {"columns": columns, "partition_by": list(partition_by)}
-            path = join(self.location, name, _DEFINITION_FILE)
-            if not self.files.exists(path):
-                self.files.write_text(path, json.dumps(definition))
-            self._create(name, **definition)
-        return Table(self, name, schema, partition_by)
-
-    def rewrites_folder(self, table: str, partition: str = "") -> str:
-        """The folder under which the numbered rewrites of a table or partition lie."""
-        return join(self.location, _REWRITES_FOLDER, table, partition)
-
-    def add_partitions(self, table: str, folders: Mapping[str, str]) -> None:
-        """Make the catalog aware of partitions, given as ``day=2024-03-04``, that it may lack."""
-        clauses = [
-            f"{_partition_clause(partition)} LOCATION {_literal(folder)}"
-            for partition, folder in folders.items()
-            if partition
-        ]
-        if clauses:
-            statement = f"ALTER TABLE {self.qualified(table)} ADD IF NOT EXISTS"
-            self.spark.sql(" ".join([statement, *clauses]))
-
-    def set_location(self, table: str, partition: str, folder: str) -> None:
-        """Switch a partition, or with ``""`` an unpartitioned table, to another folder."""
-        self.spark.sql(
-            f"ALTER TABLE {self.qualified(table)} {_partition_clause(partition)} "
-            f"SET LOCATION {_literal(folder)}"
-        )
+        table = Table(self, name.lower(), schema, dict(partition_by or {}))
+        if not self.has_table(name):
+            self.files.make_folder(folder := self.new_folder(table.name))
+            self.alter(table.definition(folder))
+        elif (existing := self.spark.table(self.qualified(name)).dtypes) != table.columns:
+            raise SchemaMismatch(self.qualified(name), existing, table.columns)
+        return table
+
+    def finish_loads(self, table: str) -> None:
+        """Finish any load on a table that was interrupted after its commit record was written."""
+        Journal(self).finish_interrupted(lambda name: name == table.lower())
+
+    def data_folder(self, table: str) -> str:
+        """The folder under which all present and former folders of a table lie."""
+        return join(self.location, "_data", table)
+
+    def new_folder(self, table: str) -> str:
+        """A path for rows of a table that nothing has used before."""
+        folder = join(self.data_folder(table), uuid.uuid4().hex)
+        self.own_folders.add(folder)
+        return folder
+
+    def alter(self, *statements: str) -> None:
+        """Run statements that change the catalog, and name tables by :func:`reference`.
+
+        Spark's default catalog ends with its session. There, the statements are also kept as a
+        script that the next session runs. With a lasting metastore, nothing is kept.
+        """
+        self._run(statements)
+        if statements and self.spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+            name = f"{len(self.files.names(self._script)):09d}-{uuid.uuid4().hex}.json"
+            self.files.write_text(join(self._script, name), json.dumps(statements))
 
-    def _create(self, table: str, columns: Columns, partition_by: Sequence[str]) -> None:
-        partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({_ddl(columns)}) USING parquet "
-            f"{partitioning} LOCATION {_literal(join(self.location, table))}"
-        )
+    @property
+    def _script(self) -> str:
+        return join(self.location, "_catalog")
 
-    def _register_stored_tables(self) -> None:
-        for table in self.files.names(self.location):
-            path = join(self.location, table, _DEFINITION_FILE)
-            if not self.files.exists(path) or self.has_table(table):
-                continue
-            definition = json.loads(self.files.read_text(path))
-            self._create(table, **definition)
-            depth = len(definition["partition_by"])
-            home = join(self.location, table)
-            rewrites = self.rewrites_folder(table)
-            folders = {part: join(home, part) for part in self.files.descend(home, depth)}
-            for rewrite in self.files.descend(rewrites, depth + 1):
-                folders[rewrite.rpartition("/")[0]] = join(rewrites, rewrite)
-            if depth:
-                self.add_partitions(table, folders)
-            else:
-                self.set_location(table, "", folders[""])
+    def _restore_catalog(self) -> None:
+        for name in self.files.names(self._script):
+            self._run(json.loads(self.files.read_text(join(self._script, name))))
+
+    def _run(self, statements: Collection[str]) -> None:
+        for statement in statements:
+            self.spark.sql(statement.replace(_THIS_DATABASE, _identifier(self.name)))
 
 
 @dataclass
@@ -163,8 +153,14 @@ class Table:
     name: str
     schema: StructType
     partition_by: dict[str, Column]
-    # For each partition, the rewrites that this object has published, oldest first.
-    own_rewrites: dict[str, list[str]] = field(default_factory=dict)
+
+    @cached_property
+    def columns(self) -> Columns:
+        """The columns as the catalog has them, the partition columns included."""
+        if not self.partition_by:
+            return [(column.name, column.dataType.simpleString()) for column in self.schema]
+        empty = self.database.spark.range(0).select(F.lit(None).cast(self.schema).alias("row"))
+        return empty.select("row.*").withColumns(self.partition_by).dtypes
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of some or all partitions, without the partition columns."""
@@ -199,28 +195,47 @@ class Table:
         """Gather rows by partition so that they make few files. Large partitions are split."""
         return self.with_partition_columns(rows).hint("rebalance", *self.partition_by)
 
-    def current_folder(self, partition: str) -> str:
-        """The folder from which a partition is read."""
-        rewrites = self.database.rewrites_folder(self.name, partition)
-        numbers = self.database.files.names(rewrites)
-        return join(rewrites, numbers[-1]) if numbers else join(self._home, partition)
+    def partitions(self) -> list[str]:
+        """The names of the partitions that the catalog has."""
+        if not self.partition_by:
+            return list(WHOLE_TABLE)
+        listed = self.database.spark.sql(f"SHOW PARTITIONS {self.database.qualified(self.name)}")
+        return [partition for (partition,) in listed.collect()]
+
+    def folders(self, partitions: Collection[str]) -> dict[str, str]:
+        """Where the catalog says that partitions lie. Those that it lacks are left out."""
+        return {each: self._folder(each) for each in self.partitions() if each in partitions}
+
+    def definition(self, folder: str) -> str:
+        """The statement that creates this table. With partitions, its own folder stays empty."""
+        partitioning = f"PARTITIONED BY ({', '.join(self.partition_by)})" * bool(self.partition_by)
+        return (
+            f"CREATE TABLE IF NOT EXISTS {reference(self.name)} ({_ddl(self.columns)}) "
+            f"USING parquet {partitioning} LOCATION {_literal(folder)}"
+        )
 
-    def next_folder(self, partition: str) -> str:
-        """The folder for a partition's next rewrite."""
-        rewrites = self.database.rewrites_folder(self.name, partition)
-        last = max(map(int, self.database.files.names(rewrites)), default=0)
-        return join(rewrites, f"{last + 1:010d}")
+    def relocation(self, folders: Mapping[str, str], known: Collection[str]) -> list[str]:
+        """The statements that switch ``known`` partitions to new folders, and add the others."""
+        alter, statements, added = f"ALTER TABLE {reference(self.name)}", [], []
+        for partition, folder in folders.items():
+            clause = _partition_clause(partition)
+            if partition in known:
+                statements.append(f"{alter} {clause} SET LOCATION {_literal(folder)}")
+            else:
+                added.append(f"{clause} LOCATION {_literal(folder)}")
+        return statements + [f"{alter} ADD IF NOT EXISTS {' '.join(added)}"] * bool(added)
 
-    @cached_property
-    def _home(self) -> str:
+    def _folder(self, partition: str) -> str:
         name = self.database.qualified(self.name)
-        description = self.database.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
-        details = {row.col_name: row.data_type for row in description}
-        if details.get("Provider", "").lower() != "parquet":
+        described = f"DESCRIBE TABLE EXTENDED {name} {_partition_clause(partition)}"
+        lines = self.database.spark.sql(described).collect()
+        details = list(dropwhile(lambda line: not line.col_name.startswith("# Detailed"), lines))
+        first = {line.col_name: line.data_type for line in reversed(details)}
+        if first.get("Provider", "parquet").lower() != "parquet":
             raise ValueError(f"{name} is not a Parquet table")
-        if self.database.files.exists(join(details["Location"], "_spark_metadata")):
+        if self.database.files.exists(join(first["Location"], "_spark_metadata")):
             raise ValueError(f"{name} belongs to a stream, whose readers would miss other files")
-        return details["Location"]
+        return first["Location"]
 
 
 def append_table(rows: DataFrame, database: Database, table: str) -> None:
@@ -242,9 +257,9 @@ def append_checked(rows: DataFrame, database: Database, table: str) -> str:
     return outcome
 
 
-def hash_buckets(key: Sequence[str], buckets: int) -> dict[str, Column]:
-    """A partitioning by key. The count is in the column's name, so a changed one is refused."""
-    return {f"bucket_of_{buckets}": F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")}
+def reference(table: str) -> str:
+    """A table's name in a statement for :meth:`Database.alter`."""
+    return f"{_THIS_DATABASE}.{_identifier(table)}"
 
 
 def _identifier(name: str) -> str:

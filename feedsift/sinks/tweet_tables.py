@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedsift import schemas
 from feedsift.functions.routes import CLASSIFIED, GENERAL, JOB_RULE, PhraseRule
@@ -21,29 +22,48 @@ REJECT_TABLE = "rejected_messages"
 
 
 def tweet_table(
-    database: Database, name: str, by_day: bool = False, schema: str = schemas.TWEET
+    database: Database,
+    name: str,
+    by_day: bool = False,
+    schema: StructType | str = schemas.TWEET,
+    rule: PhraseRule = JOB_RULE,
 ) -> Table:
-    """Open a tweet table. A missing one is created, with a trailing ``day`` partition if asked.
+    """Open a tweet table in the layout that it has. A missing one is created, by day if asked.
 
     Maintenance jobs rewrite only the days that they change, so large tables should be ``by_day``.
+    ``rule`` gives the ``route`` of new rows in a table that compaction has partitioned by it.
     """
-    return _timed_table(database, name, schema, "timestamp", by_day)
+    return _open_as_laid_out(database, name, schema, by_day_and_route(rule), by_day)
+
+
+def existing_tweet_table(database: Database, name: str, rule: PhraseRule = JOB_RULE) -> Table:
+    """Open a tweet table with whatever columns it has gained."""
+    database.finish_loads(name)
+    schema = database.read(name).drop(*by_day_and_route(rule)).schema
+    return tweet_table(database, name, schema=schema, rule=rule)
 
 
 def compacted_table(database: Database, name: str, rule: PhraseRule = JOB_RULE) -> Table:
     """Open a tweet table in which each ``day`` and ``route`` can be read alone."""
-    return database.table(name, schemas.TWEET, {"day": utc_day("timestamp"), "route": rule.route()})
+    return database.table(name, schemas.TWEET, by_day_and_route(rule))
+
+
+def by_day_and_route(rule: PhraseRule = JOB_RULE) -> dict[str, Column]:
+    """The finest partitioning of a tweet table."""
+    return {"day": utc_day("timestamp"), "route": rule.route()}
 
 
 def reject_table(database: Database, name: str = REJECT_TABLE, by_day: bool = False) -> Table:
     """Open the quarantine for messages that are not tweets, creating it if it is missing."""
-    return _timed_table(database, name, schemas.REJECT, "publish_ts", by_day)
+    return _open_as_laid_out(database, name, schemas.REJECT, {"day": utc_day("publish_ts")}, by_day)
 
 
-def _timed_table(database: Database, name: str, schema: str, time: str, by_day: bool) -> Table:
-    if database.has_table(name):
-        by_day = "day" in database.read(name).columns
-    return database.table(name, schema, {"day": utc_day(time)} if by_day else None)
+def _open_as_laid_out(
+    database: Database, name: str, schema: StructType | str, finest: dict[str, Column], by_day: bool
+) -> Table:
+    database.finish_loads(name)
+    used = database.read(name).columns if database.has_table(name) else ["day"] * by_day
+    return database.table(name, schema, {key: finest[key] for key in finest if key in used})
 
 
 def tweets_and_rejects(inspected: DataFrame) -> DataFrame:
@@ -75,13 +95,14 @@ class RouteTables:
         general: str = GENERAL_TABLE,
         rejects: str = REJECT_TABLE,
         by_day: bool = False,
+        rule: PhraseRule = JOB_RULE,
     ) -> "RouteTables":
         """Open the three tables, creating those that are missing."""
         if len({classified.lower(), general.lower(), rejects.lower()}) < 3:
             raise ValueError("the two routes and the rejects each need a table of their own")
         return cls(
-            tweet_table(database, classified, by_day),
-            tweet_table(database, general, by_day),
+            tweet_table(database, classified, by_day, rule=rule),
+            tweet_table(database, general, by_day, rule=rule),
             reject_table(database, rejects, by_day),
         )
 
@@ -97,18 +118,22 @@ class RouteTables:
     def stage_tweets(self, load: Load, tweets: DataFrame, rule: PhraseRule) -> None:
         """Stage tweets for the table of their route."""
         rows = tweets.select(*schemas.TWEET_COLUMNS, self._table_name(rule).alias(DESTINATION))
-        load.fan_out(rows, self.general)
+        load.fan_out(rows, self._finest)
 
     def stage_messages(self, load: Load, addressed: DataFrame) -> None:
         """Stage the result of :meth:`address` for all three tables, and log each one's share."""
         counts = [F.count_if(F.col(DESTINATION) == each.name).alias(each.name) for each in self.all]
         observation = Observation()
-        load.fan_out(addressed.observe(observation, *counts), self.general)
+        load.fan_out(addressed.observe(observation, *counts), self._finest)
         logger.info("routed %s", observation.get)
 
     def address(self, inspected: DataFrame, rule: PhraseRule) -> DataFrame:
         """Name the table in which each inspected message belongs."""
         return address_messages(tweets_and_rejects(inspected), self._table_name(rule), self.rejects)
 
+    @property
+    def _finest(self) -> Table:
+        return max(self.general, self.classified, key=lambda table: len(table.partition_by))
+
     def _table_name(self, rule: PhraseRule) -> Column:
         return F.when(rule.matches(), self.classified.name).otherwise(self.general.name)

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsift import schemas
@@ -13,6 +13,8 @@ from feedsift.sources.paths import read_files
 END_OF_INPUT = datetime(9999, 1, 1, tzinfo=UTC)
 
 _KAFKA_OFFSET_BITS = 48
+# Marks, in the metadata of ``received_ts``, a source in which that column is always null.
+_NO_CLOCK = "feedsift.no_receipt_times"
 
 
 @dataclass(frozen=True)
@@ -21,12 +23,18 @@ class MessageSource:
 
     With the format ``kafka``, ``location`` is the topic. With a file format such as ``parquet`` or
     ``json``, it is a file, folder or glob of rows with the schema ``schemas.MESSAGE``. ``options``
-    go to Spark's reader as they are.
+    go to Spark's reader as they are. The two headers are those of :func:`from_kafka_records`.
     """
 
     location: str
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    receipt_header: str | None = None
+    id_header: str | None = None
+
+
+class NoReceiptTimes(ValueError):
+    """A job that judges lateness was given a source that does not say when messages came."""
 
 
 def read_messages(spark: SparkSession, source: MessageSource, streaming: bool = False) -> DataFrame:
@@ -36,7 +44,9 @@ def read_messages(spark: SparkSession, source: MessageSource, streaming: bool =
     """
     if source.format == "kafka":
         reader = (spark.readStream if streaming else spark.read).format("kafka")
-        return from_kafka_records(reader.load(subscribe=source.location, **source.options))
+        reader = reader.options(subscribe=source.location, includeHeaders=True)
+        records = reader.load(**source.options)
+        return from_kafka_records(records, source.receipt_header, source.id_header)
     messages = read_files(
         spark, source.location, schemas.MESSAGE, streaming, source.format, source.options
     )
@@ -59,13 +69,36 @@ def end_of_input(spark: SparkSession) -> DataFrame:
     )
 
 
-def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Map the rows of Spark's Kafka source to messages. Partition and offset make the id."""
-    partition = F.shiftleft(F.col("partition").cast("bigint"), _KAFKA_OFFSET_BITS)
+def from_kafka_records(
+    records: DataFrame, receipt_header: str | None = None, id_header: str | None = None
+) -> DataFrame:
+    """Map the rows of Spark's Kafka source to messages.
+
+    Spark knows only when a whole micro-batch began, so ``received_ts`` comes from the header
+    ``receipt_header``, as epoch microseconds in decimal text, and is null for a record without it.
+    The id comes from ``id_header`` in the same way, or else from the partition and the offset.
+    """
+    position = F.shiftleft(F.col("partition").cast("bigint"), _KAFKA_OFFSET_BITS) + F.col("offset")
+    received = F.timestamp_micros(_header_number(receipt_header))
     return records.select(
-        (partition + F.col("offset")).alias("message_id"),
+        F.coalesce(_header_number(id_header), position).alias("message_id"),
         F.col("timestamp").alias("publish_ts"),
-        F.current_timestamp().alias("received_ts"),
+        received.alias("received_ts", metadata={} if receipt_header else {_NO_CLOCK: True}),
         F.col("key").cast("string").alias("ordering_key"),
         F.col("value").cast("string").alias("payload"),
     )
+
+
+def require_receipt_times(messages: DataFrame) -> DataFrame:
+    """Return messages as they are, or raise :class:`NoReceiptTimes` if their source has none."""
+    if messages.schema["received_ts"].metadata.get(_NO_CLOCK):
+        raise NoReceiptTimes("this job needs receipt times; name the header that holds them")
+    return messages
+
+
+def _header_number(name: str | None) -> Column:
+    """The integer in a record's last header of that name, if it holds one."""
+    if name is None:
+        return F.lit(None).cast("bigint")
+    named = F.filter("headers", lambda header: header["key"] == name)
+    return F.try_element_at(named, F.lit(-1))["value"].cast("string").try_cast("bigint")

@@ -1,47 +1,77 @@
-"""Feed stored rows to a streaming job in time order."""
+"""Feed stored rows to a streaming job in time order, a bounded batch at a time."""
 
-import time
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from feedsift.files import Files, join
+from feedsift.session import session_settings
+from feedsift.streaming.runner import wait_for
 
 # A backlog is worked off in batches of this size, so that a failure repeats only minutes of work.
 SPLITS_PER_CORE_AND_BATCH = 4
 
+# What the watermark closes after one batch can be emitted with the next, if there is one.
+_NO_CLOSING_BATCH = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
+
+def batch_starts(rows: DataFrame, time: str, min_batches: int = 2) -> list[int]:
+    """The times, in epoch microseconds, that cut a table into batches of a few splits per core.
+
+    Only that one column is read. Larger inputs make more batches, not more state.
+    """
+    batches = max(min_batches, math.ceil(rows.rdd.getNumPartitions() / _splits_per_batch(rows)))
+    shares = [step / batches for step in range(1, batches)]
+    (lasts,) = rows.agg(F.percentile_approx(F.unix_micros(time), shares, 100 * batches)).first()
+    return sorted({last + 1 for last in lasts or ()})
+
 
 def replay(
-    rows: DataFrame, order_by: Sequence[str], folder: str, min_batches: int = 2
-) -> DataFrame:
-    """Stream rows so that no micro-batch holds a row that sorts before one of an earlier batch.
+    rows: DataFrame,
+    time: str,
+    starts: Sequence[int],
+    folder: str,
+    job: Callable[[DataFrame], StreamingQuery],
+) -> None:
+    """Run a job over rows so that no micro-batch has a ``time`` before one of an earlier batch.
 
-    The rows are cut into consecutive ranges, one file each, in the new ``folder``. A batch takes a
-    few files per core, so larger inputs make more batches, not more state.
+    The rows are cut at ``starts`` and written to the new ``folder``, so they should have only the
+    columns that the job needs. Each batch is then moved into the stream's source folder, and the
+    job is started to work it off. ``job`` must end when it is idle and resume from its checkpoint.
+    The order thus rests on nothing that the storage says about its files.
     """
-    spark = rows.sparkSession
-    splits = max(1, rows.rdd.getNumPartitions())
-    per_batch = min(splits, SPLITS_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism)
-    # The number of its input split breaks a row's ties, so that copies need not share one range.
+    spark, files = rows.sparkSession, Files(rows.sparkSession, folder)
+    waiting, inbox = join(folder, "waiting"), join(folder, "inbox")
+    width = _splits_per_batch(rows)
+    # Rows are spread by their split as well as by their time, so copies need not share a file.
+    file = F.col("_batch") * width + F.pmod(F.hash(time) % width + F.spark_partition_id(), width)
     (
-        rows.withColumn("_split", F.spark_partition_id())
-        .repartitionByRange(max(splits, min_batches * per_batch), *order_by, "_split")
-        .drop("_split")
-        .write.parquet(folder)
-    )
-    reader = spark.readStream.schema(rows.schema)
-    # Where the storage cannot date files, a single batch is the only order that is safe.
-    if _date_files_in_order(Files(spark, folder), folder):
-        reader = reader.option("maxFilesPerTrigger", per_batch)
-    return reader.parquet(folder)
-
-
-def _date_files_in_order(files: Files, folder: str) -> bool:
-    """A file stream takes the oldest files first, so the lowest range must look the oldest."""
-    names = sorted(files.names(folder), key=lambda name: int(name.split("-")[1]))
-    first = int(time.time() * 1000) - len(names)
-    return all(
-        files.set_modified(join(folder, name), first + position)
-        for position, name in enumerate(names)
+        rows.withColumn("_batch", _batch_number(F.unix_micros(time), starts, 0))
+        .repartitionById((len(starts) + 1) * width, file)
+        .write.parquet(waiting, partitionBy=["_batch"])
     )
+    files.make_folder(inbox)
+    stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(inbox)
+    for number in range(len(starts) + 1):
+        if files.exists(batch := join(waiting, f"_batch={number}")):
+            files.move(batch, join(inbox, str(number)))
+        with session_settings(spark, _NO_CLOSING_BATCH if number < len(starts) else {}):
+            wait_for(job(stream))
+
+
+def _splits_per_batch(rows: DataFrame) -> int:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return min(max(1, rows.rdd.getNumPartitions()), SPLITS_PER_CORE_AND_BATCH * cores)
+
+
+def _batch_number(instant: Column, starts: Sequence[int], first: int) -> Column:
+    """``first`` plus the number of starts that an instant has reached, by bisection."""
+    if not starts:
+        return F.lit(first)
+    middle = len(starts) // 2
+    later = _batch_number(instant, starts[middle + 1 :], first + middle + 1)
+    earlier = _batch_number(instant, starts[:middle], first)
+    return F.when(instant >= starts[middle], later).otherwise(earlier)

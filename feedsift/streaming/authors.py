@@ -15,9 +15,9 @@ from feedsift.functions.times import HOUR, interval, millis
 from feedsift.operators.joins import broadcast_if_small, salted_join
 from feedsift.operators.tweets import classified_tweets, parse_tweets, tweet_rows
 from feedsift.schemas import TWEET_COLUMNS
-from feedsift.session import session_settings
+from feedsift.session import session_settings, shuffle_width
 from feedsift.sinks.tables import Database
-from feedsift.streaming.clock import EVENT_TIME, watermarked_tweets
+from feedsift.streaming.clock import EVENT_TIME, timed_fields, watermarked_tweets
 from feedsift.streaming.instants import merge_instants, pack_instants
 from feedsift.streaming.runner import StreamOptions, append_stream
 
@@ -31,15 +31,22 @@ _MERGE_SESSIONS_BEFORE_SHUFFLE = {
 }
 _NEVER_US = 2**63 - 1
 
+# Each call of a state function costs milliseconds, so many authors share one key of the state.
+_STATE_KEYS_PER_TASK = 16
+
+
+def author_activity(messages: DataFrame, rule: PhraseRule = JOB_RULE) -> DataFrame:
+    """All that :func:`author_sessions` needs to know of each message."""
+    return timed_fields(messages, "user_id", "timestamp", rule.matches().alias("is_classified"))
+
 
 def author_sessions(
-    messages: DataFrame,
+    activity: DataFrame,
     database: Database,
     table: str,
     options: StreamOptions,
     gap: timedelta = SESSION_GAP,
     lateness: timedelta = UNTIL_END_OF_INPUT,
-    rule: PhraseRule = JOB_RULE,
 ) -> StreamingQuery:
     """Start appending each author's finished bursts of tweets, split by pauses longer than ``gap``.
 
@@ -48,8 +55,7 @@ def author_sessions(
     all sessions until the end-of-input message.
     """
     sessions = (
-        watermarked_tweets(messages, lateness)
-        .select("user_id", EVENT_TIME, "timestamp", rule.matches().alias("is_classified"))
+        watermarked_tweets(activity, lateness)
         .groupBy("user_id", F.session_window(EVENT_TIME, interval(gap)))
         .agg(
             F.min("timestamp").alias("first_ts"),
@@ -60,7 +66,7 @@ def author_sessions(
         .drop("session_window")
     )
     # A busy author then sends one partial session from each task instead of every tweet.
-    with session_settings(messages.sparkSession, _MERGE_SESSIONS_BEFORE_SHUFFLE):
+    with session_settings(activity.sparkSession, _MERGE_SESSIONS_BEFORE_SHUFFLE):
         return append_stream(sessions, database, table, options)
 
 
@@ -96,50 +102,65 @@ def _watch_periods(watch_list: DataFrame) -> DataFrame:
     ).withColumn("from_us", F.greatest("from_us", F.max("until_us").over(earlier)))
 
 
+def job_seeker_times(messages: DataFrame, rule: PhraseRule = JOB_RULE) -> DataFrame:
+    """The ``user_id`` and ``timestamp`` of each classified tweet."""
+    return classified_tweets(messages, rule).select("user_id", "timestamp")
+
+
+def known_job_seekers(stored_tweets: DataFrame, rule: PhraseRule = JOB_RULE) -> DataFrame:
+    """Each ``user_id`` with a classified tweet, marked as ``known``."""
+    return stored_tweets.where(rule.matches()).selectExpr("user_id", "true AS known").distinct()
+
+
 def job_seeker_alerts(
-    messages: DataFrame,
-    stored_tweets: DataFrame,
+    times: DataFrame,
+    known: DataFrame,
+    database: Database,
+    table: str,
+    options: StreamOptions,
     wait: timedelta = HOUR,
-    rule: PhraseRule = JOB_RULE,
-) -> DataFrame:
-    """An alert for each classified tweet that comes at least ``wait`` after its author's last one.
+) -> StreamingQuery:
+    """Start appending an alert for each tweet that comes ``wait`` or more after its author's last.
 
-    The stream's batches must be in publish order. ``known`` tells whether the author has a
-    classified tweet in ``stored_tweets``. The state is two numbers for each author with an alert.
+    The :func:`job_seeker_times` must come in batches in publish order. An alert tells whether its
+    author is among the :func:`known_job_seekers`. The state is two numbers for each author with
+    one.
     """
-    wait_ms = millis(wait)
+    spark, wait_ms = times.sparkSession, millis(wait)
     if wait_ms < 1:
         raise ValueError(f"the wait between alerts must be positive, not {wait}")
+    tasks = options.partitions or shuffle_width(spark)
+    state_keys = options.settled(spark, "state_keys", _STATE_KEYS_PER_TASK * tasks)
 
-    times = classified_tweets(messages, rule).withColumn("instant", F.unix_millis("timestamp"))
     alerts = (
-        pack_instants(times, ["user_id"])
-        .groupBy("user_id")
+        pack_instants(times.withColumn("instant", F.unix_millis("timestamp")), ["user_id"])
+        .withColumn("state_key", F.pmod(F.xxhash64("user_id"), F.lit(state_keys)))
+        .groupBy("state_key")
         .applyInPandasWithState(
-            lambda key, chunks, state: _raise_alerts(key, chunks, state, wait_ms),
+            lambda _key, chunks, state: _raise_alerts(chunks, state, wait_ms),
             "user_id string, alert_number int, alert_ms bigint",
-            "alert_number int, not_before_ms bigint",
+            "authors array<struct<user_id: string, alert_number: int, not_before_ms: bigint>>",
             "append",
             GroupStateTimeout.NoTimeout,
         )
         # This must precede the join: Spark 4.1 cannot shuffle a state function's rows unprojected.
         .select("user_id", "alert_number", F.timestamp_millis("alert_ms").alias("alert_ts"))
     )
-    seekers = stored_tweets.where(rule.matches()).select("user_id").distinct()
-    known = broadcast_if_small(seekers.withColumn("known", F.lit(True)))
-    return alerts.join(known, "user_id", "left").fillna({"known": False})
+    marked = alerts.join(broadcast_if_small(known), "user_id", "left").fillna({"known": False})
+    return append_stream(marked, database, table, options)
 
 
 def _raise_alerts(
-    key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState, wait_ms: int
+    chunks: Iterator[pd.DataFrame], state: GroupState, wait_ms: int
 ) -> Iterator[pd.DataFrame]:
-    times = merge_instants(chunks, key=[])[()].instants
-    number, not_before = state.get if state.exists else (0, int(times[0]))
+    authors = {stored[0]: tuple(stored) for stored in (state.get[0] if state.exists else ())}
     alerts = []
-    while (position := np.searchsorted(times, not_before)) < len(times):
-        number += 1
-        not_before = int(times[position]) + wait_ms
-        alerts.append((*key, number, times[position]))
+    for (user_id,), (times, _) in merge_instants(chunks, ["user_id"]).items():
+        _, number, not_before = authors.get(user_id, (user_id, 0, int(times[0])))
+        while (position := np.searchsorted(times, not_before)) < len(times):
+            number, not_before = number + 1, int(times[position]) + wait_ms
+            alerts.append((user_id, number, times[position]))
+        authors[user_id] = user_id, number, not_before
     if alerts:
-        state.update((number, not_before))
+        state.update((list(authors.values()),))
         yield pd.DataFrame(alerts, columns=["user_id", "alert_number", "alert_ms"])

@@ -2,19 +2,28 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from feedsift.functions.times import MILLISECOND, cut_to_millis, interval
-from feedsift.operators.tweets import parse_tweets
+from feedsift.functions.times import MILLISECOND, interval
+from feedsift.operators.tweets import has_required_fields, with_tweet_fields
 
 EVENT_TIME = "event_time"
 
 
-def watermarked_tweets(messages: DataFrame, lateness: timedelta) -> DataFrame:
-    """Parsed tweets with a watermark on ``event_time`` that every message moves, tweet or not.
+def timed_fields(messages: DataFrame, *fields: Column | str) -> DataFrame:
+    """The ``event_time`` of every message and, if it is one, some fields of its ``tweet``."""
+    tweet = F.when(has_required_fields(), F.struct(*fields)).alias("tweet")
+    return with_tweet_fields(messages).select(F.col("timestamp").alias(EVENT_TIME), tweet)
+
+
+def watermarked_tweets(timed: DataFrame, lateness: timedelta) -> DataFrame:
+    """The tweets of :func:`timed_fields`, with a watermark that every message moves, tweet or not.
 
     So notices close windows during a lull, and the end-of-input message closes all of them. The
     extra millisecond keeps rows that tie with the newest time of an earlier batch on time.
     """
-    timed = messages.withColumn(EVENT_TIME, cut_to_millis("publish_ts"))
-    return parse_tweets(timed.withWatermark(EVENT_TIME, interval(lateness + MILLISECOND)))
+    marked = timed.withWatermark(EVENT_TIME, interval(lateness + MILLISECOND))
+    # Naming the time in the filter keeps the optimizer from moving it ahead of the watermark.
+    tweets = marked.where(F.when(F.col("tweet").isNotNull(), F.col(EVENT_TIME)).isNotNull())
+    return tweets.select(EVENT_TIME, "tweet.*")

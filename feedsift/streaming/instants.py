@@ -64,6 +64,8 @@ def merge_instants(chunks: Iterable[pd.DataFrame], key: Sequence[str]) -> dict[t
         for values, packed in parts.items():
             so_far = histograms.get(values, Histogram())
             instants, counts = map(np.concatenate, zip(so_far, *packed))
-            distinct, slots = np.unique(instants, return_inverse=True)
-            histograms[values] = Histogram(distinct, np.bincount(slots, counts).astype(np.int64))
+            if len(instants) > 1:
+                instants, slots = np.unique(instants, return_inverse=True)
+                counts = np.bincount(slots, counts).astype(np.int64)
+            histograms[values] = Histogram(instants, counts)
     return histograms

@@ -8,10 +8,16 @@ with all rows received strictly before then:
 * ``ON_TIME`` at the window's end at the latest. It fires even when empty, if any row came before;
 * ``LATE`` if it opened after the end. It fires when the allowed lateness runs out at the latest,
   and rows that come after that are dropped.
+
+Each firing time depends on the one before, yet a window's rows never meet in one task. They are
+dealt into *lanes* by the phase of their time within the delay, so a row and the firing that it
+would cause fall into the same lane. A lane can then tell the few of its rows that might open a
+pane, and passes on only their times, each with the count of rows up to the next. That gives exactly
+the same panes.
 """
 
 from collections.abc import Iterator
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 from datetime import timedelta
 from typing import NamedTuple
 
@@ -19,24 +25,29 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from feedsift.functions.routes import JOB_RULE, PhraseRule
-from feedsift.functions.times import MILLISECOND, interval, micros, period_index
+from feedsift.functions.times import micros, period_index
 from feedsift.operators.tweets import has_required_fields, with_tweet_fields
 from feedsift.operators.windows import ALLOWED_LATENESS, FIRING_DELAY, TWEET_WINDOW
+from feedsift.scratch import materialize_and_measure
+from feedsift.session import shuffle_width
+from feedsift.sinks.loads import Load
+from feedsift.sinks.tables import Database
+from feedsift.sources.messages import require_receipt_times
+from feedsift.streaming.handover import Handover
 from feedsift.streaming.instants import Histogram, merge_instants, pack_instants
+from feedsift.streaming.runner import StreamOptions, load_stream
 
-_PANE_COLUMNS = ["start", "route", "pane_index", "timing", "tweets"]
-_PANE_SCHEMA = "start bigint, route string, pane_index int, timing string, tweets bigint"
-_STATE_SCHEMA = (
-    "open array<struct<start: bigint, route: string, clock: bigint, "
-    "next_index: int, held: bigint, fire_at: bigint>>"
-)
+_WINDOW = ["start", "route"]
+_PANE = "window_start timestamp, route string, pane_index int, timing string, tweets bigint"
+# A pane that has fired, or with a null timing the next pane of a window that is still open.
+_STEP = "start bigint, route string, pane_index int, tweets bigint, fire_at bigint, timing string"
+_NOT_DUE = 2**63 - 1
 
-# Each call of a state function costs milliseconds, and a batch that catches up holds thousands of
-# windows. So windows are hashed to this many keys, each of which keeps a list of its open ones.
-_STATE_KEYS = 64
+# A lane takes many thin slices of the delay, so that even a short burst is spread over all lanes.
+_SLICES_PER_LANE = 64
 
 
 class _Timing(NamedTuple):
@@ -53,109 +64,148 @@ class _OpenWindow:
 
     start: int
     route: str
-    clock: int = 0
     next_index: int = 0
     held: int = 0
-    fire_at: int | None = None
+    fire_at: int = _NOT_DUE
 
     def expiry(self, timing: _Timing) -> int:
         return self.start + timing.size + timing.lateness
 
-    def advance(self, received: Histogram, watermark: int, timing: _Timing) -> Iterator[tuple]:
+    def advance(self, received: Histogram, clock: int, timing: _Timing) -> Iterator[tuple]:
         """Take in the times at which rows were received, and yield each pane that is due."""
-        end = self.start + timing.size
-        expiry = self.expiry(timing)
-        # The clock never runs backwards: a row that is out of order counts as arriving now.
-        now = max(self.clock, watermark)
-        arrivals = np.maximum(received.instants, now)
-        self.clock = int(arrivals.max(initial=now))
+        end, expiry = self.start + timing.size, self.expiry(timing)
         taken = 0
         while True:
-            if not self.held and taken < len(arrivals):
-                first = int(arrivals[taken])
-                if first < (self.fire_at or expiry):
+            if not self.held and taken < len(received.instants):
+                first = int(received.instants[taken])
+                if first < min(self.fire_at, expiry):
                     self.fire_at = min(first + timing.delay, end if first < end else expiry)
-            if self.fire_at is None:
+            if self.fire_at == _NOT_DUE:
                 return
-            before_firing = int(arrivals.searchsorted(self.fire_at))
+            before_firing = int(received.instants.searchsorted(self.fire_at))
             self.held += int(received.counts[taken:before_firing].sum())
             taken = before_firing
-            if self.clock < self.fire_at:
+            if clock < self.fire_at:
                 return
             kind = "EARLY" if self.fire_at < end else "ON_TIME" if self.fire_at == end else "LATE"
-            yield self.start, self.route, self.next_index, kind, self.held
-            self.next_index = self.next_index + 1
-            self.held = 0
-            self.fire_at = end if kind == "EARLY" else None
+            yield *self.step(), kind
+            self.next_index, self.held = self.next_index + 1, 0
+            self.fire_at = end if kind == "EARLY" else _NOT_DUE
+
+    def step(self) -> tuple:
+        return self.start, self.route, self.next_index, self.held, self.fire_at
+
+
+def tweet_arrivals(messages: DataFrame, rule: PhraseRule = JOB_RULE) -> DataFrame:
+    """Both times of every message, and the ``route`` of those that are tweets."""
+    route = F.when(has_required_fields(), rule.route()).alias("route")
+    parsed = with_tweet_fields(require_receipt_times(messages))
+    return parsed.select("publish_ts", "received_ts", route)
 
 
 def window_panes(
-    messages: DataFrame,
+    arrivals: DataFrame,
+    database: Database,
+    table: str,
+    options: StreamOptions,
     size: timedelta = TWEET_WINDOW,
     delay: timedelta = FIRING_DELAY,
     lateness: timedelta = ALLOWED_LATENESS,
-    rule: PhraseRule = JOB_RULE,
-) -> DataFrame:
-    """The panes of a stream of messages whose batches are in ``received_ts`` order."""
-    if delay <= timedelta(0) or lateness < timedelta(0):
-        raise ValueError("the firing delay must be positive and the lateness not negative")
+) -> StreamingQuery:
+    """Start appending the panes of :func:`tweet_arrivals` that come in ``received_ts`` order.
+
+    A message without a receipt time is in no pane.
+    """
+    if min(size, delay) <= timedelta(0) or lateness < timedelta(0):
+        raise ValueError("the size and the delay must be positive, and the lateness not negative")
     timing = _Timing(micros(size), micros(delay), micros(lateness))
-    return (
-        _packed_arrivals(messages, size, lateness, rule)
-        .withColumn("state_key", F.pmod(F.hash("start", "route"), F.lit(_STATE_KEYS)))
-        .groupBy("state_key")
-        .applyInPandasWithState(
-            lambda _key, chunks, state: _fire_panes(chunks, state, timing),
-            _PANE_SCHEMA,
-            _STATE_SCHEMA,
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-        .select(F.timestamp_micros("start").alias("window_start"), *_PANE_COLUMNS[1:])
+    target = database.table(table, _PANE)
+    handover = Handover(database.spark, options.checkpoint, _STEP)
+
+    def stage(load: Load, batch: DataFrame, batch_id: int) -> None:
+        steps, before = handover.receive(batch_id)
+        # The clock never runs backwards: a row that is out of order counts as arriving now.
+        batch = batch.withColumn("instant", F.greatest("instant", F.lit(before)))
+        batch, clock = materialize_and_measure(batch, F.coalesce(F.max("instant"), F.lit(before)))
+        still_open = steps.where("timing IS NULL").drop("timing")
+        steps = _fire(_possible_openers(batch, still_open, timing), still_open, clock, timing)
+        fired = handover.leave(batch_id, steps, clock).where("timing IS NOT NULL")
+        load.append(target, fired.withColumn("window_start", F.timestamp_micros("start")))
+
+    instants = arrivals.where(F.col("received_ts").isNotNull()).select(
+        (period_index("publish_ts", size) * timing.size).alias("start"),
+        "route",
+        F.unix_micros("received_ts").alias("instant"),
     )
+    return load_stream(instants, [target], stage, options)
 
 
-def _packed_arrivals(
-    messages: DataFrame, size: timedelta, lateness: timedelta, rule: PhraseRule
-) -> DataFrame:
-    start = period_index("publish_ts", size) * micros(size)
-    arrival = F.unix_micros("received_ts")
-    counted = has_required_fields() & (arrival < start + micros(size + lateness))
-    arrivals = with_tweet_fields(messages).select(
-        F.when(counted, start).alias("start"),
-        F.when(counted, rule.route()).alias("route"),
-        arrival.alias("instant"),
-    )
-    # Messages that are not counted still move the clock. Naming the clock in the filter keeps the
-    # optimizer from dropping them ahead of the watermark.
+def _in_lanes(arrivals: DataFrame, lanes: int, timing: _Timing) -> DataFrame:
+    in_time = F.col("instant") < F.col("start") + timing.size + timing.lateness
+    phase = F.pmod("instant", F.lit(timing.delay))
+    lane = F.call_function("div", phase, F.lit(_slice_width(lanes, timing))) % lanes
+    counted = arrivals.where(F.col("route").isNotNull() & in_time)
+    return pack_instants(counted.withColumn("lane", lane.cast("int")), [*_WINDOW, "lane"])
+
+
+def _possible_openers(arrivals: DataFrame, still_open: DataFrame, timing: _Timing) -> DataFrame:
+    """For each window and lane, the ``instants`` that might open a pane, with their ``counts``."""
+    lanes = shuffle_width(arrivals.sparkSession)
+    width = _slice_width(lanes, timing)
+
+    def thin(packed: pd.DataFrame, windows: pd.DataFrame) -> pd.DataFrame:
+        pending = {(row.start, row.route): row.fire_at for row in windows.itertuples()}
+        rows = []
+        for (start, route), received in merge_instants([packed], _WINDOW).items():
+            firings = [start + timing.size, pending.get((start, route), _NOT_DUE)]
+            rows.append((start, route, *_thin_lane(received, firings, timing.delay, width)))
+        return pd.DataFrame(rows, columns=[*_WINDOW, *Histogram._fields])
+
+    every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
     return (
-        pack_instants(arrivals, ["start", "route"])
-        .withColumn("clock", F.timestamp_micros(F.array_max("instants")))
-        .withWatermark("clock", interval(MILLISECOND))
-        .where(F.col("route").isNotNull() | F.col("clock").isNull())
+        _in_lanes(arrivals, lanes, timing)
+        .groupBy("lane")
+        .cogroup(still_open.withColumn("lane", every_lane).groupBy("lane"))
+        .applyInPandas(thin, "start long, route string, instants array<long>, counts array<long>")
     )
 
 
-def _fire_panes(
-    chunks: Iterator[pd.DataFrame], state: GroupState, timing: _Timing
-) -> Iterator[pd.DataFrame]:
-    watermark = state.getCurrentWatermarkMs() * 1000
-    received = {} if state.hasTimedOut else merge_instants(chunks, ["start", "route"])
-    windows = {key: _OpenWindow(*key) for key in received}
-    for stored in state.get[0] if state.exists else ():
-        windows[stored[0], stored[1]] = _OpenWindow(*stored)
-
-    panes = [
-        pane
-        for key, window in windows.items()
-        for pane in window.advance(received.get(key, Histogram()), watermark, timing)
-    ]
-    still_open = [window for window in windows.values() if watermark < window.expiry(timing)]
-    if still_open:
-        state.update(([astuple(window) for window in still_open],))
-        next_due = min(window.fire_at or window.expiry(timing) for window in still_open)
-        state.setTimeoutTimestamp((next_due - 1) // 1000)
-    elif state.exists:
-        state.remove()
-    if panes:
-        yield pd.DataFrame(panes, columns=_PANE_COLUMNS)
+def _thin_lane(received: Histogram, firings: list[int], delay: int, width: int) -> Histogram:
+    """Keep the first instant of each slice, and the first after each known or possible firing."""
+    instants = received.instants
+    slices = instants - instants % delay % width
+    opens = np.ones(len(instants) + 1, bool)
+    opens[1:-1] = slices[1:] != slices[:-1]
+    if opens.all():
+        return received
+    reached = instants.searchsorted([*firings, *instants[opens[:-1]] + delay])
+    while len(new := reached[~opens[reached]]):
+        opens[new] = True
+        reached = instants.searchsorted(instants[new] + delay)
+    firsts = np.flatnonzero(opens[:-1])
+    return Histogram(instants[firsts], np.add.reduceat(received.counts, firsts))
+
+
+def _slice_width(lanes: int, timing: _Timing) -> int:
+    return max(1, timing.delay // (lanes * _SLICES_PER_LANE))
+
+
+def _fire(openers: DataFrame, still_open: DataFrame, clock: int, timing: _Timing) -> DataFrame:
+    """The panes that are due by the clock, and the windows that it leaves open."""
+
+    def advance(packed: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
+        received = merge_instants([packed], _WINDOW)
+        windows = {key: _OpenWindow(*key) for key in received}
+        for *values, _ in stored.itertuples(index=False):
+            windows[values[0], values[1]] = _OpenWindow(*values)
+        steps = []
+        for key, window in windows.items():
+            steps += window.advance(received.get(key, Histogram()), clock, timing)
+            if clock < window.expiry(timing):
+                steps.append((*window.step(), None))
+        return pd.DataFrame(steps, columns=range(6))
+
+    # A call of a Python function costs milliseconds, so each takes a task's worth of windows.
+    task = F.pmod(F.hash(*_WINDOW), F.lit(shuffle_width(openers.sparkSession)))
+    left, right = (rows.withColumn("task", task).groupBy("task") for rows in (openers, still_open))
+    return left.cogroup(right).applyInPandas(advance, _STEP)

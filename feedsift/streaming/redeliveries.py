@@ -1,32 +1,43 @@
 """Turn an at-least-once stream into a table that holds each message once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedsift.operators.joins import rows_with_keys
-from feedsift.operators.ranking import first_per_key
+from feedsift.operators.ranking import top_per_group
+from feedsift.session import STATE_ON_DISK, session_settings
 from feedsift.sinks.loads import Load
-from feedsift.sinks.tables import Database, Table
+from feedsift.sinks.tables import Database
 from feedsift.streaming.runner import StreamOptions, load_stream
 
+_MARK = "_is_new_key"
 
-def first_sightings(batch: DataFrame, seen: Table, key: str, order_by: list[str]) -> DataFrame:
-    """The first row of each key in a batch, for the keys that a table does not hold yet."""
-    known = rows_with_keys(seen.read().select(key), batch, key)
-    return first_per_key(batch, [key], order_by).join(known, key, "left_anti")
+
+def mark_new_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Add to a stream a marker row for each key, in the micro-batch in which it first occurs.
+
+    The state store holds the keys and nothing else, for ever, and only the keys of a batch travel
+    to it. Dropping duplicate rows directly would keep an arbitrary one of a batch, not the first.
+    """
+    markers = rows.select(key).dropna().dropDuplicates().withColumn(_MARK, F.lit(True))
+    return rows.withColumn(_MARK, F.lit(False)).unionByName(markers, allowMissingColumns=True)
+
+
+def first_sightings(batch: DataFrame, key: str, order_by: list[str]) -> DataFrame:
+    """From a micro-batch of :func:`mark_new_keys`, the first row of each key that is new."""
+    leaders = top_per_group(batch, [key], [F.desc(_MARK), *order_by], 2)
+    follows_marker = F.lag(_MARK).over(Window.partitionBy(key).orderBy("rank"))
+    return leaders.withColumn(_MARK, follows_marker).where(_MARK).drop(_MARK, "rank")
 
 
 def drop_redeliveries(
     messages: DataFrame, database: Database, table: str, options: StreamOptions
 ) -> StreamingQuery:
-    """Start appending the first delivery of each ``message_id`` to a table.
-
-    The table itself is the memory, because a redelivery may come any time later: streaming state
-    would have to grow for ever, and would keep an arbitrary delivery of a batch, not the first.
-    """
+    """Start appending the first delivery of each ``message_id``, however late the others come."""
     target = database.table(table, messages.schema)
 
-    def stage(load: Load, batch: DataFrame) -> None:
-        load.append(target, first_sightings(batch, target, "message_id", ["received_ts"]))
+    def stage(load: Load, batch: DataFrame, _batch_id: int) -> None:
+        load.append(target, first_sightings(batch, "message_id", ["received_ts"]))
 
-    return load_stream(messages, [target], stage, options)
+    with session_settings(messages.sparkSession, STATE_ON_DISK):
+        return load_stream(mark_new_keys(messages, "message_id"), [target], stage, options)

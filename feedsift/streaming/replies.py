@@ -1,8 +1,7 @@
 """Match job seekers' tweets with the replies that they get, and show which go unanswered.
 
-Beside the results, two helper tables are kept: ``<table>_seen`` has every tweet id so far, so that
-a tweet that is published again counts once, and ``<table>_waiting`` has the classified tweets and
-the replies that are still within the time limit.
+The state store has every tweet id so far, so that a tweet that is published again counts once. Each
+batch hands the next the classified tweets and the replies that are still within the time limit.
 """
 
 from datetime import timedelta
@@ -17,9 +16,11 @@ from feedsift.functions.times import millis
 from feedsift.operators.joins import lookup
 from feedsift.operators.tweets import has_required_fields, with_tweet_fields
 from feedsift.scratch import materialize, materialize_and_measure
+from feedsift.session import STATE_ON_DISK, session_settings
 from feedsift.sinks.loads import Load
-from feedsift.sinks.tables import WHOLE_TABLE, Database
-from feedsift.streaming.redeliveries import first_sightings
+from feedsift.sinks.tables import Database
+from feedsift.streaming.handover import Handover
+from feedsift.streaming.redeliveries import first_sightings, mark_new_keys
 from feedsift.streaming.runner import StreamOptions, load_stream
 
 REPLY_LIMIT = timedelta(minutes=30)
@@ -31,44 +32,46 @@ _WAITING = "tweet_id string, user_id string, time_ms bigint, parent_id string, c
 _PUBLISH_ORDER = ["publish_ts", "message_id", "received_ts"]
 
 
+def reply_sightings(messages: DataFrame, rule: PhraseRule = JOB_RULE) -> DataFrame:
+    """The times of every message, and for a tweet its id, author, parent and classification."""
+    return with_tweet_fields(messages).select(
+        *_PUBLISH_ORDER,
+        F.when(has_required_fields(), F.col("tweet_id")).alias("tweet_id"),
+        "user_id",
+        F.unix_millis("timestamp").alias("time_ms"),
+        string_at(F.col("document"), "in_reply_to_status_id_str").alias("parent_id"),
+        rule.matches().alias("classified"),
+    )
+
+
 def replies_to_job_seekers(
-    messages: DataFrame,
+    sightings: DataFrame,
     database: Database,
     table: str,
     options: StreamOptions,
     limit: timedelta = REPLY_LIMIT,
-    rule: PhraseRule = JOB_RULE,
 ) -> StreamingQuery:
     """Start appending each classified tweet with the replies of other accounts within ``limit``.
 
-    The stream's batches must be in publish order. A tweet is settled once any message, such as the
-    end-of-input message, was published after its limit.
+    The :func:`reply_sightings` must come in batches in publish order. A tweet is settled once any
+    message, such as the end-of-input message, was published after its limit.
     """
     results = database.table(table, _RESULT)
-    seen = database.table(f"{table}_seen", "tweet_id string")
-    waiting = database.table(f"{table}_waiting", _WAITING)
+    handover = Handover(database.spark, options.checkpoint, _WAITING)
 
-    def stage(load: Load, batch: DataFrame) -> None:
-        batch, clock = materialize_and_measure(batch, F.zeroifnull(F.max("time_ms")))
-        new = materialize(first_sightings(batch.where("valid"), seen, "tweet_id", _PUBLISH_ORDER))
+    def stage(load: Load, batch: DataFrame, batch_id: int) -> None:
+        waiting, clock = handover.receive(batch_id)
+        batch, clock = materialize_and_measure(batch, F.greatest(F.max("time_ms"), F.lit(clock)))
+        new = first_sightings(batch, "tweet_id", _PUBLISH_ORDER)
         relevant = new.where(F.col("classified") | F.col("parent_id").isNotNull())
-        tweets = waiting.read().unionByName(relevant.select(*waiting.schema.names))
+        tweets = materialize(waiting.unionByName(relevant.select(*waiting.columns)))
         expired = F.col("time_ms") < clock - millis(limit)
         settled = tweets.where(F.col("classified") & expired)
         load.append(results, _count_replies(settled, tweets, limit))
-        load.append(seen, new)
-        load.rewrite(waiting, WHOLE_TABLE, lambda _: tweets.where(~expired))
+        handover.leave(batch_id, tweets.where(~expired), clock)
 
-    sightings = with_tweet_fields(messages).select(
-        *_PUBLISH_ORDER,
-        has_required_fields().alias("valid"),
-        "tweet_id",
-        "user_id",
-        F.unix_millis("timestamp").alias("time_ms"),
-        string_at(F.col("document"), "in_reply_to_status_id_str").alias("parent_id"),
-        rule.matches().alias("classified"),
-    )
-    return load_stream(sightings, [results, seen, waiting], stage, options)
+    with session_settings(sightings.sparkSession, STATE_ON_DISK):
+        return load_stream(mark_new_keys(sightings, "tweet_id"), [results], stage, options)
 
 
 def _count_replies(parents: DataFrame, tweets: DataFrame, limit: timedelta) -> DataFrame:

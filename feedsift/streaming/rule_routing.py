@@ -71,7 +71,7 @@ def route_by_rules(
     general = open_table(prefix.lower() + GENERAL)
     destination = category_table(F.col("category"), prefix)
 
-    def stage(load: Load, batch: DataFrame) -> None:
+    def stage(load: Load, batch: DataFrame, _batch_id: int) -> None:
         addressed = address_messages(with_winning_rule(batch, rules), destination, rejects)
         load.fan_out(addressed, general, open_table)
 
@@ -84,4 +84,4 @@ def read_routed_tweets(database: Database, prefix: str = TABLE_PREFIX) -> DataFr
     first, *others = (database.read(name) for name in database.table_names(prefix))
     for rows in others:
         first = first.unionByName(rows, allowMissingColumns=True)
-    return first.drop("day")
+    return first.drop("day", "route")

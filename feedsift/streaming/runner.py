@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
@@ -37,6 +37,13 @@ class StreamOptions:
     trigger_interval: timedelta | None = None
     partitions: int | None = None
 
+    def settled(self, spark: SparkSession, name: str, value: int) -> int:
+        """A number that the state depends on: ``value`` at the first start, then the same."""
+        files, path = Files(spark, self.checkpoint), join(self.checkpoint, "settings", name)
+        if not files.exists(path):
+            files.write_text(path, str(value))
+        return int(files.read_text(path))
+
     @contextmanager
     def writer(self, rows: DataFrame) -> Iterator[DataStreamWriter]:
         """An append-mode writer with these options, to be started within the block."""
@@ -62,10 +69,10 @@ def append_stream(
 def load_stream(
     rows: DataFrame,
     tables: Sequence[Table],
-    stage: Callable[[Load, DataFrame], None],
+    stage: Callable[[Load, DataFrame, int], None],
     options: StreamOptions,
 ) -> StreamingQuery:
-    """Apply each micro-batch to some tables as one load, which ``stage`` fills.
+    """Apply each micro-batch to some tables as one load. ``stage`` fills it, given its number.
 
     Spark offers a batch again if it stopped before recording it. The load is named after the stream
     and the batch, so the second offer is recognised and skipped. Whatever ``stage`` materializes
@@ -78,9 +85,11 @@ def load_stream(
         stream_id = json.loads(files.read_text(join(options.checkpoint, "metadata")))["id"]
         load = Load(tables, f"{stream_id}-{batch_id}")
         if load.done:
+            # Operators with state must see the batch again, even though its result is not needed.
+            batch.write.format("noop").mode("append").save()
             return
         with temporary_results():
-            stage(load, batch)
+            stage(load, batch, batch_id)
         load.commit()
         # Spark never goes back further than one batch.
         if committed:

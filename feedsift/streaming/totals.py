@@ -1,28 +1,45 @@
-"""Tables of running figures that each micro-batch is merged into.
+"""Running figures that each micro-batch is merged into.
 
 The figures are sums, minima and maxima, so rows count however late they come and in any order. The
-table is the only state: a batch is reduced to one row per key, and just the partitions that hold
-these keys are rewritten.
+stored :class:`Totals` are the only state, and a batch writes one row for each key that it changes.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedsift.functions.json_values import long_at, string_at
 from feedsift.functions.routes import JOB_RULE, PhraseRule
-from feedsift.functions.times import MINUTE, floor_time, interval, utc_day
+from feedsift.functions.times import MINUTE, floor_time, interval
 from feedsift.operators.tweets import parse_tweets, with_route
 from feedsift.operators.windows import REPORT_WINDOW, window_bounds
 from feedsift.operators.words import extract_words
 from feedsift.sinks.loads import Load
-from feedsift.sinks.tables import DEFAULT_BUCKETS, Database, hash_buckets
+from feedsift.sinks.tables import Database
+from feedsift.sinks.totals import Totals
 from feedsift.streaming.runner import StreamOptions, load_stream
 
-Reducer = Callable[[DataFrame], DataFrame]
+_ADD_WORDS = """
+    SELECT route, word, sum(count) AS count, max(last_seen) AS last_seen
+    FROM {rows} GROUP BY route, word
+"""
+_ADD_RATES = """
+    SELECT window_start, window_end, sum(tweets) AS tweets, sum(classified) AS classified,
+        sum(classified) / sum(tweets) AS classified_share
+    FROM {rows} GROUP BY window_start, window_end
+"""
+_LATEST_PROFILES = """
+    SELECT user_id, profile.*, first_seen, last_seen, deliveries
+    FROM (
+        SELECT user_id, max(struct(as_of, screen_name, location, followers)) AS profile,
+            min(first_seen) AS first_seen, max(last_seen) AS last_seen,
+            sum(deliveries) AS deliveries
+        FROM {rows} GROUP BY user_id
+    )
+"""
 
 
 def running_route_word_counts(
@@ -31,22 +48,12 @@ def running_route_word_counts(
     table: str,
     options: StreamOptions,
     rule: PhraseRule = JOB_RULE,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
     """Start keeping each ``route`` and ``word`` with its ``count`` and its ``last_seen`` time."""
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("route", "word").agg(
-            F.sum("count").alias("count"), F.max("last_seen").alias("last_seen")
-        )
-
-    def summarise(tweets: DataFrame) -> DataFrame:
-        keep = ["route", F.lit(1).alias("count"), F.col("timestamp").alias("last_seen")]
-        return add_up(extract_words(tweets, "tweet_txt", keep))
-
-    tweets = with_route(parse_tweets(messages), rule).select("route", "tweet_txt", "timestamp")
-    partitions = hash_buckets(["word"], buckets)
-    return _keep_totals(tweets, summarise, add_up, database, table, partitions, options)
+    tweets = with_route(parse_tweets(messages), rule)
+    words = extract_words(tweets, "tweet_txt", ["route", "timestamp"])
+    uses = words.selectExpr("route", "word", "1L AS count", "timestamp AS last_seen")
+    return _keep_totals(uses, _ADD_WORDS, database, table, options)
 
 
 def sliding_route_rates(
@@ -62,55 +69,25 @@ def sliding_route_rates(
     if size % slide:
         raise ValueError(f"the window size {size} must be a multiple of the slide {slide}")
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        return (
-            rows.groupBy("window_start", "window_end")
-            .agg(F.sum("tweets").alias("tweets"), F.sum("classified").alias("classified"))
-            .withColumn("classified_share", F.col("classified") / F.col("tweets"))
-        )
-
     def summarise(tweets: DataFrame) -> DataFrame:
         # Counting per slide first copies a few counts to the overlapping windows, not every tweet.
         per_slide = tweets.groupBy("slide_start").agg(
             F.count("*").alias("tweets"), F.count_if("is_classified").alias("classified")
         )
         window = F.window("slide_start", interval(size), interval(slide))
+        share = (F.col("classified") / F.col("tweets")).alias("classified_share")
         windowed = per_slide.withColumn("window", window)
-        return add_up(windowed.select(*window_bounds(), "tweets", "classified"))
+        return windowed.select(*window_bounds(), "tweets", "classified", share)
 
     tweets = parse_tweets(messages).select(
         floor_time("publish_ts", slide).alias("slide_start"), rule.matches().alias("is_classified")
     )
-    partitions = {"day": utc_day("window_start")}
-    return _keep_totals(tweets, summarise, add_up, database, table, partitions, options)
-
-
-def author_profiles(
-    messages: DataFrame,
-    database: Database,
-    table: str,
-    options: StreamOptions,
-    buckets: int = DEFAULT_BUCKETS,
-) -> StreamingQuery:
-    """Start keeping each author's latest profile, and when and how often they were seen.
-
-    The whole profile comes from the author's latest published tweet. The column ``as_of`` says
-    which that is, so that a message that arrives late cannot overwrite newer data.
-    """
+    return _keep_totals(tweets, _ADD_RATES, database, table, options, summarise)
 
-    def latest(rows: DataFrame) -> DataFrame:
-        return (
-            rows.groupBy("user_id")
-            .agg(
-                F.max(F.struct("as_of", "screen_name", "location", "followers")).alias("profile"),
-                F.min("first_seen").alias("first_seen"),
-                F.max("last_seen").alias("last_seen"),
-                F.sum("deliveries").alias("deliveries"),
-            )
-            .select("user_id", "profile.*", "first_seen", "last_seen", "deliveries")
-        )
 
-    sightings = parse_tweets(messages).select(
+def profile_sightings(messages: DataFrame) -> DataFrame:
+    """What each tweet says of its author, as the profile of an author with only that tweet."""
+    return parse_tweets(messages).select(
         "user_id",
         F.struct("publish_ts", "message_id", "received_ts").alias("as_of"),
         "screen_name",
@@ -118,24 +95,32 @@ def author_profiles(
         long_at(F.col("document"), "user.followers_count").alias("followers"),
         F.col("timestamp").alias("first_seen"),
         F.col("timestamp").alias("last_seen"),
-        F.lit(1).alias("deliveries"),
+        F.lit(1).cast("bigint").alias("deliveries"),
     )
-    partitions = hash_buckets(["user_id"], buckets)
-    return _keep_totals(sightings, latest, latest, database, table, partitions, options)
+
+
+def author_profiles(
+    sightings: DataFrame, database: Database, table: str, options: StreamOptions
+) -> StreamingQuery:
+    """From :func:`profile_sightings`, start keeping each author's latest profile and activity.
+
+    The whole profile comes from the author's latest published tweet. The column ``as_of`` says
+    which that is, so that a message that arrives late cannot overwrite newer data.
+    """
+    return _keep_totals(sightings, _LATEST_PROFILES, database, table, options)
 
 
 def _keep_totals(
     rows: DataFrame,
-    summarise: Reducer,
-    combine: Reducer,
+    reducer: str,
     database: Database,
     name: str,
-    partition_by: Mapping[str, Column],
     options: StreamOptions,
+    summarise: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
-    table = database.table(name, summarise(rows).schema, partition_by)
+    totals = Totals.open(database, name, summarise(rows).schema, reducer)
 
-    def stage(load: Load, batch: DataFrame) -> None:
-        load.upsert(table, summarise(batch), combine)
+    def stage(load: Load, batch: DataFrame, _batch_id: int) -> None:
+        totals.add(load, summarise(batch))
 
-    return load_stream(rows, [table], stage, options)
+    return load_stream(rows, totals.tables, stage, options)

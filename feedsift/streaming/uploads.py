@@ -1,8 +1,8 @@
 """Keep word counts current while files are added, replaced and removed.
 
-Beside the counts, two helper tables are kept: ``<table>_versions`` has the current upload of each
-path, and ``<table>_postings`` has the word counts of each upload that was ever current. A text is
-split into words once; when it is replaced, its postings are subtracted.
+Beside the counts, ``<table>_versions`` has the current upload of each path, and
+``<table>_postings`` has the word counts of each upload. A text is split into words once; when it is
+replaced, its postings are subtracted. They are dropped when the versions are next folded.
 """
 
 from pyspark.sql import DataFrame
@@ -14,66 +14,59 @@ from feedsift.operators.ranking import first_per_key
 from feedsift.operators.words import count_per_element, extract_words
 from feedsift.scratch import materialize
 from feedsift.sinks.loads import Load
-from feedsift.sinks.tables import DEFAULT_BUCKETS, Database, hash_buckets
+from feedsift.sinks.tables import WHOLE_TABLE, Database
+from feedsift.sinks.totals import Totals, reduce_rows
 from feedsift.streaming.runner import StreamOptions, load_stream
 
 _COUNT = "word string, count bigint, files bigint"
-_VERSION = "file_path string, uploaded_ts timestamp, file_id bigint"
+_VERSION = "file_path string, version struct<uploaded_ts: timestamp, file_id: bigint>"
 _POSTING = "file_id bigint, word string, count bigint"
 
+_ADD_COUNTS = """
+    SELECT * FROM (SELECT word, sum(count) AS count, sum(files) AS files FROM {rows} GROUP BY word)
+    WHERE count != 0 OR files != 0
+"""
+_NEWEST_VERSIONS = "SELECT file_path, max(version) AS version FROM {rows} GROUP BY file_path"
+
 
 def incremental_word_counts(
-    uploads: DataFrame,
-    database: Database,
-    table: str,
-    options: StreamOptions,
-    buckets: int = DEFAULT_BUCKETS,
+    uploads: DataFrame, database: Database, table: str, options: StreamOptions
 ) -> StreamingQuery:
     """Start keeping each ``word`` with its ``count`` in current files and their number, ``files``.
 
     A path's current version has the greatest ``uploaded_ts``, then ``file_id``, whenever it comes.
     """
-    counts = database.table(table, _COUNT, hash_buckets(["word"], buckets))
-    versions = database.table(f"{table}_versions", _VERSION, hash_buckets(["file_path"], buckets))
+    counts = Totals.open(database, table, _COUNT, _ADD_COUNTS)
+    versions = Totals.open(database, f"{table}_versions", _VERSION, _NEWEST_VERSIONS)
     postings = database.table(f"{table}_postings", _POSTING)
 
-    def stage(load: Load, batch: DataFrame) -> None:
-        accepted = materialize(_newer_than_known(batch, versions.read()))
+    def of_current_versions(rows: DataFrame) -> DataFrame:
+        current = reduce_rows(_NEWEST_VERSIONS, versions.parts()).select("version.file_id")
+        return rows.join(current, "file_id", "left_semi")
+
+    def stage(load: Load, batch: DataFrame, _batch_id: int) -> None:
+        accepted = materialize(_newer_than_known(batch, versions.parts()))
         new_postings = count_per_element(extract_words(accepted, "file_text", ["file_id"]))
         added = load.append(postings, new_postings)
-        load.upsert(counts, _count_changes(accepted, added, postings.read()), _add_up)
-        load.upsert(versions, accepted, _newest)
-
-    return load_stream(uploads, [counts, versions, postings], stage, options)
-
+        counts.add(load, _count_changes(accepted, added, postings.read()))
+        if versions.add(load, accepted):
+            load.rewrite(postings, WHOLE_TABLE, of_current_versions)
 
-def _newest(uploads: DataFrame) -> DataFrame:
-    return first_per_key(uploads, ["file_path"], [F.desc("uploaded_ts"), F.desc("file_id")])
+    return load_stream(uploads, [*counts.tables, *versions.tables, postings], stage, options)
 
 
 def _newer_than_known(uploads: DataFrame, versions: DataFrame) -> DataFrame:
     """The uploads that become current, each with the version that it ``replaces``, if any."""
-    version = F.struct("uploaded_ts", "file_id")
-    known = versions.select("file_path", version.alias("replaces"))
+    rivals = reduce_rows(_NEWEST_VERSIONS, rows_with_keys(versions, uploads, "file_path"))
+    offered = uploads.withColumn("version", F.struct("uploaded_ts", "file_id"))
     return (
-        _newest(uploads)
-        .join(known, "file_path", "left")
-        .where(F.col("replaces").isNull() | (version > F.col("replaces")))
+        first_per_key(offered, ["file_path"], [F.desc("version")])
+        .join(rivals.toDF("file_path", "replaces"), "file_path", "left")
+        .where(F.col("replaces").isNull() | (F.col("version") > F.col("replaces")))
     )
 
 
 def _count_changes(accepted: DataFrame, added: DataFrame, postings: DataFrame) -> DataFrame:
     taken_back = rows_with_keys(postings, accepted.select("replaces.file_id"), "file_id")
-    plus, minus = (
-        rows.select("word", (F.col("count") * sign).alias("count"), F.lit(sign).alias("files"))
-        for rows, sign in ((added, 1), (taken_back, -1))
-    )
-    return _add_up(plus.unionByName(minus))
-
-
-def _add_up(rows: DataFrame) -> DataFrame:
-    return (
-        rows.groupBy("word")
-        .agg(F.sum("count").alias("count"), F.sum("files").alias("files"))
-        .where((F.col("count") != 0) | (F.col("files") != 0))
-    )
+    plus = added.selectExpr("word", "count", "1L AS files")
+    return plus.union(taken_back.selectExpr("word", "-count", "-1L"))

@@ -2,36 +2,39 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedsift.functions.routes import JOB_RULE, PhraseRule
-from feedsift.functions.times import interval, micros
+from feedsift.functions.times import interval, micros, period_index
 from feedsift.operators.tweets import parse_tweets, with_route
 from feedsift.operators.windows import ALLOWED_LATENESS, TWEET_WINDOW, assign_windows, window_bounds
 from feedsift.schemas import TWEET_COLUMNS
 from feedsift.sinks.loads import DESTINATION, Load
 from feedsift.sinks.tables import Database
+from feedsift.sources.messages import require_receipt_times
 from feedsift.streaming.runner import StreamOptions, load_stream
 
 ON_TIME = "on_time"
 ACCEPTED = "accepted"
 DROPPED = "dropped"
+UNKNOWN = "unknown"
+
+
+def routed_times(messages: DataFrame, rule: PhraseRule = JOB_RULE) -> DataFrame:
+    """The ``timestamp`` and ``route`` of each tweet."""
+    return with_route(parse_tweets(messages), rule).select("timestamp", "route")
 
 
 def closed_window_counts(
-    messages: DataFrame,
-    size: timedelta = TWEET_WINDOW,
-    lateness: timedelta = ALLOWED_LATENESS,
-    rule: PhraseRule = JOB_RULE,
+    tweets: DataFrame, size: timedelta = TWEET_WINDOW, lateness: timedelta = ALLOWED_LATENESS
 ) -> DataFrame:
-    """The number of ``tweets`` in each window and route.
+    """From :func:`routed_times`, the number of ``tweets`` in each window and route.
 
     In append mode, a window is emitted once and forgotten as soon as some tweet was published
     ``lateness`` or more after its end.
     """
-    tweets = with_route(parse_tweets(messages), rule).select("timestamp", "route")
     return (
         assign_windows(tweets.withWatermark("timestamp", interval(lateness)), size)
         .groupBy("window", "route")
@@ -45,16 +48,34 @@ def judge_lateness(
 ) -> DataFrame:
     """Each tweet with the time from its window's end to its receipt, and a ``verdict`` on that.
 
-    A delivery is judged by its own ``received_ts``, so this needs no state and no order.
+    A delivery is judged by its own ``received_ts``, so this needs no state and no order. Where that
+    is null, the verdict is ``unknown``, and the tweet is not dropped.
     """
     late_us = F.unix_micros("received_ts") - F.unix_micros("window.end")
-    verdict = F.when(late_us < 0, ON_TIME).when(late_us < micros(lateness), ACCEPTED)
-    return assign_windows(parse_tweets(messages), size).select(
+    return assign_windows(parse_tweets(require_receipt_times(messages)), size).select(
         "message_id",
         *TWEET_COLUMNS,
         F.col("window.end").alias("window_end"),
         late_us.alias("late_us"),
-        verdict.otherwise(DROPPED).alias("verdict"),
+        _grade(late_us, lateness, ACCEPTED, DROPPED).alias("verdict"),
+    )
+
+
+def with_timing(
+    messages: DataFrame, size: timedelta = TWEET_WINDOW, lateness: timedelta = ALLOWED_LATENESS
+) -> DataFrame:
+    """Add to every message its ``timing``: ``on_time``, ``late``, ``expired`` or ``unknown``."""
+    late_us = F.unix_micros("received_ts") - (period_index("publish_ts", size) + 1) * micros(size)
+    timing = _grade(late_us, lateness, "late", "expired")
+    return require_receipt_times(messages).withColumn("timing", timing)
+
+
+def _grade(late_us: Column, lateness: timedelta, within: str, beyond: str) -> Column:
+    return (
+        F.when(late_us.isNull(), UNKNOWN)
+        .when(late_us < 0, ON_TIME)
+        .when(late_us < micros(lateness), within)
+        .otherwise(beyond)
     )
 
 
@@ -72,7 +93,7 @@ def allow_lateness(
     main, side = (database.table(name, judged.schema) for name in (table, dropped_table))
     destination = F.when(F.col("verdict") == DROPPED, side.name).otherwise(main.name)
 
-    def stage(load: Load, batch: DataFrame) -> None:
+    def stage(load: Load, batch: DataFrame, _batch_id: int) -> None:
         load.fan_out(batch, main)
 
     return load_stream(judged.withColumn(DESTINATION, destination), [main, side], stage, options)

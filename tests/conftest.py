@@ -13,6 +13,12 @@ from tests.support.builders import Inbox, write_data_folder
 pytest.register_assert_rewrite("tests.support.compare")
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = (
@@ -37,17 +43,25 @@ def spark():
 
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return sample_folder("sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_data() -> str:
+    """A copy of the samples with nulls, repeated rows and repeated keys, where there is one."""
+    if not Path(sample_folder("odd")).is_dir():
+        pytest.skip("TEST_DATA_DIR has no folder named odd")
+    return sample_folder("odd")
 
 
 @pytest.fixture(scope="session")

@@ -14,10 +14,11 @@ from feedsift.cli.reports import REPORTS
 from feedsift.jobs.routing import route_stored_tweets
 from feedsift.jobs.word_count import read_window_counts
 from feedsift.models.job_seekers import train_model
+from feedsift.sinks.tables import Database
 from feedsift.sinks.tweet_tables import CLASSIFIED_TABLE, GENERAL_TABLE, RouteTables
 from feedsift.sources.datasets import read_table, table_path
 from feedsift.sources.text import read_lines
-from tests.support.builders import us
+from tests.support.builders import message, payload, us
 from tests.support.compare import assert_same, stated, tuples
 
 
@@ -41,6 +42,21 @@ def test_minimal_word_count_needs_no_options(text_file, tmp_path, monkeypatch):
     assert "Flourish: 3" in "".join(file.read_text() for file in tmp_path.glob("wordcounts/part-*"))
 
 
+def test_a_stream_resumes_in_a_new_session_without_any_checkpoint_setting(
+    spark, inbox, tmp_path, monkeypatch
+):
+    monkeypatch.setenv("PYTHONPATH", str(Path(feedsift.__file__).parents[1]))
+    monkeypatch.setenv("PYSPARK_SUBMIT_ARGS", "--conf spark.ui.enabled=false pyspark-shell")
+    monkeypatch.setenv("SPARK_CONF_DIR", str(tmp_path / "no settings"))
+    command = [sys.executable, "-m", "feedsift", "route-tweets", "--location=tables"]
+    for source in (str(inbox.folder), "inbox/"):
+        inbox.deliver(message(payload()))
+        arguments = [*command, "--until-idle", "--source", source]
+        subprocess.run(arguments, cwd=tmp_path, check=True, timeout=300)
+    database = Database.open(spark, "resumed", str(tmp_path / "tables"))
+    assert database.read(GENERAL_TABLE).count() == 2
+
+
 def test_word_counts(spark, text_file, tmp_path):
     files = ["--input", text_file, "--output", tmp_path / "counts"]
     assert run("word-count", *files) == 0

@@ -4,6 +4,8 @@ import json
 from collections import Counter
 from random import Random
 
+import pytest
+
 from feedsift.analytics.feed import withheld_tweets
 from feedsift.analytics.payloads import payload_field_profile
 from feedsift.operators.tweets import rejected_messages
@@ -11,10 +13,29 @@ from tests.support.builders import message, messages, payload, us
 from tests.support.compare import tuples
 
 
-def test_withheld_tweets_follow_the_total_across_silences_and_new_connections(spark):
-    def notice(total, seconds: float) -> tuple:
-        return message(json.dumps({"limit": {"track": total}}), seconds)
+def notice(total, seconds: float) -> tuple:
+    return message(json.dumps({"limit": {"track": total}}), seconds)
 
+
+@pytest.mark.parametrize(
+    ("windows", "withheld"),
+    [
+        pytest.param([[100], [110, 5, 40], [45]], [0, 50, 5], id="a new connection"),
+        pytest.param([[100, 130], [120, 125, 140], [139]], [30, 10, 0], id="out of order"),
+        pytest.param([[10, 100], [10], [105]], [90, 0, 5], id="published again"),
+    ],
+)
+def test_withheld_tweets_tell_a_new_connection_from_a_stale_notice(spark, windows, withheld):
+    rows = [
+        notice(total, 600 * window + second)
+        for window, totals in enumerate(windows)
+        for second, total in enumerate(totals)
+    ]
+    found = sorted(tuples(withheld_tweets(messages(spark, *rows, *rows))))
+    assert [row[2] for row in found] == withheld
+
+
+def test_withheld_tweets_follow_the_total_across_silences_and_new_connections(spark):
     rows = [notice(50, 0), notice(53, 1), message(payload(), 2), message(payload(), 2, received=9)]
     rows += [notice("99", 600), notice(-1, 601), notice(60, 86_400), notice(4, 87_000)]
     assert sorted(tuples(withheld_tweets(messages(spark, *rows)))) == [

@@ -1,12 +1,10 @@
 """Loads take effect once and as a whole, wherever they are interrupted."""
 
-from pathlib import Path
-
 import pytest
 from pyspark.sql import functions as F
 
 from feedsift.files import Files
-from feedsift.sinks.loads import DESTINATION, KEPT_REWRITES, ConcurrentWrite, Load, append_once
+from feedsift.sinks.loads import DESTINATION, Load, append_once
 from feedsift.sinks.tables import WHOLE_TABLE, Database, Table
 from feedsift.streaming.runner import append_stream, wait_for
 from tests.support.builders import message, messages
@@ -48,8 +46,8 @@ def tables(spark, database) -> tuple[Table, Table]:
         (Load, "rewrite", 1, False),
         # The record, two appended files, one rewritten folder, and the record again.
         *((Files, "move", calls, calls % 2 == 0) for calls in range(1, 6)),
-        (Database, "set_location", 1, True),
-        (Database, "set_location", 1, False),
+        (Database, "alter", 1, True),
+        (Database, "alter", 1, False),
     ],
 )
 def test_an_interrupted_load_takes_effect_once(
@@ -75,8 +73,9 @@ def test_any_later_load_finishes_an_interrupted_one(spark, tables):
 def test_a_rewrite_leaves_other_partitions_and_replaced_files_alone(tables, tmp_path):
     source, _ = tables
     before, on_disk = set(source.read().inputFiles()), set(tmp_path.rglob("*.parquet"))
+    spared = source.folders(["tens=2"])["tens=2"].rpartition("/")[2]
     move_small_ids(*tables)
-    assert before & set(source.read().inputFiles()) == {file for file in before if "tens=2" in file}
+    assert before & set(source.read().inputFiles()) == {file for file in before if spared in file}
     assert on_disk < set(tmp_path.rglob("*.parquet"))
 
 
@@ -89,29 +88,23 @@ def test_a_later_session_reads_the_newest_rewrites(database, tables):
     assert (ids(source), ids(target)) == (list(range(15, 30)), [99])
 
 
-def test_a_job_expires_only_its_own_rewrites(database, tables):
-    def rewrite(table: Table) -> None:
-        load = Load([table])
-        load.rewrite(table, WHOLE_TABLE, lambda rows: rows.selectExpr("id + 1 AS id"))
-        load.commit()
+def test_rows_go_where_the_catalog_says_that_a_partition_lies(spark, database, tables, tmp_path):
+    source, _ = tables
+    spark.range(5, 6).write.parquet(str(tmp_path / "moved"))
+    partition = f"{database.qualified('source')} PARTITION (tens = 0)"
+    spark.sql(f"ALTER TABLE {partition} SET LOCATION '{tmp_path / 'moved'}'")
+    append_once(source, spark.range(7, 8))
+    assert ids(source) == [5, 7, *range(10, 30)]
+    assert spark.read.parquet(str(tmp_path / "moved")).count() == 2
 
-    rewrite(tables[1])
-    _, of_next_job = open_tables(database)
-    for _ in range(KEPT_REWRITES + 2):
-        rewrite(of_next_job)
-    folder = Path(database.rewrites_folder("target").removeprefix("file:"))
-    assert sorted(int(path.name) for path in folder.iterdir()) == [1, 4, 5, 6]
-    assert ids(of_next_job) == [105]
-
-
-def test_rows_appended_during_a_rewrite_are_not_lost(spark, tables):
-    _, target = tables
-    load = Load([target])
-    load.rewrite(target, WHOLE_TABLE, lambda rows: rows)
-    append_once(target, spark.range(1))
-    with pytest.raises(ConcurrentWrite):
-        load.commit()
-    assert ids(target) == [0, 99]
+
+def test_no_folder_with_replaced_rows_passes_for_the_table(spark, database, tables):
+    move_small_ids(*tables)
+    details = spark.sql(f"DESCRIBE EXTENDED {database.qualified('source')}")
+    home = details.where("col_name = 'Location'").first().data_type
+    for folder in (home, f"{database.location}/source", database.data_folder("source")):
+        reader = spark.read.schema("id bigint")
+        assert not database.files.exists(folder) or reader.parquet(folder).isEmpty()
 
 
 def test_a_rewrite_cannot_spill_into_other_partitions(tables):

@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from datetime import date
 from itertools import product
 from unittest.mock import patch
 
@@ -10,20 +11,29 @@ import pytest
 from feedsift import schemas
 from feedsift.files import Files
 from feedsift.functions.routes import JOB_PHRASE
-from feedsift.jobs.routing import quarantine_rejects, route_stored_tweets
-from feedsift.maintenance import compaction, deletes, merge, recovery, reroute, restore
+from feedsift.jobs.routing import quarantine_rejects, route_batch, route_stored_tweets
+from feedsift.maintenance import compaction, deletes, expiry, merge, recovery, reroute, restore
 from feedsift.maintenance.leftovers import superseded_files
+from feedsift.maintenance.widen import widen_tweets
+from feedsift.operators.fields import Field
 from feedsift.operators.reconcile import RowsDiffer, diff_rows, require_same_rows
 from feedsift.plans.maintenance import ANY_JOB_RULE
 from feedsift.sinks.backup import write_backup
 from feedsift.sinks.loads import append_once
 from feedsift.sinks.tables import Database
-from feedsift.sinks.tweet_tables import RouteTables, compacted_table, reject_table, tweet_table
+from feedsift.sinks.tweet_tables import (
+    GENERAL_TABLE,
+    RouteTables,
+    compacted_table,
+    existing_tweet_table,
+    reject_table,
+    tweet_table,
+)
 from feedsift.sources.backup import read_backup
 from feedsift.sources.datasets import read_table
 from tests.support.builders import frame, message, messages, payload, tweet, tweets, us
 from tests.support.compare import assert_same, bag, stated, tuples
-from tests.support.failures import interrupted_after
+from tests.support.failures import in_new_catalog, interrupted_after
 
 DAY = 86_400
 
@@ -95,7 +105,8 @@ def test_notices_remove_only_their_authors_tweets_and_keep_them_out(spark, datab
     assert table.read().inputFiles() == files
     assert notices.read().count() == 2
 
-    deletes.append_unless_deleted(tweets(spark, tweet("0"), tweet("3")), table, notices)
+    later = messages(spark, message(payload("0")), message(payload("3")))
+    deletes.append_unless_deleted(later, table, notices)
     assert sorted(tuples(table.read().select("tweet_id"))) == [("1",), ("2",), ("3",)]
 
 
@@ -126,7 +137,7 @@ def test_rerouting_reports_its_moves_and_then_has_none_left(database, stored, aw
 def test_an_interrupted_reroute_is_finished_by_the_next(database, stored, awkward_data):
     routes = RouteTables.open(database)
     route_stored_tweets(stored, routes)
-    with interrupted_after(Database, "set_location"):
+    with interrupted_after(Database, "alter"):
         reroute.reroute_tweets(routes, ANY_JOB_RULE)
     reroute.reroute_tweets(routes, ANY_JOB_RULE)
     expected = stated("reroute_stored_tweets", awkward_data).drop_columns("old_route")
@@ -160,7 +171,7 @@ def test_a_table_stays_complete_when_compaction_fails(spark, database):
     ):
         compaction.compact_tweets(table, table)
     assert_same(table.read(), rows)
-    with interrupted_after(Database, "set_location"):
+    with interrupted_after(Database, "alter"):
         compaction.compact_tweets(table, table)
     assert_same(table.read(), rows)
 
@@ -172,6 +183,64 @@ def test_compaction_can_be_limited_to_some_days(spark, database):
     assert bag(table.read().select("tweet_id")) == {("1",): 1, ("2",): 2}
 
 
+@pytest.mark.parametrize(("owner", "method"), [(Files, "move"), (Database, "alter")])
+def test_a_plain_table_is_compacted_under_its_own_name(spark, database, owner, method):
+    routes = RouteTables.open(database)
+    for _ in range(3):
+        route_stored_tweets(tweets(spark, tweet("1"), tweet("2", seconds=DAY)), routes)
+    with interrupted_after(owner, method):
+        compaction.compact_tweets(routes.general)
+    assert database.read(GENERAL_TABLE).distinct().count() == 2
+
+    later = in_new_catalog(database)
+    compaction.compact_tweets(existing_tweet_table(later, GENERAL_TABLE))
+    compacted = later.read(GENERAL_TABLE)
+    assert compacted.columns[-2:] == ["day", "route"]
+    assert compacted.count() == len(compacted.inputFiles()) == 2
+    route_batch(messages(spark, message(payload("3")), message("no JSON")), RouteTables.open(later))
+    assert later.read(GENERAL_TABLE).where("day = '2024-03-09'").count() == 2
+
+
+@pytest.mark.parametrize("by_day", [False, True])
+def test_expiry_keeps_the_figures_and_erases_the_rows(spark, database, by_day):
+    routes, summary = RouteTables.open(database, by_day=by_day), expiry.summary_table(database)
+    rows = [tweet("1"), tweet("1"), tweet("2", JOB_PHRASE), tweet("1", seconds=3600)]
+    route_stored_tweets(tweets(spark, *rows, tweet("3", seconds=DAY + 3600)), routes)
+    expiry.expire_tweets(routes, summary, date(2024, 3, 10))
+    assert superseded_files(database, GENERAL_TABLE) == []
+    with interrupted_after(Files, "move", 2):
+        expiry.expire_tweets(routes, summary, date(2024, 3, 11))
+    expiry.expire_tweets(routes, summary, date(2024, 3, 11))
+    assert tuples(routes.read_tweets().select("tweet_id")) == [("3",)]
+    assert sorted(tuples(summary.read())) == [
+        (date(2024, 3, 9), "classified", 1, 1, 1),
+        (date(2024, 3, 9), "general", 2, 1, 1),
+        (date(2024, 3, 10), "general", 1, 1, 1),
+    ]
+
+
+def test_expiry_leaves_the_files_of_other_runs_to_their_owner(spark, database, caplog):
+    route_stored_tweets(tweets(spark, tweet("1")), RouteTables.open(database, by_day=True))
+    later = in_new_catalog(database)
+    expiry.expire_tweets(RouteTables.open(later), expiry.summary_table(later), date(2025, 1, 1))
+    assert later.read(GENERAL_TABLE).isEmpty()
+    assert superseded_files(later, GENERAL_TABLE) and "expired rows remain" in caplog.text
+
+
+def test_widening_takes_the_first_archived_tweet_and_can_be_repeated(spark, database, table):
+    fields = [Field("lang", "string", "try_variant_get(document, '$.lang', 'string')")]
+    first = [message(payload("0"), 1), message(payload("0", lang="late"), 2)]
+    archive = messages(spark, *first, message(payload("1", lang="de")))
+    with interrupted_after(Files, "move", 2):
+        widen_tweets(table, archive, fields)
+    assert table.read().count() == 3
+    for some in (archive, messages(spark, message(payload("2", lang="fr")))):
+        widen_tweets(existing_tweet_table(database, "tweets"), some, fields)
+    wide = in_new_catalog(database).read("tweets")
+    assert wide.columns == [*schemas.TWEET_COLUMNS, "lang", "day"]
+    assert bag(wide.select("tweet_id", "lang")) == {("0", None): 1, ("1", "de"): 1, ("2", "fr"): 1}
+
+
 def test_every_short_text_of_special_characters_survives_a_backup(spark, tmp_path):
     characters = 'a"\\,\r\n\0 #\N{BYTE ORDER MARK}'
     texts = ["".join(text) for size in range(5) for text in product(characters, repeat=size)]

@@ -8,6 +8,13 @@ from tests.support.compare import assert_same, stated
 
 PLANS = all_plans()
 
+# The plans whose results turn on nulls, ties and repeated keys.
+SENSITIVE_TO_REPEATS = """
+    author_profile_upsert diff_rows drop_redeliveries feed_health incremental_word_counts
+    job_seeker_leads merge_new_tweets route_tweets rule_hit_report screen_name_history topic_backlog
+    window_panes
+""".split()
+
 
 @pytest.mark.parametrize("data", ["medium_data", "awkward_data", "empty_data"])
 @pytest.mark.parametrize("name", [name for name in PLANS if has_statement(name)])
@@ -18,6 +25,11 @@ def test_plan_matches_its_statement(spark, request, name, data):
     assert_same(PLANS[name](spark, data_dir), expected)
 
 
+@pytest.mark.parametrize("name", SENSITIVE_TO_REPEATS)
+def test_plan_matches_its_statement_on_odd_rows(spark, name, odd_data):
+    assert_same(PLANS[name](spark, odd_data), stated(name, odd_data))
+
+
 @pytest.mark.parametrize("name", [name for name in PLANS if not has_statement(name)])
 def test_plan_without_a_statement_copes_with_awkward_and_empty_tables(
     spark, name, awkward_data, empty_data

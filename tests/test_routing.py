@@ -1,19 +1,21 @@
 """The routing jobs and the matching of rule tables."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from feedsift import schemas
 from feedsift.files import Files, join
 from feedsift.functions.routes import JOB_PHRASE
-from feedsift.jobs.routing import input_fingerprint, route_batch, route_stream
+from feedsift.jobs.routing import route_batch, route_stream
 from feedsift.operators.rules import with_matching_rules
 from feedsift.sinks.journal import LOADS_FOLDER
-from feedsift.sinks.loads import Load
+from feedsift.sinks.loads import EACH_FILE_ONCE, Load
+from feedsift.sinks.manifest import ChangedInput
 from feedsift.sinks.tweet_tables import CLASSIFIED_TABLE, GENERAL_TABLE, REJECT_TABLE, RouteTables
 from feedsift.sources.datasets import read_table
 from feedsift.sources.messages import MessageSource, read_messages
 from feedsift.streaming.runner import wait_for
-from tests.support.builders import message, messages, payload, tweets
+from tests.support.builders import arrow_table, message, messages, payload, tweets
 from tests.support.compare import assert_same, stated, tuples
 from tests.support.failures import in_new_catalog, interrupted_after
 
@@ -80,13 +82,42 @@ def test_a_damaged_line_of_an_archive_is_quarantined(spark, database, tmp_path):
 def test_a_retried_backfill_adds_no_row_twice(spark, database, awkward_data):
     routes, topic = RouteTables.open(database), read_table(spark, awkward_data, "topic_messages")
     with interrupted_after(Files, "move", 2):
-        route_batch(topic, routes, input_fingerprint(topic))
-    assert not route_batch(topic, routes, input_fingerprint(topic))
+        route_batch(topic, routes, EACH_FILE_ONCE)
+    assert not route_batch(topic, routes, EACH_FILE_ONCE)
     assert_same(routes.read_tweets(), stated("route_tweets", awkward_data))
     assert_same(routes.rejects.read(), stated("rejected_messages", awkward_data))
     assert sum(sizes(routes)) == topic.count()
 
 
+@pytest.mark.parametrize(("owner", "method", "calls"), [(Load, "fan_out", 1), (Files, "move", 3)])
+def test_a_failed_backfill_can_be_retried_after_a_new_file_has_landed(
+    spark, database, inbox, caplog, owner, method, calls
+):
+    routes, source = RouteTables.open(database), MessageSource(str(inbox.folder))
+    inbox.deliver(*BATCH)
+    with interrupted_after(owner, method, calls):
+        route_batch(read_messages(spark, source), routes, EACH_FILE_ONCE)
+    inbox.deliver(BATCH[1])
+    assert route_batch(read_messages(spark, source), routes, EACH_FILE_ONCE)
+    with caplog.at_level("INFO", "feedsift"):
+        assert not route_batch(read_messages(spark, source), routes, EACH_FILE_ONCE)
+    assert "skipping 2 loaded before" in caplog.text
+    assert sizes(routes) == [1, 2, 1]
+
+
+def test_a_file_that_changed_under_its_old_name_is_refused(spark, database, tmp_path):
+    routes, file = RouteTables.open(database), tmp_path / "the day's messages.parquet"
+    pq.write_table(arrow_table(BATCH, schemas.MESSAGE), file)
+    route_batch(read_messages(spark, MessageSource(str(file))), routes, EACH_FILE_ONCE)
+    pq.write_table(arrow_table(BATCH[:2], schemas.MESSAGE), file)
+    changed = read_messages(spark, MessageSource(str(file)))
+    with pytest.raises(ChangedInput, match="messages.parquet"):
+        route_batch(changed, routes, EACH_FILE_ONCE)
+    assert sizes(routes) == [1, 1, 1]
+    assert route_batch(changed, routes, "the corrected file")
+    assert sizes(routes) == [2, 2, 1]
+
+
 def test_routing_appends_to_a_table_that_was_made_elsewhere(spark, database, tmp_path):
     spark.sql(
         f"CREATE TABLE {database.qualified(GENERAL_TABLE)} ({schemas.TWEET}) USING parquet "

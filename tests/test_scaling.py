@@ -5,26 +5,35 @@ from collections import Counter, defaultdict
 from itertools import combinations
 from pathlib import Path
 from random import Random
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedsift.analytics import corpus
 from feedsift.functions.times import MINUTE
+from feedsift.graph.groups import between_groups
 from feedsift.operators import joins
 from feedsift.operators.cooccurrence import repeated_pairs
 from feedsift.operators.joins import lookup, rows_with_keys, salted_join, with_group_total
 from feedsift.operators.timeline import with_max_before
 from feedsift.plans.catalog import all_plans
 from feedsift.scratch import discard, materialize, shared_folder, temporary_results
-from feedsift.session import session_settings
+from feedsift.session import SPLIT_SKEWED_JOINS, session_settings
+from feedsift.sinks import totals
+from feedsift.sinks.loads import Load
+from feedsift.sinks.tables import Database
 from feedsift.sinks.text import write_window_files
 from feedsift.sources.replay import replay
-from feedsift.streaming import instants
-from tests.support.builders import frame
-from tests.support.compare import assert_same, stated, tuples
+from feedsift.streaming import instants, panes
+from feedsift.streaming.redeliveries import drop_redeliveries
+from feedsift.streaming.runner import wait_for
+from feedsift.streaming.totals import author_profiles, profile_sightings
+from tests.support.builders import frame, message, payload
+from tests.support.compare import assert_same, bag, stated, tuples
+from tests.support.failures import in_new_catalog
 
 PLAIN_SHUFFLES = {
     "spark.sql.adaptive.enabled": "false",
@@ -79,8 +88,78 @@ def test_copies_of_one_row_are_spread_over_shards_and_replay_files(spark, tmp_pa
     copies = spark.range(0, 6400, 1, 64).selectExpr("'x' AS value", "timestamp_seconds(0) AS at")
     write_window_files(copies, str(tmp_path / "archive"), MINUTE, "at", shards=4)
     assert len(list(tmp_path.glob("archive/*/part-*"))) == 4
-    replay(copies, ["at"], str(tmp_path / "replay"))
-    assert len(list(tmp_path.glob("replay/part-*"))) >= 32
+    replay(copies, "at", [], str(tmp_path / "replay"), lambda _: Mock(recentProgress=[]))
+    assert len(list(tmp_path.glob("replay/inbox/*/part-*"))) >= 32
+
+
+def test_no_task_gets_an_entry_for_each_row_of_a_hot_window(spark):
+    arrivals = spark.range(0, 20_000_000, 10, 8).selectExpr(
+        "0L AS start", "'general' AS route", "id AS instant"
+    )
+    timing = panes._Timing(20_000_000, 5_000_000, 500_000)
+    by_lane = panes._in_lanes(arrivals, 8, timing).groupBy("lane").agg(F.sum(F.size("instants")))
+    assert max(entries for _, entries in tuples(by_lane)) < 2_000_000 / 7
+    nothing_open = spark.createDataFrame([], panes._STEP).drop("timing")
+    openers = panes._possible_openers(arrivals, nothing_open, timing).select("counts")
+    counts = [count for (some,) in tuples(openers) for count in some]
+    assert sum(counts) == 2_000_000 and len(counts) < 10_000
+
+
+def test_a_small_batch_writes_only_its_own_rows_into_large_totals(database, inbox, stream_options):
+    def written() -> int:
+        folder = Path(database.location.removeprefix("file:"))
+        return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+    for authors, rows in ((5000, 5000), (50, 5050)):
+        inbox.deliver(*(message(payload(user_id=str(user))) for user in range(authors)))
+        sightings = profile_sightings(inbox.stream())
+        wait_for(author_profiles(sightings, database, "profiles", stream_options))
+        assert written() == rows
+    assert bag(database.read("profiles").select("deliveries")) == {(1,): 4950, (2,): 50}
+
+
+def test_changes_are_merged_when_scattered_and_folded_when_large(spark, database, monkeypatch):
+    monkeypatch.setattr(totals, "MAX_SMALL_FILES", 1)
+    reducer = "SELECT key, sum(n) AS n FROM {rows} GROUP BY key"
+    sums, sizes = totals.Totals.open(database, "sums", "key bigint, n bigint", reducer), []
+    for keys in (9000, 1, 1, 1, 1, 1):
+        load = Load(sums.tables)
+        sums.add(load, spark.range(keys).selectExpr("xxhash64(id) AS key", "1L AS n"))
+        load.commit()
+        sizes.append(tuple(table.read().count() for table in sums.tables))
+    # A fold leaves one file without rows, which counts towards the next merge.
+    assert sizes == [(0, 9000), (0, 9001), (9000, 0), (9000, 1), (9000, 1), (9000, 2)]
+    assert bag(in_new_catalog(database).read("sums").select("n")) == {(1,): 8999, (6,): 1}
+
+
+def test_redeliveries_are_dropped_without_reading_what_was_stored(database, inbox, stream_options):
+    inbox.deliver(*(message("first", message_id=number) for number in range(100)))
+    inbox.deliver(message("again", 0, 1, message_id=0), message("first", 0, 2, message_id=100))
+    with patch.object(Database, "read", side_effect=AssertionError):
+        query = drop_redeliveries(inbox.stream(), database, "once", stream_options)
+        wait_for(query)
+    assert query.lastProgress.stateOperators[0].numRowsUpdated == 1
+    assert bag(database.read("once").select("payload")) == {("first",): 101}
+
+
+def test_only_the_tweets_of_leads_are_aggregated(plan_text):
+    plan = plan_text("job_seeker_leads")
+    assert plan.index("LeftSemi") > plan.rindex("Aggregate")
+
+
+def test_the_links_of_a_hub_are_split_when_they_are_joined_with_its_group(spark):
+    links = spark.range(0, 200_000, 1, 8).selectExpr("if(id % 2 = 0, 0, id) source", "id target")
+    grouping = spark.range(200_000).selectExpr("id AS node", "id % 10 AS group")
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
+    with session_settings(spark, small | SPLIT_SKEWED_JOINS):
+        joined = between_groups(links, grouping).groupBy("source", "target").count()
+        assert sum(count for *_, count in joined.collect()) == 200_000
+    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
 def test_a_hot_key_reaches_its_state_as_a_few_histograms(spark, monkeypatch):

@@ -14,6 +14,7 @@ import pytest
 from feedsift import schemas
 from feedsift.cli import main
 from feedsift.jobs.word_count import read_window_counts
+from feedsift.sinks import totals
 from feedsift.sinks.tables import Database
 from feedsift.sinks.tweet_tables import RouteTables
 from feedsift.sources.datasets import read_table, table_path
@@ -59,9 +60,9 @@ def forget_last_commit(checkpoint: Path) -> None:
         ("closed-window-counts", "closed_window_counts", PUBLISH_ORDER, True),
         ("window-panes", "window_panes", RECEIPT_ORDER, True),
         ("drop-redeliveries", "drop_redeliveries", RECEIPT_ORDER, False),
-        ("running-word-counts --buckets 3", "running_route_word_counts", ANY_ORDER, False),
+        ("running-word-counts", "running_route_word_counts", ANY_ORDER, False),
         ("sliding-route-rates", "sliding_route_rates", ANY_ORDER, False),
-        ("author-profiles --buckets 3", "author_profile_upsert", ANY_ORDER, False),
+        ("author-profiles", "author_profile_upsert", ANY_ORDER, False),
         ("author-sessions", "author_sessions", ANY_ORDER, True),
         ("author-sessions --lateness 0", "author_sessions", PUBLISH_ORDER, True),
         ("job-seeker-replies", "replies_to_job_seekers", PUBLISH_ORDER, True),
@@ -125,8 +126,10 @@ def test_streaming_word_count(spark, inbox, awkward_data, tmp_path):
     assert_same(read_window_counts(spark, output), stated("streaming_word_count_job", awkward_data))
 
 
-def test_incremental_word_counts(database, inbox, awkward_data):
-    command = ["incremental-word-counts", "--database", database.name, "--buckets", "3"]
+@pytest.mark.parametrize("min_fold_bytes", [totals.MIN_FOLD_BYTES, 1], ids=["appended", "folded"])
+def test_incremental_word_counts(database, inbox, awkward_data, monkeypatch, min_fold_bytes):
+    monkeypatch.setattr(totals, "MIN_FOLD_BYTES", min_fold_bytes)
+    command = ["incremental-word-counts", "--database", database.name]
     run_in_parts(inbox, awkward_tables()["text_files"], command, schema=schemas.UPLOAD)
     counts = database.read("word_counts").select("word", "count", "files")
     assert_same(counts, stated("incremental_word_counts", awkward_data))

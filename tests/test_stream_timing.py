@@ -1,16 +1,34 @@
 """When streams emit their rows, and what they remember."""
 
+import os
+from bisect import bisect_left
 from datetime import timedelta
+from random import Random
+
+import pytest
 
 from feedsift.functions.routes import JOB_PHRASE
-from feedsift.sources.messages import END_OF_INPUT, MessageSource, read_messages
-from feedsift.sources.replay import replay
-from feedsift.streaming.authors import author_sessions
-from feedsift.streaming.panes import window_panes
-from feedsift.streaming.replies import replies_to_job_seekers
+from feedsift.plans.workspace import Workspace
+from feedsift.sources.messages import (
+    END_OF_INPUT,
+    MessageSource,
+    NoReceiptTimes,
+    from_kafka_records,
+    read_messages,
+)
+from feedsift.sources.replay import batch_starts, replay
+from feedsift.streaming.authors import author_activity, author_sessions
+from feedsift.streaming.handover import Handover
+from feedsift.streaming.panes import tweet_arrivals, window_panes
+from feedsift.streaming.replies import replies_to_job_seekers, reply_sightings
 from feedsift.streaming.runner import StreamOptions, append_stream, wait_for
-from feedsift.streaming.windows import closed_window_counts
-from tests.support.builders import message, payload, us
+from feedsift.streaming.windows import (
+    closed_window_counts,
+    judge_lateness,
+    routed_times,
+    with_timing,
+)
+from tests.support.builders import at, message, payload, us
 from tests.support.compare import tuples
 
 END = (-1, END_OF_INPUT, END_OF_INPUT, None, None)
@@ -29,51 +47,88 @@ def run(rows, database, options) -> tuple[list[tuple], int]:
     return sorted(tuples(database.read("result"))), state_rows
 
 
-def test_panes_fire_by_the_clock_and_then_leave_no_state(database, inbox, stream_options):
-    def panes():
-        fired = window_panes(inbox.stream()).drop("window_start", "route")
-        return run(fired, database, stream_options)
+def fire(inbox, database, options, *durations) -> list[tuple]:
+    """Work off the input, and return all panes so far without their window and route."""
+    wait_for(window_panes(tweet_arrivals(inbox.stream()), database, "result", options, *durations))
+    return sorted(tuples(database.read("result").drop("window_start", "route")))
+
+
+def test_panes_fire_by_the_clock_and_then_leave_no_state(spark, database, inbox, stream_options):
+    def open_windows(batches: int) -> int:
+        left, _ = Handover(spark, stream_options.checkpoint, "timing string").receive(batches)
+        return left.where("timing IS NULL").count()
 
     inbox.deliver(*arrivals(1, 5.999999, 6))
-    assert panes() == ([(0, "EARLY", 2)], 1)
+    assert (fire(inbox, database, stream_options), open_windows(1)) == ([(0, "EARLY", 2)], 1)
 
     inbox.deliver(*arrivals(6), message("only moves the clock", received=20.1))
-    assert panes() == ([(0, "EARLY", 2), (1, "EARLY", 2), (2, "ON_TIME", 0)], 1)
+    expected = [(0, "EARLY", 2), (1, "EARLY", 2), (2, "ON_TIME", 0)]
+    assert (fire(inbox, database, stream_options), open_windows(2)) == (expected, 1)
 
     inbox.deliver(*arrivals(20.1, 20.499999, 20.5, 21))
-    fired, state_rows = panes()
-    assert (fired[3:], state_rows) == ([(3, "LATE", 2)], 0)
+    assert (fire(inbox, database, stream_options)[3:], open_windows(3)) == ([(3, "LATE", 2)], 0)
 
 
 def test_a_long_lateness_gives_several_late_panes(database, inbox, stream_options):
     inbox.deliver(*arrivals(10, 11, 12, 15.5, 16), END)
     size, delay, lateness = (timedelta(seconds=seconds) for seconds in (10, 2, 6))
-    panes = window_panes(inbox.stream(), size, delay, lateness).drop("window_start", "route")
-    fired, _ = run(panes, database, stream_options)
+    fired = fire(inbox, database, stream_options, size, delay, lateness)
     assert fired == [(0, "LATE", 2), (1, "LATE", 1), (2, "LATE", 1)]
 
 
 def test_a_row_out_of_order_reopens_no_pane(database, inbox, stream_options):
     inbox.deliver(*arrivals(19, 20.2))
     inbox.deliver(*arrivals(3), END)
-    panes = window_panes(inbox.stream()).drop("window_start", "route")
-    assert run(panes, database, stream_options) == ([(0, "ON_TIME", 1), (1, "LATE", 2)], 0)
+    assert fire(inbox, database, stream_options) == [(0, "ON_TIME", 1), (1, "LATE", 2)]
+
+
+def test_the_panes_of_a_crowded_window_are_those_of_a_plain_scan(database, inbox, stream_options):
+    times = sorted(Random(0).choices(range(21_000_000), k=60_000))
+    for part in (times[:7000], times[7000:45_000], times[45_000:]):
+        inbox.deliver(*arrivals(*(time / 1e6 for time in part)))
+    sizes, left = [], [time for time in times if time < 20_500_000]
+    while left:
+        due = min(left[0] + 3_000_000, 20_000_000 if left[0] < 20_000_000 else 20_500_000)
+        sizes.append(bisect_left(left, due))
+        left = left[sizes[-1] :]
+    fired = fire(inbox, database, stream_options, timedelta(seconds=20), timedelta(seconds=3))
+    assert [tweets for *_, tweets in fired] == sizes
+
+
+def test_a_timely_broker_record_is_not_called_late(spark):
+    def record(offset: int, *headers: tuple[str, str]) -> tuple:
+        encoded = [(name, value.encode()) for name, value in headers]
+        return 0, offset, at(19), None, payload().encode(), encoded or None
+
+    stamps = [(("got", str(us(seconds))),) for seconds in (19.999999, 20, 20.5)]
+    records = spark.createDataFrame(
+        [record(offset, *headers) for offset, headers in enumerate([*stamps, (), [("got", "x")]])],
+        "partition int, offset long, timestamp timestamp, key binary, value binary, "
+        "headers array<struct<key: string, value: binary>>",
+    )
+    judged = judge_lateness(from_kafka_records(records, "got")).select("message_id", "verdict")
+    verdicts = ["on_time", "accepted", "dropped", "unknown", "unknown"]
+    assert sorted(tuples(judged)) == list(enumerate(verdicts))
+    for job in (judge_lateness, tweet_arrivals, with_timing):
+        with pytest.raises(NoReceiptTimes):
+            job(from_kafka_records(records))
 
 
 def test_only_a_tweet_past_the_lateness_closes_a_window(database, inbox, stream_options):
     inbox.deliver(message(payload(), 1), message(payload(), 20.499999), message("no tweet", 99))
-    assert run(closed_window_counts(inbox.stream()), database, stream_options) == ([], 2)
+    counts = closed_window_counts(routed_times(inbox.stream()))
+    assert run(counts, database, stream_options) == ([], 2)
 
     inbox.deliver(message(payload(), 20.5))
     closed = [(us(0), us(20), "general", 1)]
-    assert run(closed_window_counts(inbox.stream()), database, stream_options) == (closed, 1)
+    assert run(counts, database, stream_options) == (closed, 1)
 
 
 def test_a_pause_of_exactly_the_gap_does_not_end_a_session(database, inbox, stream_options):
     inbox.deliver(message(payload(), 0), message("only moves the clock", 600))
     inbox.deliver(message("only moves the clock", 600))
     inbox.deliver(message(payload(), 600.000999), message(payload(), 1200.001), END)
-    stream = inbox.stream()
+    stream = author_activity(inbox.stream())
     wait_for(author_sessions(stream, database, "result", stream_options, lateness=timedelta(0)))
     assert sorted(tuples(database.read("result"))) == [
         ("9", us(0), us(600), 2, 0),
@@ -88,9 +143,11 @@ def test_a_tweet_waits_until_its_limit_has_passed(database, inbox, stream_option
     inbox.deliver(reply("same millisecond", "a", 0.0001))
     inbox.deliver(message(payload("1", JOB_PHRASE), 0.0009), reply("own", "9", 1800))
     inbox.deliver(reply("last", "b", 1800.000999), reply("too late", "c", 1800.001), END)
-    wait_for(replies_to_job_seekers(inbox.stream(), database, "result", stream_options))
+    sightings = reply_sightings(inbox.stream())
+    wait_for(replies_to_job_seekers(sightings, database, "result", stream_options))
     assert tuples(database.read("result")) == [("1", "9", us(0), 2, 0)]
-    assert database.read("result_waiting").isEmpty()
+    waiting, _ = Handover(database.spark, stream_options.checkpoint, "tweet_id string").receive(3)
+    assert waiting.isEmpty()
 
 
 def test_a_stream_with_a_trigger_interval_keeps_running(database, inbox, tmp_path):
@@ -109,7 +166,7 @@ def test_rows_that_the_watermark_drops_are_logged(database, inbox, stream_option
     for published in (100, 101, 102, 1):
         inbox.deliver(message(payload(), published))
     with caplog.at_level("INFO", "feedsift"):
-        run(closed_window_counts(inbox.stream()), database, stream_options)
+        run(closed_window_counts(routed_times(inbox.stream())), database, stream_options)
     assert caplog.messages[0].startswith("batch 0: 1 rows read in ")
     assert caplog.messages[-1] == "batch 3: 1 rows or partial counts were dropped as late"
 
@@ -120,10 +177,24 @@ def test_only_streams_see_the_end_of_input(spark, inbox):
     assert tuples(batch.select("payload")) == [("x",)]
 
 
-def test_a_replay_keeps_its_batches_in_order(spark, tmp_path, stream_options):
-    rows = spark.range(1000, numPartitions=3).selectExpr("id * 7 % 1000 AS position")
-    stream, batches = replay(rows, ["position"], str(tmp_path / "replay"), min_batches=4), []
-    with stream_options.writer(stream) as writer:
-        wait_for(writer.foreachBatch(lambda rows, _: batches.append(sorted(tuples(rows)))).start())
-    assert len(batches) == 4
+def test_a_replay_is_in_order_whatever_the_times_of_its_files(spark, tmp_path, stream_options):
+    def job(stream):
+        for file in tmp_path.glob("replay/**/part-*"):
+            os.utime(file, (10**9, 10**9 - Random(str(file)).randrange(1000)))
+        with stream_options.writer(stream) as writer:
+            return writer.foreachBatch(lambda rows, _: batches.append(sorted(tuples(rows)))).start()
+
+    rows = spark.range(1000, numPartitions=3).selectExpr("timestamp_micros(id * 7 % 1000) AS time")
+    batches = []
+    replay(rows, "time", batch_starts(rows, "time", min_batches=4), str(tmp_path / "replay"), job)
+    assert len(batches) == 4 and max(map(len, batches)) < 270
     assert [position for batch in batches for (position,) in batch] == list(range(1000))
+
+
+def test_a_replay_copies_only_what_its_job_needs(spark, small_data):
+    work = Workspace(spark, small_data)
+    work.replay_topic(
+        "publish_ts", routed_times, lambda rows: append_stream(rows, *work.target("t")), "timestamp"
+    )
+    copied = spark.read.option("recursiveFileLookup", True).parquet(work.path("topic/inbox"))
+    assert copied.columns == ["timestamp", "route"]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedsift.jobs.field_tables import write_fields
 from feedsift.operators.fields import Field, project_fields
-from feedsift.sinks.tables import SchemaMismatch, append_checked, append_table, hash_buckets
+from feedsift.sinks.tables import SchemaMismatch, append_checked, append_table
 from tests.support.builders import frame
 from tests.support.compare import bag, tuples
 from tests.support.failures import in_new_catalog
@@ -47,10 +47,10 @@ def test_a_later_session_finds_the_table_and_its_schema(database, rows):
         append_checked(rows.select("id"), later, "things")
 
 
-def test_a_changed_bucket_count_is_refused(database):
-    database.table("totals", "word string", hash_buckets(["word"], 4))
+def test_a_changed_partitioning_is_refused(database):
+    database.table("totals", "word string", {"length": F.length("word")})
     with pytest.raises(SchemaMismatch):
-        database.table("totals", "word string", hash_buckets(["word"], 5))
+        database.table("totals", "word string")
 
 
 @pytest.mark.parametrize("name", ["", "_loads", "a.b", "../up", "a`b"])
