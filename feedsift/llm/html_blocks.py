@@ -80,58 +80,86 @@ class _Element:
 def parse_page(source: str) -> Page:
     """Read a whole page, however broken its markup."""
     reader = _Reader(source)
-    texts, elements = reader.texts, [each for each in reader.elements if each.end > each.first]
-    prose = [0, *accumulate(0 if link else len(text) for text, link in zip(texts, reader.links))]
-
-    def weight(element: _Element) -> int:
-        return prose[element.end] - prose[element.first]
-
-    in_headline = _inside([each for each in elements if each.tag == "h1"], len(texts))
-    headlines_before = [0, *accumulate(in_headline)]
-
-    def has_headline(element: _Element) -> bool:
-        return headlines_before[element.end] > headlines_before[element.first]
-
-    in_content = _inside([each for each in elements if each.role in (_ARTICLE, _MAIN)], len(texts))
-    content_before = [0, *accumulate(in_content)]
-
-    def is_furniture(element: _Element) -> bool:
-        if element.role == _HEADER:
-            return not in_content[element.first]
-        if element.role == _SUSPECT:
-            # A form, or a layout named after its sidebar, may wrap the whole page.
-            blocks = content_before[element.end] - content_before[element.first]
-            wraps = has_headline(element) or 0 < blocks == content_before[-1]
-            return not (wraps and 2 * weight(element) > prose[-1])
-        return element.role == _FURNITURE
-
-    discussions = [
-        _Element(each.tag, _FURNITURE, None, each.first, each.parent.end)
-        for each in elements
-        if each.tag in _HEADING_TAGS - {"h1"} and _COMMENTS_HEADING.fullmatch(texts[each.first])
-    ]
-    furniture = _inside([*filter(is_furniture, elements), *discussions], len(texts))
-    free_before = [0, *accumulate(not taken for taken in furniture)]
-    elements = [each for each in elements if free_before[each.end] > free_before[each.first]]
-
-    # Teasers are articles too. The real one has the headline, or else a fair share of the text.
-    articles = [each for each in elements if each.role == _ARTICLE]
-    if titled := list(filter(has_headline, articles)):
-        articles = titled
-    elif 4 * sum(map(weight, articles)) < sum(
-        len(text) for text, taken in zip(texts, furniture) if not taken
-    ):
-        articles = []
+    outline = _Outline(reader)
+    furniture = outline.furniture()
+    free = _Tally([not taken for taken in furniture])
+    elements = [each for each in outline.elements if free.within(each)]
+    articles = outline.articles(elements, furniture)
     region = articles or [each for each in elements if each.role == _MAIN]
-    in_region = _inside(region, len(texts)) if region else [True] * len(texts)
-    needs_headline = not any(map(has_headline, region))
-    furniture = [
-        taken or not (within and (articles or not link or headline) or headline and needs_headline)
-        for taken, within, link, headline in zip(furniture, in_region, reader.links, in_headline)
-    ]
+    in_region = outline.inside(region) if region else [True] * len(furniture)
+    # A headline may stand just above its article.
+    adopts_headline = not any(map(outline.headlines.within, region))
+    for block, is_headline in enumerate(outline.in_headline):
+        is_menu = reader.links[block] and not articles and not is_headline
+        belongs = in_region[block] and not is_menu or is_headline and adopts_headline
+        furniture[block] |= not belongs
     headlines = [each for each in elements if each.tag == "h1" and not furniture[each.first]]
     scopes = [] if articles or not headlines else _ranges_around(headlines[-1])
-    return Page(texts, reader.tags, furniture, bool(articles), scopes)
+    return Page(reader.texts, reader.tags, furniture, bool(articles), scopes)
+
+
+class _Tally:
+    """A number for each block, to be summed over any element in one step."""
+
+    def __init__(self, values: list[int]):
+        self._before = [0, *accumulate(values)]
+        self.total = self._before[-1]
+
+    def within(self, element: _Element) -> int:
+        return self._before[element.end] - self._before[element.first]
+
+
+class _Outline:
+    """The elements of a page that hold any text, and what they are for."""
+
+    def __init__(self, reader: "_Reader"):
+        self._texts = reader.texts
+        self.elements = [each for each in reader.elements if each.end > each.first]
+        self.in_headline = self.inside([each for each in self.elements if each.tag == "h1"])
+        self.headlines = _Tally(self.in_headline)
+        in_content = self.inside(
+            [each for each in self.elements if {each.tag, each.role} & {_ARTICLE, _MAIN}]
+        )
+        self._content = _Tally(in_content)
+        self._titles = _Tally([*map(min, in_content, self.in_headline)])
+        lengths = zip(map(len, reader.texts), reader.links)
+        self._prose = _Tally([0 if is_link else length for length, is_link in lengths])
+
+    def inside(self, elements: list[_Element]) -> list[bool]:
+        """For each block, whether one of some elements holds it."""
+        changes = [0] * (len(self._texts) + 1)
+        for element in elements:
+            changes[element.first] += 1
+            changes[element.end] -= 1
+        return [depth > 0 for depth in accumulate(changes[:-1])]
+
+    def furniture(self) -> list[bool]:
+        """For each block, whether it lies in furniture or under a heading of reader comments."""
+        discussions = [
+            _Element(each.tag, _FURNITURE, None, each.first, each.parent.end)
+            for each in self.elements
+            if each.tag in _HEADING_TAGS and each.tag != "h1"
+            if _COMMENTS_HEADING.fullmatch(self._texts[each.first])
+        ]
+        return self.inside([*filter(self._is_furniture, self.elements), *discussions])
+
+    def articles(self, elements: list[_Element], furniture: list[bool]) -> list[_Element]:
+        """Teasers are articles too. The real one has the headline, or else a fair share of text."""
+        marked = [each for each in elements if _ARTICLE in (each.tag, each.role)]
+        if titled := list(filter(self.headlines.within, marked)):
+            return titled
+        free_chars = sum(len(text) for text, taken in zip(self._texts, furniture) if not taken)
+        return marked if 4 * sum(map(self._prose.within, marked)) >= free_chars else []
+
+    def _is_furniture(self, element: _Element) -> bool:
+        if element.role == _HEADER:
+            return not self._content.within(element)
+        if element.role != _SUSPECT or self._titles.within(element):
+            return element.role == _FURNITURE
+        # A form, or a layout that is named after its sidebar, may wrap most of the page.
+        has_all_content = 0 < self._content.within(element) == self._content.total
+        is_large = 2 * self._prose.within(element) > self._prose.total
+        return not (is_large and (has_all_content or self.headlines.within(element)))
 
 
 class _Reader:
@@ -238,15 +266,6 @@ def _mutes(element: _Element) -> bool:
     return element.role in (_FURNITURE, _SUSPECT) and element.tag not in _BLOCK_TAGS
 
 
-def _inside(elements: list[_Element], blocks: int) -> list[bool]:
-    """For each block, whether one of the elements holds it."""
-    changes = [0] * (blocks + 1)
-    for element in elements:
-        changes[element.first] += 1
-        changes[element.end] -= 1
-    return [depth > 0 for depth in accumulate(changes[:-1])]
-
-
 def _ranges_around(element: _Element) -> list[tuple[int, int]]:
     ranges = {}
     while element := element.parent:

@@ -35,6 +35,8 @@ SINGLE_PAGES = {
     "<body class='has-sidebar'><form><div class='sidebar-layout'><div id=side>Links</div><div>"
     "<h1>Title</h1><p>The text of the page</p><pre><span class=comment># code</span></pre></div>"
     "<div id='comments'><p>Nice</p></div></div></form>": "Title\nThe text of the page\n# code",
+    "<div class=left-sidebar><article class=comments-open><h1>Hi</h1>Short</article></div>"
+    "<div>A much longer text that is not in the article</div>": "Hi\nShort",
     "<div><a href=/>Home</a> <a href=/a>About</a></div><div><h1>Title</h1><section>First part of it"
     "</section><section>Second part of it</section></div><div>A reader</div>": (
         "Title\nFirst part of it\nSecond part of it"

@@ -31,7 +31,8 @@ def assert_balanced(plan: list, rows: list[tuple]) -> None:
         some, rate = by_source[source], target / (sizes[source] or 1)
         assert all(row.source_size == sizes[source] for row in some)
         assert all(row.target == pytest.approx(target) for row in some)
-        assert all(row.taken == row.copies * row.size and abs(row.copies - rate) < 1 for row in some)
+        assert all(row.taken == row.copies * row.size for row in some)
+        assert all(abs(row.copies - rate) < 1 for row in some)
         largest = max(row.size for row in some)
         assert abs(sum(row.taken for row in some) - target) <= largest / 2 + 1e-6
         assert abs(sum(row.copies for row in some) - rate * len(some)) < 2
@@ -47,7 +48,7 @@ def odd_rows() -> list[tuple]:
 
 
 def test_every_source_of_the_corpus_meets_its_target(spark, medium_data):
-    rows = [(doc["doc_id"], doc["text"], None, doc["source"]) for doc in stored(medium_data, "documents")]
+    rows = [tuple(doc.values())[:4] for doc in stored(medium_data, "documents")]
     result = plans.source_mix(spark, medium_data)
     assert result.columns[:5] == ["doc_id", "size", "source_size", "target", "taken"]
     assert_balanced(result.collect(), rows)

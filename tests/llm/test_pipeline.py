@@ -74,7 +74,7 @@ def test_an_empty_table_passes_through_every_stage(spark):
     assert not any(apply_stages(spark, documents(spark, [])))
 
 
-def test_a_run_leaves_only_its_result_in_the_shared_folder(spark, small_data, tmp_path, monkeypatch):
+def test_a_run_leaves_nothing_behind_but_its_result(spark, small_data, tmp_path, monkeypatch):
     monkeypatch.setattr("feedsift.scratch.shared_folder", lambda _: str(tmp_path))
     result = corpus_pipeline.run(spark, small_data)
     assert result.where("lossless AND n_tokens > 0").count() == result.count() > 200

@@ -19,7 +19,8 @@ def brute_force(key: int | None, text: str | None) -> tuple:
     repeats = len({at + step for at, run in enumerate(runs) if seen[run] > 1 for step in range(3)})
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(split) < 50 or 2 * repeats > len(split)
-    return key, len(split), len("".join(split)), symbols, len(lines) - len({*lines}), repeats, failed
+    doubled = len(lines) - len(set(lines))
+    return key, len(split), len("".join(split)), symbols, doubled, repeats, failed
 
 
 def test_the_corpus_is_measured_as_by_brute_force_and_clean_documents_stay(spark, medium_data):
@@ -57,7 +58,8 @@ def test_the_prior_is_recovered_from_hosts_that_were_drawn_from_it(spark):
     random = Random(3)
     sizes = [random.choice([1, 5, 40, 300]) for _ in range(5000)]
     hosts = [(size, random.binomialvariate(size, random.betavariate(2, 8))) for size in sizes]
-    prior = fit_prior(spark.createDataFrame([*hosts, (10**9, 10**9)], "documents long, failures long"))
+    giant = 10**9, 10**9
+    prior = fit_prior(spark.createDataFrame([*hosts, giant], "documents long, failures long"))
     assert prior.mean == pytest.approx(0.2, abs=0.02)
     assert prior.strength == pytest.approx(10, rel=0.3)
 

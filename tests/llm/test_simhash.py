@@ -53,7 +53,7 @@ def odd_rows() -> list[tuple]:
     texts = [*ODD_TEXTS, "ONE", "É one", "é ONE", prose(random, 400_000)]
     texts += [f"{original} {prose(random, length)}" for length in range(40)]
     rows = list(enumerate(texts, -3))
-    return rows + [rows[0], rows[7], (None, original), (None, "alone"), (None, "alone"), (4, "twin")]
+    return [*rows, rows[0], rows[7], (4, "twin"), (None, original), *[(None, "alone")] * 2]
 
 
 def test_the_corpus_is_grouped_as_by_brute_force(spark, medium_data):
@@ -90,7 +90,8 @@ def test_chains_and_crowded_buckets_lose_no_link(spark):
     prints = {*chain, *(flipped(centre, random.randrange(9), among=30) for _ in range(500))}
     nodes = pa.table({"node": np.array(list(prints), np.uint64).view(np.int64)})
     groups = {}
-    for node, group in link_fingerprints(spark.createDataFrame(nodes), SimHash(tile_rows=8)).collect():
+    linked = link_fingerprints(spark.createDataFrame(nodes), SimHash(tile_rows=8))
+    for node, group in linked.collect():
         groups.setdefault(group, set()).add(node % 2**64)
     expected = [group for group in components(prints) if len(group) > 1]
     assert sorted(map(sorted, groups.values())) == sorted(map(sorted, expected))

@@ -20,7 +20,8 @@ def brute_force(rows, window: int) -> Counter:
             first.setdefault(passage, key)
     expected = Counter()
     for key, text in rows:
-        starts = [at for at, seen in enumerate(windows(text)) if key is not None and first[seen] < key]
+        judged = [] if key is None else windows(text)
+        starts = [at for at, passage in enumerate(judged) if first[passage] < key]
         removed = {start + step for start in starts for step in range(window)}
         kept = [word for at, word in enumerate(words(text)) if at not in removed]
         expected[key, len(words(text)), len(removed), " ".join(kept)] += 1

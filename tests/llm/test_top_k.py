@@ -23,7 +23,8 @@ def brute_force(rows, k: int) -> Counter:
     ]
     expected = Counter()
     for key, query in {row for row in usable if row[0] % 5 == 0}:
-        scored = [(-sum(map(math.prod, zip(query, v))), other) for other, v in usable if other != key]
+        others = [row for row in usable if row[0] != key]
+        scored = [(-sum(map(math.prod, zip(query, vector))), other) for other, vector in others]
         ranked = enumerate(sorted(scored)[:k], 1)
         expected.update((key, rank, other, -loss) for rank, (loss, other) in ranked)
     return expected
@@ -44,7 +45,8 @@ def test_shards_and_blocks_give_the_exact_result_on_ties_and_odd_rows(spark):
     rows += [(key, [0.5, 0.5, -0.5, 0.0]) for key in range(100, 140)]
     rows += [(141, [1.0, 1.0, 1.0, 1.0])] * 9 + [(145, [0.1, 0.2])] * 2
     rows += [(150, None), (155, [None, 1.0]), (160, [math.nan]), (165, [-math.inf]), (170, [])]
-    rows += [(None, [9.0] * 4), (175, [0.0] * 4), (180, [1e3, -1e3]), (185, [3e6, 1.0, 1.0, 1.0, 7.0])]
+    rows += [(None, [9.0] * 4), (175, [0.0] * 4), (180, [1e3, -1e3])]
+    rows += [(185, [3e6, 1.0, 1.0, 1.0, 7.0])]
     assert search(spark, rows, 7, shard_rows=40, block_rows=12) == brute_force(rows, 7)
 
 
