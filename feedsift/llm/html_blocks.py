@@ -60,6 +60,8 @@ class Page(NamedTuple):
     texts: list[str]
     # The names of the tags between each block and the one before it.
     tags: list[str]
+    # A number that the blocks share whose elements are siblings.
+    families: list[int]
     # Whether the markup puts a block outside the article.
     furniture: list[bool]
     # Whether the page says where its article is.
@@ -95,7 +97,7 @@ def parse_page(source: str) -> Page:
         furniture[block] |= not belongs
     headlines = [each for each in elements if each.tag == "h1" and not furniture[each.first]]
     scopes = [] if articles or not headlines else _ranges_around(headlines[-1])
-    return Page(reader.texts, reader.tags, furniture, bool(articles), scopes)
+    return Page(reader.texts, reader.tags, reader.families, furniture, bool(articles), scopes)
 
 
 class _Tally:
@@ -168,11 +170,14 @@ class _Reader:
     def __init__(self, source: str):
         self.texts: list[str] = []
         self.tags: list[str] = []
+        self.families: list[int] = []
         # Whether a block consists mostly of links.
         self.links: list[bool] = []
         self.elements: list[_Element] = []
         self._current = _Element("", None, None, 0)
         self._open: Counter[str] = Counter()
+        # The numbers of the open block elements, above two that stand for the page.
+        self._ancestors = [0, 0]
         self._muted = 0
         self._fragments: list[str] = []
         self._linked_chars = 0
@@ -215,6 +220,7 @@ class _Reader:
             self._muted += _mutes(self._current)
             if tag in _BLOCK_TAGS:
                 self.elements.append(self._current)
+                self._ancestors.append(len(self.elements))
 
     def _close(self, tag: str) -> None:
         still_open = self._open[tag]
@@ -226,11 +232,14 @@ class _Reader:
         element.end = len(self.texts)
         self._open[element.tag] -= 1
         self._muted -= _mutes(element)
+        if element.tag in _BLOCK_TAGS:
+            self._ancestors.pop()
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._fragments).split()):
             self.texts.append(text)
             self.tags.append(" ".join(self._recent_tags))
+            self.families.append(self._ancestors[-2])
             self.links.append(3 * self._linked_chars > 2 * len(text))
             self._recent_tags = []
         self._fragments, self._linked_chars = [], 0

@@ -26,10 +26,13 @@ _BYTES_PER_ROW = 256
 
 @dataclass(frozen=True)
 class TemplateRules:
-    """When a repeated run of tokens is a host's template, and not a passage that articles share."""
+    """When a repeated run of tokens is a host's template, and not a passage that articles share.
+
+    Apart from a page's own text, it is enough that two distinct pages have the run.
+    """
 
     run_tokens: int = 8
-    # The share of a host's distinct pages that must have the run. They are always two or more.
+    # Amid a page's own text, the share of its host's distinct pages that must have the run.
     min_share: float = 0.4
     # The same within an element that the page itself calls its article.
     min_share_in_article: float = 0.9
@@ -57,9 +60,9 @@ def extract_main_text(
     blocks are joined by line feeds.
 
     A large host is dealt at random into shards of about ``shard_bytes`` of HTML, or of
-    ``min_shard_pages`` pages if those are larger. The thresholds are shares of pages, so every
-    shard finds the same template, and no host fills a task. Pages are parsed before they are
-    shuffled.
+    ``min_shard_pages`` pages if those are larger. So no host fills a task, and every shard has a
+    fair sample of its template. A run that is too rare to recur within a shard is left to the
+    markup. Pages are parsed before they are shuffled.
 
     A null or empty page gives an empty text. A page without a host is judged by its markup alone.
     Copies of a page count once towards a template, so they keep their text, and each row is
@@ -147,8 +150,23 @@ def _template_blocks(pages: list[Page], rules: TemplateRules, pooled: bool) -> l
     strictly = in_article & covered(rules.min_pages_in_article, rules.min_share_in_article)
     # Articles that are mostly the same are near copies of each other, and no template.
     strictly &= 2 * words[strictly].sum() < words[in_article].sum()
-    template = np.where(in_article, strictly, covered(2, rules.min_share))
-    return np.split(template, np.cumsum(sizes)[:-1])
+    ends, repeated = np.cumsum(sizes)[:-1], covered(2, 0)
+    amid_own_text = np.concatenate([*map(_amid_own_text, pages, np.split(repeated, ends))])
+    # On a small host, two pages can be a large share by chance.
+    widely = covered(3 if distinct > 2 else 2, rules.min_share)
+    loosely = np.where(amid_own_text, widely, repeated)
+    return np.split(np.where(in_article, strictly, loosely), ends)
+
+
+def _amid_own_text(page: Page, repeated: np.ndarray) -> np.ndarray:
+    """Which blocks are siblings of a unique one, or lie among the siblings with the most text."""
+    families, free = np.array(page.families, int), ~np.array(page.furniture, bool)
+    amid = np.isin(families, families[free & ~repeated])
+    if free.any():
+        weights = np.bincount(families, free * [len(text) for text in page.texts])
+        members = np.flatnonzero(families == weights.argmax())
+        amid[members[0] : members[-1] + 1] = True
+    return amid & free
 
 
 def _unmarked_blocks(page: Page) -> tuple[str, ...]:
@@ -159,6 +177,7 @@ def _unique_text(page: Page, template: np.ndarray) -> str:
     """What is left of a page, within the least scope that holds two fifths of it."""
     kept = ~template & ~np.array(page.furniture, bool)
     before = offsets_of(kept * [len(text) for text in page.texts])
-    ample = (scope for scope in page.scopes if 5 * np.ptp(before[scope]) >= 2 * before[-1])
+    enough = 0.4 * before[-1]
+    ample = ((first, end) for first, end in page.scopes if before[end] - before[first] >= enough)
     first, end = next(ample, (0, len(kept)))
     return "\n".join(compress(page.texts[first:end], kept[first:end]))

@@ -82,6 +82,19 @@ def test_a_template_without_telling_markup_is_found_by_repetition(spark, options
     assert extract(spark, rows, **options) == expected
 
 
+def test_away_from_the_article_two_pages_are_enough_to_make_a_template(spark):
+    random = Random(7)
+    adverts = [prose(random, 12) for _ in range(15)]
+    articles = [[prose(random, 30), prose(random, 30)] for _ in range(29)]
+    articles.append(articles[0])
+    layout = "<div><div><p>{}</div></div><div><p>{}<p>{}</div>"
+    rows = [
+        (at, "http://a.test/", layout.format(adverts[at // 2], *blocks))
+        for at, blocks in enumerate(articles)
+    ]
+    assert extract(spark, rows) == {at: "\n".join(blocks) for at, blocks in enumerate(articles)}
+
+
 def test_a_marked_article_loses_only_what_nearly_all_pages_have(spark):
     random = Random(4)
     notice, common = prose(random, 12), prose(random, 40)
