@@ -68,8 +68,19 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return _strings(packed, np.append(0, ends + 1)), np.flatnonzero(closes).searchsorted(offsets)
 
 
-def safe_segments(texts: pa.Array, batch_bytes: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """Cut texts before each space that follows a visible character, which no token spans.
+def word_starts(data: np.ndarray) -> np.ndarray:
+    """The positions, in UTF-8 bytes, of the spaces that surely follow a visible character."""
+    spaces = np.flatnonzero(data[3:] == _SPACE) + 3
+    # In UTF-8, all further white space and the word marker U+2581 begin with C2, E1, E2 or E3.
+    third_last = data[spaces - 3]
+    doubtful = (data[spaces - 2] == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
+    return spaces[(data[spaces - 1] > _SPACE) & ~doubtful]
+
+
+def safe_segments(
+    texts: pa.Array, batch_bytes: int, find_cuts: Callable[[np.ndarray], np.ndarray] = word_starts
+) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """Cut texts into segments at the positions of ``find_cuts``, which no token may span.
 
     Yields about ``batch_bytes`` of segments at a time, with the row that each belongs to, so a long
     text is spread over several batches. A row's segments add up to its text.
@@ -79,7 +90,7 @@ def safe_segments(texts: pa.Array, batch_bytes: int) -> Iterator[tuple[pa.Array,
     while start < len(data):
         window = data[start : start + reach]
         cut = np.zeros(len(window) + 1, bool)
-        cut[_safe_spaces(window)] = True
+        cut[find_cuts(window)] = True
         cut[offsets[(offsets >= start) & (offsets <= start + len(window))] - start] = True
         cut[0] = True
         cuts = np.flatnonzero(cut)
@@ -109,11 +120,10 @@ class Memo:
     The strings seen first are remembered, and the frequent ones are soon among them.
     """
 
-    _STRINGS_PER_CALL = 16_384
-
-    def __init__(self, compute: ArrayFunction, limit_bytes: int = 24 << 20):
+    def __init__(self, compute: ArrayFunction, limit_bytes: int = 24 << 20, per_call: int = 16_384):
         self._compute = compute
         self._limit_bytes = limit_bytes
+        self._per_call = per_call
         self._known = pa.array([], pa.large_string())
         self._results: list[pa.Array] = []
 
@@ -123,8 +133,8 @@ class Memo:
         known = len(self._known)
         coded = pa.concat_arrays([self._known, strings.cast(self._known.type)]).dictionary_encode()
         computed = [
-            self._compute(coded.dictionary[first : first + self._STRINGS_PER_CALL])
-            for first in range(known, len(coded.dictionary), self._STRINGS_PER_CALL)
+            self._compute(coded.dictionary[first : first + self._per_call])
+            for first in range(known, len(coded.dictionary), self._per_call)
         ]
         results = pa.concat_arrays(self._results + computed)
         if coded.dictionary.nbytes + results.nbytes <= self._limit_bytes:
@@ -132,14 +142,6 @@ class Memo:
         return results.take(coded.indices[known:])
 
 
-def _safe_spaces(data: np.ndarray) -> np.ndarray:
-    spaces = np.flatnonzero(data[3:] == _SPACE) + 3
-    # In UTF-8, all further white space and the word marker U+2581 begin with C2, E1, E2 or E3.
-    third_last = data[spaces - 3]
-    doubtful = (data[spaces - 2] == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
-    return spaces[(data[spaces - 1] > _SPACE) & ~doubtful]
-
-
 def _surround(texts: pa.Array, before: str, after: str) -> pa.Array:
     before, after, between = (pa.scalar(part, texts.type) for part in (before, after, ""))
     return pc.binary_join_element_wise(before, texts, after, between)

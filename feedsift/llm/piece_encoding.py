@@ -33,8 +33,8 @@ def encode_pieces(
     the text has the word marker U+2581, which comes back as a space.
 
     Null and empty texts have no tokens, repeated rows are each encoded, and an empty table stays
-    empty. Nothing is shuffled. Every path through a text passes the start of each word, so texts of
-    any length are solved word by word, and a word that recurs in a task only once.
+    empty. Nothing is shuffled. Texts of any length are solved in segments, between the points that
+    every path must pass, and a segment that recurs in a task only once.
     """
     model = read_piece_model(model_file)
     transducer, decoder = compile_model(model), _Decoder(model)
@@ -102,13 +102,13 @@ class _Encoder:
         self._transducer = transducer
         self._decoder = decoder
         self._batch_bytes = batch_bytes
-        self._segment_ids = Memo(self._solve)
+        self._segment_ids = Memo(self._solve, limit_bytes=48 << 20, per_call=1 << 18)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         texts = texts.fill_null("")
         marked = with_leading_space(texts) if self._decoder.marks_start else texts
         counts, parts = np.zeros(len(texts), np.int32), [pa.array([], pa.int32())]
-        for segments, rows in safe_segments(marked, self._batch_bytes):
+        for segments, rows in safe_segments(marked, self._batch_bytes, self._transducer.junctions):
             paths = self._segment_ids(segments)
             np.add.at(counts, rows, paths.value_lengths().to_numpy())
             parts.append(paths.flatten())
@@ -117,8 +117,13 @@ class _Encoder:
         return pa.StructArray.from_arrays([ids, lossless], ["token_ids", "lossless"])
 
     def _solve(self, segments: pa.Array) -> pa.Array:
-        paths = map(self._transducer.shortest_path, segments.to_pylist())
-        return pa.array(list(paths), pa.list_(pa.int32()))
+        order = pc.sort_indices(segments)
+        ids, offsets = [], [0]
+        for path in self._transducer.shortest_paths(segments.take(order).to_pylist()):
+            ids += path
+            offsets.append(len(ids))
+        paths = pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))
+        return paths.take(pc.sort_indices(order))
 
 
 def _spelling(entry: ModelProto.SentencePiece, model: ModelProto) -> bytes:

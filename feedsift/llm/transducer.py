@@ -17,8 +17,11 @@ one, and infinity if not. These weights are worked out when an arc is first need
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import pairwise, product
 
+import numpy as np
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from feedsift.llm.vocabularies import WORD_MARKER, text_pieces
@@ -26,7 +29,10 @@ from feedsift.llm.vocabularies import WORD_MARKER, text_pieces
 # What the start of a text and the byte fallback leave as the last piece. Any piece may follow it.
 _NO_PIECE = -1
 _REMEMBERED_WEIGHTS = 1 << 19
+_SHARED_CHARACTERS = 32
 
+# A state of the composition: that of the trie, the distance, the last piece and the ids so far.
+_Position = tuple[int, float, int, tuple | None]
 # A stage in building a piece by merges: the rank of the next merge, and the first and last symbol.
 _Stage = tuple[float, int, int]
 
@@ -44,37 +50,60 @@ class Transducer:
     # For BPE: the stages of each piece, and the rank at which each pair of pieces merges.
     stages: dict[int, list[_Stage]]
     merge_ranks: dict[tuple[int, int], float]
+    # For each pair of bytes, whether a character ends between them and no piece reads across.
+    separable: np.ndarray
     _weights: dict[int, float] = field(default_factory=dict)
 
-    def shortest_path(self, text: str) -> list[int]:
-        """The ids written along the shortest path through the composition with ``text``.
+    def junctions(self, data: np.ndarray) -> np.ndarray:
+        """The positions in some UTF-8 bytes at which every path is back at the root."""
+        return np.flatnonzero(self.separable.take(data[:-1].astype(np.uint16) << 8 | data[1:])) + 1
 
-        The composition has no cycle, so one pass from left to right builds and relaxes its arcs. Of
-        a position's states one is enough: under BPE only one is reachable at a finite distance, and
-        a unigram model's weights do not depend on the last piece.
+    def shortest_paths(self, texts: Iterable[str]) -> Iterator[list[int]]:
+        """For each text, the ids written along the shortest path through its composition.
+
+        The composition has no cycle, so one pass from left to right builds and relaxes its arcs.
+        What has been built for a prefix serves the next text too, so sorted texts are the fastest.
+        """
+        columns, previous = [[(0, 0.0, _NO_PIECE, None)]], ""
+        for text in texts:
+            shared = len(columns) - 1
+            while not text.startswith(previous[:shared]):
+                shared -= 1
+            del columns[shared + 1 :]
+            column, previous = columns[-1], text
+            for character in text[shared:]:
+                column = self._advance(column, character)
+                if len(columns) <= _SHARED_CHARACTERS:
+                    columns.append(column)
+            ids, path = [], column[-1][-1]
+            while path:
+                path, piece = path
+                ids.append(piece)
+            yield ids[::-1]
+
+    def _advance(self, column: list[_Position], character: str) -> list[_Position]:
+        """The states of the composition after one more character. The last is back at the root.
+
+        One such is enough: under BPE only one is reachable at a finite distance, and the weights of
+        a unigram model do not depend on the last piece.
         """
         arcs, outputs, weights, pieces = self.arcs, self.outputs, self._weights, len(self.costs)
-        size = len(text)
-        distances = [0.0] + [math.inf] * size
-        origins, written = [0] * (size + 1), [_NO_PIECE] * (size + 1)
-        for start in range(size):
-            distance, last, state, end = distances[start], written[start], 0, start
-            while end < size and (state := arcs[state].get(text[end])):
-                end += 1
+        reached, best, shortest = [], None, math.inf
+        for state, distance, last, path in column:
+            if state := arcs[state].get(character):
+                reached.append((state, distance, last, path))
                 if (piece := outputs[state]) != _NO_PIECE:
-                    weight = weights.get(last * pieces + piece) or self._weigh(last, piece)
-                    if distance + weight < distances[end]:
-                        distances[end], origins[end], written[end] = distance + weight, start, piece
-            if distances[start + 1] == math.inf:
-                distances[start + 1], origins[start + 1] = distance, start
-        ids, end = [], size
-        while end:
-            if written[end] == _NO_PIECE:
-                ids.extend(self.byte_ids[byte] for byte in reversed(text[end - 1].encode()))
-            else:
-                ids.append(written[end])
-            end = origins[end]
-        return ids[::-1]
+                    distance += weights.get(last * pieces + piece) or self._weigh(last, piece)
+                    if distance < shortest:
+                        best, shortest = (0, distance, piece, (path, piece)), distance
+        reached.append(best or self._fall_back(column[-1], character))
+        return reached
+
+    def _fall_back(self, root: _Position, character: str) -> _Position:
+        _, distance, _, path = root
+        for byte in character.encode():
+            path = path, self.byte_ids[byte]
+        return 0, distance, _NO_PIECE, path
 
     def _weigh(self, last: int, piece: int) -> float:
         allowed = not self.stages or last == _NO_PIECE or self._stay_apart(last, piece)
@@ -125,7 +154,7 @@ def compile_model(model: ModelProto) -> Transducer:
             leaving[" "] = leaving[WORD_MARKER]
     ids = {entry.piece: at for at, entry in enumerate(model.pieces) if entry.type == entry.BYTE}
     byte_ids = [ids[f"<0x{byte:02X}>"] for byte in range(256)]
-    return Transducer(arcs, outputs, byte_ids, costs, stages, merge_ranks)
+    return Transducer(arcs, outputs, byte_ids, costs, stages, merge_ranks, _separable_bytes(model))
 
 
 def build_trie(pieces: dict[str, int]) -> tuple[list[dict[str, int]], list[int]]:
@@ -143,6 +172,16 @@ def build_trie(pieces: dict[str, int]) -> tuple[list[dict[str, int]], list[int]]
     return arcs, outputs
 
 
+def _separable_bytes(model: ModelProto) -> np.ndarray:
+    separable = np.ones((256, 256), bool)
+    separable[:, 0x80:0xC0] = False
+    spellings = {WORD_MARKER: f"{WORD_MARKER} "}
+    for pair in {pair for piece in text_pieces(model) for pair in pairwise(piece)}:
+        for first, second in product(*(spellings.get(each, each) for each in pair)):
+            separable[first.encode()[-1], second.encode()[0]] = False
+    return separable
+
+
 def _merge_stages(piece: str, pieces: dict[str, int], ranks: list[float]) -> list[_Stage]:
     """How merges build a piece from its characters. Empty if they never arrive at it."""
     symbols, stages = list(piece), []
@@ -170,9 +209,6 @@ def _require_supported(model: ModelProto) -> None:
         "has user-defined or unused pieces": any(
             entry.type in (entry.USER_DEFINED, entry.UNUSED) for entry in model.pieces
         ),
-        "has pieces that span words": any(
-            WORD_MARKER in piece.lstrip(WORD_MARKER) for piece in pieces
-        ),
         "has characters only within longer pieces": not set("".join(pieces)) <= pieces.keys(),
     }
     if reasons := [reason for reason, applies in missing.items() if applies]:

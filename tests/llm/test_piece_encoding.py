@@ -56,19 +56,21 @@ def test_ids_that_no_text_gives_are_decoded_too(spark, model_file, library):
 
 
 def test_an_empty_table_stays_empty(spark, model_file):
-    assert decode_pieces(encode_pieces(documents(spark, []), model_file), model_file).collect() == []
+    encoded = encode_pieces(documents(spark, []), model_file)
+    assert decode_pieces(encoded, model_file).collect() == []
 
 
 @settings(deadline=None, max_examples=300)
 @given(text=st.text(min_size=1) | st.text(" aeinrst-=.\n", min_size=1, max_size=60))
 def test_the_shortest_path_is_the_result_of_the_merges(transducer, library, text):
-    assert transducer.shortest_path(f" {text}") == library.encode(text)
+    texts = [text, text * 3, f"{text * 3}e", text[: len(text) // 2 + 1], text]
+    assert list(transducer.shortest_paths(f" {each}" for each in texts)) == library.encode(texts)
 
 
 def test_any_pieces_side_by_side_are_merged_as_the_library_does(model_file, transducer, library):
     pieces, random = list(text_pieces(read_piece_model(model_file))), Random(1)
-    for text in ("".join(random.choices(pieces, k=3)) for _ in range(20_000)):
-        assert transducer.shortest_path(f" {text}") == library.encode(text)
+    texts = sorted("".join(random.choices(pieces, k=3)) for _ in range(20_000))
+    assert list(transducer.shortest_paths(f" {text}" for text in texts)) == library.encode(texts)
 
 
 def test_a_unigram_model_takes_the_most_probable_path(model_file, small_data):
@@ -83,8 +85,9 @@ def test_a_unigram_model_takes_the_most_probable_path(model_file, small_data):
     def score(ids: list[int]) -> float:
         return sum(model.pieces[at].score for at in ids)
 
-    for word in {word for doc in stored(small_data, "documents")[:40] for word in doc["text"].split()}:
-        path = transducer.shortest_path(f" {word}𝔘")
+    docs = stored(small_data, "documents")[:40]
+    for word in {word for doc in docs for word in doc["text"].split()}:
+        (path,) = transducer.shortest_paths([f" {word}𝔘"])
         assert library.decode(path) == f"{word}𝔘"
         assert score(path) == pytest.approx(score(library.encode(f"{word}𝔘")))
 
