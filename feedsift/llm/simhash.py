@@ -59,9 +59,12 @@ def near_duplicate_groups(
     are ignored, and an empty table gives no rows.
     """
     members = _with_groups(docs.select(key, simhash.fingerprint(text)), simhash)
-    least = members.groupBy("group").agg(F.min("member").alias("component_id"))
-    return lookup(members, least, "group").select(
-        F.col("member").alias(key), F.col("node").alias("fingerprint"), "component_id"
+    least, size = F.min("member").alias("least"), F.count("*").alias("size")
+    groups = members.groupBy("group").agg(least, size)
+    return lookup(members, groups.where("size > 1").drop("size"), "group", "left").select(
+        F.col("member").alias(key),
+        F.col("node").alias("fingerprint"),
+        F.coalesce("least", "member").alias("component_id"),
     )
 
 
@@ -98,22 +101,28 @@ def link_fingerprints(nodes: DataFrame, simhash: SimHash) -> DataFrame:
     masks = np.array(covering_masks(simhash.max_distance), np.uint64).view(np.int64).tolist()
     buckets = [F.xxhash64(F.lit(mask), F.col("node").bitwiseAND(F.lit(mask))) for mask in masks]
     entries = nodes.select("node", F.explode(F.array(*buckets)).alias("bucket"))
-    shared = entries.groupBy("bucket").count().where("count > 1")
-    shared = materialize(
-        shared.select("bucket", F.ceil(F.col("count") / simhash.tile_rows).alias("tiles"))
+    crowded = entries.groupBy("bucket").count().where(F.col("count") > simhash.tile_rows)
+    crowded = materialize(
+        crowded.select("bucket", F.ceil(F.col("count") / simhash.tile_rows).alias("tiles"))
     )
-    # A large bucket is cut into tiles, and every two of its tiles meet in one cell.
-    own, other = F.pmod(F.xxhash64("node"), "tiles"), F.col("other")
+    # A crowded bucket is cut into tiles, and every two of its tiles meet in one cell.
+    tiles = F.coalesce("tiles", F.lit(1))
+    own, other = F.pmod(F.xxhash64("node"), tiles), F.col("other")
     cells = (
-        lookup(entries, shared, "bucket")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .where((own != other) | (F.col("tiles") == 1))
-        .groupBy("bucket", F.least(own, other), F.greatest(own, other))
+        lookup(entries, crowded, "bucket", "left")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
+        .where((own != other) | (tiles == 1))
+        .select(F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)), "node")
+        .toDF("cell", "node")
+        # Nearly all cells have one member, so gathering them before the shuffle would save nothing.
+        .repartition("cell")
+        .groupBy("cell")
         .agg(F.collect_list("node").alias("nodes"))
         .select("nodes")
+        .where(F.size("nodes") > 1)
     )
     groups = merge_stars(cells.mapInArrow(partial(_link_cells, simhash.max_distance), STARS))
-    discard(shared)
+    discard(crowded)
     return groups
 
 
