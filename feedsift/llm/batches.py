@@ -1,6 +1,6 @@
 """Work on Arrow batches of text inside a task, with memory that follows bytes and not rows."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +46,23 @@ def balanced_slices(sizes: pa.Array, budget: int) -> Iterator[slice]:
         first = end
 
 
+def rebatch(batches: Iterable[pa.RecordBatch], text: str, budget: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``budget`` bytes of text, however they were cut before."""
+    held, held_bytes = [], 0
+    for batch in batches:
+        sizes = pc.binary_length(batch[text]).fill_null(0)
+        # Taken in eighths, rows fill a batch to at least seven of them.
+        for rows in balanced_slices(sizes, budget // 8):
+            size = pc.sum(sizes[rows]).as_py() + rows.stop - rows.start
+            if held and held_bytes + size > budget:
+                yield pa.concat_batches(held)
+                held, held_bytes = [], 0
+            held.append(batch[rows])
+            held_bytes += size
+    if held:
+        yield pa.concat_batches(held)
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -18,14 +18,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from feedsift.llm.batches import balanced_slices, offsets_of, owners_of, split_words
+from feedsift.llm.batches import offsets_of, owners_of, rebatch, split_words
 from feedsift.llm.expressions import let, words
 from feedsift.llm.hashing import scramble
 from feedsift.scratch import discard, materialize, materialize_and_measure
@@ -135,11 +134,7 @@ def _first_level(
     rows: DataFrame, length: int, buckets: int, chunk_bytes: int, last: bool
 ) -> DataFrame:
     def cut_into_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = (
-            batch[part]
-            for batch in batches
-            for part in balanced_slices(pc.binary_length(batch["text"]), chunk_bytes)
-        )
+        chunks = rebatch(batches, "text", chunk_bytes)
         for chunk, members in enumerate(chunks, TaskContext.get().partitionId() << 32):
             documents, windows = _single_words(members)
             routes = windows.names
