@@ -19,9 +19,12 @@ from feedsift.llm.html_blocks import Page, parse_page
 from feedsift.llm.rows import repeat_rows
 from feedsift.llm.suffix_array import texts_sharing
 from feedsift.operators.joins import lookup
+from feedsift.scratch import discard, materialize, materialize_and_measure
+from feedsift.session import shuffle_width
 
 # Even an empty page takes up this much of a shard.
 _BYTES_PER_ROW = 256
+_HTML_BYTES_PER_TASK = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -72,7 +75,12 @@ def extract_main_text(
     rows = rows.withColumn("host", or_empty(host("url")))
     size = F.sum(F.octet_length(or_empty("html")) + _BYTES_PER_ROW)
     shards = F.least(F.ceil(size / shard_bytes), F.floor(F.count("*") / min_shard_pages))
-    large_hosts = rows.groupBy("host").agg(shards.alias("shards")).where("shards > 1")
+    hosts, total_bytes = materialize_and_measure(
+        rows.groupBy("host").agg(shards.alias("shards"), size.alias("size")),
+        F.zeroifnull(F.sum("size")),
+    )
+    large_hosts = materialize(hosts.where("shards > 1").drop("size"))
+    discard(hosts)
     shard = F.pmod(F.xxhash64("key", "url", "html"), F.coalesce("shards", F.lit(1)))
     packed = text_function(lambda: _parse_and_pack, "binary")("html")
     # Rows that are equal throughout would hash to one shard, so they travel as one.
@@ -97,7 +105,9 @@ def extract_main_text(
 
     schema = StructType(parsed.select("key", "url", "copies").schema.fields)
     schema.add("text", "string").add("n_template_chars", "long")
-    extracted = parsed.groupBy("host", "shard").applyInArrow(extract, schema)
+    tasks = max(shuffle_width(pages.sparkSession), total_bytes // _HTML_BYTES_PER_TASK)
+    by_shard = parsed.repartition(tasks, "host", "shard").groupBy("host", "shard")
+    extracted = by_shard.applyInArrow(extract, schema)
     return repeat_rows(extracted, "copies").toDF(key, url, "text", "n_template_chars")
 
 
