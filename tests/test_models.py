@@ -105,8 +105,8 @@ def test_the_tweets_that_only_the_model_catches_are_mostly_those_of_job_seekers(
     judged = {tweet_id for tweet_id in general if votes[tweet_id]}
     seekers = {tweet_id for tweet_id in judged if votes[tweet_id] > 0}
     caught = judged & {row[0] for row in tuples(plans.missed_job_seekers(spark, large_data))}
-    assert len(caught & seekers) >= 0.6 * len(caught)
-    assert len(caught & seekers) >= 0.5 * len(seekers) >= 50
+    assert len(caught & seekers) >= 0.8 * len(caught)
+    assert len(caught & seekers) >= 0.65 * len(seekers) >= 50
 
 
 def test_a_fit_that_does_not_settle_is_reported(spark, small_data, tmp_path, caplog):
