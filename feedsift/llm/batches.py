@@ -1,17 +1,22 @@
 """Work on Arrow batches of text inside a task, with memory that follows bytes and not rows."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from feedsift.session import session_settings
+
 BATCH_BYTES = 4 << 20
 
 ArrayFunction = Callable[[pa.Array], pa.Array]
 
+_LENGTH_CLASSES = 16
 _SPACE = 0x20
 _IS_BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
@@ -22,7 +27,8 @@ def text_function(
     """Make a column function of a function over arrays of texts.
 
     ``start`` builds that function, once in each task that has rows. It is then given about
-    ``batch_bytes`` of text at a time. Invalid UTF-8 reaches it as U+FFFD.
+    ``batch_bytes`` of text at a time, and its memory is released when the task ends. Invalid UTF-8
+    reaches it as U+FFFD.
     """
 
     @F.arrow_udf(returns)
@@ -32,10 +38,35 @@ def text_function(
             work = work or start()
             for rows in balanced_slices(pc.binary_length(batch), batch_bytes):
                 yield work(batch[rows])
+                release_freed_memory()
+        if work is not None:
+            # An object and the memos of its own methods form a cycle.
+            del work
+            gc.collect()
+            release_freed_memory()
 
     return lambda text: over_texts(F.make_valid_utf8(text))
 
 
+def bounded_transfers(spark: SparkSession) -> AbstractContextManager[None]:
+    """In the jobs of this block, Spark sends rows to Python by their bytes and not their number.
+
+    By default it sends 10,000 texts at once, and both sides hold several copies of them outside
+    the heap. A transfer ends only after it has passed the bound, so that is half a batch.
+    """
+    bound = {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES // 2)}
+    return session_settings(spark, bound)
+
+
+def release_freed_memory() -> None:
+    """Hand the pages of freed Arrow arrays back to the system.
+
+    Arrow would keep them for itself, where NumPy and Python cannot use them. Spark reuses its
+    workers, so they would count against the executor's memory in all later stages too.
+    """
+    pa.default_memory_pool().release_unused()
+
+
 def balanced_slices(sizes: pa.Array, budget: int) -> Iterator[slice]:
     """Runs of rows whose sizes sum to at most ``budget``. A larger row is a run by itself."""
     before = offsets_of(sizes.fill_null(0).to_numpy())
@@ -148,15 +179,32 @@ class Memo:
         if not len(strings):
             return self._compute(strings)
         known = len(self._known)
-        coded = pa.concat_arrays([self._known, strings.cast(self._known.type)]).dictionary_encode()
+        distinct, codes = _code(pa.concat_arrays([self._known, strings.cast(self._known.type)]))
+        release_freed_memory()
         computed = [
-            self._compute(coded.dictionary[first : first + self._per_call])
-            for first in range(known, len(coded.dictionary), self._per_call)
+            self._compute(distinct[first : first + self._per_call])
+            for first in range(known, len(distinct), self._per_call)
         ]
         results = pa.concat_arrays(self._results + computed)
-        if coded.dictionary.nbytes + results.nbytes <= self._limit_bytes:
-            self._known, self._results = coded.dictionary, [results]
-        return results.take(coded.indices[known:])
+        if distinct.nbytes + results.nbytes <= self._limit_bytes:
+            self._known, self._results = distinct, [results]
+        return results.take(codes[known:])
+
+
+def _code(strings: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct strings in the order of their first occurrence, and each string's number there.
+
+    Arrow's hash table takes up to 128 bytes for each distinct string. Equal strings are equally
+    long, so one small table for each class of lengths in turn does the work of a large one.
+    """
+    classes = (pc.binary_length(strings).to_numpy() % _LENGTH_CLASSES).astype(np.uint8)
+    firsts, is_first = np.empty(len(strings), np.int32), np.zeros(len(strings), bool)
+    for length_class in range(_LENGTH_CLASSES):
+        members = np.flatnonzero(classes == length_class)
+        codes = strings.take(members).dictionary_encode().indices.to_numpy()
+        openers = members[np.diff(np.maximum.accumulate(codes), prepend=-1) > 0]
+        firsts[members], is_first[openers] = openers[codes], True
+    return strings.filter(is_first), is_first.cumsum(dtype=np.int32)[firsts] - 1
 
 
 def _surround(texts: pa.Array, before: str, after: str) -> pa.Array:
