@@ -2,6 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the
 last return the columns that they were given, extra ones included, and an empty table stays empty.
+All stages share the same executors, so those that pass texts to Python do that work at once, with
+bounded transfers, instead of leaving it to whoever reads their result.
 """
 
 from collections.abc import Callable
@@ -10,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsift.llm import plans
+from feedsift.llm.batches import bounded_transfers
 from feedsift.llm.language_id import keep_identified
 from feedsift.llm.mixing import mix_sources
 from feedsift.llm.piece_encoding import encode_pieces
@@ -18,7 +21,7 @@ from feedsift.llm.secret_scan import redact_secrets
 from feedsift.llm.simhash import drop_near_duplicates
 from feedsift.llm.tables import read_corpus_table
 from feedsift.llm.vocabularies import PIECE_BPE, tokenizer_path
-from feedsift.scratch import discard, materialize_only
+from feedsift.scratch import discard, materialize, materialize_only
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,7 +30,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Texts that are null or have no letter go. A null ``lang`` is no reason to go, but a corpus
     without any label has no language to keep. Repeated rows share their fate.
     """
-    return keep_identified(docs, plans.fit_languages(docs))
+    with bounded_transfers(spark):
+        return materialize(keep_identified(docs, plans.fit_languages(docs)))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +39,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null ids come last. Repeated rows are one group, and so are all texts without a word.
     """
-    return drop_near_duplicates(docs, plans.SIMHASH)
+    with bounded_transfers(spark):
+        return drop_near_duplicates(docs, plans.SIMHASH)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +67,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts have no tokens, and repeated rows stay.
     """
-    return encode_pieces(docs, tokenizer_path(PIECE_BPE)).drop("text")
+    with bounded_transfers(spark):
+        return materialize(encode_pieces(docs, tokenizer_path(PIECE_BPE)).drop("text"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
