@@ -1,19 +1,22 @@
 """Match texts against a whole table of literal phrases."""
 
+import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StructType
 
-# Rule tables up to this size are sent to every task. Larger ones are joined.
+# Rule tables up to this size are sent to every task. Larger ones are dealt out in chunks.
 BROADCAST_LIMIT_BYTES = 4 << 20
 
-# A phrase is joined on its beginning, cut to the longest of these lengths that it reaches.
-_ANCHOR_LENGTHS = (1, 2, 4, 8, 16)
+# About this much of a large rule table meets about this much text at a time.
+CHUNK_BYTES = 4 << 20
+BLOCK_BYTES = 16 << 20
 
 
 def active_rules(rules: DataFrame) -> DataFrame:
@@ -34,68 +37,82 @@ def with_matching_rules(
     The array has no order. It is empty, never null, when no rule matches.
     """
     phrases = rules.where(F.col("phrase") != "").select("phrase", F.struct(*columns).alias("rule"))
-    size, longest, anchor_lengths = phrases.agg(
-        F.sum(F.octet_length("phrase") + F.octet_length(F.to_json("rule"))),
-        F.max(F.length("phrase")),
-        F.collect_set(_anchor_length()),
-    ).first()
+    rule_bytes = F.octet_length("phrase") + F.octet_length(F.to_json("rule"))
+    size = phrases.agg(F.sum(rule_bytes)).first()[0]
     no_rules = F.array().cast(ArrayType(phrases.schema["rule"].dataType))
     if size is None:
         return rows.withColumn("rules", no_rules)
     if size <= broadcast_limit:
         return rows.withColumn("rules", _scan_for_phrases(phrases, text))
-    hits = _join_phrases(rows.select(text).distinct(), phrases, text, longest, anchor_lengths)
+    texts = rows.select(F.col(text).alias("text")).where(F.col("text") != "")
+    hits = _scan_in_chunks(texts, phrases, math.ceil(size / CHUNK_BYTES)).toDF(text, "rules")
     # Shuffling the hits afresh lets adaptive execution split a text that is very frequent.
     matched = rows.join(hits.hint("rebalance"), text, "left")
     return matched.select(*rows.columns, F.coalesce("rules", no_rules).alias("rules"))
 
 
 def _scan_for_phrases(phrases: DataFrame, text: str) -> Column:
-    """Find all phrases in one pass over each text, whatever their number (Aho-Corasick)."""
     table = phrases.distinct().toArrow()
-    rules = table["rule"].combine_chunks()
-    positions = defaultdict(list)
-    for position, phrase in enumerate(table["phrase"].to_pylist()):
-        positions[phrase].append(position)
 
     @F.arrow_udf(ArrayType(phrases.schema["rule"].dataType))
     def matching_rules(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        automaton = ahocorasick.Automaton()
-        for phrase, rule_positions in positions.items():
-            automaton.add_word(phrase, rule_positions)
-        automaton.make_automaton()
-        for texts in batches:
-            found = []
-            offsets = [0]
-            for each in texts.to_pylist():
-                found.extend({hit for _, hits in automaton.iter(each or "") for hit in hits})
-                offsets.append(len(found))
-            yield pa.ListArray.from_arrays(offsets, rules.take(pa.array(found, pa.int32())))
+        yield from map(_matcher(table), batches)
 
     return matching_rules(text)
 
 
-def _join_phrases(
-    texts: DataFrame, phrases: DataFrame, text: str, longest: int, anchor_lengths: list[int]
-) -> DataFrame:
-    """Join every position of every text with the phrases that begin like it, then check them."""
-    anchored = phrases.distinct().withColumn("anchor", F.left("phrase", _anchor_length()))
-    # A digest stands for the text, which is too long to be shuffled with each of its positions.
-    texts = texts.where(F.col(text) != "").withColumn("digest", F.unhex(F.sha2(text, 256)))
+def _scan_in_chunks(texts: DataFrame, phrases: DataFrame, chunks: int) -> DataFrame:
+    """Each distinct ``text`` that matches, with its ``rules``.
+
+    Every block of texts is scanned for every chunk of phrases, so no task holds all of either.
+    """
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    blocks = math.ceil(text_bytes / BLOCK_BYTES)
+    rule = phrases.schema["rule"].dataType
+    schema = StructType().add("text", "string").add("rules", ArrayType(rule))
+    arrow_schema = to_arrow_schema(schema)
+
+    def scan(block: pa.Table, chunk: pa.Table) -> pa.Table:
+        if not block.num_rows or not chunk.num_rows:
+            return arrow_schema.empty_table()
+        return pa.table([block["text"], _matcher(chunk)(block["text"])], schema=arrow_schema)
+
+    def cells(rows: DataFrame, own: str, other: str) -> GroupedData:
+        parts = {"block": blocks, "chunk": chunks}
+        return (
+            rows.distinct()
+            .withColumn(own, F.pmod(F.hash(*rows.columns), F.lit(parts[own])))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(parts[other] - 1))))
+            .groupBy(*parts)
+        )
+
     return (
-        texts.withColumn("position", F.explode(F.sequence(F.lit(1), F.length(text))))
-        .select("digest", F.substring(text, F.col("position"), longest).alias("ahead"))
-        .withColumn("length", F.explode(F.lit(anchor_lengths)))
-        .withColumn("anchor", F.left("ahead", "length"))
-        .join(anchored, "anchor")
-        .where(F.col("ahead").startswith(F.col("phrase")))
-        .groupBy("digest")
-        .agg(F.collect_set(F.struct("phrase", "rule")).getField("rule").alias("rules"))
-        .join(texts, "digest")
-        .select(text, "rules")
+        cells(texts, "block", "chunk")
+        .cogroup(cells(phrases, "chunk", "block"))
+        .applyInArrow(scan, schema)
+        .where(F.size("rules") > 0)
+        .groupBy("text")
+        .agg(F.flatten(F.collect_list("rules")).alias("rules"))
     )
 
 
-def _anchor_length() -> Column:
-    reached = [F.when(F.length("phrase") >= length, length) for length in _ANCHOR_LENGTHS]
-    return F.greatest(*reached)
+def _matcher(phrases: pa.Table) -> Callable[[pa.Array], pa.Array]:
+    """Find all phrases in one pass over each text, whatever their number (Aho-Corasick)."""
+    rules = phrases["rule"].combine_chunks()
+    positions = defaultdict(list)
+    for position, phrase in enumerate(phrases["phrase"].to_pylist()):
+        positions[phrase].append(position)
+    automaton = ahocorasick.Automaton()
+    for phrase, rule_positions in positions.items():
+        automaton.add_word(phrase, rule_positions)
+    automaton.make_automaton()
+
+    def match(texts: pa.Array) -> pa.Array:
+        found = []
+        offsets = [0]
+        for each in texts.to_pylist():
+            found.extend({hit for _, hits in automaton.iter(each or "") for hit in hits})
+            offsets.append(len(found))
+        return pa.ListArray.from_arrays(offsets, rules.take(pa.array(found, pa.int32())))
+
+    return match

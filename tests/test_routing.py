@@ -137,3 +137,16 @@ def test_rule_matching_finds_what_substring_tests_find(spark, awkward_data, broa
     for text, hits in matched:
         expected = [rule_id for rule_id, phrase in phrases if phrase in (text or "")]
         assert sorted(hit["rule_id"] for hit in hits) == expected
+
+
+def test_a_large_rule_table_matches_across_its_chunks_and_blocks(spark, monkeypatch):
+    monkeypatch.setattr("feedsift.operators.rules.CHUNK_BYTES", 20)
+    monkeypatch.setattr("feedsift.operators.rules.BLOCK_BYTES", 8)
+    phrases = ["job", "job", "a job", "é", "o", "never", "", None]
+    rules = spark.createDataFrame([*enumerate(phrases), (0, "job")], "rule_id long, phrase string")
+    expected = {"a job, a job": [0, 1, 2, 4], "café": [3], "no": [4], "x": [], "": [], None: []}
+    texts = spark.createDataFrame([(text,) for text in expected] * 2, "tweet_txt string")
+    matched = tuples(with_matching_rules(texts, rules, ["rule_id"], broadcast_limit=0))
+    assert len(matched) == 2 * len(expected)
+    assert all(sorted(hit["rule_id"] for hit in hits) == expected[text] for text, hits in matched)
+    assert with_matching_rules(texts.limit(0), rules, ["rule_id"], broadcast_limit=0).isEmpty()
