@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from feedsift.functions.text import matches_whole
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_MAX_NESTING = 32
+
 
 def _as_scalar(value: Column, sql_type: str) -> Column:
     return F.when(F.schema_of_variant(value) == sql_type, value.try_cast(sql_type))
@@ -60,5 +63,16 @@ def integer_text_at(document: Column, payload: Column, path: str) -> Column:
 
 
 def json_text(document: Column, payload: Column) -> Column:
-    """The whole document as JSON text, with integers exact and trailing text removed."""
-    return F.coalesce(F.get_json_object(payload, "$"), F.to_json(document))
+    """The JSON object that a valid payload starts with, as written and without trailing text.
+
+    It is cut out of the payload, so that every number keeps its digits. Only a document whose
+    objects nest deeper than the pattern is written anew, with exact integers but rounded decimals.
+    """
+    found = F.regexp_extract_all(payload, F.lit(rf"\A\s*+({_object_pattern(_MAX_NESTING)})"), 1)
+    return F.coalesce(F.get(found, 0), F.get_json_object(payload, "$"), F.to_json(document))
+
+
+def _object_pattern(depth: int) -> str:
+    """Balanced braces outside strings. Nothing is given back, so time is linear in the text."""
+    nested = f"|{_object_pattern(depth - 1)}" if depth > 1 else ""
+    return rf'\{{(?:[^"{{}}]++|{_STRING}{nested})*+\}}'

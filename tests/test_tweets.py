@@ -89,6 +89,27 @@ def test_records_keep_the_whole_document(spark, request, data):
     assert canonical(records, "document") == canonical(expected, "doc")
 
 
+def test_a_document_is_kept_as_written_whatever_follows_it(spark):
+    numbers = ', "n": [1e400, -0, 0.12345678901234567890123456789012345678901234567890]}'
+    documents = [
+        payload()[:-1] + numbers,
+        payload(text='a "} { brace \\', other=[{"k": "}"}, {}]),
+        payload(text='\n"é' * 100_000, many=[{}] * 100_000),
+        json.dumps(json.loads(payload()), indent=2),
+    ]
+    cases = [(text, f" \n{text}{tail}") for text in documents for tail in ("", ' "}', payload())]
+    rows = [message(body, message_id=number) for number, (_, body) in enumerate(cases)]
+    records = tweet_records(messages(spark, *rows)).select("message_id", "document")
+    assert sorted(tuples(records)) == [(number, text) for number, (text, _) in enumerate(cases)]
+
+
+@pytest.mark.parametrize("depth", [31, 32, 200])
+def test_a_deeply_nested_document_is_whole(spark, depth):
+    document = payload()[:-1] + ', "deep": ' + '{"k": ' * depth + str(10**40) + "}" * (depth + 1)
+    (record,) = tweet_records(messages(spark, message(document + " }"))).collect()
+    assert json.loads(record.document) == json.loads(document)
+
+
 def test_half_a_surrogate_pair_does_not_lose_the_document(spark):
     (record,) = tweet_records(messages(spark, message(payload(text="cut \ud83d")))).collect()
     assert json.loads(record.document)["user"] == {"id_str": "9", "screen_name": "a"}
