@@ -16,6 +16,8 @@ BATCH_BYTES = 4 << 20
 
 ArrayFunction = Callable[[pa.Array], pa.Array]
 
+# What a memo keeps to find one string: its hash and its number.
+_INDEX_BYTES = 12
 _LENGTH_CLASSES = 16
 _SPACE = 0x20
 _IS_BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
@@ -162,10 +164,17 @@ def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def as_list(texts: pa.Array) -> list:
+    """Texts as Python values. For short ones this is several times faster than ``to_pylist``."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 class Memo:
     """Apply a costly function once to each distinct string, and keep ``limit_bytes`` of results.
 
-    The strings seen first are remembered, and the frequent ones are soon among them.
+    The strings seen first are remembered, and the frequent ones are soon among them. They are found
+    through their sorted hashes, so a call hashes only its own strings. Every find is compared with
+    the string itself: a collision costs one more computation and never gives a wrong result.
     """
 
     def __init__(self, compute: ArrayFunction, limit_bytes: int = 24 << 20, per_call: int = 16_384):
@@ -174,21 +183,49 @@ class Memo:
         self._per_call = per_call
         self._known = pa.array([], pa.large_string())
         self._results: list[pa.Array] = []
+        # The hashes of the known strings in rising order, and the number of the string behind each.
+        self._hashes = np.empty(0, np.int64)
+        self._numbers = np.empty(0, np.int32)
 
     def __call__(self, strings: pa.Array) -> pa.Array:
         if not len(strings):
             return self._compute(strings)
-        known = len(self._known)
-        distinct, codes = _code(pa.concat_arrays([self._known, strings.cast(self._known.type)]))
+        distinct, codes = _code(strings.cast(self._known.type))
+        hashes = np.concatenate([_hashes_of(some) for some in self._portions(distinct)])
+        numbers = self._find(distinct, hashes)
+        is_new = numbers < 0
+        new = distinct.filter(is_new)
+        numbers[is_new] = len(self._known) + np.arange(len(new))
         release_freed_memory()
-        computed = [
-            self._compute(distinct[first : first + self._per_call])
-            for first in range(known, len(distinct), self._per_call)
-        ]
-        results = pa.concat_arrays(self._results + computed)
-        if distinct.nbytes + results.nbytes <= self._limit_bytes:
-            self._known, self._results = distinct, [results]
-        return results.take(codes[known:])
+        results = pa.concat_arrays([*self._results, *map(self._compute, self._portions(new))])
+        held_bytes = self._known.nbytes + new.nbytes + results.nbytes + _INDEX_BYTES * len(results)
+        if held_bytes <= self._limit_bytes:
+            self._known, self._results = pa.concat_arrays([self._known, new]), [results]
+            self._index(hashes[is_new], numbers[is_new])
+        return results.take(numbers[codes])
+
+    def _portions(self, strings: pa.Array) -> Iterator[pa.Array]:
+        for first in range(0, len(strings), self._per_call):
+            yield strings[first : first + self._per_call]
+
+    def _find(self, strings: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """The number of each string among the known ones, or -1."""
+        if not len(self._known):
+            return np.full(len(strings), -1, np.int32)
+        numbers = self._numbers.take(self._hashes.searchsorted(hashes), mode="clip")
+        same = pc.equal(self._known.take(numbers), strings).to_numpy(zero_copy_only=False)
+        return np.where(same, numbers, -1)
+
+    def _index(self, hashes: np.ndarray, numbers: np.ndarray) -> None:
+        order = hashes.argsort()
+        places = self._hashes.searchsorted(hashes[order])
+        self._hashes = np.insert(self._hashes, places, hashes[order])
+        self._numbers = np.insert(self._numbers, places, numbers[order])
+
+
+def _hashes_of(strings: pa.Array) -> np.ndarray:
+    """A hash of each string. It holds only within this process."""
+    return np.fromiter(map(hash, as_list(strings.cast(pa.large_binary()))), np.int64, len(strings))
 
 
 def _code(strings: pa.Array) -> tuple[pa.Array, np.ndarray]:

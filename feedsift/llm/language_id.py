@@ -15,7 +15,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedsift.llm.batches import BATCH_BYTES, Memo, safe_segments, text_function
+from feedsift.llm.batches import BATCH_BYTES, Memo, as_list, safe_segments, text_function
 from feedsift.llm.expressions import uniform
 from feedsift.llm.lattice import Lattice, Vocabulary
 from feedsift.llm.rows import unused_name
@@ -158,13 +158,13 @@ class _Identifier:
         return pa.StructArray.from_arrays([names[best], scores], ["lang", "score"])
 
     def _score_segments(self, segments: pa.Array) -> pa.Array:
-        found = [self._find_words(segment.lower()) for segment in segments.to_pylist()]
+        found = [self._find_words(segment.lower()) for segment in as_list(segments)]
         words = pa.array(found, pa.list_(pa.string()))
         owners = words.value_parent_indices().to_numpy()
         return _as_lists(self._sum_by(owners, self._of_words(words.flatten()), len(segments)))
 
     def _score_words(self, words: pa.Array) -> pa.Array:
-        lattice = Lattice(words.to_pylist(), self._model.vocabulary)
+        lattice = Lattice(as_list(words), self._model.vocabulary)
         return _as_lists(lattice.log_likelihoods(self._model.probabilities))
 
     def _sum_by(self, owners: np.ndarray, scores: pa.Array, size: int) -> np.ndarray:

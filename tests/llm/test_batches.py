@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from feedsift.llm import batches
 from feedsift.llm.batches import BATCH_BYTES, Memo, bounded_transfers
 
 STRINGS = st.lists(st.sampled_from(["", "a", "b", "a" * 17]) | st.text("aé", max_size=20))
@@ -32,6 +33,21 @@ def test_a_memo_computes_each_string_once():
     assert computed == ["bb", "a", "c" * 17, "d", ""]
 
 
+def test_a_memo_hashes_only_the_strings_of_a_call_and_survives_collisions(monkeypatch):
+    hashed = []
+
+    def by_length(strings: pa.Array):
+        hashed.extend(strings.to_pylist())
+        return pc.binary_length(strings).to_numpy()
+
+    monkeypatch.setattr(batches, "_hashes_of", by_length)
+    memo = Memo(pc.utf8_upper)
+    calls = [["a", "b", "cc"], ["b", "dd", "a", "eee"], ["cc", "dd", "f"]]
+    for strings in calls:
+        assert memo(pa.array(strings)).to_pylist() == list(map(str.upper, strings))
+    assert hashed == sum(calls, [])
+
+
 def test_bounded_transfers_bring_python_no_more_than_a_batch(spark):
     @F.arrow_udf("long")
     def bytes_at_once(texts: pa.Array) -> pa.Array:
