@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 from feedsift.llm.batches import (
     BATCH_BYTES,
     Memo,
+    as_list,
     safe_segments,
     text_function,
     with_leading_space,
@@ -69,7 +70,7 @@ class _Counter:
     def _encode_segments(self, segments: pa.Array) -> pa.Array:
         # SentencePiece puts a space before all that it encodes. A word of its own absorbs that.
         lead = "a" if self._marks_start else ""
-        surplus, *lengths = self.lengths([lead, *(lead + part for part in segments.to_pylist())])
+        surplus, *lengths = self.lengths([lead, *(lead + part for part in as_list(segments))])
         return pa.array(np.array(lengths, np.int64) - surplus)
 
 
