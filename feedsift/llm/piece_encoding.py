@@ -12,6 +12,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto
 from feedsift.llm.batches import (
     BATCH_BYTES,
     Memo,
+    as_list,
     balanced_slices,
     offsets_of,
     safe_segments,
@@ -119,7 +120,7 @@ class _Encoder:
     def _solve(self, segments: pa.Array) -> pa.Array:
         order = pc.sort_indices(segments)
         ids, offsets = [], [0]
-        for path in self._transducer.shortest_paths(segments.take(order).to_pylist()):
+        for path in self._transducer.shortest_paths(as_list(segments.take(order))):
             ids += path
             offsets.append(len(ids))
         paths = pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))
