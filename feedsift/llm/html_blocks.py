@@ -66,8 +66,6 @@ class Page(NamedTuple):
     furniture: list[bool]
     # Whether the page says where its article is.
     marked: bool
-    # If it does not: the ranges of blocks in the elements around its headline, innermost first.
-    scopes: list[tuple[int, int]]
 
 
 @dataclass(slots=True)
@@ -95,9 +93,7 @@ def parse_page(source: str) -> Page:
         is_menu = reader.links[block] and not articles and not is_headline
         belongs = in_region[block] and not is_menu or is_headline and adopts_headline
         furniture[block] |= not belongs
-    headlines = [each for each in elements if each.tag == "h1" and not furniture[each.first]]
-    scopes = [] if articles or not headlines else _ranges_around(headlines[-1])
-    return Page(reader.texts, reader.tags, reader.families, furniture, bool(articles), scopes)
+    return Page(reader.texts, reader.tags, reader.families, furniture, bool(articles))
 
 
 class _Tally:
@@ -273,11 +269,3 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
 def _mutes(element: _Element) -> bool:
     """Whether an element is furniture within a line, whose text goes while the line stays."""
     return element.role in (_FURNITURE, _SUSPECT) and element.tag not in _BLOCK_TAGS
-
-
-def _ranges_around(element: _Element) -> list[tuple[int, int]]:
-    ranges = {}
-    while element := element.parent:
-        if element.end - element.first > 1:
-            ranges[element.first, element.end] = None
-    return list(ranges)

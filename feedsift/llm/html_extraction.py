@@ -184,10 +184,5 @@ def _unmarked_blocks(page: Page) -> tuple[str, ...]:
 
 
 def _unique_text(page: Page, template: np.ndarray) -> str:
-    """What is left of a page, within the least scope that holds two fifths of it."""
-    kept = ~template & ~np.array(page.furniture, bool)
-    before = offsets_of(kept * [len(text) for text in page.texts])
-    enough = 0.4 * before[-1]
-    ample = ((first, end) for first, end in page.scopes if before[end] - before[first] >= enough)
-    first, end = next(ample, (0, len(kept)))
-    return "\n".join(compress(page.texts[first:end], kept[first:end]))
+    """All blocks of a page that are neither template nor furniture."""
+    return "\n".join(compress(page.texts, ~template & ~np.array(page.furniture, bool)))

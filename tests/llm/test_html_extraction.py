@@ -39,7 +39,7 @@ SINGLE_PAGES = {
     "<div>A much longer text that is not in the article</div>": "Hi\nShort",
     "<div><a href=/>Home</a> <a href=/a>About</a></div><div><h1>Title</h1><section>First part of it"
     "</section><section>Second part of it</section></div><div>A reader</div>": (
-        "Title\nFirst part of it\nSecond part of it"
+        "Title\nFirst part of it\nSecond part of it\nA reader"
     ),
 }
 
@@ -106,6 +106,21 @@ def test_a_marked_article_loses_only_what_nearly_all_pages_have(spark):
     assert extract(spark, rows) == {at: "\n".join(blocks) for at, blocks in enumerate(articles)}
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main><section><h1>{}</h1><p>{}</p></section><section><p>{}</p></section></main>",
+        "<nav>Menu</nav><div><h1>{}</h1><p>{}</div><div><p>{}</div><div class=comments>Nice</div>",
+    ],
+)
+def test_an_article_split_over_sibling_containers_stays_whole(spark, layout):
+    random = Random(8)
+    parts = [(prose(random, 4), prose(random, 40), prose(random, 40)) for _ in range(3)]
+    urls = ["http://a.test/1", "http://a.test/2", None]
+    rows = [(at, url, layout.format(*parts[at])) for at, url in enumerate(urls)]
+    assert extract(spark, rows) == {at: "\n".join(each) for at, each in enumerate(parts)}
+
+
 def test_copies_and_near_copies_keep_their_text(spark):
     text, long = prose(Random(5), 50), prose(Random(6), 200_000)
     rows = [(1, "http://a.test/", f"<p>{text}")] * 3 + [(None, "http://a.test/2", f"<div>{text}")]
