@@ -1,5 +1,6 @@
 """Extract the main text of web pages by removing what the pages of one host have in common."""
 
+import hashlib
 import json
 import math
 from collections.abc import Iterator
@@ -9,22 +10,24 @@ from itertools import chain, compress
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedsift.llm.batches import offsets_of, owners_of, split_words, text_function
 from feedsift.llm.expressions import host, or_empty
+from feedsift.llm.host_runs import PARCEL, SHARD, pages_sharing, run_parcels, sum_parcels
 from feedsift.llm.html_blocks import Page, parse_page
 from feedsift.llm.rows import repeat_rows
 from feedsift.llm.suffix_array import texts_sharing
 from feedsift.operators.joins import lookup
-from feedsift.scratch import discard, materialize, materialize_and_measure
+from feedsift.scratch import materialize, materialize_and_measure, materialize_only
 from feedsift.session import shuffle_width
 
 # Even an empty page takes up this much of a shard.
 _BYTES_PER_ROW = 256
 _HTML_BYTES_PER_TASK = 8 << 20
+_OUTCOME = pa.struct([("text", pa.string()), ("n_template_chars", pa.int64())])
 
 
 @dataclass(frozen=True)
@@ -62,10 +65,10 @@ def extract_main_text(
     markup. Character references are decoded, white space in a block becomes one space, and the
     blocks are joined by line feeds.
 
-    A large host is dealt at random into shards of about ``shard_bytes`` of HTML, or of
-    ``min_shard_pages`` pages if those are larger. So no host fills a task, and every shard has a
-    fair sample of its template. A run that is too rare to recur within a shard is left to the
-    markup. Pages are parsed before they are shuffled.
+    A large host is dealt into shards of about ``shard_bytes`` of HTML, or of ``min_shard_pages``
+    pages if those are larger, so no host fills a task. The counts of all runs are then summed over
+    its shards by the runs' 64-bit hashes, so the text does not depend on how a host is dealt.
+    Pages are parsed once, before they are shuffled.
 
     A null or empty page gives an empty text. A page without a host is judged by its markup alone.
     Copies of a page count once towards a template, so they keep their text, and each row is
@@ -73,48 +76,90 @@ def extract_main_text(
     """
     rows = pages.select(key, url, html).toDF("key", "url", "html")
     rows = rows.withColumn("host", or_empty(host("url")))
-    size = F.sum(F.octet_length(or_empty("html")) + _BYTES_PER_ROW)
-    shards = F.least(F.ceil(size / shard_bytes), F.floor(F.count("*") / min_shard_pages))
-    hosts, total_bytes = materialize_and_measure(
-        rows.groupBy("host").agg(shards.alias("shards"), size.alias("size")),
-        F.zeroifnull(F.sum("size")),
-    )
-    large_hosts = materialize(hosts.where("shards > 1").drop("size"))
-    discard(hosts)
-    shard = F.pmod(F.xxhash64("key", "url", "html"), F.coalesce("shards", F.lit(1)))
-    packed = text_function(lambda: _parse_and_pack, "binary")("html")
+    judged = materialize_only(lambda: _judge_pages(rows, rules, shard_bytes, min_shard_pages))
+    # Articles that are mostly the same are near copies of each other, and no template.
+    common = F.sum("common_words")
+    near_copies = (common > 0) & (2 * common >= F.sum("article_words"))
+    hosts = judged.groupBy("host").agg(near_copies.alias("near_copies")).where("near_copies")
+    chosen = F.coalesce(F.when(F.col("near_copies"), F.col("spared")), "trimmed")
+    extracted = lookup(judged, hosts, "host", "left").withColumn("chosen", chosen)
+    extracted = extracted.select("key", "url", "copies", "chosen.*")
+    return repeat_rows(extracted, "copies").toDF(key, url, "text", "n_template_chars")
+
+
+def _judge_pages(
+    rows: DataFrame, rules: TemplateRules, shard_bytes: int, min_shard_pages: int
+) -> DataFrame:
+    """Each page ``trimmed`` of its template, and with its article ``spared`` if that differs."""
+    size = F.octet_length(or_empty("html")).cast("long") + _BYTES_PER_ROW
+    packed = text_function(lambda: _parse_and_pack, "page binary, digest binary, blank boolean")
     # Rows that are equal throughout would hash to one shard, so they travel as one.
     parsed = (
-        lookup(rows, large_hosts, "host", "left")
-        .select("host", shard.alias("shard"), "key", "url", packed.alias("page"))
+        rows.select("host", "key", "url", size.alias("size"), packed("html").alias("packed"))
+        .withColumn("article", F.xxhash64("host", "packed.digest"))
+        .select("host", "key", "url", "size", "article", "packed.blank", "packed.page")
         .withColumn("copies", F.lit(1).cast("long"))
     )
-    parsed = parsed.mapInArrow(_stack_copies, parsed.schema.toNullable())
-
-    def extract(members: pa.Table) -> pa.Table:
-        members = _stack(members)
-        found = [_unpack(page) for page in members["page"].to_pylist()]
-        repeated = _template_blocks(found, rules, pooled=bool(members["host"][0].as_py()))
-        texts = [_unique_text(page, template) for page, template in zip(found, repeated)]
-        lost = [sum(map(len, compress(page.texts, cut))) for page, cut in zip(found, repeated)]
-        return (
-            members.select(["key", "url", "copies"])
-            .append_column("text", pa.array(texts, pa.string()))
-            .append_column("n_template_chars", pa.array(lost, pa.int64()))
-        )
+    parsed, total_bytes = materialize_and_measure(
+        parsed.mapInArrow(_stack_copies, parsed.schema.toNullable()), F.zeroifnull(F.sum("size"))
+    )
+    dealt = _deal(parsed, shard_bytes, min_shard_pages)
+    tasks = max(shuffle_width(rows.sparkSession), total_bytes // _HTML_BYTES_PER_TASK)
 
-    schema = StructType(parsed.select("key", "url", "copies").schema.fields)
-    schema.add("text", "string").add("n_template_chars", "long")
-    tasks = max(shuffle_width(pages.sparkSession), total_bytes // _HTML_BYTES_PER_TASK)
-    by_shard = parsed.repartition(tasks, "host", "shard").groupBy("host", "shard")
-    extracted = by_shard.applyInArrow(extract, schema)
-    return repeat_rows(extracted, "copies").toDF(key, url, "text", "n_template_chars")
+    def grouped(members: DataFrame, *columns: str) -> GroupedData:
+        return members.repartition(tasks, *columns).groupBy(*columns)
+
+    def count_runs(members: pa.Table) -> pa.Table:
+        shard = _Shard(members)
+        return run_parcels(members, shard.tokens, shard.owners, rules.run_tokens, shard.articles)
+
+    def judge(members: pa.Table, answers: pa.Table) -> pa.Table:
+        return _judge_shard(_Shard(members), answers, rules)
+
+    split = dealt.where("shards > 1 AND host != ''")
+    parcels = grouped(split, *SHARD).applyInArrow(count_runs, PARCEL)
+    answers = materialize(grouped(parcels, "host", "bucket").applyInArrow(sum_parcels, PARCEL))
+    outcome = StructType().add("text", "string").add("n_template_chars", "long")
+    schema = StructType(parsed.select("host", "key", "url", "copies").schema.fields)
+    schema.add("trimmed", outcome).add("spared", outcome)
+    schema.add("common_words", "long").add("article_words", "long")
+    return grouped(dealt, *SHARD).cogroup(grouped(answers, *SHARD)).applyInArrow(judge, schema)
+
+
+def _deal(parsed: DataFrame, shard_bytes: int, min_shard_pages: int) -> DataFrame:
+    """Give each page its shard, and on a large host the number of ``shards`` and of ``articles``.
+
+    Pages with the same article share a shard, so that the counts of shards can be added. Where they
+    are too many for one, they get shards of their own.
+    """
+    needed = F.least(F.ceil(F.sum("size") / shard_bytes), F.floor(F.count("*") / min_shard_pages))
+    distinct = F.count_distinct(F.when(~F.col("blank"), F.col("article")))
+    hosts = parsed.groupBy("host").agg(needed.alias("shards"), distinct.alias("articles"))
+    articles = parsed.groupBy("article").agg(needed.alias("own_shards"))
+    placed = lookup(parsed, hosts.where("shards > 1"), "host", "left")
+    placed = lookup(placed, articles.where("own_shards > 1"), "article", "left")
+    own_shard = F.pmod(F.xxhash64("key", "url", "page"), "own_shards")
+    return placed.withColumns(
+        {
+            "sole_article": F.when(F.col("own_shards").isNotNull(), F.col("article")),
+            "shard": F.coalesce(own_shard, F.pmod("article", "shards"), F.lit(0)),
+        }
+    ).select(*SHARD, "shards", "articles", "key", "url", "article", "page", "copies")
 
 
 def _parse_and_pack(sources: pa.Array) -> pa.Array:
     pack = zstandard.ZstdCompressor(level=1).compress
-    pages = (parse_page(source or "") for source in sources.to_pylist())
-    return pa.array([pack(json.dumps(page, ensure_ascii=False).encode()) for page in pages])
+
+    def packed(page: Page) -> dict:
+        # Pages with the same article are one page, whatever surrounds it.
+        article = "\n".join(_unmarked_blocks(page)).encode()
+        return {
+            "page": pack(json.dumps(page, ensure_ascii=False).encode()),
+            "digest": hashlib.blake2b(article, digest_size=16).digest(),
+            "blank": not page.texts,
+        }
+
+    return pa.array([packed(parse_page(source or "")) for source in sources.to_pylist()])
 
 
 def _unpack(packed: bytes) -> Page:
@@ -131,41 +176,69 @@ def _stack(rows: pa.Table) -> pa.Table:
     return same.aggregate([("copies", "sum")]).rename_columns(rows.column_names)
 
 
-def _template_blocks(pages: list[Page], rules: TemplateRules, pooled: bool) -> list[np.ndarray]:
-    """For each page, which of its blocks are covered by runs that enough distinct pages have."""
-    sizes = [len(page.texts) for page in pages]
-    if not pooled or not any(sizes):
-        return [np.zeros(size, bool) for size in sizes]
-    # Pages with the same article are one page, whatever surrounds it.
-    articles: dict[tuple[str, ...], int] = {}
-    numbers = [articles.setdefault(_unmarked_blocks(page), len(articles)) for page in pages]
-    distinct = len({number for number, size in zip(numbers, sizes) if size})
-
-    stream = [part for page in pages for part in chain.from_iterable(zip(page.tags, page.texts))]
-    tokens, offsets = split_words(pa.array(stream, pa.large_string()))
-    page_offsets = offsets[2 * offsets_of(sizes)]
-    sharing = texts_sharing(
-        tokens.dictionary_encode().indices.to_numpy(),
-        owners_of(page_offsets),
-        rules.run_tokens,
-        np.array(numbers),
+class _Shard:
+    """The distinct rows of a shard, and their pages as one stream of tags and words."""
+
+    def __init__(self, members: pa.Table):
+        self.rows = _stack(members)
+        self.pages = [_unpack(page) for page in self.rows["page"].to_pylist()]
+        self.articles = np.unique(self.rows["article"].to_numpy(), return_inverse=True)[1]
+        self.block_offsets = offsets_of([len(page.texts) for page in self.pages])
+        blocks = chain.from_iterable(zip(page.tags, page.texts) for page in self.pages)
+        tokens, self.offsets = split_words(pa.array(chain.from_iterable(blocks), pa.large_string()))
+        self.tokens = tokens.dictionary_encode()
+        self.owners = owners_of(self.offsets[2 * self.block_offsets])
+        self.words = np.diff(self.offsets)[1::2]
+        self.in_article = np.array(
+            [page.marked and not out for page in self.pages for out in page.furniture], bool
+        )
+
+    def by_page(self, of_blocks: np.ndarray) -> list[np.ndarray]:
+        return np.split(of_blocks, self.block_offsets[1:-1])
+
+    def words_by_page(self, blocks: np.ndarray) -> pa.Array:
+        return pa.array(np.diff(offsets_of(self.words * blocks)[self.block_offsets]))
+
+
+def _judge_shard(shard: _Shard, answers: pa.Table, rules: TemplateRules) -> pa.Table:
+    def outcome(page: Page, cut: np.ndarray) -> tuple[str, int]:
+        return _unique_text(page, cut), sum(map(len, compress(page.texts, cut)))
+
+    template = _template_blocks(shard, answers, rules)
+    cuts = [*zip(shard.pages, shard.by_page(template), shard.by_page(template & ~shard.in_article))]
+    trimmed = [outcome(page, cut) for page, cut, _ in cuts]
+    spared = [outcome(page, outer) if (cut != outer).any() else None for page, cut, outer in cuts]
+    return (
+        shard.rows.select(["host", "key", "url", "copies"])
+        .append_column("trimmed", pa.array(trimmed, _OUTCOME))
+        .append_column("spared", pa.array(spared, _OUTCOME))
+        .append_column("common_words", shard.words_by_page(template & shard.in_article))
+        .append_column("article_words", shard.words_by_page(shard.in_article))
     )
-    words = np.diff(offsets)[1::2]
+
+
+def _template_blocks(shard: _Shard, answers: pa.Table, rules: TemplateRules) -> np.ndarray:
+    """Which blocks of a shard are covered by runs that enough distinct pages of its host have."""
+    if not shard.rows["host"][0].as_py() or not len(shard.words):
+        return np.zeros(len(shard.words), bool)
+    if shard.rows["shards"][0].is_valid:
+        distinct = shard.rows["articles"][0].as_py()
+        sharing = pages_sharing(answers, shard.tokens, shard.owners, rules.run_tokens)
+    else:
+        distinct = len(set(shard.articles[np.diff(shard.block_offsets) > 0]))
+        numbers = shard.tokens.indices.to_numpy()
+        sharing = texts_sharing(numbers, shard.owners, rules.run_tokens, shard.articles)
 
     def covered(min_pages: int, min_share: float) -> np.ndarray:
         enough = sharing >= max(min_pages, math.ceil(min_share * distinct))
-        return np.diff(offsets_of(enough)[offsets])[1::2] >= rules.min_coverage * words
+        return np.diff(offsets_of(enough)[shard.offsets])[1::2] >= rules.min_coverage * shard.words
 
-    in_article = np.array([page.marked and not out for page in pages for out in page.furniture])
-    strictly = in_article & covered(rules.min_pages_in_article, rules.min_share_in_article)
-    # Articles that are mostly the same are near copies of each other, and no template.
-    strictly &= 2 * words[strictly].sum() < words[in_article].sum()
-    ends, repeated = np.cumsum(sizes)[:-1], covered(2, 0)
-    amid_own_text = np.concatenate([*map(_amid_own_text, pages, np.split(repeated, ends))])
+    strictly = covered(rules.min_pages_in_article, rules.min_share_in_article)
+    repeated = covered(2, 0)
+    amid_own_text = np.concatenate([*map(_amid_own_text, shard.pages, shard.by_page(repeated))])
     # On a small host, two pages can be a large share by chance.
     widely = covered(3 if distinct > 2 else 2, rules.min_share)
-    loosely = np.where(amid_own_text, widely, repeated)
-    return np.split(np.where(in_article, strictly, loosely), ends)
+    return np.where(shard.in_article, strictly, np.where(amid_own_text, widely, repeated))
 
 
 def _amid_own_text(page: Page, repeated: np.ndarray) -> np.ndarray:

@@ -43,12 +43,39 @@ def texts_sharing(
         return np.zeros(0, np.int64)
     order, continues = suffix_array(tokens, length)
     intervals = np.cumsum(~continues) - 1
-    ends = np.concatenate([owners, np.full(length, -1)])[order + length - 1]
-    shared = (continues | np.roll(continues, -1)) & (ends == owners[order])
+    shared = (continues | np.roll(continues, -1)) & starts_run(owners, length)[order]
     starts, intervals = order[shared], intervals[shared]
     sightings = np.unique(intervals * len(originals) + originals[owners[starts]])
     distinct_texts = np.bincount(sightings // len(originals))
-    most = np.ones(len(tokens), np.int64)
+    return most_around(len(tokens), starts, distinct_texts[intervals], length)
+
+
+def distinct_runs(
+    tokens: np.ndarray, owners: np.ndarray, length: int, originals: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """One start of each distinct run, even if it occurs once, and how many distinct texts have it.
+
+    The arguments are those of :func:`texts_sharing`.
+    """
+    if not len(tokens):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    order, continues = suffix_array(tokens, length)
+    whole = starts_run(owners, length)[order]
+    starts = order[whole]
+    opens = np.diff(np.cumsum(~continues)[whole], prepend=0) != 0
+    sightings = np.sort((np.cumsum(opens) - 1) * len(originals) + originals[owners[starts]])
+    sightings = sightings[np.diff(sightings, prepend=-1) != 0]
+    return starts[opens], np.bincount(sightings // len(originals))
+
+
+def starts_run(owners: np.ndarray, length: int) -> np.ndarray:
+    """For each token, whether the ``length`` tokens from it on lie within one text."""
+    return np.append(owners, np.full(length - 1, -1))[length - 1 :] == owners
+
+
+def most_around(size: int, starts: np.ndarray, counts: np.ndarray, length: int) -> np.ndarray:
+    """For each of ``size`` tokens, the greatest count of a run that covers it, and at least 1."""
+    most = np.ones(size, np.int64)
     for offset in range(length):
-        most[starts + offset] = np.maximum(most[starts + offset], distinct_texts[intervals])
+        most[starts + offset] = np.maximum(most[starts + offset], counts)
     return most

@@ -95,6 +95,39 @@ def test_away_from_the_article_two_pages_are_enough_to_make_a_template(spark):
     assert extract(spark, rows) == {at: "\n".join(blocks) for at, blocks in enumerate(articles)}
 
 
+@pytest.mark.parametrize("min_shard_pages", [1, 5])
+def test_an_advert_on_two_pages_goes_however_their_host_is_sharded(spark, min_shard_pages):
+    random = Random(9)
+    adverts = [prose(random, 12) for _ in range(20)]
+    articles = [[prose(random, 30), prose(random, 30)] for _ in range(41)]
+    layout = "<div><div><p>{}</div></div><div><p>{}<p>{}</div>"
+    rows = [(at, "//a.test/", layout.format(adverts[at // 2], *articles[at])) for at in range(40)]
+    expected = {at: "\n".join(articles[at]) for at in range(40)}
+    # Another host has one of the adverts, but only on the copies of a single article.
+    for at in range(40, 60):
+        rows.append((at, "//b.test/", f"{layout.format(adverts[0], *articles[40])}<nav>{at}</nav>"))
+        expected[at] = "\n".join([adverts[0], *articles[40]])
+    assert extract(spark, rows, shard_bytes=1, min_shard_pages=min_shard_pages) == expected
+
+
+def test_shares_and_near_copies_are_judged_over_the_whole_host(spark):
+    random = Random(10)
+    notice, quoted, long = prose(random, 12), prose(random, 20), prose(random, 60)
+    pages = [(None, f"<p>{quoted}<p>{at}") for at in range(6)] + [("//empty.test", None)] * 6
+    for at in range(30):
+        own = prose(random, 200 if at < 3 else 10)
+        pages += [
+            ("//marked.test", f"<article><p>{own}{f'<p>{quoted}' * (at < 24)}<div>{notice}"),
+            ("//near.test", f"<article><p>{long}<p>{own}"),
+            ("//plain.test", f"<p>{own}{f'<p>{quoted}' * (at < 11)}{f'<p>{notice}' * (at > 16)}"),
+            ("//plain.test", f"<p>{long}<footer>{quoted} {at}</footer>" if at % 3 else ""),
+        ]
+    rows = [(at, *page) for at, page in enumerate(pages)]
+    source = table(spark, rows + rows[::7], PAGE)
+    whole = rows_of(extract_main_text(source))
+    assert rows_of(extract_main_text(source, shard_bytes=1, min_shard_pages=3)) == whole
+
+
 def test_a_marked_article_loses_only_what_nearly_all_pages_have(spark):
     random = Random(4)
     notice, common = prose(random, 12), prose(random, 40)
