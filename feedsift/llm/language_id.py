@@ -54,9 +54,9 @@ def train_language_model(
     """Fit the piece probabilities of each language by expectation maximisation.
 
     ``vocabulary_file`` is a SentencePiece model, of which only the pieces are used. A language with
-    more than ``sample_bytes`` of text is fitted on whole texts of about that total size, chosen by
-    their hash. Each of the ``iterations`` is one pass over the sample's distinct words, from which
-    one number for each language and piece is gathered.
+    more than ``sample_bytes`` of distinct text is fitted on whole texts of about that total size,
+    chosen by their hash. Each of the ``iterations`` is one pass over the sample's distinct words,
+    from which one number for each language and piece is gathered.
 
     Rows with a null text or label are ignored, and copies of a text count once. A label without any
     letters in its texts is not learned, so an empty table gives a model without languages.
@@ -101,7 +101,9 @@ def _verdict(model: LanguageModel, text: str) -> Column:
 
 
 def _sampled_word_counts(rows: DataFrame, sample_bytes: int) -> DataFrame:
-    sizes = rows.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("bytes"))
+    # Copies are drawn together and count once, so they must not lower the rate of the others.
+    texts = rows.select("lang", F.xxhash64("text"), F.octet_length("text").alias("bytes"))
+    sizes = texts.distinct().groupBy("lang").agg(F.sum("bytes").alias("bytes"))
     sample = lookup(rows, sizes, "lang").where(uniform("text") * F.col("bytes") < sample_bytes)
     found = F.regexp_extract_all(F.lower("text"), F.lit(_LETTERS), 0)
     occurrences = sample.distinct().select("lang", F.explode(found).alias("word"))

@@ -67,6 +67,17 @@ def test_held_out_labels_and_the_order_of_rows_have_no_effect(corpus, model):
     assert np.allclose(other.probabilities, model.probabilities)
 
 
+def test_copies_do_not_use_up_the_training_sample(spark):
+    def fit(rows):
+        docs, vocabulary = documents(spark, rows), tokenizer_path(PIECE_BPE)
+        return train_language_model(docs, vocabulary, sample_bytes=100, iterations=1)
+
+    rows = [(1, "the quiet river", "en"), (2, "der stille Fluss", "de"), (3, "ein Berg", "de")]
+    plain, crowded = fit(rows), fit(rows + rows[1:2] * 5000)
+    assert crowded.languages == plain.languages == ["de", "en"]
+    assert np.allclose(crowded.probabilities, plain.probabilities)
+
+
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
     texts = [*ODD_TEXTS, *ODD_TEXTS, "́", "1" * 50_000 + "a"]
     docs = with_clashes(documents(spark, [(None, text) for text in texts]))
