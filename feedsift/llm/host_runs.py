@@ -1,8 +1,12 @@
 """Count the pages that have each run of tokens, over all the shards of a host.
 
-Each shard sends all its runs, as 64-bit hashes with their counts, to buckets of the host that the
-hashes choose. A bucket adds them up and answers each shard with those of its runs that recur. Runs
-travel in parcels, one for each shard and bucket, because a row for each would cost far more.
+Most runs occur once, and their hashes would outweigh the pages. So each shard first sends short
+marks of its runs to buckets of the host, and learns which of them another shard has too. Equal runs
+have equal marks, so no repeat is missed, and a mark that is shared by chance only costs bytes.
+
+Each shard then sends the runs that may recur, as 64-bit hashes with their counts, to the buckets
+that the hashes choose. A bucket adds them up and answers each shard with those of its runs that do.
+All travel in parcels, one for each shard and bucket, because a row for each would cost far more.
 """
 
 import numpy as np
@@ -10,30 +14,57 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from feedsift.llm.batches import offsets_of
+from feedsift.llm.batches import offsets_of, owners_of
+from feedsift.llm.sorted_lists import pack_sorted, unpack_sorted
 from feedsift.llm.suffix_array import distinct_runs, most_around, starts_run
 
 # ``sole_article`` is null except in the shards over which the pages of one article are spread.
 SHARD = ["host", "sole_article", "shard"]
-PARCEL = (
-    "host string, sole_article long, shard long, bucket long, runs array<long>, pages array<long>"
-)
+_LABELS = "host string, sole_article long, shard long, bucket long"
+MARK_PARCEL = f"{_LABELS}, marks binary"
+RUN_PARCEL = f"{_LABELS}, runs array<long>, pages array<long>"
 
-_SHARDS_PER_BUCKET = 4
+_SHARDS_PER_BUCKET = 16
+# With this many possible marks for each byte of a host's HTML, few are shared by chance.
+_MARKS_PER_BYTE = 4
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def mark_parcels(shard: pa.Table, tokens: pa.Array, owners: np.ndarray, length: int) -> pa.Table:
+    """The marks of all runs of a shard, whose rows name it and give its host's size."""
+    marks = np.sort(_marks(shard, _token_hashes(tokens), length)[starts_run(owners, length)])
+    marks = marks[np.diff(marks, prepend=-1) != 0]
+    # A bucket takes a range of marks, so the gaps within a parcel are as small as within a shard.
+    labels, sizes = _address(shard, marks // -(-_possible_marks(shard) // _buckets(shard)))
+    return labels.append_column("marks", pack_sorted(marks, offsets_of(sizes)))
+
+
+def shared_marks(parcels: pa.Table) -> pa.Table:
+    """The parcels of a bucket, less the marks that only one shard has."""
+    marks, offsets = unpack_sorted(parcels["marks"].combine_chunks())
+    ordered = np.sort(marks)
+    shared = _among(marks, ordered[1:][ordered[1:] == ordered[:-1]])
+    labels, sizes = _reply(parcels, owners_of(offsets)[shared])
+    return labels.append_column("marks", pack_sorted(marks[shared], offsets_of(sizes)))
+
+
 def run_parcels(
-    shard: pa.Table, tokens: pa.Array, owners: np.ndarray, length: int, originals: np.ndarray
+    shard: pa.Table,
+    shared: pa.Table,
+    tokens: pa.Array,
+    owners: np.ndarray,
+    length: int,
+    originals: np.ndarray,
 ) -> pa.Table:
-    """All runs of a shard, whose rows name it and say how many ``shards`` its host has."""
+    """The runs of a shard that recur within it, or whose marks are ``shared`` with another."""
     starts, pages = distinct_runs(tokens.indices.to_numpy(), owners, length, originals)
-    runs = _run_hashes(tokens, length)[starts]
-    buckets = runs % -(-shard["shards"][0].as_py() // _SHARDS_PER_BUCKET)
+    hashes = _token_hashes(tokens)
+    elsewhere, _ = unpack_sorted(shared["marks"].combine_chunks())
+    may_recur = (pages > 1) | _among(_marks(shard, hashes, length)[starts], elsewhere)
+    runs, pages = _run_hashes(hashes, length)[starts[may_recur]], pages[may_recur]
+    buckets = runs % _buckets(shard)
     order = np.argsort(buckets)
-    used, sizes = np.unique(buckets, return_counts=True)
-    labels = shard.select(SHARD).take(np.zeros_like(used)).append_column("bucket", pa.array(used))
-    return _parcels(labels, sizes, runs[order], pages[order])
+    return _parcels(*_address(shard, buckets), runs[order], pages[order])
 
 
 def sum_parcels(parcels: pa.Table) -> pa.Table:
@@ -49,9 +80,7 @@ def sum_parcels(parcels: pa.Table) -> pa.Table:
     sightings = np.unique(articles[spread] * len(distinct) + numbers[spread])
     totals += np.bincount(sightings % len(distinct), minlength=len(distinct))
     recurs = totals[numbers] > 1
-    answered, sizes = np.unique(senders[recurs], return_counts=True)
-    labels = parcels.select([*SHARD, "bucket"]).take(answered)
-    return _parcels(labels, sizes, runs[recurs], totals[numbers[recurs]])
+    return _parcels(*_reply(parcels, senders[recurs]), runs[recurs], totals[numbers[recurs]])
 
 
 def pages_sharing(
@@ -61,21 +90,66 @@ def pages_sharing(
     if not len(answers):
         return np.ones(len(tokens), np.int64)
     runs, pages = _contents(answers)
-    found = pd.Index(runs).get_indexer(_run_hashes(tokens, length))
+    found = pd.Index(runs).get_indexer(_run_hashes(_token_hashes(tokens), length))
     starts = np.flatnonzero((found >= 0) & starts_run(owners, length))
     return most_around(len(tokens), starts, pages[found[starts]], length)
 
 
-def _run_hashes(tokens: pa.Array, length: int) -> np.ndarray:
-    """A hash of the run from each dictionary-encoded token on, the same in every process."""
+def _token_hashes(tokens: pa.Array) -> np.ndarray:
+    """A hash of each dictionary-encoded token, the same in every process."""
     words = tokens.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = pd.util.hash_array(words, categorize=False)[tokens.indices.to_numpy()]
-    hashes, runs = np.pad(hashes, (0, length)), np.zeros(len(tokens), np.uint64)
+    return pd.util.hash_array(words, categorize=False)[tokens.indices.to_numpy()]
+
+
+def _run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the run from each hashed token on."""
+    padded, runs = np.pad(hashes, (0, length)), np.zeros(len(hashes), np.uint64)
     for offset in range(length):
-        runs = (runs ^ (runs >> np.uint64(32))) * _MIXER + hashes[offset : offset + len(tokens)]
+        runs ^= runs >> np.uint64(32)
+        runs *= _MIXER
+        runs += padded[offset : offset + len(hashes)]
     return runs.view(np.int64)
 
 
+def _marks(shard: pa.Table, hashes: np.ndarray, length: int) -> np.ndarray:
+    """The mark of the run from each hashed token on: the least hash of a shorter run within it.
+
+    Neighbouring runs mostly agree on that (the minimizers of Roberts et al., 2004), so there are
+    far fewer marks than runs.
+    """
+    choices = (length + 1) // 2
+    parts = _run_hashes(hashes, length - choices + 1)
+    least = parts.copy()
+    for offset in range(1, choices):
+        np.minimum(least[:-offset], parts[offset:], out=least[:-offset])
+    return least % _possible_marks(shard)
+
+
+def _possible_marks(shard: pa.Table) -> int:
+    return shard["host_bytes"][0].as_py() * _MARKS_PER_BYTE
+
+
+def _buckets(shard: pa.Table) -> int:
+    return -(-shard["shards"][0].as_py() // _SHARDS_PER_BUCKET)
+
+
+def _among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    return pd.Index(values).isin(wanted)
+
+
+def _address(shard: pa.Table, buckets: np.ndarray) -> tuple[pa.Table, np.ndarray]:
+    """The labels and sizes of a shard's parcels, given the bucket of each entry."""
+    used, sizes = np.unique(buckets, return_counts=True)
+    labels = shard.select(SHARD).take(np.zeros_like(used))
+    return labels.append_column("bucket", pa.array(used)), sizes
+
+
+def _reply(parcels: pa.Table, senders: np.ndarray) -> tuple[pa.Table, np.ndarray]:
+    """The labels and sizes of a bucket's answers, given the parcel that each entry came in."""
+    answered, sizes = np.unique(senders, return_counts=True)
+    return parcels.select([*SHARD, "bucket"]).take(answered), sizes
+
+
 def _parcels(labels: pa.Table, sizes: np.ndarray, runs: np.ndarray, pages: np.ndarray) -> pa.Table:
     offsets = pa.array(offsets_of(sizes), pa.int32())
     for name, values in (("runs", runs), ("pages", pages)):

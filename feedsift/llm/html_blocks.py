@@ -17,6 +17,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([\w:-]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# The attributes that bear on the role of an element. Most tags have none of them.
+_TELLING_ATTRIBUTE = re.compile("class|hidden|id|itemprop|role|style")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _COMMENTS_HEADING = re.compile(
@@ -52,6 +54,11 @@ _FURNITURE_NAMES = frozenset(
 _MODIFIER_NAMES = frozenset("category has no tag with without".split())
 
 _ARTICLE, _MAIN, _HEADER, _FURNITURE, _SUSPECT = "article", "main", "header", "furniture", "suspect"
+_TAG_ROLES = {
+    **{tag: tag for tag in (_ARTICLE, _MAIN, _HEADER)},
+    **dict.fromkeys(_FURNITURE_TAGS, _FURNITURE),
+    "form": _SUSPECT,
+}
 
 
 class Page(NamedTuple):
@@ -232,6 +239,8 @@ class _Reader:
             self._ancestors.pop()
 
     def _end_block(self) -> None:
+        if not self._fragments:
+            return
         if text := " ".join("".join(self._fragments).split()):
             self.texts.append(text)
             self.tags.append(" ".join(self._recent_tags))
@@ -242,6 +251,8 @@ class _Reader:
 
 
 def _role(tag: str, source: str) -> str | None:
+    if not source or not _TELLING_ATTRIBUTE.search(source.lower()):
+        return _TAG_ROLES.get(tag)
     attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
     stated = attributes.get("role", "").lower()
     if tag in ("html", "body"):

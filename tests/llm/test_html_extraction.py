@@ -1,5 +1,6 @@
 import html
 import re
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -8,9 +9,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from feedsift import scratch
 from feedsift.llm import plans
+from feedsift.llm.batches import offsets_of
 from feedsift.llm.html_blocks import parse_page
-from feedsift.llm.html_extraction import extract_main_text
+from feedsift.llm.html_extraction import TemplateRules, extract_main_text
+from feedsift.llm.sorted_lists import pack_sorted, unpack_sorted
 from feedsift.llm.suffix_array import suffix_array, texts_sharing
 from tests.llm.support import prose, rows_of, stored, table, with_clashes
 
@@ -128,6 +132,42 @@ def test_shares_and_near_copies_are_judged_over_the_whole_host(spark):
     assert rows_of(extract_main_text(source, shard_bytes=1, min_shard_pages=3)) == whole
 
 
+def test_a_sharded_host_needs_less_working_storage_than_its_html(spark, tmp_path, monkeypatch):
+    def shuffle_files() -> set[Path]:
+        disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        folders = [Path(folder.getPath()) for folder in disks.localDirs()]
+        return {file for folder in folders for file in folder.rglob("shuffle_*.data")}
+
+    random = Random(11)
+    adverts = [prose(random, 12) for _ in range(200)]
+    articles = [prose(random, 1000) for _ in range(400)]
+    layout = "<div><div><p>{}</div></div><div><p>{}</div>"
+    rows = [(at, "//a.test/", layout.format(adverts[at // 2], articles[at])) for at in range(400)]
+    table(spark, rows, PAGE).write.parquet(str(tmp_path / "pages"))
+    pages, before = spark.read.parquet(str(tmp_path / "pages")), shuffle_files()
+    monkeypatch.setattr(scratch, "_FREE_SHUFFLE_FILES", {})
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path / "shared"))
+    result = extract_main_text(pages, shard_bytes=100_000)
+    assert {row.page_id: row.text for row in result.collect()} == dict(enumerate(articles))
+    written = [*(shuffle_files() - before), *(tmp_path / "shared").rglob("*.parquet")]
+    html_bytes = sum(len(page) for _, _, page in rows)
+    assert html_bytes / 4 < sum(file.stat().st_size for file in written) < 0.8 * html_bytes
+
+
+@pytest.mark.parametrize("run_tokens", [1, 3, 8])
+def test_a_single_run_that_two_shards_share_is_found(spark, run_tokens):
+    def advert(number: int) -> str:
+        return " ".join(f"a{number}.{at}" for at in range(run_tokens))
+
+    # Each advert is one run, and opens one page and closes another. The last one occurs once.
+    own = [" ".join(f"p{number}.{at}" for at in range(30)) for number in range(41)]
+    layouts = "{0}<div><div><p>{1}</div></div>", "<section><div><p>{1}</div></section>{0}"
+    rows = [(at, "//a.test/", layouts[at % 2].format(advert(at // 2), own[at])) for at in range(41)]
+    rules = TemplateRules(run_tokens=run_tokens, min_coverage=1)
+    expected = dict(enumerate(own)) | {40: f"{advert(20)}\n{own[40]}"}
+    assert extract(spark, rows, rules=rules, shard_bytes=1, min_shard_pages=1) == expected
+
+
 def test_a_marked_article_loses_only_what_nearly_all_pages_have(spark):
     random = Random(4)
     notice, common = prose(random, 12), prose(random, 40)
@@ -162,6 +202,12 @@ def test_copies_and_near_copies_keep_their_text(spark):
     assert extract(spark, [*rows, (2, "http://c.test", long)]) == expected
 
 
+@pytest.mark.parametrize("tag", "article body button div form header html main nav span".split())
+def test_an_attribute_without_meaning_leaves_an_element_its_role(tag):
+    layout = f"<p>Before <{tag}{{}}>the text within</{tag}><p><a href=/>After</a>"
+    assert parse_page(layout.format(" class=plain")) == parse_page(layout.format(""))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert extract(spark, []) == {}
 
@@ -173,6 +219,15 @@ def test_any_tag_soup_can_be_parsed(parts):
     assert len(page.texts) == len(page.tags) == len(page.furniture)
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.integers(0, 300) | st.integers(0, 2**63 - 1)).map(sorted)))
+def test_sorted_lists_survive_packing(lists):
+    values = np.array([value for each in lists for value in each], np.int64)
+    offsets = offsets_of([len(each) for each in lists])
+    unpacked = unpack_sorted(pack_sorted(values, offsets))
+    assert [each.tolist() for each in unpacked] == [values.tolist(), offsets.tolist()]
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 2), min_size=1, max_size=40), st.integers(1, 50))
 def test_suffixes_are_sorted_to_the_given_depth(tokens, depth):
